@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightops.functions.measures import all_of, or_zero, ratio
 from flightops.functions.text import fingerprint, match_key
 from flightops.functions.times import MICROSECOND, slot
-from flightops.operators.foreign_keys import key_value_counts, parent_ids
+from flightops.operators.foreign_keys import measure_foreign_keys
 from flightops.operators.groups import union_all
 from flightops.schema import ID, NOW, ColumnSpec
 from flightops.sources.literals import literal_rows
@@ -112,18 +112,18 @@ def describe_foreign_keys(database: Snapshot) -> DataFrame:
             for name, spec in database.schema.items()
             for key in spec.foreign_keys
         ),
-        "tabla string, columna string, nombre_constraint string, tabla_referenciada string, columna_referenciada string",
+        "tabla string, columna string, nombre_constraint string, tabla_referenciada string, "
+        "columna_referenciada string",
     )
-    # An anti join would be pushed below the count, where a hot key is still many rows.
-    parents = parent_ids(database, database.schema).withColumn("stored", F.lit(True))
-    orphans = (
-        key_value_counts(database, database.schema)
-        .join(parents, ["parent", ID], "left")
-        .where(F.isnotnull(ID) & F.isnull("stored"))
-        .groupBy("tabla", "columna")
-        .agg(F.sum("filas").alias("huerfanos"), F.count("*").alias("valores_huerfanos"))
+    orphan = F.isnotnull(ID) & ~F.col("stored")
+    orphans = measure_foreign_keys(
+        database,
+        database.schema,
+        parents={"stored": database},
+        huerfanos=F.when(orphan, F.col("rows")),
+        valores_huerfanos=F.when(orphan, 1),
     )
-    return declared.join(orphans, ["tabla", "columna"], "left").fillna(0)
+    return declared.join(orphans, ["tabla", "columna"])
 
 
 def describe_indexes(database: Snapshot) -> DataFrame:
@@ -226,7 +226,8 @@ def growth(before: Snapshot, after: Snapshot) -> DataFrame:
     def ids(database: Snapshot) -> DataFrame:
         return union_all(database[name].select(F.lit(name).alias("tabla"), ID) for name in after.schema)
 
-    copies = ids(after).groupBy("tabla", ID).count().join(ids(before).withColumn("old", F.lit(True)), ["tabla", ID], "left")
+    old_ids = ids(before).withColumn("old", F.lit(True))
+    copies = ids(after).groupBy("tabla", ID).count().join(old_ids, ["tabla", ID], "left")
     measured = copies.groupBy("tabla").agg(
         F.sum("count").alias("filas"),
         F.count("*").alias("ids_distintos"),

@@ -13,7 +13,8 @@ SKEW_PRONE_COLUMNS = (("ticket_aereo", "pasajero_id"), ("embarque", "puerta_id")
 
 def approx_route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a passenger sketch per route and month, and estimate months and route totals from the written ones."""
-    summaries, path = sketches.route_month_sketches(open_tables(spark, data_dir)), f"{new_folder(spark, 'sketches')}/rutas"
+    summaries = sketches.route_month_sketches(open_tables(spark, data_dir))
+    path = f"{new_folder(spark, 'sketches')}/rutas"
     summaries.write.parquet(path)
     return sketches.route_passengers(spark.read.schema(summaries.schema).parquet(path))
 

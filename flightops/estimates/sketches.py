@@ -41,7 +41,9 @@ def route_passengers(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("mes", F.explode(F.array("mes", F.lit(ALL_MONTHS))))
         .groupBy(*ROUTE, "mes")
-        .agg(F.sum("tickets").alias("tickets"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("pasajeros_aprox"))
+        .agg(
+            F.sum("tickets").alias("tickets"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("pasajeros_aprox")
+        )
     )
 
 

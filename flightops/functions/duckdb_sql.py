@@ -24,7 +24,8 @@ def safe_bool(cell: str) -> str:
 
 
 def safe_datetime(cell: str) -> str:
-    return rf"TRY_CAST(regexp_extract({cell}, '^[1-9]\d{{3}}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){{2}})?$') AS TIMESTAMP)"
+    shape = r"^[1-9]\d{3}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){2})?$"
+    return f"TRY_CAST(regexp_extract({cell}, '{shape}') AS TIMESTAMP)"
 
 
 def read_cell(cell: str, column: ColumnSpec) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -36,12 +37,12 @@ def predict_no_shows(tables: Tables, learn_before: date, today: date) -> DataFra
         .join(boarding_times(tables), TRIP, "left")
         .withColumns({"ticket_id": F.col("ticket_aereo_id"), "no_presentado": F.isnull("boarded_at")})
     )
-    days_ahead = elapsed(F.col("fecha_emision"), F.col("hora_salida_programada"), DAY)
+    weeks_ahead = elapsed(F.col("fecha_emision"), F.col("hora_salida_programada"), 7 * DAY)
     features = {
         "status": F.upper(F.trim("estado_ticket")),
         "checked_in": F.col("checked_in"),
         "unseated": F.isnull("asiento"),
-        "months_ahead": _clamp(days_ahead, 0, 365) / 30,
+        "weeks_ahead": _clamp(weeks_ahead, 0, 52),
         "hour": F.hour("hora_salida_programada").cast("string"),
         "tickets_held": F.floor(F.log2("tickets")).cast("string"),
     }
@@ -52,7 +53,8 @@ def predict_no_shows(tables: Tables, learn_before: date, today: date) -> DataFra
 def predict_lost_bags(tables: Tables, learn_before: date, today: date) -> DataFrame:
     """For each bag on a past flight from ``learn_before`` on: the chance of its loss, and whether it was lost."""
     past = flights(tables).where(F.col("fecha") < today)
-    bags = lookup(tables["equipaje"], "equipaje_id", "vuelo_id", "creado_en", (F.col("estado") == BAG_LOST).alias("perdido"))
+    lost = (F.col("estado") == BAG_LOST).alias("perdido")
+    bags = lookup(tables["equipaje"], "equipaje_id", "vuelo_id", "creado_en", lost).join(past, "vuelo_id")
     half_hours_early = elapsed(F.col("creado_en"), F.col("hora_salida_programada"), 30 * MINUTE)
     features = {
         "half_hours_early": _clamp(half_hours_early, -1, 6).cast("string"),
@@ -61,7 +63,7 @@ def predict_lost_bags(tables: Tables, learn_before: date, today: date) -> DataFr
         "destination": F.col("destino_id").cast("string"),
     }
     keys = ["equipaje_id", "vuelo_id"]
-    return _learn_chance(bags.join(past, "vuelo_id"), keys, "perdido", features, F.col("fecha") < learn_before, "riesgo")
+    return _learn_chance(bags, keys, "perdido", features, F.col("fecha") < learn_before, "riesgo")
 
 
 def _clamp(value: Column, low: int, high: int) -> Column:
@@ -73,19 +75,21 @@ def _learn_chance(
 ) -> DataFrame:
     """Fit a logistic regression on the ``learn`` rows, and return the others with the chance of ``outcome``.
 
-    Text and boolean features are categories. Without examples of both outcomes, every row gets the smoothed share.
+    Text and boolean features are categories. Equal examples are merged into one weighted row, so the iterations
+    cost the same however long the history. Without both outcomes to learn from, every row gets the smoothed share.
     """
-    inputs = (value.alias(feature) for feature, value in features.items())
-    examples = checkpoint(rows.select(*keys, outcome, *inputs, learn.alias("learn")))
-    total, positives = examples.where("learn").agg(F.count("*"), F.count_if(outcome)).first()
-    if positives in (0, total):
-        return examples.where(~F.col("learn")).select(*keys, outcome, F.lit((positives + 1) / (total + 2)).alias(name))
+    examples = rows.select(
+        *keys, outcome, *(value.alias(feature) for feature, value in features.items()), learn.alias("learn")
+    )
+    patterns = checkpoint(examples.where("learn").groupBy(*features, F.col(outcome).cast("int").alias("label")).count())
+    counts = dict(patterns.groupBy("label").sum("count").collect())
+    total, unlabelled = sum(counts.values()), examples.where(~F.col("learn"))
+    if len(counts) < 2:
+        return unlabelled.select(*keys, outcome, F.lit((counts.get(1, 0) + 1) / (total + 2)).alias(name))
 
-    encoded = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS).transform(examples)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
     regression = LogisticRegression(
-        regParam=_PRIOR_STRENGTH / total, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
-    )
-    model = regression.fit(encoded.where("learn").select("features", F.col(outcome).cast("double").alias("label")))
-    return model.transform(encoded.where(~F.col("learn"))).select(
-        *keys, outcome, vector_to_array("probability")[1].alias(name)
+        weightCol="count", regParam=_PRIOR_STRENGTH / total, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
     )
+    scored = Pipeline(stages=[hasher, regression]).fit(patterns).transform(unlabelled)
+    return scored.select(*keys, outcome, vector_to_array("probability")[1].alias(name))

@@ -18,7 +18,9 @@ SEGMENTS = 5
 # k-means can settle in a poor local optimum, so it starts once per seed and the tightest result is kept.
 _SEEDS = (1, 2, 3)
 _MAX_ITERATIONS = 40
+# Both in standard deviations.
 _TOLERANCE = 0.005
+_CELL_WIDTH = 0.05
 
 
 def passenger_habits(tables: Tables) -> DataFrame:
@@ -41,15 +43,20 @@ def passenger_habits(tables: Tables) -> DataFrame:
 def segment_passengers(tables: Tables, segments: int = SEGMENTS) -> DataFrame:
     """``passenger_habits`` with a ``segmento`` from k-means on the standardised habits, tickets on a log scale."""
     habits = checkpoint(passenger_habits(tables))
-    if habits.isEmpty():
-        return habits.withColumn("segmento", F.lit(0))
     axes = [F.log1p("tickets"), F.col("dias_anticipacion"), F.col("equipajes_por_ticket")]
     moments = habits.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    scaled = ((axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments))
-    points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
+    point = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)]
+
+    # The model learns from one weighted point per occupied grid cell, so its iterations do not grow with the data.
+    cells = habits.groupBy(*(F.round(value / _CELL_WIDTH) for value in point))
+    centre = array_to_vector(F.array(*map(F.avg, point)))
+    grid = checkpoint(cells.agg(centre.alias("features"), F.count("*").alias("weight")).select("features", "weight"))
+    if grid.count() < 2:
+        return habits.withColumn("segmento", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="segmento").fit(points)
+        return KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="weight").fit(grid)
 
     tightest = min(in_parallel(fit, _SEEDS).values(), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    placed = tightest.transform(habits.withColumn("features", array_to_vector(F.array(*point))))
+    return placed.select(*habits.columns, F.col("prediction").alias("segmento"))

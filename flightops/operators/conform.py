@@ -19,6 +19,7 @@ from flightops.schema import NOW, ColumnSpec, TableSpec
 
 SEQ = "seq"
 UNFIT = "_unfit"
+WRITTEN_KEY = "_written_key"
 MATCH_KEY = "_match_key"
 
 MISSING_VALUE, WRONG_TYPE, TOO_LONG = "nulo", "tipo", "longitud"
@@ -53,11 +54,14 @@ def project_to_schema(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = (
 def cast_to_schema(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Read every cell as its declared type.
 
-    A cell that does not fit becomes null and is flagged in the struct ``_unfit``. ``_match_key`` is the unique
-    column in the form in which keys are compared, whether it fits or not.
+    A cell that does not fit becomes null and is flagged in the struct ``_unfit``. Whether it fits or not, the
+    unique column is also kept as ``_written_key``, and as ``_match_key`` in the form in which keys are compared.
     """
     checked = [column for column in spec.cells if not column.is_identifier]
-    key = [match_key(empty_to_null(F.col(spec.unique_key.name))).alias(MATCH_KEY)] if spec.unique_key else []
+    key = []
+    if spec.unique_key:
+        written = empty_to_null(F.col(spec.unique_key.name))
+        key = [written.alias(WRITTEN_KEY), match_key(written).alias(MATCH_KEY)]
     typed = project_to_schema(lines, spec, keep).select(
         SEQ,
         *keep,

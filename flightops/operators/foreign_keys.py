@@ -5,26 +5,32 @@ No parent is forced into a broadcast: Spark broadcasts those it measures as smal
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightops.functions.measures import all_of, any_of
+from flightops.functions.measures import all_of, any_of, or_zero
+from flightops.operators.batch import Batch
 from flightops.operators.groups import union_all
 from flightops.schema import ID, ColumnSpec, Schema
+from flightops.sources.literals import literal_rows
 
 
 def _flag(name: str) -> str:
     return f"_has_{name}"
 
 
-def look_up_parents(rows: DataFrame, keys: Iterable[ColumnSpec], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add a flag per foreign key, for ``resolves`` and ``dangles`` to read."""
+def look_up_parents(
+    batch: Batch, keys: Iterable[ColumnSpec], parents: Mapping[str, DataFrame], rows: DataFrame | None = None
+) -> DataFrame:
+    """The batch's rows, or ``rows`` derived from them, with a flag per key for ``resolves`` and ``dangles`` to read."""
+    rows = batch.rows if rows is None else rows
     for key in keys:
         ids = parents[key.parent].select(F.col(ID).alias(key.name), F.lit(True).alias(_flag(key.name)))
-        rows = rows.join(ids, key.name, "left")
+        rows = batch.look_up(rows, ids, key.name)
     return rows
 
 
@@ -55,33 +61,62 @@ def split_strict(
     rows: DataFrame, keys: list[ColumnSpec], parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose foreign keys all resolve, and the others."""
-    checked = look_up_parents(rows, keys, parents)
+    checked = look_up_parents(Batch(rows), keys, parents)
     return checked.where(resolves(keys)).select(*rows.columns), checked.where(~resolves(keys)).select(*rows.columns)
 
 
 def drop_orphans(
     rows: DataFrame, keys: list[ColumnSpec], parents: Mapping[str, DataFrame], rule: OrphanRule
 ) -> DataFrame:
-    checked = look_up_parents(rows, (key for key in keys if key.name in rule.columns), parents)
+    checked = look_up_parents(Batch(rows), (key for key in keys if key.name in rule.columns), parents)
     return checked.where(~rule.applies()).select(*rows.columns)
 
 
-def key_value_counts(tables: Mapping[str, DataFrame], schema: Schema) -> DataFrame:
-    """How often each foreign key has each value: ``tabla, columna, parent, id, filas``, from one scan per table.
+def measure_foreign_keys(
+    children: Mapping[str, DataFrame],
+    schema: Schema,
+    parents: Mapping[str, Mapping[str, DataFrame]],
+    **measures: Column,
+) -> DataFrame:
+    """``tabla``, ``columna`` and the sum of each measure over the different values of every declared foreign key.
 
-    Counting before any join with the parents turns a hot key into a single row.
+    A measure may use the value's ``id``, its number of ``rows``, and one flag per entry of ``parents`` that tells
+    whether those tables have the id. Children and parents are counted together by id, so all keys share a single
+    shuffle, in which a hot key is one row per task.
     """
-    values = []
-    for spec in (spec for spec in schema.values() if spec.foreign_keys):
-        keys = (
-            F.struct(F.lit(key.name).alias("columna"), F.lit(key.parent).alias("parent"), F.col(key.name).alias(ID))
-            for key in spec.foreign_keys
+    referrers = defaultdict(list)
+    for spec in schema.values():
+        for key in spec.foreign_keys:
+            referrers[key.parent].append((spec.name, key.name))
+    places = {key: (parent, slot) for parent, keys in enumerate(referrers.values()) for slot, key in enumerate(keys)}
+    slots = max(map(len, referrers.values()))
+
+    def mention(parent: int, slot: int, column: str) -> Column:
+        return F.struct(F.lit(parent).alias("parent"), F.lit(slot).alias("slot"), F.col(column).alias(ID))
+
+    mentions = [
+        children[spec.name].select(F.inline(F.array(*(mention(*places[spec.name, k.name], k.name) for k in keys))))
+        for spec in schema.values()
+        if (keys := spec.foreign_keys)
+    ]
+    for slot, tables in enumerate(parents.values(), slots):
+        mentions += [tables[name].select(F.inline(F.array(mention(n, slot, ID)))) for n, name in enumerate(referrers)]
+
+    values = (
+        union_all(mentions)
+        .groupBy("parent", ID)
+        .agg(
+            F.array(*(F.count_if(F.col("slot") == slot) for slot in range(slots))).alias("counts"),
+            *(F.bool_or(F.col("slot") == slot).alias(flag) for slot, flag in enumerate(parents, slots)),
         )
-        values.append(tables[spec.name].select(F.lit(spec.name).alias("tabla"), F.inline(F.array(*keys))))
-    return union_all(values).groupBy("tabla", "columna", "parent", ID).agg(F.count("*").alias("filas"))
-
-
-def parent_ids(tables: Mapping[str, DataFrame], schema: Schema) -> DataFrame:
-    """``parent, id`` for every row of a table that some foreign key refers to."""
-    names = sorted({key.parent for spec in schema.values() for key in spec.foreign_keys})
-    return union_all(tables[name].select(F.lit(name).alias("parent"), ID) for name in names)
+        .select("*", F.posexplode("counts").alias("slot", "rows"))
+        .where(F.col("rows") > 0)
+    )
+    totals = values.groupBy("parent", "slot").agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+    declared = literal_rows(
+        values.sparkSession,
+        ((*key, *place) for key, place in places.items()),
+        "tabla string, columna string, parent int, slot int",
+    )
+    measured = declared.join(totals, ["parent", "slot"], "left")
+    return measured.select("tabla", "columna", *(or_zero(name).alias(name) for name in measures))

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from flightops.functions.measures import all_of, any_of
 from flightops.functions.text import match_key
+from flightops.operators.batch import Batch
 from flightops.operators.conform import (
     MATCH_KEY,
     SEQ,
+    WRITTEN_KEY,
     as_new_rows,
     cast_to_schema,
     is_blank,
@@ -32,28 +34,36 @@ from flightops.operators.foreign_keys import OrphanRule, dangles, look_up_parent
 from flightops.operators.groups import with_group_minimum
 from flightops.operators.ordered import assign_ids, largest_id
 from flightops.schema import ID, TableSpec
-from flightops.storage.scratch import checkpoint
 
 ACTION = "_action"
 REASON = "_reason"
 STORED = "_stored"
 DELIVERED_ID = "_delivered_id"
+_FIRST = "_first_seq"
 
 INSERTED, UPDATED, SKIPPED, REJECTED = "insertada", "actualizada", "saltada", "rechazada"
 BLANK, ALREADY_STORED, REPEATED = SKIP_REASONS = "vacia", "existente", "repetida"
 ORPHAN, BAD_PARENT, BAD_VALUE, KEY_TAKEN = "huerfana", "referencia", "valor", "unico"
 
 
+class Delivered(Batch):
+    """One table's delivered ``lines``. Its ``rows`` are the same lines, read by the declared types."""
+
+    def __init__(self, lines: DataFrame, spec: TableSpec):
+        super().__init__(cast_to_schema(lines, spec))
+        self.lines = lines
+        self.spec = spec
+
+
 @dataclass(frozen=True, eq=False)
 class Merge:
-    """What merging ``lines`` into a table would do.
+    """What merging delivered lines into their table would do.
 
     ``outcomes`` has one row per line: ``seq``, the typed cells with the final ``id``, ``_action``, and ``_reason``
     if the line was skipped or rejected. ``changes`` holds the inserted and updated rows as they would be stored.
     """
 
-    spec: TableSpec
-    lines: DataFrame
+    delivered: Delivered
     outcomes: DataFrame
     changes: DataFrame
 
@@ -63,102 +73,88 @@ class Merge:
 
     def count(self, action: str, reason: str | None = None) -> int:
         """The number of lines with this action, and with this reason if one is given."""
-        return sum(n for found, why, n in self._tally if found == action and reason in (None, why))
+        return sum(lines for found, why, lines in self._tally if found == action and reason in (None, why))
 
     @property
     def accepted(self) -> DataFrame:
-        return self.outcomes.where(F.isnull(REASON))
+        return self.outcomes.where(_in_the_running())
 
     @property
     def rejects(self) -> DataFrame:
         """The rejected lines exactly as delivered, with the reason in ``motivo``."""
-        lines = rename_headers(self.lines, self.spec.header_aliases).drop("motivo")
+        lines = rename_headers(self.delivered.lines, self.delivered.spec.header_aliases).drop("motivo")
         reasons = self.outcomes.where(F.col(ACTION) == REJECTED).select(SEQ, F.col(REASON).alias("motivo"))
         return lines.join(reasons, SEQ).select(*map(named, lines.columns), "motivo")
 
 
 def insert_if_missing(
-    tables: Mapping[str, DataFrame], lines: DataFrame, spec: TableSpec, clock: datetime, orphans: OrphanRule
+    tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime, orphans: OrphanRule
 ) -> Merge:
     """Insert the lines whose id is new and leave stored rows alone; meant for all-or-nothing loads.
 
     Orphans are set aside, and blank lines and stored ids are skipped. Of a repeated id the first line is the
     candidate, valid or not. Every candidate gets an id, and is rejected if it breaks any declared rule.
     """
-    typed = checkpoint(cast_to_schema(lines, spec))
-    stored = tables[spec.name]
-    rows = _with_stored_row(look_up_parents(typed, spec.foreign_keys, tables), stored.select(ID))
+    spec, stored = delivered.spec, tables[delivered.spec.name]
+    rows = _with_stored_row(delivered, look_up_parents(delivered, spec.foreign_keys, tables), stored.select(ID))
     rows = _rule_out(rows, F.when(orphans.applies(), ORPHAN), _nothing_new(spec))
-    rows = _rule_out_repeats(rows, ID, REPEATED)
-    if spec.unique_key:
-        rows = _rule_out_taken_keys(rows, stored, spec)
-    unknown_parent = any_of(dangles(key.name) for key in spec.foreign_keys)
-    rows = _rule_out(rows, value_fault(spec), F.when(unknown_parent, BAD_PARENT))
-    outcomes = assign_ids(_with_action(rows), SEQ, largest_id(stored, typed), is_candidate())
-    return Merge(spec, lines, outcomes, as_new_rows(outcomes.where(F.isnull(REASON)), spec, clock))
+    rows = _rule_out_taken_keys(delivered, _rule_out_repeats(rows, ID), stored)
+    rows = _rule_out(rows, value_fault(spec), _dangling_key(spec))
+    return _inserting(delivered, rows, stored, clock, numbered=is_candidate())
 
 
 def is_candidate() -> Column:
     """Whether an outcome of ``insert_if_missing`` stands for a new row, valid or not."""
-    return F.isnull(REASON) | ~F.col(REASON).isin(ORPHAN, *SKIP_REASONS)
+    return _in_the_running() | ~F.col(REASON).isin(ORPHAN, *SKIP_REASONS)
 
 
-def append_first_valid(tables: Mapping[str, DataFrame], lines: DataFrame, spec: TableSpec, clock: datetime) -> Merge:
+def insert_or_quarantine(tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime) -> Merge:
+    """Insert the valid lines whose id is new, and reject each other line with the first rule it breaks.
+
+    An invalid line claims neither its id nor its unique key, so a corrected line after it gets in.
+    """
+    spec, stored = delivered.spec, tables[delivered.spec.name]
+    rows = _with_stored_row(delivered, look_up_parents(delivered, spec.foreign_keys, tables), stored.select(ID))
+    rows = _rule_out(rows, _nothing_new(spec), value_fault(spec), _dangling_key(spec))
+    rows = _rule_out_taken_keys(delivered, _rule_out_repeats(rows, ID), stored)
+    return _inserting(delivered, rows, stored, clock, numbered=_in_the_running())
+
+
+def append_first_valid(tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime) -> Merge:
     """Append to a log without keys: the first valid line of a new id wins, and any later line of it is skipped."""
+    spec, stored = delivered.spec, tables[delivered.spec.name]
     if spec.unique_key or spec.foreign_keys:
         raise ValueError(f"{spec.name} has keys to check; use insert_or_quarantine")
-    typed = checkpoint(cast_to_schema(lines, spec))
-    stored = tables[spec.name]
     valid = value_fault(spec).isNull()
-    rows = _rule_out(_with_stored_row(typed, stored.select(ID)), _nothing_new(spec))
-    rows = _rule_out(_rule_out_repeats(rows, ID, REPEATED, of=valid), F.when(~valid, BAD_VALUE))
-    outcomes = assign_ids(_with_action(rows), SEQ, largest_id(stored, typed), F.isnull(REASON))
-    return Merge(spec, lines, outcomes, as_new_rows(outcomes.where(F.isnull(REASON)), spec, clock))
+    rows = _with_stored_row(delivered, _with_first_seq(delivered.rows, ID, valid), stored.select(ID))
+    rows = _rule_out(rows, _nothing_new(spec), F.when(_follows_first(ID), REPEATED), F.when(~valid, BAD_VALUE))
+    return _inserting(delivered, rows, stored, clock, numbered=_in_the_running())
 
 
-def insert_or_quarantine(tables: Mapping[str, DataFrame], lines: DataFrame, spec: TableSpec, clock: datetime) -> Merge:
-    """Insert the valid lines whose id is new, and reject each other line with the first rule it breaks.
-
-    An invalid line claims neither its id nor its unique key, so a corrected line after it gets in.
-    """
-    typed = checkpoint(cast_to_schema(lines, spec))
-    stored = tables[spec.name]
-    rows = _with_stored_row(look_up_parents(typed, spec.foreign_keys, tables), stored.select(ID))
-    unknown_parent = any_of(dangles(key.name) for key in spec.foreign_keys)
-    rows = _rule_out(rows, _nothing_new(spec), value_fault(spec), F.when(unknown_parent, BAD_PARENT))
-    rows = _rule_out_repeats(rows, ID, REPEATED)
-    if spec.unique_key:
-        rows = _rule_out_taken_keys(rows, stored, spec)
-    outcomes = assign_ids(_with_action(rows), SEQ, largest_id(stored, typed), F.isnull(REASON))
-    return Merge(spec, lines, outcomes, as_new_rows(outcomes.where(F.isnull(REASON)), spec, clock))
-
-
-def upsert_patch(tables: Mapping[str, DataFrame], lines: DataFrame, spec: TableSpec, clock: datetime) -> Merge:
+def upsert_patch(tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime) -> Merge:
     """Patch known ids with their lines' non-null cells and insert the rest; null means "leave alone".
 
     Every foreign key must resolve. A unique key stays with the row that held it first, even after that row has
     moved on to another, so a key is never reused within one load.
     """
+    spec, stored = delivered.spec, tables[delivered.spec.name]
     needed = [column for column in spec.cells if column.required and not column.parent]
     if spec.unique_key and any(not column.unique for column in needed):
         raise ValueError(f"{spec.name}: with a unique key, no other value may be required")
-    typed = checkpoint(cast_to_schema(lines, spec))
-    stored = tables[spec.name]
     kept = [column.name for column in spec.columns if not column.is_identifier]
 
     rows = _rule_out(
-        look_up_parents(typed, spec.foreign_keys, tables),
+        look_up_parents(delivered, spec.foreign_keys, tables),
         F.when(~resolves(spec.foreign_keys), BAD_PARENT),
         F.when(is_unfit(spec.cells), BAD_VALUE),
     )
-    if spec.unique_key:
-        rows = _rule_out_taken_keys(rows, stored, spec)
-    can_insert = F.isnull(REASON) & all_of(F.isnotnull(column.name) for column in needed)
-    rows = _with_stored_row(_with_first_seq(rows, ID, can_insert), stored.select(ID, *kept))
+    rows = _rule_out_taken_keys(delivered, rows, stored)
+    can_insert = _in_the_running() & all_of(F.isnotnull(column.name) for column in needed)
+    rows = _with_stored_row(delivered, _with_first_seq(rows, ID, can_insert), stored.select(ID, *kept))
     exists = F.isnotnull(STORED) | _follows_first(ID)
-    rows = _rule_out(rows, F.when(~exists & ~can_insert, BAD_VALUE))
-    outcomes = assign_ids(_with_action(rows, updates=exists), SEQ, largest_id(stored, typed), F.isnull(REASON))
-    return Merge(spec, lines, outcomes, _patched_rows(outcomes.where(F.isnull(REASON)), spec, kept, clock))
+    rows = _with_action(_rule_out(rows, F.when(~exists & ~can_insert, BAD_VALUE)), updates=exists)
+    outcomes = assign_ids(rows, SEQ, largest_id(stored, delivered.rows), _in_the_running())
+    return Merge(delivered, outcomes, _patched_rows(outcomes.where(_in_the_running()), spec, kept, clock))
 
 
 def _patched_rows(accepted: DataFrame, spec: TableSpec, kept: Sequence[str], clock: datetime) -> DataFrame:
@@ -167,12 +163,12 @@ def _patched_rows(accepted: DataFrame, spec: TableSpec, kept: Sequence[str], clo
     latest = (F.max_by(name, F.when(F.isnotnull(name), F.col(SEQ))).alias(name) for name in cells)
     folded = accepted.groupBy(ID).agg(*latest, F.any_value(STORED).alias(STORED))
     before = {name: F.col(f"{STORED}.{name}") for name in kept}
-    patched = folded.withColumns({name: F.coalesce(name, old) if name in cells else old for name, old in before.items()})
-    return as_new_rows(patched, spec, clock)
+    patched = {name: F.coalesce(name, old) if name in cells else old for name, old in before.items()}
+    return as_new_rows(folded.withColumns(patched), spec, clock)
 
 
 def merge_by_natural_key(
-    tables: Mapping[str, DataFrame], lines: DataFrame, spec: TableSpec, clock: datetime, overwrite: Sequence[str]
+    tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime, overwrite: Sequence[str]
 ) -> Merge:
     """Merge on the unique column. A matched row takes the ``overwrite`` columns, nulls included; others are inserted.
 
@@ -180,84 +176,109 @@ def merge_by_natural_key(
     default stands in for a missing cell. Delivered ids are ignored: new rows are numbered after the stored ones,
     and the outcomes keep the ignored id in ``_delivered_id`` and the matched row in ``_stored``.
     """
-    key = spec.unique_key.name
-    renamed = rename_headers(lines, spec.header_aliases)
-    written = F.coalesce(key, F.lit("")) if key in renamed.columns else F.lit("")
-    typed = checkpoint(cast_to_schema(renamed.withColumn("_written_key", written), spec, keep=["_written_key"]))
-    stored = tables[spec.name]
-    by_key = stored.select(match_key(F.col(key)).alias(MATCH_KEY), F.struct(*spec.names).alias(STORED))
+    spec, stored = delivered.spec, tables[delivered.spec.name]
+    key, cells = spec.unique_key.name, [column.name for column in spec.cells]
 
-    def unusable(names: Sequence[str]) -> Column:
-        return any_of(is_unfit([spec[name]]) if spec[name].nullable else F.isnull(name) for name in names)
+    def usable(*names: str) -> Column:
+        return all_of(~is_unfit([spec[name]]) if spec[name].nullable else F.isnotnull(name) for name in names)
 
-    insert_only = [column.name for column in spec.cells if column.name not in (ID, key, *overwrite)]
-    rows = _rule_out_repeats(_rule_out(typed), "_written_key", REPEATED).drop("_written_key")
+    rows = _rule_out(_with_first_seq(delivered.rows, WRITTEN_KEY), F.when(F.col(SEQ) > F.col(_FIRST), REPEATED))
     rows = _rule_out(
-        look_up_parents(rows, spec.foreign_keys, tables).join(by_key, MATCH_KEY, "left"),
+        look_up_parents(delivered, spec.foreign_keys, tables, rows.drop(_FIRST, WRITTEN_KEY)),
         F.when(~resolves(spec.foreign_keys), BAD_PARENT),
-        F.when(unusable([key, *overwrite]) | (F.isnull(STORED) & unusable(insert_only)), BAD_VALUE),
+        F.when(~usable(key, *overwrite), BAD_VALUE),
     )
-    rows = _rule_out_repeats(rows, MATCH_KEY, KEY_TAKEN)
-    rows = rows.withColumns({DELIVERED_ID: F.col(ID), ID: F.col(f"{STORED}.{ID}")})
-    outcomes = assign_ids(_with_action(rows, updates=F.isnotnull(STORED)), SEQ, largest_id(stored), F.isnull(REASON))
+    # The winner of a key is found for both cases, stored or not, so that the large join comes last and runs once.
+    can_insert = usable(*(name for name in cells if name != ID))
+    rows = with_group_minimum(
+        rows,
+        [MATCH_KEY],
+        SEQ,
+        _first_update=F.when(_in_the_running(), F.col(SEQ)),
+        _first_insert=F.when(_in_the_running() & can_insert, F.col(SEQ)),
+    )
+    by_key = stored.select(match_key(F.col(key)).alias(MATCH_KEY), F.struct(*spec.names).alias(STORED))
+    matched = F.isnotnull(STORED)
+    winner = F.when(matched, F.col("_first_update")).otherwise(F.col("_first_insert"))
+    rows = _rule_out(
+        delivered.look_up(rows, by_key, MATCH_KEY),
+        F.when(~matched & ~can_insert, BAD_VALUE),
+        F.when(F.col(SEQ) > winner, KEY_TAKEN),
+    )
+    rows = _with_action(rows.withColumns({DELIVERED_ID: F.col(ID), ID: F.col(f"{STORED}.{ID}")}), updates=matched)
+    outcomes = assign_ids(rows, SEQ, largest_id(stored), _in_the_running())
 
     before = {name: F.col(f"{STORED}.{name}") for name in spec.names if name not in overwrite}
-    kept = {name: F.coalesce(old, name) if name in typed.columns else old for name, old in before.items()}
-    return Merge(spec, lines, outcomes, as_new_rows(outcomes.where(F.isnull(REASON)).withColumns(kept), spec, clock))
+    kept = {name: F.coalesce(old, name) if name in cells else old for name, old in before.items()}
+    return Merge(delivered, outcomes, as_new_rows(outcomes.where(_in_the_running()).withColumns(kept), spec, clock))
+
+
+def with_key_holder(delivered: Delivered, rows: DataFrame, stored: DataFrame, eligible: Column) -> DataFrame:
+    """Add ``_holder``, the ``seq`` and ``id`` of whoever has the line's unique key.
+
+    That is the stored row with a matching key, whose ``seq`` is null, or else the first eligible line.
+    """
+    key = match_key(F.col(delivered.spec.unique_key.name)).alias(MATCH_KEY)
+    holders = stored.select(key, F.struct(F.lit(None).cast("bigint").alias(SEQ), ID).alias("_stored_holder"))
+    rows = with_group_minimum(rows, [MATCH_KEY], SEQ, _holder=F.when(eligible, F.struct(SEQ, ID)))
+    rows = delivered.look_up(rows, holders, MATCH_KEY)
+    return rows.withColumn("_holder", F.coalesce("_stored_holder", "_holder")).drop("_stored_holder")
+
+
+def key_is_taken() -> Column:
+    """After ``with_key_holder``: whether the key belongs to another row than the one this line is about."""
+    own_line = F.col("_holder.seq").eqNullSafe(F.col(SEQ))
+    own_row = F.coalesce(F.col("_holder.id") == F.col(ID), F.lit(False))
+    return F.isnotnull(MATCH_KEY) & ~own_line & ~own_row
+
+
+def _in_the_running() -> Column:
+    return F.isnull(REASON)
 
 
 def _rule_out(rows: DataFrame, *reasons: Column) -> DataFrame:
     """Give lines that are still in the running the first of these reasons that is not null."""
-    earlier = F.col(REASON) if REASON in rows.columns else F.lit(None).cast("string")
-    return rows.withColumn(REASON, F.coalesce(earlier, *reasons))
+    earlier = [F.col(REASON)] if REASON in rows.columns else []
+    return rows.withColumn(REASON, F.coalesce(*earlier, *reasons))
 
 
 def _nothing_new(spec: TableSpec) -> Column:
     return F.when(is_blank(spec), BLANK).when(F.isnotnull(STORED), ALREADY_STORED)
 
 
-def _with_stored_row(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return rows.join(stored.select(ID, F.struct(*stored.columns).alias(STORED)), ID, "left")
+def _dangling_key(spec: TableSpec) -> Column:
+    return F.when(any_of(dangles(key.name) for key in spec.foreign_keys), BAD_PARENT)
 
 
-def _with_first_seq(rows: DataFrame, key: str, eligible: Column) -> DataFrame:
-    return with_group_minimum(rows, [key], SEQ, _first_seq=F.when(eligible, F.col(SEQ)))
+def _with_stored_row(delivered: Delivered, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return delivered.look_up(rows, stored.select(ID, F.struct(*stored.columns).alias(STORED)), ID)
 
 
-def _follows_first(key: str) -> Column:
-    return F.isnotnull(key) & F.coalesce(F.col(SEQ) > F.col("_first_seq"), F.lit(False))
-
+def _with_first_seq(rows: DataFrame, key: str, eligible: Column | None = None) -> DataFrame:
+    first = F.col(SEQ) if eligible is None else F.when(eligible, F.col(SEQ))
+    return with_group_minimum(rows, [key], SEQ, **{_FIRST: first})
 
-def _rule_out_repeats(rows: DataFrame, key: str, reason: str, of: Column | None = None) -> DataFrame:
-    """Rule out lines whose non-null ``key`` is that of an earlier line that is still in the running and meets ``of``."""
-    eligible = F.isnull(REASON) if of is None else F.isnull(REASON) & of
-    return _rule_out(_with_first_seq(rows, key, eligible), F.when(_follows_first(key), reason)).drop("_first_seq")
 
+def _follows_first(key: str) -> Column:
+    return F.isnotnull(key) & F.coalesce(F.col(SEQ) > F.col(_FIRST), F.lit(False))
 
-def _rule_out_taken_keys(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    rows = with_key_holder(rows, stored, spec, eligible=F.isnull(REASON))
-    return _rule_out(rows, F.when(key_is_taken(), KEY_TAKEN)).drop("_holder")
 
+def _rule_out_repeats(rows: DataFrame, key: str) -> DataFrame:
+    return _rule_out(_with_first_seq(rows, key, _in_the_running()), F.when(_follows_first(key), REPEATED)).drop(_FIRST)
 
-def with_key_holder(typed: DataFrame, stored: DataFrame, spec: TableSpec, eligible: Column) -> DataFrame:
-    """Add ``_holder``, the ``seq`` and ``id`` of whoever has the line's unique key.
 
-    That is the stored row with a matching key, whose ``seq`` is null, or else the first eligible line.
-    """
-    no_seq = F.lit(None).cast("bigint").alias(SEQ)
-    holders = stored.select(match_key(F.col(spec.unique_key.name)).alias(MATCH_KEY), F.col(ID).alias("_holder_id"))
-    rows = with_group_minimum(typed, [MATCH_KEY], SEQ, _holder=F.when(eligible, F.struct(SEQ, ID)))
-    in_store = F.when(F.isnotnull("_holder_id"), F.struct(no_seq, F.col("_holder_id").alias(ID)))
-    return rows.join(holders, MATCH_KEY, "left").withColumn("_holder", F.coalesce(in_store, "_holder")).drop("_holder_id")
+def _rule_out_taken_keys(delivered: Delivered, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    if not delivered.spec.unique_key:
+        return rows
+    held = with_key_holder(delivered, rows.drop(WRITTEN_KEY), stored, eligible=_in_the_running())
+    return _rule_out(held, F.when(key_is_taken(), KEY_TAKEN)).drop("_holder", MATCH_KEY)
 
 
-def key_is_taken() -> Column:
-    """After ``with_key_holder``: whether the key belongs to another row than the one this line is about."""
-    own_line = F.col("_holder.seq").eqNullSafe(F.col(SEQ))
-    own_row = F.coalesce(F.col("_holder.id") == F.col(ID), F.lit(False))
-    return F.isnotnull(MATCH_KEY) & ~own_line & ~own_row
+def _with_action(rows: DataFrame, updates: Column) -> DataFrame:
+    unused = F.when(F.col(REASON).isin(*SKIP_REASONS), SKIPPED).when(F.isnotnull(REASON), REJECTED)
+    return rows.withColumn(ACTION, unused.when(updates, UPDATED).otherwise(INSERTED))
 
 
-def _with_action(rows: DataFrame, updates: Column | None = None) -> DataFrame:
-    action = F.when(F.col(REASON).isin(*SKIP_REASONS), SKIPPED).when(F.isnotnull(REASON), REJECTED)
-    return rows.withColumn(ACTION, (action if updates is None else action.when(updates, UPDATED)).otherwise(INSERTED))
+def _inserting(delivered: Delivered, rows: DataFrame, stored: DataFrame, clock: datetime, numbered: Column) -> Merge:
+    outcomes = assign_ids(_with_action(rows, F.lit(False)), SEQ, largest_id(stored, delivered.rows), numbered)
+    return Merge(delivered, outcomes, as_new_rows(outcomes.where(_in_the_running()), delivered.spec, clock))

@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import accumulate
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightops.functions.measures import or_zero
@@ -59,38 +60,52 @@ def assign_ids(rows: DataFrame, order: str, after: int, where: Column | None = N
 
 @dataclass(frozen=True)
 class Earlier:
-    """``combine`` (``F.sum``, ``F.min`` or ``F.max``) of ``value`` over the rows before the current one."""
+    """``combine`` (``F.sum``, ``F.min`` or ``F.max``) of ``value`` over the group's rows before the current one."""
 
     combine: Callable[[Column], Column]
     value: Column
 
-    def merge(self, left: Column, right: Column) -> Column:
+    last_row: ClassVar[int] = -1
+
+    def over(self, value: Column, order: WindowSpec) -> Column:
+        return self.combine(value).over(order.rowsBetween(Window.unboundedPreceding, self.last_row))
+
+    def merge(self, local: Column, carried: Column) -> Column:
         if self.combine is F.sum:
-            return or_zero(left) + or_zero(right)
-        return {F.min: F.least, F.max: F.greatest}[self.combine](left, right)
+            return or_zero(local) + or_zero(carried)
+        return {F.min: F.least, F.max: F.greatest}[self.combine](local, carried)
+
+
+class Overall(Earlier):
+    """The same over all of the group's rows."""
+
+    last_row = Window.unboundedFollowing
+
+    def merge(self, local: Column, carried: Column) -> Column:
+        return F.coalesce(carried, local)
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Earlier) -> DataFrame:
-    """Add running aggregates over each row's predecessors in its group. ``order`` must have no ties in a group.
+    """Add running aggregates within each group, along an ``order`` that has no ties in a group.
 
-    A sum over no rows is 0; a minimum or maximum is null. A large group is spread over many slices.
+    An ``Earlier`` sum over no rows is 0; a minimum or maximum is null. A large group is spread over many slices.
     """
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    inside = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns({name: how.combine(how.value).over(inside) for name, how in columns.items()})
+    inside = Window.partitionBy("_slice", *keys).orderBy(*order)
+    local = sliced.withColumns({name: how.over(how.value, inside) for name, how in columns.items()})
     joined = join_summary(local, F.broadcast(_carried(sliced, keys, columns)), ["_slice", *keys])
     merged = {name: how.merge(F.col(name), F.col(f"_carried_{name}")) for name, how in columns.items()}
     return joined.withColumns(merged).select(*rows.columns, *columns)
 
 
 def _carried(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Earlier]) -> DataFrame:
-    """What earlier slices contribute. Only a slice's first and last group can cross it: two rows per slice."""
+    """What other slices contribute. Only a slice's first and last group can cross it: two rows per slice."""
     group = F.struct(*keys)
     ends = sliced.groupBy("_slice").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
     crossing = sliced.join(F.broadcast(ends), "_slice").where((group == F.col("_first")) | (group == F.col("_last")))
     totals = crossing.groupBy("_slice", *keys).agg(*(how.combine(how.value).alias(n) for n, how in columns.items()))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (how.combine(F.col(name)).over(before).alias(f"_carried_{name}") for name, how in columns.items())
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    carried = (how.over(F.col(name), across).alias(f"_carried_{name}") for name, how in columns.items())
     return totals.select("_slice", *keys, *carried)
 
 

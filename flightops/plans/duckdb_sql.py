@@ -70,11 +70,15 @@ class LoadSteps:
         known = dict(self.tables)
         for spec in specs:
             stored, key = self.tables[spec.name], spec.unique_key
-            unknown = {c.name: f"coalesce({c.name} NOT IN (SELECT id FROM {known[c.parent]}), false) AND {c.name} IS NOT NULL"
-                       for c in spec.foreign_keys}
+            unknown = {
+                c.name: f"{c.name} IS NOT NULL AND {c.name} NOT IN (SELECT id FROM {known[c.parent]})"
+                for c in spec.foreign_keys
+            }
             orphan = {
                 GATE: unknown.get("terminal_id"),
-                FLIGHT: " OR ".join(f"({test} AND {name} <> 0)" for name, test in unknown.items() if name != "puerta_id"),
+                FLIGHT: " OR ".join(
+                    f"({test} AND {name} <> 0)" for name, test in unknown.items() if name != "puerta_id"
+                ),
             }.get(spec, "false")
             faults = ["missing", "mistyped", "too_long", *(f"({test})" for test in unknown.values())]
             if key:
@@ -87,7 +91,8 @@ class LoadSteps:
                                    WHEN {" OR ".join(faults)} THEN 'invalida' ELSE 'nueva' END AS verdict
                     FROM (SELECT *, blank OR (id IS NOT NULL AND (id IN (SELECT id FROM {stored})
                                  OR seq > min(seq) FILTER (NOT orphan) OVER (PARTITION BY id))) AS skipped
-                          FROM (SELECT *, {orphan} AS orphan FROM {typed_lines(spec, (sources or {}).get(spec.name))}))""",
+                          FROM (SELECT *, {orphan} AS orphan
+                                FROM {typed_lines(spec, (sources or {}).get(spec.name))}))""",
                 numbered="verdict IN ('nueva', 'invalida')",
             )
             candidates = f"SELECT id FROM {self.judged[spec.name]} WHERE verdict IN ('nueva', 'invalida')"
@@ -131,20 +136,26 @@ class LoadSteps:
 
     def related(self, specs: Iterable[TableSpec] = RELATED) -> LoadSteps:
         for spec in specs:
-            self._audit_entries() if spec is AUDIT_LOG else self._upsert(spec)
+            if spec is AUDIT_LOG:
+                self._audit_entries()
+            else:
+                self._upsert(spec)
         return self
 
     def _audit_entries(self) -> None:
         self._judge(
             AUDIT_LOG,
-            f"""SELECT *, CASE WHEN skipped THEN 'saltada' WHEN invalid THEN 'rechazada' ELSE 'insertada' END AS verdict,
+            f"""SELECT *, CASE WHEN skipped THEN 'saltada' WHEN invalid THEN 'rechazada'
+                       ELSE 'insertada' END AS verdict,
                           CASE WHEN verdict = 'rechazada' THEN 'valor' END AS motivo
                 FROM (SELECT *, missing OR mistyped OR too_long AS invalid,
                              blank OR (id IS NOT NULL AND (id IN (SELECT id FROM {self.tables[AUDIT_LOG.name]})
                              OR seq > min(seq) FILTER (NOT invalid) OVER (PARTITION BY id))) AS skipped
                       FROM {typed_lines(AUDIT_LOG)})""",
         )
-        self._store(AUDIT_LOG, f"SELECT {_new_row(AUDIT_LOG)} FROM {self.judged[AUDIT_LOG.name]} WHERE verdict = 'insertada'")
+        self._store(
+            AUDIT_LOG, f"SELECT {_new_row(AUDIT_LOG)} FROM {self.judged[AUDIT_LOG.name]} WHERE verdict = 'insertada'"
+        )
 
     def _upsert(self, spec: TableSpec) -> None:
         stored, key = self.tables[spec.name], spec.unique_key
@@ -154,9 +165,12 @@ class LoadSteps:
         keyed = f"SELECT *, false AS taken FROM ({checked})"
         if key:
             keyed = f"""
-                SELECT l.*, l.{key.name} IS NOT NULL AND CASE WHEN holder.id IS NOT NULL THEN holder.id IS DISTINCT FROM l.id
-                       ELSE seq <> first_value(seq) OVER w AND coalesce(l.id <> first_value(l.id) OVER w, true) END AS taken
-                FROM ({checked}) l LEFT JOIN {stored} holder ON {match_key(f"holder.{key.name}")} = {match_key(f"l.{key.name}")}
+                SELECT l.*, l.{key.name} IS NOT NULL
+                       AND CASE WHEN holder.id IS NOT NULL THEN holder.id IS DISTINCT FROM l.id
+                       ELSE seq <> first_value(seq) OVER w
+                              AND coalesce(l.id <> first_value(l.id) OVER w, true) END AS taken
+                FROM ({checked}) l LEFT JOIN {stored} holder
+                  ON {match_key(f"holder.{key.name}")} = {match_key(f"l.{key.name}")}
                 WINDOW w AS (PARTITION BY fault, {match_key(f"l.{key.name}")} ORDER BY seq)"""
         self._judge(
             spec,
@@ -165,12 +179,15 @@ class LoadSteps:
                           CASE WHEN motivo IS NOT NULL THEN 'rechazada' WHEN known THEN 'actualizada'
                                ELSE 'insertada' END AS verdict
                 FROM (SELECT *, id IS NOT NULL AND (id IN (SELECT id FROM {stored}) OR coalesce(seq > min(seq)
-                                FILTER (fault IS NULL AND NOT missing AND NOT taken) OVER (PARTITION BY id), false)) AS known
+                                FILTER (fault IS NULL AND NOT missing AND NOT taken)
+                                       OVER (PARTITION BY id), false)) AS known
                       FROM ({keyed}))""",
         )
         cells = [column.name for column in spec.cells if column.name != ID]
         latest = ", ".join(f"last({name} ORDER BY seq) FILTER ({name} IS NOT NULL) AS {name}" for name in cells)
-        values = (_defaulted(c, "NULL" if c.name == CREATED else f"new.{c.name}", f"old.{c.name}") for c in spec.columns)
+        values = (
+            _defaulted(c, "NULL" if c.name == CREATED else f"new.{c.name}", f"old.{c.name}") for c in spec.columns
+        )
         self._store(
             spec,
             f"""SELECT {", ".join(values)}
@@ -237,7 +254,8 @@ def _master_counts(load: LoadSteps) -> str:
 
 def _related_verdicts(load: LoadSteps) -> str:
     return _stack(
-        f"SELECT seq, '{table}' AS tabla, verdict AS accion, motivo, id FROM {judged}" for table, judged in load.judged.items()
+        f"SELECT seq, '{table}' AS tabla, verdict AS accion, motivo, id FROM {judged}"
+        for table, judged in load.judged.items()
     )
 
 
@@ -255,7 +273,8 @@ def _rejects(load: LoadSteps) -> str:
 
 def _changed_values(load: LoadSteps) -> str:
     return _stack(
-        f"""SELECT id AS ticket_id, '{name}' AS columna, old.pnr, old.{name}::VARCHAR AS antes, new.{name}::VARCHAR AS despues
+        f"""SELECT id AS ticket_id, '{name}' AS columna, old.pnr, old.{name}::VARCHAR AS antes,
+                   new.{name}::VARCHAR AS despues
             FROM ticket_aereo old JOIN {load.tables[TICKET.name]} new USING (id)
             WHERE old.{name} IS DISTINCT FROM new.{name}"""
         for name in ("pasajero_id", "vuelo_id", "asiento", "estado_ticket")
@@ -276,7 +295,9 @@ LOAD_MASTERS_ROLLBACK = LoadSteps().masters(sources={PASSENGER.name: "pasajero_m
 LOAD_FLIGHTS = LoadSteps().masters([FLIGHT]).query(_with_novelty(FLIGHT))
 LOAD_TICKETS = LoadSteps().tickets().query(_with_action(TICKET))
 LOAD_RELATED = LoadSteps().related().query(_related_verdicts)
-LOAD_BOARDING_PASSES = LoadSteps().related([BOARDING_PASS]).query(lambda load: f"FROM {load.tables[BOARDING_PASS.name]}")
+LOAD_BOARDING_PASSES = LoadSteps().related([BOARDING_PASS]).query(
+    lambda load: f"FROM {load.tables[BOARDING_PASS.name]}"
+)
 LOAD_BAGGAGE = LoadSteps().related([BAG]).query(_with_action(BAG))
 LOAD_BOARDINGS = LoadSteps().related([BOARDING]).query(_with_action(BOARDING))
 LOAD_AUDIT_LOG = LoadSteps().related([AUDIT_LOG]).query(_with_novelty(AUDIT_LOG))
@@ -321,11 +342,13 @@ PROCESS_BOARDINGS = f"""
 SELECT *, contador + (SELECT coalesce(max(id), 0) FROM embarque) AS embarque_id,
        contador + (SELECT coalesce(max(id), 0) FROM log_cambios) AS log_id,
        'Embarque procesado. Total: ' || contador AS detalles
-FROM (SELECT *, if(aceptada, count(*) FILTER (aceptada) OVER (ORDER BY seq), NULL) AS contador FROM ({BOARDING_DECISIONS}))"""
+FROM (SELECT *, if(aceptada, count(*) FILTER (aceptada) OVER (ORDER BY seq), NULL) AS contador
+      FROM ({BOARDING_DECISIONS}))"""
 
 AUDIT_LOG_AFTER_BOARDINGS = f"""
 SELECT * FROM log_cambios UNION ALL
-SELECT log_id, 'SISTEMA', 'embarque', ticket_aereo_id, 'INSERT', detalles, {NOW} FROM ({PROCESS_BOARDINGS}) WHERE aceptada"""
+SELECT log_id, 'SISTEMA', 'embarque', ticket_aereo_id, 'INSERT', detalles, {NOW}
+FROM ({PROCESS_BOARDINGS}) WHERE aceptada"""
 
 REGISTER_FLIGHTS = f"""
 WITH checked AS (
@@ -336,12 +359,14 @@ WITH checked AS (
                     AND aeropuerto_destino_id IN (SELECT id FROM aeropuerto), false) AS valid
     FROM {typed_lines(FLIGHT_REQUEST, "solicitud_vuelo")} r LEFT JOIN aeronave n ON n.id = aeronave_id),
 judged AS (
-    SELECT *, EXISTS (FROM vuelo v WHERE {match_key("v.numero_vuelo")} = {match_key("r.numero_vuelo")} AND v.fecha = r.fecha)
+    SELECT *, EXISTS (FROM vuelo v WHERE {match_key("v.numero_vuelo")} = {match_key("r.numero_vuelo")}
+           AND v.fecha = r.fecha)
               OR coalesce(seq > min(seq) FILTER (valid) OVER (PARTITION BY {match_key("numero_vuelo")}, fecha), false)
                   AS taken
     FROM checked r),
 numbered AS (
-    SELECT *, if(valid AND NOT taken, count(*) FILTER (valid AND NOT taken) OVER (ORDER BY seq), NULL) AS nth FROM judged)
+    SELECT *, if(valid AND NOT taken, count(*) FILTER (valid AND NOT taken) OVER (ORDER BY seq), NULL) AS nth
+    FROM judged)
 SELECT seq, CASE WHEN taken THEN 'ERROR: Ya existe un vuelo con ese número en esa fecha'
                  WHEN valid THEN 'OK: Vuelo registrado exitosamente'
                  ELSE 'ERROR: No se pudo registrar el vuelo' END AS resultado,
@@ -379,7 +404,8 @@ DELIVERY_KEY_CONFLICTS = _stack(
                    coalesce(holder.id, first_value(l.id) OVER w) AS titular_id,
                    if(holder.id IS NULL, first_value(seq) OVER w, NULL) AS titular_seq
             FROM {typed_lines(spec.only(ID, key.name))} l
-            LEFT JOIN {STORED_TABLES[spec.name]} holder ON {match_key(f"holder.{key.name}")} = {match_key(f"raw.{key.name}")}
+            LEFT JOIN {STORED_TABLES[spec.name]} holder
+              ON {match_key(f"holder.{key.name}")} = {match_key(f"raw.{key.name}")}
             WHERE raw.{key.name} IS NOT NULL
             WINDOW w AS (PARTITION BY {match_key(f"raw.{key.name}")} ORDER BY seq))
         WHERE seq IS DISTINCT FROM titular_seq AND coalesce(id <> titular_id, true)"""
@@ -417,7 +443,8 @@ SELECT * EXCLUDE (raw, blank, missing, mistyped, too_long),
 FROM {typed_lines(FLIGHT)}"""
 
 BAG_LINES_WITH_DEFAULTS = f"""
-SELECT seq, id, tag, ticket_aereo_id, vuelo_id, if(raw.estado IS NULL, 'REGISTRADO', estado) AS estado, {NOW} AS creado_en
+SELECT seq, id, tag, ticket_aereo_id, vuelo_id, if(raw.estado IS NULL, 'REGISTRADO', estado) AS estado,
+       {NOW} AS creado_en
 FROM {typed_lines(BAG)}"""
 
 STAMPED_TICKET_LINES = f"""
@@ -443,7 +470,8 @@ WHERE coalesce(aerolinea_id, 0) IN (SELECT id FROM aerolinea UNION SELECT 0)
 
 BAG_LINES_BY_PARENTS = f"""
 SELECT seq, ticket_aereo_id, vuelo_id,
-       coalesce(ticket_aereo_id IN (SELECT id FROM ticket_aereo) AND vuelo_id IN (SELECT id FROM vuelo), false) AS resuelta
+       coalesce(ticket_aereo_id IN (SELECT id FROM ticket_aereo)
+              AND vuelo_id IN (SELECT id FROM vuelo), false) AS resuelta
 FROM {typed_lines(BAG)}"""
 
 NUMBERED_BOARDING_LINES = with_new_ids(f"SELECT seq, id FROM {typed_lines(BOARDING)}", "embarque", "true")

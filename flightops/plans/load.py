@@ -7,14 +7,15 @@ name therefore finds each phase either finished or not begun.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from flightops.dictionary.profile import row_counts
-from flightops.operators.merge import INSERTED, REJECTED, SKIPPED, UPDATED, Merge
-from flightops.plans.phases import Phase, Sources
+from flightops.operators.merge import INSERTED, REJECTED, SKIPPED, UPDATED
+from flightops.plans.phases import Delivery, Phase
 from flightops.schema import ID
 from flightops.session import in_parallel
 from flightops.sources.csv import read_csv, write_csv
@@ -24,10 +25,13 @@ from flightops.storage.database import Database, Tables, Transaction
 
 log = logging.getLogger(__name__)
 
-PhaseRules = Callable[[Tables, Sources, datetime], Phase]
+PhaseRules = Callable[[Tables, Delivery, datetime], Phase]
 
 _ACTIONS = (INSERTED, UPDATED, SKIPPED, REJECTED)
-_COUNTS = "tabla string, leidas bigint, insertadas bigint, actualizadas bigint, saltadas bigint, rechazadas bigint"
+_REPORT = (
+    "tabla string, leidas bigint, insertadas bigint, actualizadas bigint, saltadas bigint, rechazadas bigint, "
+    "filas_final bigint, confirmado boolean"
+)
 
 
 class Load:
@@ -52,23 +56,16 @@ class Load:
         """Whether every finished phase was stored."""
         return all(record["confirmed"] for record in self.finished_phases().values())
 
-    def run_phase(self, name: str, rules: PhaseRules, sources: Sources) -> Phase:
+    def run_phase(self, name: str, rules: PhaseRules, delivery: Delivery) -> Phase:
         """Apply ``rules`` to the current tables, store the result if it is confirmed, and publish the rejects."""
         staging = f"{self.folder}/{files.unique_name('_pending')}"
         with self.database.transaction() as changes:
             finished = changes.progress.get(self._progress_key, {})
             if name in finished:
                 raise ValueError(f"load {self.name} has already finished phase {name}")
-            phase = rules(changes.before, sources, self.clock)
-
-            def store(merge: Merge) -> list[int]:
-                if phase.confirmed:
-                    _store_changes(changes, merge)
-                if merge.count(REJECTED):
-                    write_csv(merge.rejects, f"{staging}/{merge.spec.name}")
-                return [merge.count(action) for action in _ACTIONS]
-
-            counts = {merge.spec.name: found for merge, found in in_parallel(store, phase.merges.values()).items()}
+            phase = rules(changes.before, delivery, self.clock)
+            counts = in_parallel(lambda table: [phase.merges[table].count(action) for action in _ACTIONS], phase.merges)
+            in_parallel(lambda write: write(), _writes(phase, changes, staging))
             record = {"confirmed": phase.confirmed, "counts": counts, "rejects": staging}
             changes.progress[self._progress_key] = {**finished, name: record}
         log.info("Load %s, phase %s: %s", self.name, name, "stored" if phase.confirmed else "invalid, nothing stored")
@@ -89,7 +86,7 @@ class Load:
             staging = f"{self.folder}/{files.unique_name('_pending')}"
             write_csv(self._report(records, unloaded or {}), staging)
             files.publish(self._spark, staging, report)
-        return read_csv(self._spark, [report], f"{_COUNTS}, filas_final bigint, confirmado boolean")
+        return read_csv(self._spark, [report], _REPORT)
 
     @property
     def _progress_key(self) -> str:
@@ -104,7 +101,7 @@ class Load:
         tables, confirmed = self.database.snapshot(), self.confirmed
         final = dict(row_counts(tables, counts).collect())
         rows = [(table, *counts[table], final[table], confirmed) for table in tables if table in counts]
-        return literal_rows(self._spark, rows, f"{_COUNTS}, filas_final bigint, confirmado boolean").coalesce(1)
+        return literal_rows(self._spark, rows, _REPORT).coalesce(1)
 
     def _publish_rejects(self, records: Iterable[dict]) -> None:
         for staging in (record["rejects"] for record in records):
@@ -112,8 +109,12 @@ class Load:
                 files.publish(self._spark, f"{staging}/{table}", f"{self.folder}/rechazos/{table}")
 
 
-def _store_changes(changes: Transaction, merge: Merge) -> None:
-    if merge.count(UPDATED):
-        changes.upsert(merge.spec.name, merge.changes, [ID])
-    elif merge.count(INSERTED):
-        changes.append(merge.spec.name, merge.changes)
+def _writes(phase: Phase, changes: Transaction, reject_folder: str) -> Iterator[Callable[[], None]]:
+    """The independent writes of a phase. A table without changes, or without rejects, has none of that kind."""
+    for table, merge in phase.merges.items():
+        if phase.confirmed and merge.count(UPDATED):
+            yield partial(changes.upsert, table, merge.changes, [ID])
+        elif phase.confirmed and merge.count(INSERTED):
+            yield partial(changes.append, table, merge.changes)
+        if merge.count(REJECTED):
+            yield partial(write_csv, merge.rejects, f"{reject_folder}/{table}")

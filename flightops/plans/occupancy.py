@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightops.operators.groups import join_summary
 from flightops.operators.merge import STORED, Merge
 from flightops.reports.views import flight_occupancy
 from flightops.storage.database import Database
@@ -33,17 +34,13 @@ def refresh_occupancy(database: Database, flights: DataFrame) -> DataFrame:
     """
     with database.transaction() as changes:
         tables = changes.before
-        affected = {
-            "aerolinea": tables["aerolinea"],
-            "vuelo": tables["vuelo"].join(flights.select(F.col("vuelo_id").alias("id")), "id", "left_semi"),
-            "ticket_aereo": join_summary(tables["ticket_aereo"], flights, ["vuelo_id"], "left_semi"),
-        }
+        wanted = tables["vuelo"].join(flights.select(F.col("vuelo_id").alias("id")), "id", "left_semi")
         stale = tables[OCCUPANCY_TABLE].select(
             "vuelo_id",
             F.col("pasajeros_registrados").alias("tickets_antes"),
             F.col("categoria_ocupacion").alias("categoria_antes"),
         )
-        recounted = flight_occupancy(affected).join(stale, "vuelo_id", "left")
+        recounted = flight_occupancy(ChainMap({"vuelo": wanted}, tables)).join(stale, "vuelo_id", "left")
         changed = checkpoint(recounted.where(~F.col("pasajeros_registrados").eqNullSafe(F.col("tickets_antes"))))
         if not changed.isEmpty():
             changes.upsert(OCCUPANCY_TABLE, changed, ["vuelo_id"])

@@ -10,11 +10,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from flightops.airport import AUDIT_LOG, FLIGHT, GATE, MASTERS, PASSENGER, RELATED, TICKET
+from flightops.airport import AUDIT_LOG, FLIGHT, GATE, MASTERS, PASSENGER, RELATED, SCHEMA, TICKET
 from flightops.operators.foreign_keys import OrphanRule
 from flightops.operators.merge import (
     ORPHAN,
     REJECTED,
+    Delivered,
     Merge,
     append_first_valid,
     insert_if_missing,
@@ -29,7 +30,7 @@ from flightops.storage.database import Tables
 
 log = logging.getLogger(__name__)
 
-Sources = Mapping[str, DataFrame]
+Delivery = Mapping[str, Delivered]
 
 # A master line with one of these parents unknown is dropped. Any other unknown parent fails the phase.
 ORPHAN_RULES = {
@@ -51,21 +52,24 @@ class Phase:
     confirmed: bool = True
 
 
-def master_phase(tables: Tables, sources: Sources, clock: datetime) -> Phase:
+def read_delivery(sources: Mapping[str, DataFrame]) -> Delivery:
+    """Read each table's lines by its declared types."""
+    return in_parallel(lambda table: Delivered(sources[table], SCHEMA[table]), sources)
+
+
+def master_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phase:
     """Insert missing master rows, all or nothing. A child may refer to a parent of the same delivery."""
-    known = ChainMap({}, tables)
-    merges: dict[str, Merge] = {}
+    specs = {spec.name: spec for spec in _loadable(MASTERS, tables, delivery)}
+    parents = {table: specs.keys() & {key.parent for key in spec.foreign_keys} for table, spec in specs.items()}
+    known_ids: dict[str, DataFrame] = {}
 
-    def judge(spec: TableSpec) -> Merge:
-        return insert_if_missing(known, sources[spec.name], spec, clock, ORPHAN_RULES.get(spec.name, OrphanRule()))
-
-    waiting = {spec.name: spec for spec in _loadable(MASTERS, tables, sources)}
-    while waiting:
-        ready = [spec for spec in waiting.values() if not any(key.parent in waiting for key in spec.foreign_keys)]
-        for spec, merge in in_parallel(judge, ready).items():
-            merges[spec.name] = merge
-            known[spec.name] = tables[spec.name].select(ID).union(merge.outcomes.where(is_candidate()).select(ID))
-            del waiting[spec.name]
+    def judge(table: str) -> Merge:
+        known = ChainMap({parent: known_ids[parent] for parent in parents[table]}, tables)
+        merge = insert_if_missing(known, delivery[table], clock, ORPHAN_RULES.get(table, OrphanRule()))
+        known_ids[table] = tables[table].select(ID).union(merge.outcomes.where(is_candidate()).select(ID))
+        return merge
+
+    merges = in_parallel(judge, specs, after=parents)
     return Phase(merges, confirmed=not any(in_parallel(invalid_lines, merges.values()).values()))
 
 
@@ -74,40 +78,46 @@ def invalid_lines(merge: Merge) -> int:
     return merge.count(REJECTED) - merge.count(REJECTED, ORPHAN)
 
 
-def merge_tickets(tables: Tables, lines: DataFrame, clock: datetime) -> Merge:
+def merge_tickets(tables: Tables, delivered: Delivered, clock: datetime) -> Merge:
     """Merge ticket lines by booking code.
 
     New tickets get new ids, whatever id they were delivered with. Passes, bags and boardings that use the
     delivered ids may then name another ticket; ``tickets.id_crosswalk`` shows which.
     """
-    return merge_by_natural_key(tables, lines, TICKET, clock, REBOOKABLE)
+    return merge_by_natural_key(tables, delivered, clock, REBOOKABLE)
 
 
-def ticket_phase(tables: Tables, sources: Sources, clock: datetime) -> Phase:
-    specs = _loadable([TICKET], tables, sources)
-    return Phase({spec.name: merge_tickets(tables, sources[spec.name], clock) for spec in specs})
+def ticket_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phase:
+    specs = _loadable([TICKET], tables, delivery)
+    return Phase({spec.name: merge_tickets(tables, delivery[spec.name], clock) for spec in specs})
 
 
-def related_phase(tables: Tables, sources: Sources, clock: datetime) -> Phase:
+def related_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phase:
     """Upsert passes, bags and boardings, and append audit entries. A bad line costs only itself."""
 
     def judge(spec: TableSpec) -> Merge:
         merge = append_first_valid if spec is AUDIT_LOG else upsert_patch
-        return merge(tables, sources[spec.name], spec, clock)
+        return merge(tables, delivery[spec.name], clock)
 
-    merges = in_parallel(judge, _loadable(RELATED, tables, sources))
+    merges = in_parallel(judge, _loadable(RELATED, tables, delivery))
     return Phase({spec.name: merge for spec, merge in merges.items()})
 
 
-def hand_typed_passenger_phase(tables: Tables, sources: Sources, clock: datetime) -> Phase:
+def hand_typed_passenger_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phase:
     """Insert passengers from a file that is expected to have mistakes, quarantining them instead of failing."""
-    return Phase({PASSENGER.name: insert_or_quarantine(tables, sources[PASSENGER.name], PASSENGER, clock)})
+    return Phase({PASSENGER.name: insert_or_quarantine(tables, delivery[PASSENGER.name], clock)})
+
+
+def screening_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phase:
+    """Judge tickets and related lines against the stored tables alone. It stores nothing and only yields rejects."""
+    judged = in_parallel(lambda rules: rules(tables, delivery, clock).merges, (ticket_phase, related_phase))
+    return Phase(dict(ChainMap(*judged.values())), confirmed=False)
 
 
-def _loadable(specs: Iterable[TableSpec], tables: Tables, sources: Sources) -> list[TableSpec]:
+def _loadable(specs: Iterable[TableSpec], tables: Tables, delivery: Delivery) -> list[TableSpec]:
     """The delivered tables that the database declares, along with all their parents."""
     found = []
-    for spec in (spec for spec in specs if spec.name in sources):
+    for spec in (spec for spec in specs if spec.name in delivery):
         missing = {spec.name, *(key.parent for key in spec.foreign_keys)}.difference(tables)
         if missing:
             log.warning("Skipping %s: the database has no table %s", spec.name, ", ".join(sorted(missing)))

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.airport import SCHEMA, TICKET
-from flightops.functions.cells import empty_to_null, read_cell, safe_int
-from flightops.functions.measures import or_zero
-from flightops.functions.text import match_key
-from flightops.operators.conform import MATCH_KEY, SEQ, cast_to_schema, project_to_schema
-from flightops.operators.foreign_keys import key_value_counts, parent_ids
+from flightops.functions.cells import empty_to_null, read_cell
+from flightops.operators.conform import SEQ, WRITTEN_KEY, cast_to_schema, project_to_schema
+from flightops.operators.foreign_keys import measure_foreign_keys
 from flightops.operators.groups import union_all
-from flightops.operators.merge import key_is_taken, with_key_holder
-from flightops.plans.phases import Sources
+from flightops.operators.merge import Delivered, key_is_taken, with_key_holder
 from flightops.schema import ID, ColumnSpec, Schema, TableSpec
-from flightops.sources.literals import literal_rows
+from flightops.session import in_parallel
 from flightops.storage.database import Tables
 
+Sources = Mapping[str, DataFrame]
+
 
 def check_cells(sources: Sources, schema: Schema = SCHEMA) -> DataFrame:
     """Per source and column: how many cells are empty, of the wrong type or too long. One pass per source."""
@@ -45,23 +46,20 @@ def check_cells(sources: Sources, schema: Schema = SCHEMA) -> DataFrame:
 
 def check_foreign_keys(tables: Tables, sources: Sources, schema: Schema = SCHEMA) -> DataFrame:
     """Per foreign key: how many lines name nothing, a stored parent, a parent only delivered, or an unknown one."""
-    typed = {table: cast_to_schema(sources[table], spec.only(*_id_columns(spec))) for table, spec in schema.items()}
-    stored = parent_ids(tables, schema).withColumn("stored", F.lit(True))
-    delivered = parent_ids(typed, schema).distinct().withColumn("delivered", F.lit(True))
-    values = key_value_counts(typed, schema).join(stored, ["parent", ID], "left").join(delivered, ["parent", ID], "left")
-
-    kinds = ("nulas", "guardadas", "entregadas", "desconocidas")
-    kind = F.when(F.isnull(ID), 0).when(F.col("stored"), 1).when(F.col("delivered"), 2).otherwise(3)
-    counts = values.groupBy("tabla", "columna").agg(
-        *(F.sum(F.when(kind == index, F.col("filas"))).alias(name) for index, name in enumerate(kinds))
+    ids = {
+        table: cast_to_schema(sources[table], spec.only(*(c.name for c in spec.columns if c.is_identifier)))
+        for table, spec in schema.items()
+    }
+    unset, rows = F.isnull(ID), F.col("rows")
+    return measure_foreign_keys(
+        ids,
+        schema,
+        parents={"stored": tables, "delivered": ids},
+        nulas=F.when(unset, rows),
+        guardadas=F.when(F.col("stored"), rows),
+        entregadas=F.when(~unset & ~F.col("stored") & F.col("delivered"), rows),
+        desconocidas=F.when(~unset & ~F.col("stored") & ~F.col("delivered"), rows),
     )
-    keys = [(table, key.name) for table, spec in schema.items() for key in spec.foreign_keys]
-    declared = literal_rows(values.sparkSession, keys, "tabla string, columna string")
-    return declared.join(counts, ["tabla", "columna"], "left").withColumns({name: or_zero(name) for name in kinds})
-
-
-def _id_columns(spec: TableSpec) -> list[str]:
-    return [column.name for column in spec.columns if column.is_identifier]
 
 
 def find_key_conflicts(tables: Tables, sources: Sources, schema: Schema = SCHEMA) -> DataFrame:
@@ -69,21 +67,18 @@ def find_key_conflicts(tables: Tables, sources: Sources, schema: Schema = SCHEMA
 
     Tickets are left out: their booking code is what they are merged on, so repeating it is no conflict.
     """
-    conflicts = []
-    for spec in (spec for spec in schema.values() if spec.unique_key and spec.name != TICKET.name):
-        key = F.col(spec.unique_key.name)
-        lines = project_to_schema(sources[spec.name], spec).where(key != "")
-        keyed = lines.select(SEQ, key.alias("clave"), safe_int(F.col(ID)).alias(ID), match_key(key).alias(MATCH_KEY))
-        conflicts.append(
-            with_key_holder(keyed, tables[spec.name], spec, eligible=F.lit(True))
-            .where(key_is_taken())
-            .select(
-                SEQ,
-                F.lit(spec.name).alias("tabla"),
-                "clave",
-                ID,
-                F.col("_holder.id").alias("titular_id"),
-                F.col("_holder.seq").alias("titular_seq"),
-            )
+
+    def conflicts(spec: TableSpec) -> DataFrame:
+        delivered = Delivered(sources[spec.name], spec.only(ID, spec.unique_key.name))
+        held = with_key_holder(delivered, delivered.rows, tables[spec.name], eligible=F.lit(True))
+        return held.where(key_is_taken()).select(
+            SEQ,
+            F.lit(spec.name).alias("tabla"),
+            F.col(WRITTEN_KEY).alias("clave"),
+            ID,
+            F.col("_holder.id").alias("titular_id"),
+            F.col("_holder.seq").alias("titular_seq"),
         )
-    return union_all(conflicts)
+
+    keyed = (spec for spec in schema.values() if spec.unique_key and spec.name != TICKET.name)
+    return union_all(in_parallel(conflicts, keyed).values())

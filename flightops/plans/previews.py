@@ -18,13 +18,14 @@ from flightops.operators.conform import (
     project_to_schema,
     value_fault,
 )
-from flightops.operators.foreign_keys import drop_orphans, split_strict
-from flightops.operators.merge import upsert_patch
+from flightops.operators.foreign_keys import OrphanRule, drop_orphans, split_strict
+from flightops.operators.merge import Delivered, insert_if_missing, upsert_patch
 from flightops.operators.ordered import assign_ids, largest_id
 from flightops.plans import phases
+from flightops.plans.queries import ticket_merge
 from flightops.presets import CLOCK
 from flightops.schema import ID, TableSpec
-from flightops.sources.delivery import landed_lines, landed_sources
+from flightops.sources.delivery import landed_lines
 from flightops.storage.database import open_tables
 
 
@@ -112,15 +113,15 @@ def numbered_boarding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passengers_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid passenger rows that the master phase would add."""
-    phase = phases.master_phase(open_tables(spark, data_dir), landed_sources(spark, data_dir, [PASSENGER]), CLOCK)
-    return phase.merges[PASSENGER.name].changes
+    delivered = Delivered(landed_lines(spark, data_dir, PASSENGER), PASSENGER)
+    return insert_if_missing(open_tables(spark, data_dir), delivered, CLOCK, OrphanRule()).changes
 
 
 def bags_to_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bags that the delivery would insert or patch, as they would be stored."""
-    return upsert_patch(open_tables(spark, data_dir), landed_lines(spark, data_dir, BAG), BAG, CLOCK).changes
+    return upsert_patch(open_tables(spark, data_dir), Delivered(landed_lines(spark, data_dir, BAG), BAG), CLOCK).changes
 
 
 def tickets_to_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets that the delivery would insert or rebook, as they would be stored."""
-    return phases.merge_tickets(open_tables(spark, data_dir), landed_lines(spark, data_dir, TICKET), CLOCK).changes
+    return ticket_merge(spark, data_dir).changes

@@ -6,6 +6,8 @@ happened there. The data folder itself never changes.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,12 @@ from flightops.airport import (
 from flightops.dictionary.profile import row_counts
 from flightops.operators.conform import SEQ
 from flightops.operators.groups import union_all
-from flightops.operators.merge import ACTION, INSERTED, ORPHAN, REASON, SKIPPED, STORED, UPDATED, upsert_patch
+from flightops.operators.merge import ACTION, INSERTED, ORPHAN, REASON, SKIPPED, STORED, UPDATED, Delivered, Merge
 from flightops.plans import occupancy, phases, precheck, requests, tickets
 from flightops.plans.load import Load, PhaseRules
-from flightops.plans.phases import Phase, Sources
+from flightops.plans.phases import Phase
 from flightops.presets import CLOCK
 from flightops.schema import ID, TableSpec
-from flightops.session import in_parallel
 from flightops.sources.csv import read_csv
 from flightops.sources.delivery import landed_lines, landed_sources, lines_ddl
 from flightops.sources.literals import literal_rows
@@ -50,8 +51,13 @@ def trial_load(spark: SparkSession, data_dir: str) -> Load:
     return Load(trial_database(spark, data_dir), new_folder(spark, "output"), CLOCK)
 
 
-def _run(load: Load, rules: PhaseRules, sources: Sources) -> Phase:
-    phase = load.run_phase("prueba", rules, sources)
+def ticket_merge(spark: SparkSession, data_dir: str) -> Merge:
+    delivered = Delivered(landed_lines(spark, data_dir, TICKET), TICKET)
+    return phases.merge_tickets(open_tables(spark, data_dir), delivered, CLOCK)
+
+
+def _run(load: Load, rules: PhaseRules, sources: Mapping[str, DataFrame]) -> Phase:
+    phase = load.run_phase("prueba", rules, phases.read_delivery(sources))
     load.finish()
     return phase
 
@@ -162,17 +168,8 @@ def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge tickets, passes, bags and boardings against the stored tables, and read their reject files back."""
     specs = (TICKET, *tickets.CHILDREN)
-
-    def judge_only(tables, sources, clock) -> Phase:
-        def judge(spec: TableSpec):
-            if spec is TICKET:
-                return phases.merge_tickets(tables, sources[spec.name], clock)
-            return upsert_patch(tables, sources[spec.name], spec, clock)
-
-        return Phase({spec.name: merge for spec, merge in in_parallel(judge, specs).items()}, confirmed=False)
-
     load = trial_load(spark, data_dir)
-    load.run_phase("cuarentena", judge_only, landed_sources(spark, data_dir, specs))
+    load.run_phase("cribado", phases.screening_phase, phases.read_delivery(landed_sources(spark, data_dir, specs)))
     folders = load.reject_folders()
     read_back = []
     for spec in specs:
@@ -185,14 +182,12 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored ticket value that the delivery would change."""
-    merge = phases.merge_tickets(open_tables(spark, data_dir), landed_lines(spark, data_dir, TICKET), CLOCK)
-    return tickets.changed_values(merge)
+    return tickets.changed_values(ticket_merge(spark, data_dir))
 
 
 def ticket_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id each accepted ticket was delivered with, next to the id it really gets."""
-    merge = phases.merge_tickets(open_tables(spark, data_dir), landed_lines(spark, data_dir, TICKET), CLOCK)
-    return tickets.id_crosswalk(merge, landed_sources(spark, data_dir, tickets.CHILDREN))
+    return tickets.id_crosswalk(ticket_merge(spark, data_dir), landed_sources(spark, data_dir, tickets.CHILDREN))
 
 
 def first_ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +199,7 @@ def refresh_occupancy_after_load(spark: SparkSession, data_dir: str) -> DataFram
     """Store the occupancy table, merge the delivered tickets, refresh the table, and list the flights that changed."""
     load = trial_load(spark, data_dir)
     occupancy.store_occupancy(load.database)
-    phase = load.run_phase("tickets", phases.ticket_phase, landed_sources(spark, data_dir, [TICKET]))
+    phase = _run(load, phases.ticket_phase, landed_sources(spark, data_dir, [TICKET]))
     return occupancy.refresh_occupancy(load.database, occupancy.affected_flights(phase.merges[TICKET.name]))
 
 

@@ -71,5 +71,4 @@ def publish_trails(tables: Tables, export: Export) -> None:
 
 
 def read_trails(export: Export) -> DataFrame:
-    in_file = AUDIT_LOG.only(*(name for name in AUDIT_LOG.names if name != "que"))
-    return read_csv_per_key(export.spark, list(export.parts().values()), in_file.ddl, "que").select(*AUDIT_LOG.names)
+    return read_csv_per_key(export.spark, list(export.parts().values()), AUDIT_LOG.ddl).drop("_place")

@@ -95,6 +95,8 @@ def tier_history(tables: Tables) -> DataFrame:
     until = F.lead("desde").over(Window.partitionBy("pasajero_id").orderBy("desde", "ticket_id"))
     return (
         first.where(F.col("nth").isin(starts))
-        .select("pasajero_id", LOYALTY.label(F.col("nth")).alias("categoria"), "ticket_id", "desde", until.alias("hasta"))
+        .select(
+            "pasajero_id", LOYALTY.label(F.col("nth")).alias("categoria"), "ticket_id", "desde", until.alias("hasta")
+        )
         .join(lookup(tables["pasajero"], "pasajero_id"), "pasajero_id")
     )

@@ -62,7 +62,9 @@ def route_demand_trend(tables: Tables) -> DataFrame:
     weekly = (
         flight_loads(tables)
         .groupBy(*ROUTE, F.trunc("fecha", "week").alias("semana"))
-        .agg(F.count("*").alias("vuelos"), F.sum("tickets").alias("tickets"), F.sum("capacidad_pasajeros").alias("seats"))
+        .agg(
+            F.count("*").alias("vuelos"), F.sum("tickets").alias("tickets"), F.sum("capacidad_pasajeros").alias("seats")
+        )
     )
     by_day = Window.partitionBy(*ROUTE).orderBy(F.unix_date("semana"))
     week_before, four_weeks = by_day.rangeBetween(-7, -7), by_day.rangeBetween(-21, 0)

@@ -107,9 +107,11 @@ FROM (
     FROM (SELECT id FROM vuelo UNION SELECT vuelo_id FROM ticket_aereo UNION SELECT vuelo_id FROM equipaje) f)"""
 
 CLASSIFY_FLIGHTS = f"""
-SELECT vuelo_id, ['SIN_RESERVAS', 'BAJA_DEMANDA', 'MEDIA_DEMANDA', 'ALTA_DEMANDA', 'COMPLETO'][step + 1] AS clasificacion,
+SELECT vuelo_id, ['SIN_RESERVAS', 'BAJA_DEMANDA', 'MEDIA_DEMANDA', 'ALTA_DEMANDA',
+       'COMPLETO'][step + 1] AS clasificacion,
        CASE WHEN step = 0 THEN 'No hay reservas para este vuelo'
-            ELSE printf('%s. Ocupación: %.2f%%', ['Baja demanda', 'Demanda media', 'Alta demanda', 'Vuelo lleno'][step], pct)
+            ELSE printf('%s. Ocupación: %.2f%%',
+                   ['Baja demanda', 'Demanda media', 'Alta demanda', 'Vuelo lleno'][step], pct)
        END AS mensaje
 FROM (
     SELECT vuelo_id, coalesce({percent("sold", "seats")}, 0) AS pct,
@@ -375,7 +377,8 @@ CHECKED_IN_TICKETS = """
 SELECT count(*) AS tickets FROM ticket_aereo WHERE pasajero_id IN (SELECT id FROM pasajero WHERE check_in = 1)"""
 
 FLEET_USAGE = """
-SELECT n.aerolinea_id, modelo, count(v.id) AS vuelos FROM aeronave n LEFT JOIN vuelo v ON aeronave_id = n.id GROUP BY ALL"""
+SELECT n.aerolinea_id, modelo, count(v.id) AS vuelos FROM aeronave n LEFT JOIN vuelo v
+  ON aeronave_id = n.id GROUP BY ALL"""
 
 TICKET_STATUSES = """
 SELECT vuelo_id, count(*) FILTER (estado_ticket = 'EMITIDO') AS emitidos,
@@ -388,10 +391,12 @@ REPEATED_FLIGHT_NUMBERS = "SELECT numero_vuelo, fecha, count(*) AS vuelos FROM v
 
 AUDITED_KINDS = "SELECT que, count(DISTINCT entidad_id) AS entidades FROM log_cambios GROUP BY que"
 
-MAILING_LIST = "SELECT id AS pasajero_id, nombre || ' ' || apellido || ' <' || email || '>' AS destinatario FROM pasajero"
+MAILING_LIST = """
+SELECT id AS pasajero_id, nombre || ' ' || apellido || ' <' || email || '>' AS destinatario FROM pasajero"""
 
 SEAT_ASSIGNMENT_RATES = f"""
-SELECT vuelo_id, {percent("count(asiento)", "count(*)")} AS porcentaje_con_asiento FROM ticket_aereo GROUP BY vuelo_id"""
+SELECT vuelo_id, {percent("count(asiento)", "count(*)")} AS porcentaje_con_asiento
+FROM ticket_aereo GROUP BY vuelo_id"""
 
 BAND_COMPARISON = f"""
 SELECT {OCCUPANCY_BAND} AS categoria_ocupacion, clasificacion, count(*) AS vuelos

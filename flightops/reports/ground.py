@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.airport import BAG_LOST, BOARDING_OK
-from flightops.functions.measures import any_of, or_zero, percent
+from flightops.functions.measures import any_of, percent
 from flightops.functions.text import full_name
 from flightops.functions.times import HOUR, MICROSECOND, moment
 from flightops.operators.groups import join_summary, with_group_minimum
-from flightops.operators.ordered import Earlier, count_nearby, running
+from flightops.operators.ordered import Earlier, Overall, count_nearby, running
 from flightops.reports.common import ROUTE, flights, lookup, tickets_per, with_check_in
 from flightops.reports.scales import LOYALTY
 from flightops.storage.database import Tables
@@ -40,27 +40,20 @@ def flight_closeout(tables: Tables, clock: datetime) -> DataFrame:
         .agg(F.count("*").alias("n"), F.count("checked_in").alias("checked_in"))
     )
     boarded = F.when(at.isNotNull(), F.col("n"))
-    timeline = running(instants, ["vuelo_id"], ["boarded_at"], boarded_before=Earlier(F.sum, boarded))
-    totals = timeline.groupBy("vuelo_id").agg(
+    timeline = running(
+        instants, ["vuelo_id"], ["boarded_at"], ahead=Earlier(F.sum, boarded), all=Overall(F.sum, boarded)
+    )
+    closed = timeline.groupBy("vuelo_id").agg(
         F.sum("n").alias("tickets"),
         F.sum(boarded).alias("embarcados"),
         F.sum(F.when(at.isNull(), F.col("n"))).alias("no_presentados"),
         F.sum(F.when(at.isNull(), F.col("checked_in"))).alias("no_presentados_con_check_in"),
         F.min(at).alias("primer_embarque"),
+        F.min(F.when(2 * (F.col("ahead") + boarded) >= F.col("all"), at)).alias("mitad_embarcada"),
         F.max(at).alias("ultimo_embarque"),
     )
-    half_in = F.when(2 * (F.col("boarded_before") + boarded) >= F.col("embarcados"), at)
-    closed = join_summary(timeline, totals, ["vuelo_id"]).groupBy(*totals.columns).agg(F.min(half_in).alias("half"))
-
     departed = flights(tables).where(F.col("hora_salida_programada") < moment(clock)).select("vuelo_id")
-    counts = ("tickets", "embarcados", "no_presentados", "no_presentados_con_check_in")
-    return departed.join(closed, "vuelo_id", "left").select(
-        "vuelo_id",
-        *(or_zero(name).alias(name) for name in counts),
-        "primer_embarque",
-        F.col("half").alias("mitad_embarcada"),
-        "ultimo_embarque",
-    )
+    return departed.join(closed, "vuelo_id", "left").fillna(0)
 
 
 def baggage_reconciliation(tables: Tables, clock: datetime) -> DataFrame:
@@ -124,7 +117,9 @@ def terminal_peak_boardings(tables: Tables, span: timedelta = HOUR) -> DataFrame
 def lost_baggage_claims(tables: Tables) -> DataFrame:
     """Each lost bag with its owner's contact details and tier, and the share of bags lost on its route."""
     is_lost = F.col("estado") == BAG_LOST
-    per_flight = tables["equipaje"].groupBy("vuelo_id").agg(F.count("*").alias("bags"), F.count_if(is_lost).alias("lost"))
+    per_flight = tables["equipaje"].groupBy("vuelo_id").agg(
+        F.count("*").alias("bags"), F.count_if(is_lost).alias("lost")
+    )
     flown = per_flight.join(flights(tables).select("vuelo_id", *ROUTE), "vuelo_id")
     rates = flown.groupBy(*ROUTE).agg(percent(F.sum("lost"), F.sum("bags")).cast("double").alias("rate"))
     flight_rates = join_summary(flown.where(F.col("lost") > 0), rates, ROUTE).select("vuelo_id", "rate")

@@ -64,7 +64,8 @@ def departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bag with its booking, owner, flight, airline and aircraft, if all of them exist."""
     tables = open_tables(spark, data_dir)
-    carriers = with_airline_name(flights(tables), tables).join(lookup(tables["aeronave"], "aeronave_id", "modelo"), "aeronave_id")
+    aircraft = lookup(tables["aeronave"], "aeronave_id", "modelo")
+    carriers = with_airline_name(flights(tables), tables).join(aircraft, "aeronave_id")
     return (
         tables["equipaje"]
         .join(lookup(tables["ticket_aereo"], "ticket_aereo_id", "pnr", "pasajero_id"), "ticket_aereo_id")
@@ -118,7 +119,9 @@ def fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per flight and status."""
-    counts = (F.count_if(F.col("estado_ticket") == status).alias(name) for status, name in TICKET_STATUS_COLUMNS.items())
+    counts = (
+        F.count_if(F.col("estado_ticket") == status).alias(name) for status, name in TICKET_STATUS_COLUMNS.items()
+    )
     return open_tables(spark, data_dir)["ticket_aereo"].groupBy("vuelo_id").agg(*counts)
 
 
@@ -130,7 +133,8 @@ def repeated_flight_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audited_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kind of entity in the audit log, with its exact number of different entities."""
-    return open_tables(spark, data_dir)["log_cambios"].groupBy("que").agg(F.count_distinct("entidad_id").alias("entidades"))
+    entries = open_tables(spark, data_dir)["log_cambios"]
+    return entries.groupBy("que").agg(F.count_distinct("entidad_id").alias("entidades"))
 
 
 def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightops.reports.common import flight_loads
 from flightops.reports.views import ticket_manifest
 from flightops.sources.csv import ROWS_PER_FILE, read_csv_per_key, write_csv_per_key
 from flightops.storage.database import Tables
@@ -34,8 +35,9 @@ def publish_manifests(
     if dates is not None:
         tables = ChainMap({"vuelo": tables["vuelo"].where(F.col("fecha").isin(list(dates)))}, tables)
         replacing = {f"{_DATE}={day}" for day in dates}
+    sold = flight_loads(tables).groupBy("fecha").agg(F.sum("tickets").alias("count"))
     with export.edition(replacing) as folder:
-        write_csv_per_key(ticket_manifest(tables), _DATE, _ORDER, folder, rows_per_file)
+        write_csv_per_key(ticket_manifest(tables), _DATE, _ORDER, folder, rows_per_file, sizes=sold)
 
 
 def published_dates(export: Export) -> list[date]:
@@ -44,8 +46,7 @@ def published_dates(export: Export) -> list[date]:
 
 def read_manifests(export: Export) -> DataFrame:
     """The current manifests' rows, with their ``fecha_vuelo`` and their ``_place`` in the files."""
-    rows = read_csv_per_key(export.spark, list(export.parts().values()), _FILE_COLUMNS, _DATE)
-    return rows.withColumn(_DATE, F.col(_DATE).cast("date"))
+    return read_csv_per_key(export.spark, list(export.parts().values()), f"{_FILE_COLUMNS}, {_DATE} date")
 
 
 def manifest_totals(export: Export) -> DataFrame:

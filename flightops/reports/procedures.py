@@ -64,7 +64,9 @@ def flight_stats(tables: Tables, flight_ids: DataFrame | None = None) -> DataFra
     )
     occupancy = or_zero(percent(F.col("total_pasajeros"), F.col("seats")))
     return _for_each(flight_ids, totals, "vuelo_id").select(
-        "vuelo_id", *(or_zero(name).alias(name) for name in counts), occupancy.cast("double").alias("porcentaje_ocupacion")
+        "vuelo_id", *(or_zero(name).alias(name) for name in counts), occupancy.cast("double").alias(
+            "porcentaje_ocupacion"
+        )
     )
 
 
@@ -85,7 +87,9 @@ def passenger_tiers(tables: Tables) -> DataFrame:
     return (
         tickets_per(tables, "pasajero_id")
         .join(names, "pasajero_id")
-        .select("pasajero_id", "nombre_completo", tickets.alias("total_vuelos"), LOYALTY.label(tickets).alias("categoria"))
+        .select(
+            "pasajero_id", "nombre_completo", tickets.alias("total_vuelos"), LOYALTY.label(tickets).alias("categoria")
+        )
     )
 
 

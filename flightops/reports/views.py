@@ -62,7 +62,9 @@ def ticket_manifest(tables: Tables) -> DataFrame:
     """
     flight = with_airports(with_airline_name(flights(tables), tables), tables, "codigo_iata")
     passenger = lookup(
-        tables["pasajero"], "pasajero_id", full_name().alias("nombre_pasajero"), "documento", "email", "telefono", "check_in"
+        tables["pasajero"], "pasajero_id", full_name().alias(
+            "nombre_pasajero"
+        ), "documento", "email", "telefono", "check_in"
     )
     return (
         tables["ticket_aereo"]

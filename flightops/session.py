@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,13 +18,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,12 +34,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def in_parallel(
+    job: Callable[[Item], Result], items: Iterable[Item], after: Mapping[Item, Iterable[Item]] | None = None
+) -> dict[Item, Result]:
     """Run ``job`` for all items at once, so that a small table's stages fill the cores a large one leaves idle.
 
-    Jobs inherit the caller's job group and tags. If one fails, the others finish before its error is raised.
+    An item waits for the earlier items that ``after`` lists for it. Jobs inherit the caller's job group and tags.
+    If one fails, the others finish before its error is raised.
     """
-    spark = SparkSession.active()
+    inheriting = inheritable_thread_target(SparkSession.active())
+    futures: dict[Item, Future[Result]] = {}
+
+    def run(item: Item, awaited: list[Future]) -> Result:
+        for future in awaited:
+            future.result()
+        return job(item)
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        for item in items:
+            awaited = [futures[other] for other in (after or {}).get(item, ())]
+            futures[item] = pool.submit(inheriting(run), item, awaited)
     return {item: future.result() for item, future in futures.items()}

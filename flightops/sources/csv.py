@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightops.operators.groups import union_all
 from flightops.sources.literals import literal_rows, no_rows
 from flightops.sources.text_files import LINE, UnreadableSourceError, natural_order
 from flightops.storage.scratch import checkpoint
 
 _FORMAT = {"header": True, "escape": '"'}
-_READ = {**_FORMAT, "recursiveFileLookup": True}
+_READ_OWN = {**_FORMAT, "multiLine": True, "mode": "FAILFAST"}
 _WRITE = {
     **_FORMAT,
     "ignoreLeadingWhiteSpace": False,
@@ -20,9 +23,9 @@ _WRITE = {
     "emptyValue": "",
 }
 _NOT_UTF8_TEXT = {"\N{REPLACEMENT CHARACTER}", "\N{NULL}"}
-_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-ROWS_PER_FILE = 2_000_000
+# About what a spreadsheet can open.
+ROWS_PER_FILE = 1_000_000
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -31,7 +34,7 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     Files count in name order and must share one header. No type is guessed and nothing is trimmed. A file whose
     values may hold line breaks cannot be split between tasks; pass ``multiline=False`` for huge files that have none.
     """
-    reader = spark.read.options(**_READ, multiLine=multiline)
+    reader = spark.read.options(**_FORMAT, multiLine=multiline, recursiveFileLookup=True)
     text = reader.csv(path)
     if all(_NOT_UTF8_TEXT.intersection(name) for name in text.columns):
         raise UnreadableSourceError(f"{path} has no readable header")
@@ -62,18 +65,19 @@ def read_csv(spark: SparkSession, paths: Sequence[str], ddl: str) -> DataFrame:
     """Read files written by this module, whose columns are known."""
     if not paths:
         return no_rows(spark, ddl)
-    return spark.read.options(**_READ, multiLine=True, mode="FAILFAST").schema(ddl).csv(list(paths))
+    return spark.read.options(**_READ_OWN).schema(ddl).csv(list(paths))
 
 
-def read_csv_per_key(spark: SparkSession, paths: Sequence[str], ddl: str, key: str) -> DataFrame:
-    """Read what ``write_csv_per_key`` wrote, with ``key`` as text and ``_place``, which sorts like the lines."""
-    folder_value = F.regexp_extract("_place.file", f"/{key}=([^/]*)/[^/]*$", 1)
-    # The value is escaped once in the folder's name and once more in the file's URL.
-    value = F.url_decode(F.url_decode(F.replace(folder_value, F.lit("+"), F.lit("%252B"))))
-    if not paths:
-        return no_rows(spark, f"{ddl}, _place struct<file: string, block: bigint, row: bigint>, {key} string")
-    placed = read_csv(spark, paths, ddl).select("*", _place_in_files().alias("_place"))
-    return placed.withColumn(key, F.nullif(value, F.lit(_NULL_FOLDER_VALUE)))
+def read_csv_per_key(spark: SparkSession, folders: Sequence[str], ddl: str) -> DataFrame:
+    """Read ``<key>=<value>`` folders of ``write_csv_per_key``, plus ``_place``, which sorts like their lines.
+
+    ``ddl`` includes the key column. The folders may come from different calls.
+    """
+    found = [no_rows(spark, f"{ddl}, _place struct<file: string, block: bigint, row: bigint>")]
+    for parent, siblings in groupby(sorted(folders), key=posixpath.dirname):
+        reader = spark.read.options(**_READ_OWN, basePath=parent).schema(ddl)
+        found.append(reader.csv(list(siblings)).select("*", _place_in_files().alias("_place")))
+    return union_all(found)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -82,14 +86,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_csv_per_key(
-    rows: DataFrame, key: str, order: Sequence[str], path: str, rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    path: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    sizes: DataFrame | None = None,
 ) -> None:
     """Write ``path/<key>=<value>/`` for each value: one file sorted by ``order``, without the key column.
 
     A value with more than ``rows_per_file`` rows is not left to one task. It is cut into consecutive ranges, whose
     files continue each other in name order. Fewer such values exist than files, so their list is small.
+    If ``rows`` are costly to compute, pass each value with an upper bound of its ``count`` as ``sizes``.
     """
-    large = dict(rows.groupBy(key).count().where(F.col("count") > rows_per_file).collect())
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    large = dict(sizes.where(F.col("count") > rows_per_file).collect())
     is_large = F.coalesce(F.col(key).isin([value for value in large if value is not None]), F.lit(None in large))
 
     def write(partitioned: DataFrame, mode: str) -> None:

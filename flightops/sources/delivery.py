@@ -32,11 +32,11 @@ class Source:
     origin: str
     text: DataFrame
 
-    @property
-    def lines(self) -> DataFrame:
-        """The text with its line number as ``seq``, which takes the place of any column of that name."""
-        cells = (named(name) for name in self.text.columns if name.lower() not in (SEQ, LINE))
-        return self.text.select(F.col(LINE).alias(SEQ), *cells)
+
+def as_lines(text: DataFrame) -> DataFrame:
+    """Text read from files, with its line number as ``seq``, which takes the place of any column of that name."""
+    cells = (named(name) for name in text.columns if name.lower() not in (SEQ, LINE))
+    return text.select(F.col(LINE).alias(SEQ), *cells)
 
 
 def read_source(

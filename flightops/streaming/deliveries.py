@@ -11,17 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightops.airport import AUDIT_LOG, BAG, TICKET
 from flightops.functions.measures import any_of, or_zero
 from flightops.functions.text import match_key
+from flightops.operators.batch import Batch
 from flightops.operators.conform import MATCH_KEY, SEQ, as_new_rows, is_unfit, value_fault
 from flightops.operators.foreign_keys import look_up_parents, resolves
-from flightops.operators.groups import keep_first, union_all, with_group_minimum
+from flightops.operators.groups import keep_first, union_all
 from flightops.operators.merge import BAD_PARENT, BAD_VALUE
 from flightops.operators.ordered import Earlier, assign_ids, largest_id, running
 from flightops.plans.phases import REBOOKABLE
 from flightops.plans.requests import check_boarding_requests
 from flightops.schema import CREATED, ID
 from flightops.storage.database import Database, Snapshot, Transaction
-from flightops.storage.scratch import checkpoint
-from flightops.streaming.sink import accumulate, into_database, quarantine, table_or_empty, typed_with_raw
+from flightops.streaming.sink import accumulate, into_database, quarantine, table_or_empty, typed_batch
 
 TICKET_LINES = "ticket_lineas"
 BAG_STATUS = "equipaje_estado"
@@ -31,7 +31,7 @@ COUNTERS = "embarque_contadores"
 UNKNOWN_BAG = "desconocida"
 
 _TICKET_LINES_DDL = f"{MATCH_KEY} string, id bigint, nuevo boolean, primer_seq bigint, ultimo_seq bigint"
-_DECISIONS_DDL = "seq bigint, ticket_aereo_id bigint, vuelo_id bigint, aceptada boolean, contador bigint, repetida boolean"
+_DECISIONS_DDL = "ticket_aereo_id bigint, repetida boolean"
 
 
 def merge_tickets(database: Database, lines: DataFrame, clock: datetime) -> DataStreamWriter:
@@ -41,12 +41,12 @@ def merge_tickets(database: Database, lines: DataFrame, clock: datetime) -> Data
     its issue time from the one with the lowest. ``ticket_lineas`` remembers both numbers per code.
     """
 
-    def apply(changes: Transaction, batch: DataFrame) -> None:
-        tables = changes.before
-        typed = look_up_parents(typed_with_raw(batch, TICKET), TICKET.foreign_keys, tables)
+    def apply(changes: Transaction, arrived: DataFrame) -> None:
+        tables, batch = changes.before, typed_batch(arrived, TICKET)
+        typed = look_up_parents(batch, TICKET.foreign_keys, tables)
         incomplete = any_of(map(F.isnull, ("pnr", "estado_ticket", "fecha_emision"))) | is_unfit(TICKET.cells)
         reason = F.when(~resolves(TICKET.foreign_keys), BAD_PARENT).when(incomplete, BAD_VALUE)
-        merged = _merged_tickets(tables, quarantine(changes, TICKET, typed, reason))
+        merged = _merged_tickets(tables, batch, quarantine(changes, TICKET, typed, reason))
         numbered = assign_ids(merged, "primer_seq", largest_id(tables[TICKET.name]))
         changes.upsert(TICKET.name, as_new_rows(numbered, TICKET, clock), [ID])
         changes.upsert(TICKET_LINES, numbered.select(MATCH_KEY, ID, "nuevo", "primer_seq", "ultimo_seq"), [ID])
@@ -54,7 +54,7 @@ def merge_tickets(database: Database, lines: DataFrame, clock: datetime) -> Data
     return into_database(database, "tickets", lines, apply)
 
 
-def _merged_tickets(tables: Snapshot, valid: DataFrame) -> DataFrame:
+def _merged_tickets(tables: Snapshot, batch: Batch, valid: DataFrame) -> DataFrame:
     at_issue = ("pnr", "fecha_emision")
     arrived = valid.groupBy(MATCH_KEY).agg(
         F.min(F.struct(SEQ, *at_issue)).alias("first"), F.max(F.struct(SEQ, *REBOOKABLE)).alias("last")
@@ -70,18 +70,14 @@ def _merged_tickets(tables: Snapshot, valid: DataFrame) -> DataFrame:
         for line, names in (("first", at_issue), ("last", REBOOKABLE))
         for name in names
     )
-    return (
-        arrived.join(stored, MATCH_KEY, "left")
-        .join(seen, MATCH_KEY, "left")
-        .select(
-            MATCH_KEY,
-            f"stored.{ID}",
-            f"stored.{CREATED}",
-            *values,
-            is_new.alias("nuevo"),
-            first_seq.alias("primer_seq"),
-            last_seq.alias("ultimo_seq"),
-        )
+    return batch.look_up(batch.look_up(arrived, stored, MATCH_KEY), seen, MATCH_KEY).select(
+        MATCH_KEY,
+        f"stored.{ID}",
+        f"stored.{CREATED}",
+        *values,
+        is_new.alias("nuevo"),
+        first_seq.alias("primer_seq"),
+        last_seq.alias("ultimo_seq"),
     )
 
 
@@ -100,10 +96,10 @@ def track_bags(database: Database, lines: DataFrame) -> DataStreamWriter:
     """
     update = BAG.only(ID, "ticket_aereo_id", "vuelo_id", "estado")
 
-    def apply(changes: Transaction, batch: DataFrame) -> None:
-        tables = changes.before
+    def apply(changes: Transaction, arrived: DataFrame) -> None:
+        tables, batch = changes.before, typed_batch(arrived, update)
         stored = tables[BAG.name].select(ID, F.col("estado").alias("stored_status"))
-        typed = look_up_parents(typed_with_raw(batch, update), update.foreign_keys, tables).join(stored, ID, "left")
+        typed = batch.look_up(look_up_parents(batch, update.foreign_keys, tables), stored, ID)
         reason = (
             F.when(F.isnull("stored_status"), UNKNOWN_BAG)
             .when(~resolves(update.foreign_keys), BAD_PARENT)
@@ -141,10 +137,12 @@ def ingest_audit_entries(database: Database, lines: DataFrame, clock: datetime)
     id could not be, and is quarantined.
     """
 
-    def apply(changes: Transaction, batch: DataFrame) -> None:
+    def apply(changes: Transaction, arrived: DataFrame) -> None:
+        batch = typed_batch(arrived, AUDIT_LOG)
         invalid = F.isnull(ID) | value_fault(AUDIT_LOG).isNotNull()
-        valid = quarantine(changes, AUDIT_LOG, typed_with_raw(batch, AUDIT_LOG), F.when(invalid, BAD_VALUE))
-        unseen = keep_first(valid, [ID], SEQ).join(changes.before[AUDIT_LOG.name], ID, "left_anti")
+        valid = quarantine(changes, AUDIT_LOG, batch.rows, F.when(invalid, BAD_VALUE))
+        logged = batch.narrow(changes.before[AUDIT_LOG.name].select(ID), ID)
+        unseen = keep_first(valid, [ID], SEQ).join(logged, ID, "left_anti")
         changes.append(AUDIT_LOG.name, as_new_rows(unseen, AUDIT_LOG, clock))
 
     return into_database(database, "audit", lines, apply)
@@ -156,22 +154,21 @@ def decide_boardings(database: Database, requests: DataFrame) -> DataStreamWrite
     An accepted one has its flight's running ``contador``, and is ``repetida`` if its ticket was accepted before.
     """
 
-    def apply(changes: Transaction, batch: DataFrame) -> None:
+    def apply(changes: Transaction, arrived: DataFrame) -> None:
         tables = changes.before
-        checked = checkpoint(check_boarding_requests(tables, batch).drop("puerta_id"))
+        batch = Batch(check_boarding_requests(tables, arrived).drop("puerta_id"))
+        checked = batch.rows
         counters = table_or_empty(tables, COUNTERS, "vuelo_id bigint, embarcados bigint")
         first_boardings = table_or_empty(tables, DECISIONS, _DECISIONS_DDL).where(~F.col("repetida"))
+        boarded = first_boardings.select("ticket_aereo_id", F.lit(True).alias("boarded"))
 
         in_turn = running(checked.where("aceptada"), ["vuelo_id"], [SEQ], ahead=Earlier(F.sum, F.lit(1)))
-        accepted = (
-            with_group_minimum(in_turn, ["ticket_aereo_id"], SEQ, first_seq=F.col(SEQ))
-            .join(counters, "vuelo_id", "left")
-            .join(first_boardings.select("ticket_aereo_id", F.lit(True).alias("boarded")), "ticket_aereo_id", "left")
-            .select(
-                *checked.columns,
-                (or_zero("embarcados") + F.col("ahead") + 1).alias("contador"),
-                (F.isnotnull("boarded") | (F.col(SEQ) > F.col("first_seq"))).alias("repetida"),
-            )
+        firsts = checked.where("aceptada").groupBy("ticket_aereo_id").agg(F.min(SEQ).alias(SEQ))
+        debuts = batch.look_up(firsts, boarded, "ticket_aereo_id").select(SEQ, F.isnull("boarded").alias("debut"))
+        accepted = batch.look_up(in_turn, counters, "vuelo_id").join(debuts, SEQ, "left").select(
+            *checked.columns,
+            (or_zero("embarcados") + F.col("ahead") + 1).alias("contador"),
+            (~F.col("debut").eqNullSafe(True)).alias("repetida"),
         )
         changes.append(DECISIONS, union_all([accepted, checked.where(~F.col("aceptada"))]))
         arrivals = checked.where("aceptada").select("vuelo_id", F.lit(1).alias("embarcados"))

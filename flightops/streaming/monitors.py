@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flightops.airport import BOARDING_OK, TICKET
 from flightops.functions.times import slot, slot_start
-from flightops.operators.groups import join_summary, union_all
+from flightops.operators.batch import Batch
+from flightops.operators.groups import union_all
 from flightops.operators.ordered import with_next_event
 from flightops.reports.common import lookup
 from flightops.reports.ground import TRIP
@@ -31,7 +32,7 @@ BAG_TOLERANCE = timedelta(hours=6)
 SESSION_GAP = timedelta(minutes=30)
 
 _SCANS_DDL = "ticket_aereo_id bigint, vuelo_id bigint, hora_embarque timestamp_ntz"
-_BAGS_DDL = "equipaje_id bigint, ticket_aereo_id bigint, vuelo_id bigint, creado_en timestamp_ntz"
+_BAGS_DDL = f"equipaje_id bigint, creado_en timestamp_ntz, {_SCANS_DDL}"
 _SESSIONS_DDL = "quien string, inicio timestamp_ntz, fin timestamp_ntz, entradas bigint, sobre_tickets bigint"
 
 
@@ -94,24 +95,26 @@ def match_bags_with_boardings(
         ]
     )
 
-    def on_trips_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-        return join_summary(rows, others.select(*TRIP).distinct(), TRIP, "left_semi")
-
     def apply(changes: Transaction, batch: DataFrame) -> None:
         new_bags = batch.where(F.isnotnull("equipaje_id")).drop("hora_embarque")
         new_scans = batch.where(F.isnull("equipaje_id")).select(*TRIP, "hora_embarque")
-        old_bags = table_or_empty(changes.before, BAG_MATCHES, _BAGS_DDL).select(*new_bags.columns)
-        old_scans = table_or_empty(changes.before, ACCEPTED_SCANS, _SCANS_DDL)
+        trips = Batch(batch.select(*TRIP, F.isnull("equipaje_id").alias("scanned")).distinct())
+
+        def earlier(table: str, ddl: str, scanned: bool) -> DataFrame:
+            stored = trips.narrow(table_or_empty(changes.before, table, ddl), *TRIP)
+            return stored.join(trips.rows.where(F.col("scanned") == scanned), TRIP, "left_semi")
 
+        rescanned_bags = earlier(BAG_MATCHES, _BAGS_DDL, scanned=True).withColumnRenamed("hora_embarque", "so_far")
         followed = with_next_event(
-            probes=new_bags.unionByName(on_trips_of(old_bags, new_scans)),
-            events=new_scans.unionByName(on_trips_of(old_scans, batch)),
+            probes=union_all([new_bags, rescanned_bags]),
+            events=new_scans.unionByName(earlier(ACCEPTED_SCANS, _SCANS_DDL, scanned=False)),
             keys=TRIP,
             since=F.col("creado_en") - F.lit(tolerance),
             time="hora_embarque",
         )
-        covering = F.when(F.col("hora_embarque") <= F.col("creado_en") + F.lit(tolerance), F.col("hora_embarque"))
-        matches = followed.withColumns({"hora_embarque": covering, "alerta": covering.isNull()})
+        in_time = F.when(F.col("hora_embarque") <= F.col("creado_en") + F.lit(tolerance), F.col("hora_embarque"))
+        covering = F.least(in_time, "so_far")
+        matches = followed.select(*new_bags.columns, covering.alias("hora_embarque"), covering.isNull().alias("alerta"))
         changes.upsert(BAG_MATCHES, matches, ["equipaje_id"])
         changes.append(ACCEPTED_SCANS, new_scans)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flightops.operators.batch import Batch
 from flightops.operators.conform import cast_to_schema
 from flightops.schema import TableSpec
 from flightops.sources.literals import no_rows
@@ -58,14 +59,15 @@ def accumulate(changes: Transaction, table: str, rows: DataFrame, key: Sequence[
 
     folded = fold(rows)
     if table in changes.before:
-        arrived = checkpoint(folded)
-        folded = fold(arrived.unionByName(changes.before[table].join(arrived, list(key), "left_semi")))
+        arrived = Batch(folded)
+        earlier = arrived.narrow(changes.before[table], *key).join(arrived.rows, list(key), "left_semi")
+        folded = fold(arrived.rows.unionByName(earlier))
     changes.upsert(table, folded, key)
 
 
-def typed_with_raw(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """``cast_to_schema``, keeping each line as it came for ``quarantine``."""
-    return cast_to_schema(lines.withColumn("_raw", F.struct("*")), spec, keep=["_raw"])
+def typed_batch(lines: DataFrame, spec: TableSpec) -> Batch:
+    """The lines in their declared types, each also as it came, for ``quarantine``."""
+    return Batch(cast_to_schema(lines.withColumn("_raw", F.struct("*")), spec, keep=["_raw"]))
 
 
 def quarantine(changes: Transaction, spec: TableSpec, typed: DataFrame, reason: Column) -> DataFrame:
