@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightops.dictionary.export import export_dictionary, exported_overview
+from flightops.dictionary.profile import describe_tables
 from flightops.functions.times import current_clock
 from flightops.plans import requests
 from flightops.plans.etl import load_and_document
+from flightops.plans.migrate import import_tables
 from flightops.reports import manifests, sql_api
 from flightops.session import build_session
 from flightops.sources.csv import read_csv_text
 from flightops.sources.delivery import as_lines
+from flightops.sources.jdbc import Connection
 from flightops.storage.database import Database, open_tables
 from flightops.storage.exports import Export
 
@@ -54,6 +59,13 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def _import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the tables of a relational database. The connection is a JSON file with "url" and "properties"."""
+    database = Database.create(spark, args.database)
+    import_tables(database, Connection(**json.loads(Path(args.connection).read_text())), args.table, args.split_on)
+    return describe_tables(database.snapshot())
+
+
 def _dictionary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the data dictionary."""
     export = Export(spark, args.output)
@@ -114,6 +126,9 @@ def _parser() -> ArgumentParser:
     board.add_argument("--counter", type=int, default=0, help="the boarding counter before the first request")
     for writer in (load, board, command(_register, "requests")):
         writer.add_argument("--clock", type=datetime.fromisoformat, default=current_clock(), help="default: now")
+    importer = command(_import, "connection")
+    importer.add_argument("--table", action="append", help="default: all declared tables")
+    importer.add_argument("--split-on", default="id", help="the id column, quoted if the database needs that")
     command(_dictionary, "output")
     command(_manifests, "output").add_argument("--date", type=date.fromisoformat, action="append")
     command(_sql, "statement")

@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightops.estimates import sketches
 from flightops.storage.database import open_tables
-from flightops.storage.scratch import new_folder
+from flightops.storage.scratch import written
 
 SKEW_PRONE_COLUMNS = (("ticket_aereo", "pasajero_id"), ("embarque", "puerta_id"), ("log_cambios", "quien"))
 
 
 def approx_route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a passenger sketch per route and month, and estimate months and route totals from the written ones."""
-    summaries = sketches.route_month_sketches(open_tables(spark, data_dir))
-    path = f"{new_folder(spark, 'sketches')}/rutas"
-    summaries.write.parquet(path)
-    return sketches.route_passengers(spark.read.schema(summaries.schema).parquet(path))
+    return sketches.route_passengers(written(sketches.route_month_sketches(open_tables(spark, data_dir))))
 
 
 def approx_booking_lead_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

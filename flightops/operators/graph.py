@@ -1,4 +1,4 @@
-"""Graph algorithms as iterated joins. Edges are DataFrames with ``src`` and ``dst``; iterations are checkpointed."""
+"""Graph algorithms as iterated joins. Edges are DataFrames with ``src`` and ``dst``; iterations are saved."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.operators.groups import join_summary, union_all
-from flightops.storage.scratch import checkpoint
+from flightops.sources.literals import literal_rows
+from flightops.storage.scratch import checkpoint, written
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def simplified(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        return checkpoint(ordered.where(F.col("src") != F.col("dst")).distinct())
+        return written(ordered.where(F.col("src") != F.col("dst")).distinct())
 
     def moved(pairs: DataFrame, end: str, moves: DataFrame) -> DataFrame:
         targets = moves.select(F.col("node").alias(end), F.col("component").alias("_target"))
@@ -87,8 +88,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     transfers = checkpoint(union_all([to_nodes, via_stuck, undamped]).repartition("src", "dst"))
 
     pooled = 1 - damping + damping * stuck.count() / size
-    scores = nodes.select("node", F.lit(1 / size).alias("score")).unionByName(
-        nodes.limit(1).select(pool.alias("node"), F.lit(pooled).alias("score"))
+    scores = union_all(
+        [
+            nodes.select("node", F.lit(1 / size).alias("score")),
+            literal_rows(nodes.sparkSession, [(pooled,)], "score double"),
+        ]
     )
     for step in range(1, iterations + 1):
         received = transfers.join(scores, F.col("src").eqNullSafe(F.col("node")))

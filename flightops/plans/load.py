@@ -18,8 +18,7 @@ from flightops.operators.merge import INSERTED, REJECTED, SKIPPED, UPDATED
 from flightops.plans.phases import Delivery, Phase
 from flightops.schema import ID
 from flightops.session import in_parallel
-from flightops.sources.csv import read_csv, write_csv
-from flightops.sources.literals import literal_rows
+from flightops.sources.csv import read_csv, write_csv, write_summary_csv
 from flightops.storage import files
 from flightops.storage.database import Database, Tables, Transaction
 
@@ -44,7 +43,7 @@ class Load:
         self.database = database
         self.clock = clock
         self.name = name or files.unique_name(f"carga-{clock:%Y%m%d-%H%M%S}")
-        self.folder = f"{output_folder}/{self.name}"
+        self.folder = files.qualified(database.spark, f"{output_folder}/{self.name}")
         self._spark = database.spark
 
     def finished_phases(self) -> dict[str, dict]:
@@ -58,7 +57,7 @@ class Load:
 
     def run_phase(self, name: str, rules: PhaseRules, delivery: Delivery) -> Phase:
         """Apply ``rules`` to the current tables, store the result if it is confirmed, and publish the rejects."""
-        staging = f"{self.folder}/{files.unique_name('_pending')}"
+        staging = files.staging_path(self.folder)
         with self.database.transaction() as changes:
             finished = changes.progress.get(self._progress_key, {})
             if name in finished:
@@ -83,8 +82,8 @@ class Load:
         self._publish_rejects(records)
         report = f"{self.folder}/informe"
         if not files.exists(self._spark, report):
-            staging = f"{self.folder}/{files.unique_name('_pending')}"
-            write_csv(self._report(records, unloaded or {}), staging)
+            staging = files.staging_path(self.folder)
+            write_summary_csv(self._spark, self._report(records, unloaded or {}), _REPORT, staging)
             files.publish(self._spark, staging, report)
         return read_csv(self._spark, [report], _REPORT)
 
@@ -92,7 +91,7 @@ class Load:
     def _progress_key(self) -> str:
         return f"load:{self.name}"
 
-    def _report(self, records: Iterable[dict], unloaded: Mapping[str, int]) -> DataFrame:
+    def _report(self, records: Iterable[dict], unloaded: Mapping[str, int]) -> list[tuple]:
         nothing = [0] * len(_ACTIONS)
         counts = {table: [lines, *nothing] for table, lines in unloaded.items()}
         for record in records:
@@ -100,8 +99,7 @@ class Load:
                 counts[table] = [sum(found), *(found if record["confirmed"] else nothing)]
         tables, confirmed = self.database.snapshot(), self.confirmed
         final = dict(row_counts(tables, counts).collect())
-        rows = [(table, *counts[table], final[table], confirmed) for table in tables if table in counts]
-        return literal_rows(self._spark, rows, _REPORT).coalesce(1)
+        return [(table, *counts[table], final[table], confirmed) for table in tables if table in counts]
 
     def _publish_rejects(self, records: Iterable[dict]) -> None:
         for staging in (record["rejects"] for record in records):

@@ -9,7 +9,15 @@ from flightops import presets
 from flightops.functions.measures import or_zero, percent
 from flightops.functions.text import concat_strict, full_name
 from flightops.functions.times import within_lookback
-from flightops.reports.common import flight_loads, flights, lookup, with_airline_name, with_airports, with_check_in
+from flightops.reports.common import (
+    flight_loads,
+    flights,
+    lookup,
+    tickets_per,
+    with_airline_name,
+    with_airports,
+    with_check_in,
+)
 from flightops.reports.scales import DEMAND, occupancy_band
 from flightops.storage.database import open_tables
 
@@ -106,7 +114,8 @@ def assigned_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_in_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tickets whose passenger has checked in."""
     tables = open_tables(spark, data_dir)
-    return with_check_in(tables["ticket_aereo"], tables).where("checked_in").agg(F.count("*").alias("tickets"))
+    holders = with_check_in(tickets_per(tables, "pasajero_id"), tables).where("checked_in")
+    return holders.agg(or_zero(F.sum("tickets")).alias("tickets"))
 
 
 def fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from flightops.sources.literals import literal_rows, no_rows
 from flightops.sources.text_files import LINE, UnreadableSourceError, natural_order
 from flightops.storage.scratch import checkpoint
 
-_FORMAT = {"header": True, "escape": '"'}
+# Left at its default, the last option makes the reader drop NUL characters inside quotes.
+_FORMAT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READ_OWN = {**_FORMAT, "multiLine": True, "mode": "FAILFAST"}
 _WRITE = {
     **_FORMAT,
@@ -85,6 +86,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     _with_plain_times(rows).write.options(**_WRITE).csv(path)
 
 
+def write_summary_csv(spark: SparkSession, rows: Sequence[Sequence], ddl: str, path: str) -> None:
+    """Write a few rows that are already at hand as one file, in their order."""
+    write_csv(literal_rows(spark, rows, ddl).coalesce(1), path)
+
+
 def write_csv_per_key(
     rows: DataFrame,
     key: str,

@@ -14,7 +14,7 @@ from flightops.airport import SCHEMA
 from flightops.schema import Schema
 from flightops.sources.literals import no_rows
 from flightops.storage import files
-from flightops.storage.versions import Versions
+from flightops.storage.versions import ConcurrentWriteError, Versions
 
 Tables = Mapping[str, DataFrame]
 
@@ -110,7 +110,8 @@ class Database:
     """The tables under ``root``.
 
     A plain folder of ``<table>.parquet`` is version 0, and a declared table without a file has no rows. Each
-    transaction writes new folders and publishes the next version. Only one job may write at a time.
+    transaction writes new folders and publishes the next version. Transactions may overlap if they write
+    different tables; rows are never deleted, so a parent that one of them found stays valid.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: Schema = SCHEMA):
@@ -147,11 +148,28 @@ class Database:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block as one version, or nothing if the block fails."""
-        before = self.snapshot()
-        changes = Transaction(self.root, before)
+        changes = Transaction(self.root, self.snapshot())
         yield changes
-        if (changes.layouts, changes.progress) != (before.layouts, before.progress):
-            self._versions.add(before.version + 1, _document(changes.layouts, changes.progress))
+        before = latest = changes.before
+        if (changes.layouts, changes.progress) == (before.layouts, before.progress):
+            return
+        while True:
+            layouts = _reapplied(before.layouts, changes.layouts, latest.layouts)
+            progress = _reapplied(before.progress, changes.progress, latest.progress)
+            try:
+                self._versions.add(latest.version + 1, _document(layouts, progress))
+                return
+            except ConcurrentWriteError:
+                latest = self.snapshot()
+
+
+def _reapplied(before: dict, after: dict, latest: dict) -> dict:
+    """``latest`` with the entries that changed from ``before`` to ``after``, which nobody else may have changed."""
+    changed = {name: value for name, value in after.items() if value != before.get(name)}
+    clashes = [name for name in changed if latest.get(name) != before.get(name)]
+    if clashes:
+        raise ConcurrentWriteError(f"changed by another job meanwhile: {', '.join(clashes)}")
+    return latest | changed
 
 
 def _document(layouts: Mapping[str, Layout], progress: Mapping[str, Any]) -> dict:

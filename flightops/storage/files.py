@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_publishing = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,6 +20,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid4().hex[:16]}"
 
 
+def staging_path(folder: str) -> str:
+    """An unused path inside ``folder`` that readers pass over, to write to before calling ``publish``."""
+    return f"{folder}/_pending/{uuid4().hex}"
+
+
 def path_of(uri: str) -> str:
     """Turn a URL-encoded file name, as Spark reports it, into one spelling that Spark accepts back."""
     parts = urlsplit(uri)
@@ -29,11 +37,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def uri_of(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -73,13 +76,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a finished file or folder its final name. An existing target is never replaced."""
+    """Give a finished file or folder its final name. An existing target is never replaced.
+
+    Between applications, that promise needs a file system whose rename refuses to overwrite, such as HDFS.
+    """
     system, location = _locate(spark, target)
-    if system.exists(location):
-        raise FileExistsError(target)
-    system.mkdirs(location.getParent())
-    if not system.rename(_locate(spark, staged)[1], location):
-        raise OSError(f"could not rename {staged} to {target}")
+    with _publishing:
+        if not system.exists(location):
+            system.mkdirs(location.getParent())
+            if system.rename(_locate(spark, staged)[1], location):
+                return
+        raise FileExistsError(target) if system.exists(location) else OSError(f"could not rename {staged} to {target}")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -93,7 +100,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
-    staged = f"{path.rpartition('/')[0]}/{unique_name('_pending')}"
+    staged = staging_path(path.rpartition("/")[0])
     system, location = _locate(spark, staged)
     stream = system.create(location, False)
     try:

@@ -41,3 +41,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through Parquet, so that the planner learns the rows' real size.
+
+    A checkpoint keeps the estimate of the plan behind it. In a loop of self-joins that estimate is raised to a
+    power each time, and soon takes longer to compute than the data.
+    """
+    path = f"{new_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

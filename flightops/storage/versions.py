@@ -17,7 +17,7 @@ _VERSION_FILE = re.compile(r"(\d+)\.json")
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job published a version after this one began."""
+    """Another job changed the same thing after this one began."""
 
 
 class Versions:

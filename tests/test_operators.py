@@ -76,7 +76,7 @@ def test_sliding_counts_cross_band_edges(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain = Random(1).sample(range(1000), 300)
+    chain = Random(1).sample(range(10_000, 10**6), 50_000)
     edges = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(2000, 2100)), (5000, 5000)]
     members = {}
     for node, component in tuples(connected_components(literal_rows(spark, edges, "src bigint, dst bigint"))):

@@ -1,14 +1,17 @@
 """Files and databases. The awkward texts and damaged files here are made up for the tests."""
 
+import json
 import os
 import zipfile
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightops import open_tables
 from flightops.airport import TICKET
+from flightops.cli import main
 from flightops.plans.tickets import read_staged_tickets, stage_tickets
 from flightops.sources import jdbc
 from flightops.sources.csv import read_csv_text, write_csv, write_csv_per_key
@@ -47,6 +50,18 @@ def test_csv_round_trip_keeps_text_and_order(spark, tmp_path, texts):
     ]
 
 
+def test_random_runs_of_special_characters_survive_both_formats(spark, tmp_path):
+    random = Random(5)
+    pieces = [*'",\\\n\r \t#\'a\x00\x1a\x85\u2028\ufeff&', "_x000", "D_", "]]>"]
+    rows = [tuple("".join(random.choices(pieces, k=random.randint(1, 5))) for _ in "ab") for _ in range(20_000)]
+    expected = [(*cells, line) for line, cells in enumerate(rows, 1)]
+    written = literal_rows(spark, rows, "a string, b string")
+    write_csv(written, str(tmp_path / "csv"))
+    write_workbooks(written, str(tmp_path / "xlsx"), "datos")
+    assert_same_rows(tuples(read_sheet_text(spark, str(tmp_path / "xlsx"), "datos")), expected)
+    assert_same_rows(tuples(read_csv_text(spark, str(tmp_path / "csv"))), expected)
+
+
 def test_files_count_in_natural_name_order(spark, tmp_path):
     for number, size in ((10, 50), (9, 1), (11, 0), (100, 3)):
         write_csv_file(tmp_path / f"part{number}.csv", [["n"], *([f"{number}.{line}"] for line in range(size))])
@@ -168,6 +183,18 @@ def test_staging_appends_each_codes_first_line_if_its_parents_exist(spark, tmp_p
     assert_same_rows(tuples(staged), [(3, "a" * 300, 1, 1, None, None, None), (1, None, 1, 1, " 1A", None, None)])
 
 
+def test_tables_are_imported_in_their_declared_types(spark, odd_dir, tmp_path, connection):
+    passengers = open_tables(spark, odd_dir)["pasajero"]
+    jdbc.append_table(passengers, connection, "pasajero")
+    (tmp_path / "connection.json").write_text(json.dumps({"url": connection.url}))
+    main(
+        ["import", str(tmp_path / "db"), str(tmp_path / "connection.json"), "--table", "pasajero", "--split-on", '"id"']
+    )
+    imported = open_tables(spark, str(tmp_path / "db"))["pasajero"]
+    assert imported.dtypes == passengers.dtypes
+    assert_same_rows(tuples(imported), tuples(passengers))
+
+
 def test_connection_settings_are_not_printed():
     # The credentials are made up for the test.
     assert "made-up" not in repr(jdbc.Connection("jdbc:x://user:made-up@host", {"password": "made-up"}))

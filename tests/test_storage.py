@@ -1,9 +1,11 @@
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightops import Database, open_tables
+from flightops.session import in_parallel
 from flightops.storage import files, scratch
 from flightops.storage.exports import Export
 from flightops.storage.versions import ConcurrentWriteError
@@ -35,7 +37,20 @@ def test_tables_change_together_or_not_at_all(spark, database):
     assert [database.snapshot()[name].count() for name in "ab"] == [2, 1]
 
 
-def test_the_slower_of_two_writers_is_refused(spark, database):
+def test_writers_of_different_tables_may_overlap(spark, database):
+    def write(table):
+        with Database(spark, database.root).transaction() as changes:
+            changes.append(table, spark.range(2))
+            changes.progress[table] = 1
+            everyone_has_written.wait(timeout=120)
+
+    everyone_has_written = Barrier(4)
+    in_parallel(write, "abcd")
+    tables = database.snapshot()
+    assert [tables[name].count() for name in "abcd"] == [2] * 4 and tables.progress == dict.fromkeys("abcd", 1)
+
+
+def test_the_slower_of_two_writers_of_one_table_is_refused(spark, database):
     with pytest.raises(ConcurrentWriteError), database.transaction() as slow:
         with Database(spark, database.root).transaction() as fast:
             fast.append("a", spark.range(1))
