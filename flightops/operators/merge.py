@@ -41,7 +41,7 @@ STORED = "_stored"
 DELIVERED_ID = "_delivered_id"
 _FIRST = "_first_seq"
 
-INSERTED, UPDATED, SKIPPED, REJECTED = "insertada", "actualizada", "saltada", "rechazada"
+INSERTED, UPDATED, SKIPPED, REJECTED = ACTIONS = "insertada", "actualizada", "saltada", "rechazada"
 BLANK, ALREADY_STORED, REPEATED = SKIP_REASONS = "vacia", "existente", "repetida"
 ORPHAN, BAD_PARENT, BAD_VALUE, KEY_TAKEN = "huerfana", "referencia", "valor", "unico"
 
@@ -75,6 +75,9 @@ class Merge:
         """The number of lines with this action, and with this reason if one is given."""
         return sum(lines for found, why, lines in self._tally if found == action and reason in (None, why))
 
+    def counts(self) -> dict[str, int]:
+        return {action: self.count(action) for action in ACTIONS}
+
     @property
     def accepted(self) -> DataFrame:
         return self.outcomes.where(_in_the_running())
@@ -100,7 +103,7 @@ def insert_if_missing(
     rows = _rule_out(rows, F.when(orphans.applies(), ORPHAN), _nothing_new(spec))
     rows = _rule_out_taken_keys(delivered, _rule_out_repeats(rows, ID), stored)
     rows = _rule_out(rows, value_fault(spec), _dangling_key(spec))
-    return _inserting(delivered, rows, stored, clock, numbered=is_candidate())
+    return _inserting(delivered, _with_action(rows), stored, clock, numbered=is_candidate())
 
 
 def is_candidate() -> Column:
@@ -111,12 +114,14 @@ def is_candidate() -> Column:
 def insert_or_quarantine(tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime) -> Merge:
     """Insert the valid lines whose id is new, and reject each other line with the first rule it breaks.
 
-    An invalid line claims neither its id nor its unique key, so a corrected line after it gets in.
+    An invalid line claims neither its id nor its unique key, so a corrected line after it gets in. A second valid
+    line of an id is rejected, not skipped, since it may be another row with a mistyped id.
     """
     spec, stored = delivered.spec, tables[delivered.spec.name]
     rows = _with_stored_row(delivered, look_up_parents(delivered, spec.foreign_keys, tables), stored.select(ID))
     rows = _rule_out(rows, _nothing_new(spec), value_fault(spec), _dangling_key(spec))
     rows = _rule_out_taken_keys(delivered, _rule_out_repeats(rows, ID), stored)
+    rows = _with_action(rows, harmless=(BLANK, ALREADY_STORED))
     return _inserting(delivered, rows, stored, clock, numbered=_in_the_running())
 
 
@@ -128,7 +133,7 @@ def append_first_valid(tables: Mapping[str, DataFrame], delivered: Delivered, cl
     valid = value_fault(spec).isNull()
     rows = _with_stored_row(delivered, _with_first_seq(delivered.rows, ID, valid), stored.select(ID))
     rows = _rule_out(rows, _nothing_new(spec), F.when(_follows_first(ID), REPEATED), F.when(~valid, BAD_VALUE))
-    return _inserting(delivered, rows, stored, clock, numbered=_in_the_running())
+    return _inserting(delivered, _with_action(rows), stored, clock, numbered=_in_the_running())
 
 
 def upsert_patch(tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime) -> Merge:
@@ -274,11 +279,12 @@ def _rule_out_taken_keys(delivered: Delivered, rows: DataFrame, stored: DataFram
     return _rule_out(held, F.when(key_is_taken(), KEY_TAKEN)).drop("_holder", MATCH_KEY)
 
 
-def _with_action(rows: DataFrame, updates: Column) -> DataFrame:
-    unused = F.when(F.col(REASON).isin(*SKIP_REASONS), SKIPPED).when(F.isnotnull(REASON), REJECTED)
-    return rows.withColumn(ACTION, unused.when(updates, UPDATED).otherwise(INSERTED))
+def _with_action(rows: DataFrame, updates: Column | bool = False, harmless: Sequence[str] = SKIP_REASONS) -> DataFrame:
+    """Skip the lines ruled out for a ``harmless`` reason and reject the others. The rest update or insert."""
+    unused = F.when(F.col(REASON).isin(*harmless), SKIPPED).when(F.isnotnull(REASON), REJECTED)
+    return rows.withColumn(ACTION, unused.when(F.lit(updates), UPDATED).otherwise(INSERTED))
 
 
 def _inserting(delivered: Delivered, rows: DataFrame, stored: DataFrame, clock: datetime, numbered: Column) -> Merge:
-    outcomes = assign_ids(_with_action(rows, F.lit(False)), SEQ, largest_id(stored, delivered.rows), numbered)
+    outcomes = assign_ids(rows, SEQ, largest_id(stored, delivered.rows), numbered)
     return Merge(delivered, outcomes, as_new_rows(outcomes.where(_in_the_running()), delivered.spec, clock))

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from flightops.dictionary.profile import row_counts
-from flightops.operators.merge import INSERTED, REJECTED, SKIPPED, UPDATED
+from flightops.operators.merge import ACTIONS, INSERTED, REJECTED, UPDATED
 from flightops.plans.phases import Delivery, Phase
 from flightops.schema import ID
 from flightops.session import in_parallel
@@ -26,34 +27,47 @@ log = logging.getLogger(__name__)
 
 PhaseRules = Callable[[Tables, Delivery, datetime], Phase]
 
-_ACTIONS = (INSERTED, UPDATED, SKIPPED, REJECTED)
 _REPORT = (
     "tabla string, leidas bigint, insertadas bigint, actualizadas bigint, saltadas bigint, rechazadas bigint, "
     "filas_final bigint, confirmado boolean"
 )
 
 
+@dataclass(frozen=True)
+class PhaseRecord:
+    """What a finished phase leaves in the database: its lines per table and action, and where its rejects wait."""
+
+    clock: str
+    confirmed: bool
+    counts: dict[str, dict[str, int]]
+    staged_rejects: str
+
+
 class Load:
     """One load into ``database``, which writes ``rechazos/<table>/`` and ``informe/`` under ``<output>/<name>/``.
 
-    To finish a stopped load, use its ``name`` again. Without a name, the load is a new one.
+    To finish a stopped load, use its ``name`` again; it then keeps the clock it began with. Without a name, the
+    load is a new one.
     """
 
     def __init__(self, database: Database, output_folder: str, clock: datetime, name: str | None = None):
         self.database = database
-        self.clock = clock
         self.name = name or files.unique_name(f"carga-{clock:%Y%m%d-%H%M%S}")
         self.folder = files.qualified(database.spark, f"{output_folder}/{self.name}")
         self._spark = database.spark
+        begun = next(iter(self.finished_phases().values()), None)
+        if not begun and files.exists(self._spark, f"{self.folder}/informe"):
+            raise FileExistsError(f"{self.folder} holds the report of a load into another database")
+        self.clock = datetime.fromisoformat(begun.clock) if begun else clock
 
-    def finished_phases(self) -> dict[str, dict]:
-        """What each finished phase recorded, by phase name."""
-        return self.database.snapshot().progress.get(self._progress_key, {})
+    def finished_phases(self) -> dict[str, PhaseRecord]:
+        recorded = self.database.snapshot().progress.get(self._progress_key, {})
+        return {name: PhaseRecord(**record) for name, record in recorded.items()}
 
     @property
     def confirmed(self) -> bool:
         """Whether every finished phase was stored."""
-        return all(record["confirmed"] for record in self.finished_phases().values())
+        return all(record.confirmed for record in self.finished_phases().values())
 
     def run_phase(self, name: str, rules: PhaseRules, delivery: Delivery) -> Phase:
         """Apply ``rules`` to the current tables, store the result if it is confirmed, and publish the rejects."""
@@ -63,10 +77,10 @@ class Load:
             if name in finished:
                 raise ValueError(f"load {self.name} has already finished phase {name}")
             phase = rules(changes.before, delivery, self.clock)
-            counts = in_parallel(lambda table: [phase.merges[table].count(action) for action in _ACTIONS], phase.merges)
+            counts = in_parallel(lambda table: phase.merges[table].counts(), phase.merges)
             in_parallel(lambda write: write(), _writes(phase, changes, staging))
-            record = {"confirmed": phase.confirmed, "counts": counts, "rejects": staging}
-            changes.progress[self._progress_key] = {**finished, name: record}
+            record = PhaseRecord(self.clock.isoformat(), phase.confirmed, counts, staging)
+            changes.progress[self._progress_key] = {**finished, name: asdict(record)}
         log.info("Load %s, phase %s: %s", self.name, name, "stored" if phase.confirmed else "invalid, nothing stored")
         self._publish_rejects([record])
         return phase
@@ -91,18 +105,17 @@ class Load:
     def _progress_key(self) -> str:
         return f"load:{self.name}"
 
-    def _report(self, records: Iterable[dict], unloaded: Mapping[str, int]) -> list[tuple]:
-        nothing = [0] * len(_ACTIONS)
-        counts = {table: [lines, *nothing] for table, lines in unloaded.items()}
+    def _report(self, records: Iterable[PhaseRecord], unloaded: Mapping[str, int]) -> list[tuple]:
+        counts = {table: [lines, *(0 for _ in ACTIONS)] for table, lines in unloaded.items()}
         for record in records:
-            for table, found in record["counts"].items():
-                counts[table] = [sum(found), *(found if record["confirmed"] else nothing)]
+            for table, lines in record.counts.items():
+                counts[table] = [sum(lines.values()), *(lines[action] if record.confirmed else 0 for action in ACTIONS)]
         tables, confirmed = self.database.snapshot(), self.confirmed
         final = dict(row_counts(tables, counts).collect())
         return [(table, *counts[table], final[table], confirmed) for table in tables if table in counts]
 
-    def _publish_rejects(self, records: Iterable[dict]) -> None:
-        for staging in (record["rejects"] for record in records):
+    def _publish_rejects(self, records: Iterable[PhaseRecord]) -> None:
+        for staging in (record.staged_rejects for record in records):
             for table in files.names_in(self._spark, staging):
                 files.publish(self._spark, f"{staging}/{table}", f"{self.folder}/rechazos/{table}")
 

@@ -16,6 +16,9 @@ from flightops.storage.exports import Export
 
 AUDITED_TABLES = ("vuelo", "pasajero", "ticket_aereo", "equipaje", "aeronave", "puerta")
 
+# Entries can be tens of kilobytes long, so their files hold fewer rows than others do.
+ENTRIES_PER_FILE = 100_000
+
 
 def entity_history(tables: Tables) -> DataFrame:
     """Per audited entity: its entries, its last change, and whether it still exists (null for an unknown kind)."""
@@ -64,10 +67,10 @@ def daily_activity(tables: Tables) -> DataFrame:
     )
 
 
-def publish_trails(tables: Tables, export: Export) -> None:
+def publish_trails(tables: Tables, export: Export, rows_per_file: int = ENTRIES_PER_FILE) -> None:
     """Publish the log as one CSV per audited table, in order of time, for that table's owner to review."""
     with export.edition() as folder:
-        write_csv_per_key(tables["log_cambios"], "que", ["ts", "id"], folder)
+        write_csv_per_key(tables["log_cambios"], "que", ["ts", "id"], folder, rows_per_file)
 
 
 def read_trails(export: Export) -> DataFrame:

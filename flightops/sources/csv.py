@@ -41,14 +41,17 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
         raise UnreadableSourceError(f"{path} has no readable header")
     if len(text.inputFiles()) > 1:
         text = reader.schema(text.schema).option("enforceSchema", False).csv(path)
-    placed = checkpoint(text.select("*", _place_in_files().alias("_place")))
+    return _number_lines(checkpoint(text.select("*", _place_in_files().alias("_place"))))
 
+
+def _number_lines(placed: DataFrame) -> DataFrame:
+    """Turn ``_place`` into ``_line`` without sorting. Only one row per file block is collected."""
     blocks = placed.groupBy("_place.file", "_place.block").agg(F.min("_place.row"), F.count("*")).collect()
     shifts, next_line = [], 1
     for file, block, first_row, rows in sorted(blocks, key=lambda found: (natural_order(found[0]), *found[:2])):
         shifts.append((file, block, next_line - first_row))
         next_line += rows
-    shift = literal_rows(spark, shifts, "_file string, _block bigint, _shift bigint")
+    shift = literal_rows(placed.sparkSession, shifts, "_file string, _block bigint, _shift bigint")
     joined = placed.join(shift, (F.col("_place.file") == F.col("_file")) & (F.col("_place.block") == F.col("_block")))
     return joined.withColumn(LINE, F.col("_place.row") + F.col("_shift")).drop("_place", *shift.columns)
 

@@ -18,6 +18,8 @@ from flightops.storage.versions import ConcurrentWriteError, Versions
 
 Tables = Mapping[str, DataFrame]
 
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -86,11 +88,20 @@ class Transaction:
         kept = self._without(table, current, replacing.select(*key)) if current.paths else []
         self.layouts[table] = Layout(current.ddl, [*kept, added])
 
+    def compact(self, table: str, smaller_than: int = SMALL_FILE_BYTES) -> None:
+        """Merge the small files that frequent writes leave behind. Larger files stay as they are."""
+        current = self.layouts[table]
+        stored, small = current.read(self._spark), F.col("_metadata.file_size") < smaller_than
+        kept = _file_names(stored.where(~small).select("_metadata.file_path"))
+        merged = self._write(table, stored.where(small).hint("rebalance"))
+        self.layouts[table] = Layout(current.ddl, [*sorted(kept), merged])
+
+    def written_tables(self) -> list[str]:
+        return [table for table, layout in self.layouts.items() if layout != self.before.layouts.get(table)]
+
     def _without(self, table: str, current: Layout, keys: DataFrame) -> Sequence[str]:
         stored = current.read(self._spark)
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        holders = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        touched = {files.path_of(row[0]) for row in holders.collect()}
+        touched = _file_names(stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi"))
         if not touched:
             return current.paths
         survivors = Layout(current.ddl, sorted(touched)).read(self._spark).join(keys, keys.columns, "left_anti")
@@ -106,6 +117,11 @@ class Transaction:
         return folder
 
 
+def _file_names(rows: DataFrame) -> set[str]:
+    """The different ``file_path`` values: at most the listing that Spark already holds for the scan."""
+    return {files.path_of(uri) for (uri,) in rows.select("file_path").distinct().collect()}
+
+
 class Database:
     """The tables under ``root``.
 
@@ -151,7 +167,7 @@ class Database:
         changes = Transaction(self.root, self.snapshot())
         yield changes
         before = latest = changes.before
-        if (changes.layouts, changes.progress) == (before.layouts, before.progress):
+        if not changes.written_tables() and changes.progress == before.progress:
             return
         while True:
             layouts = _reapplied(before.layouts, changes.layouts, latest.layouts)

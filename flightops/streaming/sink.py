@@ -15,6 +15,8 @@ from flightops.sources.literals import no_rows
 from flightops.storage.database import Database, Snapshot, Transaction
 from flightops.storage.scratch import checkpoint
 
+BATCHES_PER_COMPACTION = 25
+
 
 def read_arrivals(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``, as a stream with these columns."""
@@ -27,7 +29,8 @@ def into_database(
     """A writer that runs ``apply`` on each batch in one transaction.
 
     The batch's number is published together with its writes. If the job stops before Spark has noted the batch
-    as done, the restart finds the number and does not apply the batch again.
+    as done, the restart finds the number and does not apply the batch again. Now and then, the small files that
+    the batches left are merged.
     """
     key = f"stream:{name}"
 
@@ -42,6 +45,9 @@ def into_database(
                 return
             apply(changes, batch)
             changes.progress[key] = number
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in changes.written_tables():
+                    changes.compact(table)
 
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{database.root}/_streams/{name}")
 

@@ -19,16 +19,16 @@ def plan_of(result: DataFrame) -> str:
 
 
 @contextmanager
-def checkpointed_plans() -> Iterator[list[str]]:
-    """Collect the plan of everything that is checkpointed in the block."""
-    plans, checkpoint = [], DataFrame.checkpoint
+def checked_checkpoints() -> Iterator[None]:
+    """Apply ``assert_scalable`` to everything that is checkpointed in the block, which a result's plan would hide."""
+    checkpoint = DataFrame.checkpoint
 
-    def recording(rows: DataFrame) -> DataFrame:
-        plans.append(plan_of(rows))
+    def checking(rows: DataFrame) -> DataFrame:
+        assert_scalable(plan_of(rows))
         return checkpoint(rows)
 
-    with patch.object(DataFrame, "checkpoint", recording):
-        yield plans
+    with patch.object(DataFrame, "checkpoint", checking):
+        yield
 
 
 def assert_scalable(plan: str) -> None:

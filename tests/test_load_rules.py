@@ -75,6 +75,11 @@ def test_a_quarantined_line_claims_neither_id_nor_key(spark, database):
     )
     merge = insert_or_quarantine(database.snapshot(), Delivered(typed, PASSENGER), CLOCK)
     assert verdicts(merge) == ["tipo", "insertada", "repetida", "unico", "vacia"]
+    assert sorted(tuples(merge.rejects, "seq", "documento", "check_in")) == [
+        (1, "D", "sí"),
+        (3, "D", None),
+        (4, "d ", None),
+    ]
 
 
 def test_a_ticket_is_rebooked_by_its_code_and_a_bad_first_line_hides_a_good_one(spark, database):

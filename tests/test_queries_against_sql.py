@@ -1,11 +1,13 @@
-"""Every ready-made query that SQL can state must return exactly what its DuckDB statement does."""
+"""Every ready-made query that SQL can state must return exactly what its DuckDB statement does, by a scalable plan."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from flightops.cli import ready_made_queries
-from tests.support.plans import assert_scalable, checkpointed_plans, plan_of
+from tests.support.fixtures import SPREAD_OUT, settings
+from tests.support.plans import assert_scalable, checked_checkpoints, plan_of
 from tests.support.tables import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -17,21 +19,28 @@ STATEMENTS = {
 }
 
 
-def test_only_open_ended_queries_lack_a_statement():
-    exact = {name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in ("estimates", "models")}
-    assert exact - set(STATEMENTS) == {"baggage_preview", "dict_tables"}
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def comparisons(request, spark):
+    """The selected queries' comparisons, by name. They run side by side, since each leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = (item.callspec.params["name"] for item in request.session.items if item.function is test_query)
 
+    def compare(name):
+        result = QUERIES[name](spark, folder)
+        assert_scalable(plan_of(result))
+        assert_matches_sql(result, folder, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+    with settings(spark, SPREAD_OUT if request.param == "odd_dir" else {}), checked_checkpoints():
+        with ThreadPoolExecutor(4) as pool:
+            yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+            pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_data_with_a_scalable_plan(spark, odd_dir, name):
-    with checkpointed_plans() as plans:
-        result = QUERIES[name](spark, odd_dir)
-    for plan in (*plans, plan_of(result)):
-        assert_scalable(plan)
-    assert_matches_sql(result, odd_dir, STATEMENTS[name])
+def test_query(comparisons, name):
+    comparisons[name].result()
+
+
+def test_only_open_ended_queries_lack_a_statement():
+    exact = {name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in ("estimates", "models")}
+    assert exact - set(STATEMENTS) == {"baggage_preview", "dict_tables"}

@@ -70,6 +70,18 @@ def test_an_upsert_rewrites_only_the_files_it_touches(spark, database):
     assert before.where("value = 'old'").count() == 40
 
 
+def test_compaction_merges_small_files_and_keeps_large_ones(spark, database):
+    with database.transaction() as changes:
+        changes.append("a", spark.range(5000, numPartitions=1))
+        changes.append("a", spark.range(5000, 5010, numPartitions=5))
+    before = database.snapshot()["a"]
+    with database.transaction() as changes:
+        changes.compact("a", smaller_than=2000)
+    after = database.snapshot()["a"]
+    assert_same_rows(tuples(after), tuples(before))
+    assert len(after.inputFiles()) == 2 and len(set(after.inputFiles()) & set(before.inputFiles())) == 1
+
+
 def test_a_branch_leaves_its_origin_untouched(spark, tmp_path):
     origin = write_tables(tmp_path / "origin", {"terminal": [row("terminal", 1)]})
     present = files.names_in(spark, origin)

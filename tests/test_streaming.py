@@ -90,7 +90,8 @@ def test_a_late_bag_line_fills_only_what_no_newer_line_set(spark, feed):
     assert tuples(tables["cuarentena_equipaje"], "id", "motivo") == [("8", "desconocida")]
 
 
-def test_a_resent_audit_entry_is_appended_once(spark, feed):
+def test_a_resent_audit_entry_is_appended_once_and_files_are_merged(spark, feed, monkeypatch):
+    monkeypatch.setattr("flightops.streaming.sink.BATCHES_PER_COMPACTION", 2)
     entry = {"quien": "a", "que": "vuelo", "entidad_id": "1", "accion": "ALTA"}
     first = [{"id": "1"}, {"id": "5", "ts": "ayer"}, {"id": "5", "detalles": "first"}, {"id": "5"}, {}]
     for batch in (first, [{"seq": 9, "id": "5.0"}, {"seq": 10, "id": "6", "ts": "1999-01-01"}]):
@@ -100,6 +101,7 @@ def test_a_resent_audit_entry_is_appended_once(spark, feed):
     logged = sorted(tuples(tables[AUDIT_LOG.name], "id", "detalles", "ts"))
     assert logged == [(1, None, at(0)), (5, "first", CLOCK), (6, None, datetime(1999, 1, 1))]
     assert tables["cuarentena_log_cambios"].count() == 2
+    assert len(tables[AUDIT_LOG.name].inputFiles()) == 1
 
 
 def test_boarding_counters_continue_across_batches(spark, feed):
