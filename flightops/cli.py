@@ -62,7 +62,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the tables of a relational database. The connection is a JSON file with "url" and "properties"."""
     database = Database.create(spark, args.database)
-    import_tables(database, Connection(**json.loads(Path(args.connection).read_text())), args.table, args.split_on)
+    import_tables(database, Connection(**json.loads(Path(args.connection).read_text())), args.table)
     return describe_tables(database.snapshot())
 
 
@@ -126,9 +126,7 @@ def _parser() -> ArgumentParser:
     board.add_argument("--counter", type=int, default=0, help="the boarding counter before the first request")
     for writer in (load, board, command(_register, "requests")):
         writer.add_argument("--clock", type=datetime.fromisoformat, default=current_clock(), help="default: now")
-    importer = command(_import, "connection")
-    importer.add_argument("--table", action="append", help="default: all declared tables")
-    importer.add_argument("--split-on", default="id", help="the id column, quoted if the database needs that")
+    command(_import, "connection").add_argument("--table", action="append", help="default: all declared tables")
     command(_dictionary, "output")
     command(_manifests, "output").add_argument("--date", type=date.fromisoformat, action="append")
     command(_sql, "statement")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +11,30 @@ from flightops.operators.groups import join_summary, union_all
 from flightops.sources.literals import literal_rows
 from flightops.storage.scratch import checkpoint, written
 
+_DOUBLE_FROM_HOPS = 4
 _STEPS_PER_CHECKPOINT = 5
 
 
 def fewest_hops(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """``hops`` from every node to every other it can reach, separately for each value of the ``within`` columns.
 
-    A breadth-first search from all nodes at once: each step extends only the pairs that the last one found.
+    A breadth-first search from all nodes at once: each step extends only the farthest pairs found so far. They
+    are extended by single links at first, which settles the bulk of a hub network cheaply, and then by all known
+    paths, so that a long chain takes a logarithmic number of steps.
     """
-    links = checkpoint(edges.where(F.col("src") != F.col("dst")).select(*within, "src", "dst").distinct())
-    onward = links.withColumnRenamed("src", "via")
-    known = links.withColumn("hops", F.lit(1))
-    for hops in count(1):
-        frontier = known.where(F.col("hops") == hops)
-        if frontier.isEmpty():
-            return known
-        reached = frontier.withColumnRenamed("dst", "via").join(onward, [*within, "via"])
-        further = reached.where(F.col("src") != F.col("dst")).select(*links.columns, F.lit(hops + 1).alias("hops"))
-        known = checkpoint(known.unionByName(further).groupBy(*links.columns).agg(F.min("hops").alias("hops")))
+    pair, between_two = [*within, "src", "dst"], F.col("src") != F.col("dst")
+    known = links = written(edges.where(between_two).select(*pair, F.lit(1).alias("hops")).distinct())
+    reach = 1
+    while not (frontier := known.where(F.col("hops") == reach)).isEmpty():
+        onward, stride = (links, 1) if reach < _DOUBLE_FROM_HOPS else (known, reach)
+        further = (
+            frontier.select(*within, "src", F.col("dst").alias("via"))
+            .join(onward.withColumnRenamed("src", "via"), [*within, "via"])
+            .select(*pair, (F.col("hops") + reach).alias("hops"))
+        )
+        known = written(known.unionByName(further.where(between_two)).groupBy(*pair).agg(F.min("hops").alias("hops")))
+        reach += stride
+    return known
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,14 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import functions as F
 
-from flightops.schema import ID
 from flightops.sources.jdbc import Connection, read_table
 from flightops.storage.database import Database
 
 
-def import_tables(
-    database: Database, connection: Connection, tables: Iterable[str] | None = None, split_on: str = ID
-) -> None:
+def import_tables(database: Database, connection: Connection, tables: Iterable[str] | None = None) -> None:
     """Replace ``tables``, or all declared ones, with their namesakes behind ``connection``, as one version.
 
     Tables are read one after another, so the source never serves more connections than it allows. It should not
@@ -21,7 +18,7 @@ def import_tables(
     """
     with database.transaction() as changes:
         for spec in (database.schema[name] for name in tables or database.schema):
-            rows = read_table(database.spark, connection, spec.name, split_on)
+            rows = read_table(database.spark, connection, spec.name)
             changes.replace(
                 spec.name, rows.select(*(F.col(c.name).cast(c.spark_type).alias(c.name) for c in spec.columns))
             )

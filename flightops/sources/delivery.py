@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.operators.conform import SEQ, named
+from flightops.operators.conform import SEQ, named, rename_headers
 from flightops.operators.groups import union_all
 from flightops.schema import ID, TableSpec
 from flightops.session import in_parallel
@@ -58,6 +58,15 @@ def read_source(
         return Source(FROM_NOWHERE, no_rows(spark, f"{LINE} bigint"))
 
 
+def read_table_sheet(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """A table's lines from its sheet in a folder of workbooks, under the table's own column names.
+
+    Their ``seq`` is the sender's if the sheet has such a column, else their position.
+    """
+    text = rename_headers(read_sheet_text(spark, folder, spec.name), spec.header_aliases)
+    return text.withColumn(SEQ, F.col(SEQ).cast("bigint")).drop(LINE) if SEQ in text.columns else as_lines(text)
+
+
 def inventory(spark: SparkSession, folder: str, tables: Iterable[str]) -> DataFrame:
     """Per table: where its source was found, its rows, those with an id, and the highest ``seq`` the sender gave."""
 

@@ -85,7 +85,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 
 def test_hops_around_a_ring_stay_within_their_network(spark):
-    size = 12
+    size = 150
     edges = [("ring", node, (node + 1) % size) for node in range(size)] + [("other", 0, 6), ("other", 6, 6)]
     hops = fewest_hops(literal_rows(spark, edges, "net string, src bigint, dst bigint"), ["net"])
     expected = [("ring", a, b, (b - a) % size) for a in range(size) for b in range(size) if a != b]

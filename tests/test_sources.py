@@ -13,16 +13,26 @@ from flightops import open_tables
 from flightops.airport import TICKET
 from flightops.cli import main
 from flightops.plans.tickets import read_staged_tickets, stage_tickets
+from flightops.reports.remote import tickets_with_flight_dates
 from flightops.sources import jdbc
 from flightops.sources.csv import read_csv_text, write_csv, write_csv_per_key
-from flightops.sources.delivery import inventory, read_source
+from flightops.sources.delivery import inventory, read_source, read_table_sheet
 from flightops.sources.literals import literal_rows, no_rows
 from flightops.sources.text_files import LINE
 from flightops.sources.xlsx import read_sheet_text, write_workbooks
 from flightops.sources.xlsx_format import encode_workbook
 from flightops.storage.files import unique_name
 from tests.support.fixtures import settings
-from tests.support.tables import assert_same_rows, lines, read_csv_files, row, tuples, write_csv_file, write_tables
+from tests.support.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    lines,
+    read_csv_files,
+    row,
+    tuples,
+    write_csv_file,
+    write_tables,
+)
 
 TEXTS = [
     *("NA", "null", " ", "12.0", None, "", "a,b", '"', '""', ' "a" ', "\\", '\\"', "#x", "a\nb", "a\r\nb", "\r"),
@@ -144,6 +154,12 @@ def test_a_workbook_as_spreadsheet_programs_save_it(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("sheet, seq", [([["PNR", "seq"], ["NA", 2**53 + 1]], 2**53 + 1), ([["PNR"], ["NA"]], 1)])
+def test_a_tables_sheet_gets_its_column_names_and_an_order(spark, tmp_path, sheet, seq):
+    (tmp_path / "libro.xlsx").write_bytes(encode_workbook({TICKET.name: sheet}))
+    assert tuples(read_table_sheet(spark, str(tmp_path), TICKET), "seq", "pnr") == [(seq, "NA")]
+
+
 def test_a_source_is_its_csv_else_its_sheet_else_nothing(spark, tmp_path, caplog):
     sheet = [["id", "seq"], ["7", 40], [None, 41]]
     (tmp_path / "libro.xlsx").write_bytes(
@@ -167,10 +183,19 @@ def test_database_reads_are_balanced_however_ids_are_spread(spark, connection):
     ids = [None, -(2**63), 2**63 - 1, *range(900), *range(2**40, 2**40 + 300)]
     rows = [(n, TEXTS[index % 16], datetime(2024, 3, 31, 2, 30, 0, index)) for index, n in enumerate(ids)]
     jdbc.append_table(literal_rows(spark, rows, "id bigint, text string, at timestamp_ntz"), connection, "datos")
-    read = jdbc.read_table(spark, connection, "datos", split_on='"id"')
+    read = jdbc.read_table(spark, connection, "datos")
     assert_same_rows(tuples(read), rows)
     assert max(count for _, count in tuples(read.groupBy(F.spark_partition_id()).count())) < len(rows) * 0.4
-    assert jdbc.read_query(spark, connection, 'SELECT "id" FROM datos WHERE "id" = -5', split_on='"id"').isEmpty()
+    assert jdbc.read_query(spark, connection, 'SELECT "id" FROM datos WHERE "id" = -5').isEmpty()
+
+
+def test_remote_tickets_get_their_flights_date(spark, odd_dir, connection):
+    for name in ("ticket_aereo", "vuelo"):
+        jdbc.append_table(open_tables(spark, odd_dir)[name], connection, name)
+    statement = """
+        SELECT t.id, pnr, vuelo_id, asiento, fecha_emision, fecha AS fecha_vuelo
+        FROM ticket_aereo t LEFT JOIN vuelo v ON v.id = vuelo_id"""
+    assert_matches_sql(tickets_with_flight_dates(spark, connection), odd_dir, statement)
 
 
 def test_staging_appends_each_codes_first_line_if_its_parents_exist(spark, tmp_path, connection):
@@ -179,7 +204,7 @@ def test_staging_appends_each_codes_first_line_if_its_parents_exist(spark, tmp_p
     first = lines(spark, TICKET, {"pnr": "A", "vuelo_id": "9"}, {"pnr": "A", **known}, {"pnr": "a" * 300, **known})
     for delivery in (first, lines(spark, TICKET, {"pnr": "", "asiento": " 1A", **known})):
         stage_tickets(tables, delivery, connection, "staging")
-    staged = read_staged_tickets(spark, connection, "staging", split_on='"seq"')
+    staged = read_staged_tickets(spark, connection, "staging")
     assert_same_rows(tuples(staged), [(3, "a" * 300, 1, 1, None, None, None), (1, None, 1, 1, " 1A", None, None)])
 
 
@@ -187,9 +212,7 @@ def test_tables_are_imported_in_their_declared_types(spark, odd_dir, tmp_path, c
     passengers = open_tables(spark, odd_dir)["pasajero"]
     jdbc.append_table(passengers, connection, "pasajero")
     (tmp_path / "connection.json").write_text(json.dumps({"url": connection.url}))
-    main(
-        ["import", str(tmp_path / "db"), str(tmp_path / "connection.json"), "--table", "pasajero", "--split-on", '"id"']
-    )
+    main(["import", str(tmp_path / "db"), str(tmp_path / "connection.json"), "--table", "pasajero"])
     imported = open_tables(spark, str(tmp_path / "db"))["pasajero"]
     assert imported.dtypes == passengers.dtypes
     assert_same_rows(tuples(imported), tuples(passengers))
