@@ -13,19 +13,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightops.airport import SCHEMA
 from flightops.dictionary.export import export_dictionary, exported_overview
 from flightops.dictionary.profile import describe_tables
 from flightops.functions.times import current_clock
-from flightops.plans import requests
+from flightops.plans import precheck, requests
 from flightops.plans.etl import load_and_document
 from flightops.plans.migrate import import_tables
 from flightops.reports import manifests, sql_api
 from flightops.session import build_session
 from flightops.sources.csv import read_csv_text
-from flightops.sources.delivery import as_lines
+from flightops.sources.delivery import as_lines, read_sources
 from flightops.sources.jdbc import Connection
 from flightops.storage.database import Database, open_tables
 from flightops.storage.exports import Export
+from flightops.streaming.jobs import JOBS
+from flightops.streaming.sink import table_or_empty
 
 _QUERY_MODULES = (
     "reports.queries",
@@ -37,6 +40,11 @@ _QUERY_MODULES = (
     "estimates.queries",
     "models.queries",
 )
+_CHECKS = {
+    "cells": lambda _, sources: precheck.check_cells(sources),
+    "references": precheck.check_foreign_keys,
+    "keys": precheck.find_key_conflicts,
+}
 _SHOWN_ROWS = 30
 
 
@@ -54,9 +62,12 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a delivery folder, then export the data dictionary."""
-    return load_and_document(
-        spark, args.source, args.database, args.output, args.clock, args.name, not args.single_line
-    )
+    return load_and_document(spark, args.source, args.database, args.output, args.clock, args.name)
+
+
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check a delivery folder's cells, references or unique keys, without loading it."""
+    return _CHECKS[args.check](open_tables(spark, args.database), read_sources(spark, args.source, SCHEMA))
 
 
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -94,6 +105,19 @@ def _register(spark: SparkSession, args: Namespace) -> DataFrame:
     return requests.register_flights(Database(spark, args.database), lines, args.clock)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job on the Parquet files that have arrived since its last run, and show its table."""
+    database, job = Database(spark, args.database), JOBS[args.job]
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.writer(database, args.folders).trigger(**trigger).start().awaitTermination()
+    return table_or_empty(database.snapshot(), job.table, "sin_filas string")
+
+
+def _unused(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the table files that the latest version does not use."""
+    return Database(spark, args.database).unused_files()
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the tables, views and table functions."""
     tables = open_tables(spark, args.database)
@@ -121,7 +145,7 @@ def _parser() -> ArgumentParser:
 
     load = command(_load, "source", "output")
     load.add_argument("--name", help="the load's name; give it again to finish a load that was stopped")
-    load.add_argument("--single-line", action="store_true", help="no value has a line break, so files may be split")
+    command(_check, "source").add_argument("check", choices=_CHECKS)
     board = command(_board, "requests")
     board.add_argument("--counter", type=int, default=0, help="the boarding counter before the first request")
     for writer in (load, board, command(_register, "requests")):
@@ -129,6 +153,11 @@ def _parser() -> ArgumentParser:
     command(_import, "connection").add_argument("--table", action="append", help="default: all declared tables")
     command(_dictionary, "output")
     command(_manifests, "output").add_argument("--date", type=date.fromisoformat, action="append")
+    stream = command(_stream)
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("folders", nargs="+", help="where files arrive; bag_matches takes the bags', then the scans'")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
+    command(_unused)
     command(_sql, "statement")
     command(_query).add_argument("query", choices=sorted(ready_made_queries()), metavar="query", help="%(choices)s")
     return parser

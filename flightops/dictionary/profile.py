@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from itertools import zip_longest
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,11 +59,13 @@ def describe_columns(database: Snapshot) -> DataFrame:
         "comentario string",
     )
 
-    def measures(column: ColumnSpec) -> list[Column]:
-        longest = F.max(F.length(column.name)) if column.is_text else F.lit(None).cast("int")
-        return [(F.count("*") - F.count(column.name)).alias("nulos"), longest.alias("longitud_observada")]
+    def measures(column: ColumnSpec) -> dict[str, str]:
+        longest = f"max(length({column.name}))" if column.is_text else "int(NULL)"
+        return {"nulos": f"count(*) - count({column.name})", "longitud_observada": longest}
 
-    measured = measure_columns(database, database.schema, measures)
+    measured = union_all(
+        measure_columns(name, database[name], spec.columns, measures) for name, spec in database.schema.items()
+    )
     return measured.join(declared, ["tabla", "columna"]).select(*declared.columns, "nulos", "longitud_observada")
 
 
@@ -92,15 +94,15 @@ def _declaration(column: ColumnSpec) -> tuple:
 
 
 def measure_columns(
-    database: Snapshot, names: Iterable[str], measures: Callable[[ColumnSpec], Sequence[Column]]
+    table: str, rows: DataFrame, columns: Iterable[ColumnSpec], measures: Callable[[ColumnSpec], Mapping[str, str]]
 ) -> DataFrame:
-    """``tabla``, ``columna`` and the given aggregates for every column of these tables, in one pass per table."""
-    profiles = []
-    for name in names:
-        columns = (F.struct(F.lit(c.name).alias("columna"), *measures(c)) for c in database.schema[name].columns)
-        profile = database[name].agg(F.array(*columns).alias("columns"))
-        profiles.append(profile.select(F.lit(name).alias("tabla"), F.inline("columns")))
-    return union_all(profiles)
+    """``tabla``, ``columna`` and each column's ``measures``, which are SQL aggregates by name, in one pass."""
+
+    def profile(column: ColumnSpec) -> str:
+        aggregates = ", ".join(f"{aggregate} AS {name}" for name, aggregate in measures(column).items())
+        return f"struct('{table}' AS tabla, '{column.name}' AS columna, {aggregates})"
+
+    return rows.selectExpr(f"array({', '.join(map(profile, columns))}) AS profiles").select(F.inline("profiles"))
 
 
 def describe_foreign_keys(database: Snapshot) -> DataFrame:
@@ -166,26 +168,20 @@ def _count_values(
 ) -> DataFrame:
     """For each ``(table, columns)``, by its ``number``: all ``rows``, those ``filled``, and their ``different`` values.
 
-    All groups go through one shuffle. Text and other values have slots of their own, so no number becomes a string.
+    Groups of the same shape, such as one number or one text, share a shuffle, so no number becomes a string.
     """
-    width = max(len(columns) for _, columns in groups)
-
-    def value(number: int, columns: Sequence[ColumnSpec]) -> Column:
-        slots = []
-        for position, column in zip_longest(range(width), columns):
-            text = compare_text(F.col(column.name)) if column and column.is_text else F.lit(None).cast("string")
-            other = _as_bigint(column) if column and not column.is_text else F.lit(None).cast("bigint")
-            slots += [text.alias(f"text{position}"), other.alias(f"other{position}")]
-        complete = all_of(F.isnotnull(column.name) for column in columns)
-        return F.struct(F.lit(number).alias("number"), complete.alias("complete"), *slots)
-
-    by_table = defaultdict(list)
-    for number, (name, columns) in enumerate(groups):
-        by_table[name].append(value(number, [database.schema[name][column] for column in columns]))
-    values = union_all(database[name].select(F.inline(F.array(*found))) for name, found in by_table.items())
+    by_shape = defaultdict(lambda: defaultdict(dict))
+    for number, (table, names) in enumerate(groups):
+        columns = [database.schema[table][name] for name in names]
+        by_shape[tuple(column.is_text for column in columns)][table][number] = columns
+
+    counted = []
+    for tables in by_shape.values():
+        values = union_all(_stacked(database[table], numbered, compare_text) for table, numbered in tables.items())
+        complete = all_of(map(F.isnotnull, values.columns)).alias("complete")
+        counted.append(values.groupBy(*values.columns).count().select("number", complete, "count"))
     return (
-        values.groupBy(*values.columns)
-        .count()
+        union_all(counted)
         .groupBy("number")
         .agg(
             F.sum("count").alias("rows"),
@@ -195,10 +191,20 @@ def _count_values(
     )
 
 
-def _as_bigint(column: ColumnSpec) -> Column:
-    if column.base_type == "datetime":
-        return slot(F.col(column.name), MICROSECOND)
-    return (F.unix_date(column.name) if column.base_type == "date" else F.col(column.name)).cast("bigint")
+def _stacked(
+    rows: DataFrame, groups: Mapping[int, Sequence[ColumnSpec]], compare_text: Callable[[Column], Column]
+) -> DataFrame:
+    """One row per row and group: the group's ``number`` and its values, as compared text or as bigints."""
+    comparable = {"string": compare_text, "date": F.unix_date, "timestamp_ntz": lambda time: slot(time, MICROSECOND)}
+    used = {column.name: column.spark_type for columns in groups.values() for column in columns}
+    converted = {name: comparable[kind](F.col(name)) for name, kind in used.items() if kind in comparable}
+
+    def group(number: int, columns: Sequence[ColumnSpec]) -> str:
+        values = (column.name if column.is_text else f"bigint({column.name})" for column in columns)
+        fields = ", ".join(f"{value} AS value{position}" for position, value in enumerate(values))
+        return f"struct({number} AS number, {fields})"
+
+    return rows.withColumns(converted).selectExpr(f"inline(array({', '.join(starmap(group, groups.items()))}))")
 
 
 def totals(database: Snapshot) -> DataFrame:

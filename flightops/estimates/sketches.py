@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.dictionary.profile import measure_columns
@@ -63,12 +63,13 @@ def booking_lead_quantiles(tables: Tables) -> DataFrame:
 def column_cardinality(database: Snapshot) -> DataFrame:
     """Per column of each table that has files: its non-null values and an estimate of the different ones."""
 
-    def measures(column: ColumnSpec) -> list[Column]:
+    def measures(column: ColumnSpec) -> dict[str, str]:
         # The sketch takes few types and ignores the empty string, so it is fed a hash of the whole value.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column.name), F.xxhash64(column.name)), HLL_PRECISION)
-        return [F.count(column.name).alias("no_nulos"), F.hll_sketch_estimate(sketch).alias("distintos_aprox")]
+        sketch = f"hll_sketch_agg(nvl2({column.name}, xxhash64({column.name}), NULL), {HLL_PRECISION})"
+        return {"no_nulos": f"count({column.name})", "distintos_aprox": f"hll_sketch_estimate({sketch})"}
 
-    return measure_columns(database, (name for name in database.schema if database.layouts[name].paths), measures)
+    stored = (spec for name, spec in database.schema.items() if database.layouts[name].paths)
+    return union_all(measure_columns(spec.name, database[spec.name], spec.columns, measures) for spec in stored)
 
 
 def heavy_keys(tables: Tables, columns: Iterable[tuple[str, str]], share: float = 0.01) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Reading delivered text as ids, integers, flags, dates and bounded text. What cannot be read gives null."""
+"""Reading delivered text as ids, integers, flags, dates and bounded text. What cannot be read gives null.
 
-from __future__ import annotations
+Each function takes and returns Spark SQL text, for ``selectExpr`` or ``expr``. A load reads some seventy cells, and
+building that many expressions from ``Column`` objects would take longer than loading a small delivery.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
 from flightops.schema import ColumnSpec
 
@@ -12,65 +13,77 @@ TRUE_WORDS = ("1", "true", "t", "yes", "y", "si", "sí")
 FALSE_WORDS = ("0", "false", "f", "no", "n")
 
 _SPACE = r"\p{IsWhite_Space}*+"
-_PLAIN_ID = r"^[0-9]{1,18}\z"
-# Groups: sign, whole digits, fraction digits, the exponent's sign and the exponent's digits.
-_NUMBER = rf"^{_SPACE}([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?)([0-9]++))?{_SPACE}\z"
-_INTEGER = rf"^{_SPACE}([+-]?[0-9]++){_SPACE}\z"
-_WORD = rf"^{_SPACE}(\P{{IsWhite_Space}}++){_SPACE}\z"
-_DAY = r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}"
-_TIME = r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DAY = r"[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}"
 _OVERFLOWING_DIGITS = 20
 
 
-def empty_to_null(cell: Column) -> Column:
+def _whole_cell(pattern: str) -> str:
+    return rf"r'^{pattern}\z'"
+
+
+_PLAIN_ID = _whole_cell("[0-9]{1,18}")
+# Groups: sign, whole digits, fraction digits, the exponent's sign and the exponent's digits.
+_NUMBER = _whole_cell(rf"{_SPACE}([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?)([0-9]++))?{_SPACE}")
+_INTEGER = _whole_cell(f"{_SPACE}([+-]?[0-9]++){_SPACE}")
+_WORD = _whole_cell(rf"{_SPACE}(\P{{IsWhite_Space}}++){_SPACE}")
+_DATE = _whole_cell(_DAY)
+_DATETIME = _whole_cell(f"{_DAY}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?")
+
+
+def empty_to_null(cell: str) -> str:
     """Only the empty string is null; a lone space, ``NA`` and ``null`` are text."""
-    return F.when(cell != "", cell)
+    return f"IF({cell} = '', NULL, {cell})"
 
 
-def safe_int(cell: Column) -> Column:
+def safe_int(cell: str) -> str:
     """A decimal number such as `` 12 ``, ``12.0`` or ``1.2e1``, cut toward zero to a bigint.
 
-    Spreadsheets export ids in all these forms. The point is moved within the digits, never through a double, so
-    64-bit values stay exact.
+    Spreadsheets export ids in all these forms, but most are plain digits. The others are handled in a lambda, which
+    keeps them out of the generated code: a few copies would make its method too long for the JVM to compile.
     """
-    digits = F.ltrim(F.regexp_replace(cell, _NUMBER, "$2$3"), F.lit("0"))
-    exponent = F.regexp_replace(cell, _NUMBER, r"$4\0$5").try_cast("double")
-    before_point = F.length(digits) - F.length(F.regexp_extract(cell, _NUMBER, 3)) + exponent
-    width = F.least(F.greatest(before_point, F.lit(0)), F.lit(_OVERFLOWING_DIGITS)).cast("int")
-    whole = F.concat(F.regexp_extract(cell, _NUMBER, 1), F.lit("0"), F.rpad(digits, width, "0"))
-    return F.when(cell.rlike(_PLAIN_ID), cell).when(cell.rlike(_NUMBER), whole).try_cast("bigint")
+    spelled_out = f"get(transform(regexp_extract_all({cell}, {_NUMBER}, 0), n -> {_whole_part('n')}), 0)"
+    return f"try_cast(IF({cell} RLIKE {_PLAIN_ID}, {cell}, {spelled_out}) AS BIGINT)"
+
+
+def _whole_part(number: str) -> str:
+    """The sign and the digits before the point. The point is moved in the text, so 64-bit values stay exact."""
+    digits = f"trim(LEADING '0' FROM regexp_replace({number}, {_NUMBER}, '$2$3'))"
+    exponent = rf"double(regexp_replace({number}, {_NUMBER}, r'$4\0$5'))"
+    before_point = f"length({digits}) - length(regexp_extract({number}, {_NUMBER}, 3)) + {exponent}"
+    width = f"int(least(greatest({before_point}, 0), {_OVERFLOWING_DIGITS}))"
+    return f"concat(regexp_extract({number}, {_NUMBER}, 1), '0', rpad({digits}, {width}, '0'))"
 
 
-def strict_int(cell: Column, spark_type: str) -> Column:
+def strict_int(cell: str, spark_type: str) -> str:
     """Digits with an optional sign and surrounding white space, within the range of ``spark_type``."""
-    return F.regexp_extract(cell, _INTEGER, 1).try_cast(spark_type)
+    return f"try_cast(get(regexp_extract_all({cell}, {_INTEGER}, 1), 0) AS {spark_type})"
 
 
-def safe_bool(cell: Column) -> Column:
+def safe_bool(cell: str) -> str:
     """A yes/no word in English or Spanish, in any case and with any surrounding white space."""
-    word = F.lower(F.regexp_extract(cell, _WORD, 1))
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    word = f"lower(regexp_extract({cell}, {_WORD}, 1))"
+    return f"CASE WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END"
 
 
-def safe_date(cell: Column) -> Column:
+def safe_date(cell: str) -> str:
     """A real ``yyyy-MM-dd``. The shape is checked first because a bare cast also accepts ``2024``."""
-    return F.when(cell.rlike(rf"{_DAY}\z"), cell).try_cast("date")
+    return f"try_cast(IF({cell} RLIKE {_DATE}, {cell}, NULL) AS DATE)"
 
 
-def safe_datetime(cell: Column) -> Column:
+def safe_datetime(cell: str) -> str:
     """A real ``yyyy-MM-dd HH:mm:ss``, or a day alone for its midnight."""
-    return F.when(cell.rlike(rf"{_DAY}({_TIME})?\z"), cell).try_cast("timestamp_ntz")
+    return f"try_cast(IF({cell} RLIKE {_DATETIME}, {cell}, NULL) AS TIMESTAMP_NTZ)"
 
 
-def read_cell(cell: Column, column: ColumnSpec) -> Column:
+def read_cell(cell: str, column: ColumnSpec) -> str:
     """The cell as its declared type; null if it is empty or does not fit."""
     if column.is_identifier:
         return safe_int(cell)
     if column.is_text:
-        return F.when(F.length(cell).between(1, column.max_length), cell)
+        return f"IF({cell} != '' AND length({cell}) <= {column.max_length}, {cell}, NULL)"
     if column.base_type == "date":
         return safe_date(cell)
     if column.base_type == "datetime":
         return safe_datetime(cell)
     number = strict_int(cell, column.spark_type)
-    return F.coalesce(safe_bool(cell).cast(column.spark_type), number) if column.yes_no else number
+    return f"coalesce(CAST({safe_bool(cell)} AS {column.spark_type}), {number})" if column.yes_no else number

@@ -1,37 +1,46 @@
-"""A batch of rows that is about to be looked up in much larger tables."""
+"""Rows that are saved and measured once, so that later steps can choose their plan by real sizes."""
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flightops.operators.groups import Groups
 from flightops.storage.scratch import checkpoint
 
-_HASH_BYTES = 8
+_KEY_BYTES = 8
 
 
 class Batch:
-    """Checkpointed ``rows``, such as a delivery's lines or a stream's micro-batch."""
+    """Checkpointed ``rows``, such as a delivery's lines or a stream's micro-batch.
+
+    Their ``size`` and the aggregates in ``measured`` are taken while the checkpoint is written, at no extra pass.
+    """
 
-    def __init__(self, rows: DataFrame):
-        self.rows = checkpoint(rows)
+    def __init__(self, rows: DataFrame, **measures: Column):
+        observation = Observation()
+        aggregates = (value.alias(name) for name, value in {**measures, "size": F.count("*")}.items())
+        self.rows = checkpoint(rows.observe(observation, *aggregates))
+        self.measured = observation.get
+        self.size: int = self.measured["size"]
 
-    @cached_property
-    def size(self) -> int:
-        return self.rows.count()
+    @property
+    def is_small(self) -> bool:
+        """Whether one bigint per row fits ``spark.sql.autoBroadcastJoinThreshold``."""
+        return self.size * _KEY_BYTES <= _broadcast_bytes(self.rows.sparkSession)
+
+    def groups(self, *keys: str) -> Groups:
+        """The batch's groups by ``keys``. They also describe any rows derived from it one for one."""
+        return Groups.measure(self.rows, keys, self.size)
 
     def narrow(self, table: DataFrame, *keys: str) -> DataFrame:
         """``table`` without rows that cannot match the batch on ``keys``, which have the same types in both.
 
-        A left join cannot broadcast its left side, so looking up a few lines would shuffle the whole table. If
-        the hashes of the batch's keys fit ``spark.sql.autoBroadcastJoinThreshold``, they filter the table as it is
-        scanned. A larger batch, or a table that fits the threshold itself, leaves the table as it is.
+        A left join cannot broadcast its left side, so looking up a few lines would shuffle the whole table. If the
+        batch ``is_small``, the hashes of its keys filter the table as it is scanned. A larger batch, or a table that
+        Spark would broadcast anyway, leaves the table as it is.
         """
-        limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        table_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if not 0 < limit < table_bytes or self.size * _HASH_BYTES > limit:
+        if not self.is_small or _estimated_bytes(table) <= _broadcast_bytes(table.sparkSession):
             return table
         wanted = self.rows.select(F.xxhash64(*keys).alias("_wanted"))
         return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
@@ -39,3 +48,11 @@ class Batch:
     def look_up(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Left-join ``table``, in which ``key`` is unique, to ``rows``, which were derived from this batch."""
         return rows.join(self.narrow(table, key), key, "left")
+
+
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

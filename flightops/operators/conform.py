@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions.cells import empty_to_null, read_cell
-from flightops.functions.measures import all_of, any_of
 from flightops.functions.text import match_key
 from flightops.functions.times import moment
 from flightops.schema import NOW, ColumnSpec, TableSpec
 
 SEQ = "seq"
-UNFIT = "_unfit"
 WRITTEN_KEY = "_written_key"
 MATCH_KEY = "_match_key"
+_GIVEN = "_given"
 
 MISSING_VALUE, WRONG_TYPE, TOO_LONG = "nulo", "tipo", "longitud"
 
@@ -32,7 +31,7 @@ def named(header: str) -> Column:
 
 def blank_to_null(lines: DataFrame) -> DataFrame:
     """Turn empty strings and NaN into null. Nothing is trimmed."""
-    cleaned = {name: empty_to_null(named(name)) for name, kind in lines.dtypes if kind == "string"}
+    cleaned = {name: F.nullif(named(name), F.lit("")) for name, kind in lines.dtypes if kind == "string"}
     cleaned |= {name: F.nanvl(named(name), F.lit(None)) for name, kind in lines.dtypes if kind in ("float", "double")}
     return lines.withColumns(cleaned)
 
@@ -47,58 +46,60 @@ def project_to_schema(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = (
     """``seq``, the table's cells and the ``keep`` columns. Aliases are resolved, and absent cells are null."""
     renamed = rename_headers(lines, spec.header_aliases)
     present = renamed.columns
-    cells = ((F.col(c.name) if c.name in present else F.lit(None)).cast("string").alias(c.name) for c in spec.cells)
-    return renamed.select(SEQ, *cells, *keep)
+    cells = (f"string({cell.name if cell.name in present else 'NULL'}) AS {cell.name}" for cell in spec.cells)
+    return renamed.selectExpr(SEQ, *cells, *keep)
 
 
 def cast_to_schema(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Read every cell as its declared type.
 
-    A cell that does not fit becomes null and is flagged in the struct ``_unfit``. Whether it fits or not, the
-    unique column is also kept as ``_written_key``, and as ``_match_key`` in the form in which keys are compared.
+    A cell that does not fit becomes null; the struct ``_given`` tells it from an empty one. Whether it fits or not,
+    the unique column is also kept as ``_written_key``, and as ``_match_key`` in the form in which keys are compared.
     """
-    checked = [column for column in spec.cells if not column.is_identifier]
-    key = []
+    columns = [SEQ, *keep, *(f"{read_cell(cell.name, cell)} AS {cell.name}" for cell in spec.cells)]
+    given = [f"coalesce({cell.name} != '', false) AS {cell.name}" for cell in spec.cells if not cell.is_identifier]
+    if given:
+        columns.append(f"struct({', '.join(given)}) AS {_GIVEN}")
     if spec.unique_key:
-        written = empty_to_null(F.col(spec.unique_key.name))
-        key = [written.alias(WRITTEN_KEY), match_key(written).alias(MATCH_KEY)]
-    typed = project_to_schema(lines, spec, keep).select(
-        SEQ,
-        *keep,
-        *(read_cell(F.col(column.name), column).alias(column.name) for column in spec.cells),
-        *key,
-        *(empty_to_null(F.col(column.name)).isNotNull().alias(f"_given_{column.name}") for column in checked),
-    )
-    if not checked:
-        return typed
-    flags = ((F.col(f"_given_{column.name}") & F.isnull(column.name)).alias(column.name) for column in checked)
-    return typed.withColumn(UNFIT, F.struct(*flags)).drop(*(f"_given_{column.name}" for column in checked))
+        columns.append(f"{empty_to_null(spec.unique_key.name)} AS {WRITTEN_KEY}")
+    typed = project_to_schema(lines, spec, keep).selectExpr(*columns)
+    return typed.withColumn(MATCH_KEY, match_key(F.col(WRITTEN_KEY))) if spec.unique_key else typed
 
 
 def is_unfit(columns: Iterable[ColumnSpec]) -> Column:
-    """Whether any of these cells of a typed line did not fit. An unreadable id counts as null instead."""
-    return any_of(F.col(f"{UNFIT}.{column.name}") for column in columns if not column.is_identifier)
+    """Whether any of these cells of a typed line did not fit. An unreadable id counts as empty instead."""
+    return _any(f"{_given(column)} AND {column.name} IS NULL" for column in columns if not column.is_identifier)
 
 
-def is_absent(column: ColumnSpec) -> Column:
-    """Whether a typed line's cell is null for lack of a value, and not because the value was unfit."""
-    return F.isnull(column.name) & ~is_unfit([column])
+def is_absent(columns: Iterable[ColumnSpec]) -> Column:
+    """Whether any of these cells of a typed line is null for lack of a value, not because the value was unfit."""
+    return _any(f"NOT {_given(column)}" for column in columns)
 
 
 def is_blank(spec: TableSpec) -> Column:
-    return all_of(F.isnull(column.name) for column in spec.cells) & ~is_unfit(spec.cells)
+    """Whether a typed line gives no value at all."""
+    return ~_any(map(_given, spec.cells))
+
+
+def _given(column: ColumnSpec) -> str:
+    return f"isnotnull({column.name})" if column.is_identifier else f"{_GIVEN}.{column.name}"
+
+
+def _any(conditions: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(conditions) or "false")
 
 
 def value_fault(spec: TableSpec) -> Column:
     """The first rule that a typed line would break as a new row: NOT NULL, type or length. Null if none."""
     return (
-        F.when(any_of(is_absent(column) for column in spec.cells if column.required), MISSING_VALUE)
+        F.when(is_absent(column for column in spec.cells if column.required), MISSING_VALUE)
         .when(is_unfit(column for column in spec.cells if not column.is_text), WRONG_TYPE)
         .when(is_unfit(column for column in spec.cells if column.is_text), TOO_LONG)
     )
 
 
 def drop_empty_rows(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The typed lines that give at least one value, fit or not."""
     return typed.where(~is_blank(spec))
 
 
@@ -107,18 +108,21 @@ def fill_defaults(rows: DataFrame, spec: TableSpec, clock: datetime) -> DataFram
     present = rows.columns
     filled = {}
     for column in spec.columns:
-        default = moment(clock) if column.default == NOW else F.lit(column.default).cast(column.spark_type)
         if column.name not in present:
-            filled[column.name] = default
+            filled[column.name] = _default(column, clock)
         elif column.default is not None:
-            vacant = is_absent(column) if UNFIT in present else F.isnull(column.name)
-            filled[column.name] = F.when(vacant, default).otherwise(F.col(column.name))
+            vacant = is_absent([column]) if _GIVEN in present else F.isnull(column.name)
+            filled[column.name] = F.when(vacant, _default(column, clock)).otherwise(F.col(column.name))
     return rows.withColumns(filled)
 
 
+def _default(column: ColumnSpec, clock: datetime) -> Column:
+    return moment(clock) if column.default == NOW else F.lit(column.default).cast(column.spark_type)
+
+
 def as_new_rows(rows: DataFrame, spec: TableSpec, clock: datetime) -> DataFrame:
     """Accepted lines as exactly the table's columns, with defaults filled."""
-    return fill_defaults(rows.drop(UNFIT), spec, clock).select(*spec.names)
+    return fill_defaults(rows.drop(_GIVEN), spec, clock).selectExpr(*spec.names)
 
 
 def conform(lines: DataFrame, spec: TableSpec, clock: datetime) -> DataFrame:

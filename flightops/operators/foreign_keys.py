@@ -29,7 +29,7 @@ def look_up_parents(
     """The batch's rows, or ``rows`` derived from them, with a flag per key for ``resolves`` and ``dangles`` to read."""
     rows = batch.rows if rows is None else rows
     for key in keys:
-        ids = parents[key.parent].select(F.col(ID).alias(key.name), F.lit(True).alias(_flag(key.name)))
+        ids = parents[key.parent].selectExpr(f"{ID} AS {key.name}", f"true AS {_flag(key.name)}")
         rows = batch.look_up(rows, ids, key.name)
     return rows
 
@@ -68,6 +68,7 @@ def split_strict(
 def drop_orphans(
     rows: DataFrame, keys: list[ColumnSpec], parents: Mapping[str, DataFrame], rule: OrphanRule
 ) -> DataFrame:
+    """The rows that ``rule`` does not take for orphans."""
     checked = look_up_parents(Batch(rows), (key for key in keys if key.name in rule.columns), parents)
     return checked.where(~rule.applies()).select(*rows.columns)
 
@@ -91,16 +92,17 @@ def measure_foreign_keys(
     places = {key: (parent, slot) for parent, keys in enumerate(referrers.values()) for slot, key in enumerate(keys)}
     slots = max(map(len, referrers.values()))
 
-    def mention(parent: int, slot: int, column: str) -> Column:
-        return F.struct(F.lit(parent).alias("parent"), F.lit(slot).alias("slot"), F.col(column).alias(ID))
+    def mentioned(rows: DataFrame, columns: Mapping[str, tuple[int, int]]) -> DataFrame:
+        ids = (f"struct({parent} AS parent, {slot} AS slot, {name} AS id)" for name, (parent, slot) in columns.items())
+        return rows.selectExpr(f"inline(array({', '.join(ids)}))")
 
     mentions = [
-        children[spec.name].select(F.inline(F.array(*(mention(*places[spec.name, k.name], k.name) for k in keys))))
-        for spec in schema.values()
-        if (keys := spec.foreign_keys)
+        mentioned(children[table], {key.name: places[table, key.name] for key in spec.foreign_keys})
+        for table, spec in schema.items()
+        if spec.foreign_keys
     ]
     for slot, tables in enumerate(parents.values(), slots):
-        mentions += [tables[name].select(F.inline(F.array(mention(n, slot, ID)))) for n, name in enumerate(referrers)]
+        mentions += [mentioned(tables[name], {ID: (parent, slot)}) for parent, name in enumerate(referrers)]
 
     values = (
         union_all(mentions)

@@ -3,14 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightops.functions.measures import all_of
 
-_SALTS_PER_PARTITION = 4
+# One task handles a group of this many rows faster than the group could be split.
+_NEVER_HOT_ROWS = 20_000
+
+
+def fair_share(spark: SparkSession, size: int) -> int:
+    """The most rows, out of ``size``, that one key may send to one task: what an even shuffle gives each."""
+    return max(_NEVER_HOT_ROWS, size // int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Key columns, and the hashes of the ``hot`` keys: those with more than a ``fair_share`` of the rows.
+
+    There are always fewer hot keys than shuffle partitions, so a row or two for each may be broadcast.
+    """
+
+    keys: Sequence[str]
+    hot: Sequence[int]
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], size: int | None = None) -> Groups:
+        """Find the hot keys by an exact count. Pass the number of rows as ``size`` if it is known."""
+        size = rows.count() if size is None else size
+        limit = fair_share(rows.sparkSession, size)
+        if size <= limit:
+            return cls(keys, hot=[])
+        crowded = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
+        return cls(keys, hot=[key for key, _ in crowded.collect()])
+
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.hot)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,17 +61,29 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def with_group_minimum(rows: DataFrame, keys: Sequence[str], spread_by: str, **values: Column) -> DataFrame:
-    """Give every row its group's smallest non-null value of each expression. Null keys form a group.
+def with_group_minimum(
+    rows: DataFrame, groups: Groups, spread_by: str, among: Column | None = None, **values: Column
+) -> DataFrame:
+    """Give every row its group's smallest value of each expression ``among`` some rows. Null keys form a group.
 
-    This is ``min(value) OVER (PARTITION BY keys)`` without moving a group into one task: groups are salted by
-    ``spread_by``, a column that differs between rows, and only one partial minimum per salt meets the others.
+    This is ``min(value) OVER (PARTITION BY keys)``, except that hot groups are salted with ``spread_by``, a column
+    that differs between rows. Their minima come from a partial aggregation instead, and are broadcast.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    partial = salted.groupBy(*keys, "_salt").agg(*(F.min(value).alias(name) for name, value in values.items()))
-    overall = partial.withColumns({name: F.min(name).over(Window.partitionBy(*keys)) for name in values})
-    return join_summary(salted, overall, [*keys, "_salt"]).drop("_salt")
+    among = F.lit(True) if among is None else among
+
+    def minima(window_keys: Sequence[str]) -> dict[str, Column]:
+        group = Window.partitionBy(*window_keys)
+        return {name: F.min(F.when(among, value)).over(group) for name, value in values.items()}
+
+    if not groups.hot:
+        return rows.withColumns(minima(groups.keys))
+    salted_keys = [*groups.keys, "_salt"]
+    salted = rows.withColumn("_salt", F.when(groups.is_hot(), F.col(spread_by))).repartition(*salted_keys)
+    overall = (F.min(value).alias(f"_hot_{name}") for name, value in values.items())
+    hot = rows.where(groups.is_hot() & among).groupBy(*groups.keys).agg(*overall)
+    joined = join_summary(salted.withColumns(minima(salted_keys)), F.broadcast(hot), groups.keys)
+    merged = joined.withColumns({name: F.coalesce(f"_hot_{name}", name) for name in values})
+    return merged.drop("_salt", *(f"_hot_{name}" for name in values))
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The ways of merging delivered lines into a stored table.
 
 Each rule reads as if lines were applied one by one in ``seq`` order. It is computed with joins and per-group
-minima instead, so the result does not depend on partitioning and no key is handled by a single task. Nothing is
+minima instead, so the result does not depend on partitioning and no hot key is left to a single task. Nothing is
 stored here: a ``Merge`` says what would change.
 """
 
@@ -50,10 +50,14 @@ class Delivered(Batch):
     """One table's delivered ``lines``. Its ``rows`` are the same lines, read by the declared types."""
 
     def __init__(self, lines: DataFrame, spec: TableSpec):
-        super().__init__(cast_to_schema(lines, spec))
+        super().__init__(cast_to_schema(lines, spec), largest_id=F.max(ID))
         self.lines = lines
         self.spec = spec
 
+    def last_id(self, stored: DataFrame) -> int:
+        """The id after which new ones start: the largest that is stored or that any line brings."""
+        return largest_id(stored, also=self.measured["largest_id"])
+
 
 @dataclass(frozen=True, eq=False)
 class Merge:
@@ -101,7 +105,7 @@ def insert_if_missing(
     spec, stored = delivered.spec, tables[delivered.spec.name]
     rows = _with_stored_row(delivered, look_up_parents(delivered, spec.foreign_keys, tables), stored.select(ID))
     rows = _rule_out(rows, F.when(orphans.applies(), ORPHAN), _nothing_new(spec))
-    rows = _rule_out_taken_keys(delivered, _rule_out_repeats(rows, ID), stored)
+    rows = _rule_out_taken_keys(delivered, _rule_out_repeated_ids(delivered, rows), stored)
     rows = _rule_out(rows, value_fault(spec), _dangling_key(spec))
     return _inserting(delivered, _with_action(rows), stored, clock, numbered=is_candidate())
 
@@ -120,7 +124,7 @@ def insert_or_quarantine(tables: Mapping[str, DataFrame], delivered: Delivered,
     spec, stored = delivered.spec, tables[delivered.spec.name]
     rows = _with_stored_row(delivered, look_up_parents(delivered, spec.foreign_keys, tables), stored.select(ID))
     rows = _rule_out(rows, _nothing_new(spec), value_fault(spec), _dangling_key(spec))
-    rows = _rule_out_taken_keys(delivered, _rule_out_repeats(rows, ID), stored)
+    rows = _rule_out_taken_keys(delivered, _rule_out_repeated_ids(delivered, rows), stored)
     rows = _with_action(rows, harmless=(BLANK, ALREADY_STORED))
     return _inserting(delivered, rows, stored, clock, numbered=_in_the_running())
 
@@ -131,8 +135,8 @@ def append_first_valid(tables: Mapping[str, DataFrame], delivered: Delivered, cl
     if spec.unique_key or spec.foreign_keys:
         raise ValueError(f"{spec.name} has keys to check; use insert_or_quarantine")
     valid = value_fault(spec).isNull()
-    rows = _with_stored_row(delivered, _with_first_seq(delivered.rows, ID, valid), stored.select(ID))
-    rows = _rule_out(rows, _nothing_new(spec), F.when(_follows_first(ID), REPEATED), F.when(~valid, BAD_VALUE))
+    rows = _with_stored_row(delivered, _with_first_of_id(delivered, delivered.rows, valid), stored.select(ID))
+    rows = _rule_out(rows, _nothing_new(spec), F.when(_follows_first(), REPEATED), F.when(~valid, BAD_VALUE))
     return _inserting(delivered, _with_action(rows), stored, clock, numbered=_in_the_running())
 
 
@@ -155,10 +159,10 @@ def upsert_patch(tables: Mapping[str, DataFrame], delivered: Delivered, clock: d
     )
     rows = _rule_out_taken_keys(delivered, rows, stored)
     can_insert = _in_the_running() & all_of(F.isnotnull(column.name) for column in needed)
-    rows = _with_stored_row(delivered, _with_first_seq(rows, ID, can_insert), stored.select(ID, *kept))
-    exists = F.isnotnull(STORED) | _follows_first(ID)
+    rows = _with_stored_row(delivered, _with_first_of_id(delivered, rows, can_insert), stored.select(ID, *kept))
+    exists = F.isnotnull(STORED) | _follows_first()
     rows = _with_action(_rule_out(rows, F.when(~exists & ~can_insert, BAD_VALUE)), updates=exists)
-    outcomes = assign_ids(rows, SEQ, largest_id(stored, delivered.rows), _in_the_running())
+    outcomes = assign_ids(rows, SEQ, delivered.last_id(stored), _in_the_running())
     return Merge(delivered, outcomes, _patched_rows(outcomes.where(_in_the_running()), spec, kept, clock))
 
 
@@ -187,9 +191,10 @@ def merge_by_natural_key(
     def usable(*names: str) -> Column:
         return all_of(~is_unfit([spec[name]]) if spec[name].nullable else F.isnotnull(name) for name in names)
 
-    rows = _rule_out(_with_first_seq(delivered.rows, WRITTEN_KEY), F.when(F.col(SEQ) > F.col(_FIRST), REPEATED))
+    rows = with_group_minimum(delivered.rows, delivered.groups(WRITTEN_KEY), SEQ, **{_FIRST: F.col(SEQ)})
+    rows = _rule_out(rows, F.when(_follows_first(), REPEATED)).drop(_FIRST, WRITTEN_KEY)
     rows = _rule_out(
-        look_up_parents(delivered, spec.foreign_keys, tables, rows.drop(_FIRST, WRITTEN_KEY)),
+        look_up_parents(delivered, spec.foreign_keys, tables, rows),
         F.when(~resolves(spec.foreign_keys), BAD_PARENT),
         F.when(~usable(key, *overwrite), BAD_VALUE),
     )
@@ -197,10 +202,11 @@ def merge_by_natural_key(
     can_insert = usable(*(name for name in cells if name != ID))
     rows = with_group_minimum(
         rows,
-        [MATCH_KEY],
+        delivered.groups(MATCH_KEY),
         SEQ,
-        _first_update=F.when(_in_the_running(), F.col(SEQ)),
-        _first_insert=F.when(_in_the_running() & can_insert, F.col(SEQ)),
+        among=_in_the_running(),
+        _first_update=F.col(SEQ),
+        _first_insert=F.when(can_insert, F.col(SEQ)),
     )
     by_key = stored.select(match_key(F.col(key)).alias(MATCH_KEY), F.struct(*spec.names).alias(STORED))
     matched = F.isnotnull(STORED)
@@ -225,7 +231,8 @@ def with_key_holder(delivered: Delivered, rows: DataFrame, stored: DataFrame, el
     """
     key = match_key(F.col(delivered.spec.unique_key.name)).alias(MATCH_KEY)
     holders = stored.select(key, F.struct(F.lit(None).cast("bigint").alias(SEQ), ID).alias("_stored_holder"))
-    rows = with_group_minimum(rows, [MATCH_KEY], SEQ, _holder=F.when(eligible, F.struct(SEQ, ID)))
+    claims = F.isnotnull(MATCH_KEY) & eligible
+    rows = with_group_minimum(rows, delivered.groups(MATCH_KEY), SEQ, among=claims, _holder=F.struct(SEQ, ID))
     rows = delivered.look_up(rows, holders, MATCH_KEY)
     return rows.withColumn("_holder", F.coalesce("_stored_holder", "_holder")).drop("_stored_holder")
 
@@ -259,17 +266,19 @@ def _with_stored_row(delivered: Delivered, rows: DataFrame, stored: DataFrame) -
     return delivered.look_up(rows, stored.select(ID, F.struct(*stored.columns).alias(STORED)), ID)
 
 
-def _with_first_seq(rows: DataFrame, key: str, eligible: Column | None = None) -> DataFrame:
-    first = F.col(SEQ) if eligible is None else F.when(eligible, F.col(SEQ))
-    return with_group_minimum(rows, [key], SEQ, **{_FIRST: first})
+def _with_first_of_id(delivered: Delivered, rows: DataFrame, eligible: Column) -> DataFrame:
+    """Add the ``seq`` of the first eligible line with the same id. Lines without an id have none."""
+    claims = F.isnotnull(ID) & eligible
+    return with_group_minimum(rows, delivered.groups(ID), SEQ, among=claims, **{_FIRST: F.col(SEQ)})
 
 
-def _follows_first(key: str) -> Column:
-    return F.isnotnull(key) & F.coalesce(F.col(SEQ) > F.col(_FIRST), F.lit(False))
+def _follows_first() -> Column:
+    return F.coalesce(F.col(SEQ) > F.col(_FIRST), F.lit(False))
 
 
-def _rule_out_repeats(rows: DataFrame, key: str) -> DataFrame:
-    return _rule_out(_with_first_seq(rows, key, _in_the_running()), F.when(_follows_first(key), REPEATED)).drop(_FIRST)
+def _rule_out_repeated_ids(delivered: Delivered, rows: DataFrame) -> DataFrame:
+    with_first = _with_first_of_id(delivered, rows, _in_the_running())
+    return _rule_out(with_first, F.when(_follows_first(), REPEATED)).drop(_FIRST)
 
 
 def _rule_out_taken_keys(delivered: Delivered, rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -286,5 +295,5 @@ def _with_action(rows: DataFrame, updates: Column | bool = False, harmless: Sequ
 
 
 def _inserting(delivered: Delivered, rows: DataFrame, stored: DataFrame, clock: datetime, numbered: Column) -> Merge:
-    outcomes = assign_ids(rows, SEQ, largest_id(stored, delivered.rows), numbered)
+    outcomes = assign_ids(rows, SEQ, delivered.last_id(stored), numbered)
     return Merge(delivered, outcomes, as_new_rows(outcomes.where(_in_the_running()), delivered.spec, clock))

@@ -1,7 +1,7 @@
-"""Computations that depend on row order, without a window over a whole table or a whole group.
+"""Computations that depend on row order, without a window over a whole table or over a hot group.
 
-Rows are range-partitioned into slices of similar size. Each slice works alone, and only one summary per slice is
-carried to the next. Range bounds come from a sample, so the slices are checkpointed before they are read twice.
+Such rows are range-partitioned into slices of similar size. Each slice works alone, and only one summary per slice is
+carried to the next. Range bounds may differ between runs, so the slices are checkpointed before they are read twice.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions.measures import or_zero
 from flightops.functions.times import MICROSECOND, slot
+from flightops.operators.batch import Batch
 from flightops.operators.groups import join_summary, union_all
 from flightops.schema import ID
 from flightops.storage.scratch import checkpoint
@@ -26,9 +27,9 @@ _ROW_BITS = 33
 _SPANS_PER_BAND = 8
 
 
-def largest_id(*tables: DataFrame) -> int:
-    """The largest ``id`` in any of the tables; 0 if there is none."""
-    return union_all(table.select(ID) for table in tables).agg(or_zero(F.max(ID))).first()[0]
+def largest_id(table: DataFrame, also: int | None = None) -> int:
+    """The largest of the table's ids and ``also``; 0 if there is none."""
+    return table.agg(or_zero(F.greatest(F.max(ID), F.lit(also)))).first()[0]
 
 
 def number_rows(rows: DataFrame, order: str, name: str, where: Column | None = None) -> DataFrame:
@@ -37,18 +38,20 @@ def number_rows(rows: DataFrame, order: str, name: str, where: Column | None = N
     Rows that fail ``where`` are kept, with null. The result is checkpointed, so numbers never change on a retry.
     """
     counted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    placed = checkpoint(
+    part = F.shiftright("_place", _ROW_BITS).cast("int")
+    placed = Batch(
         rows.withColumn("_counted", counted)
         .repartitionByRange(order)
         .sortWithinPartitions(F.desc("_counted"), order)
-        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("_place", F.monotonically_increasing_id()),
+        last_part=or_zero(F.max(F.when(F.col("_counted"), part))),
     )
-    part = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.where("_counted").groupBy(part).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    earlier_parts = range(placed.measured["last_part"])
+    sizes = dict(placed.rows.where("_counted").groupBy(part).count().collect()) if earlier_parts else {}
+    firsts = accumulate((sizes.get(index, 0) for index in earlier_parts), initial=1)
     first = F.get(F.from_json(F.lit(str(list(firsts))), "array<bigint>"), part)
     number = first + F.col("_place") % (1 << _ROW_BITS)
-    return placed.withColumn(name, F.when(F.col("_counted"), number)).drop("_counted", "_place")
+    return placed.rows.withColumn(name, F.when(F.col("_counted"), number)).drop("_counted", "_place")
 
 
 def assign_ids(rows: DataFrame, order: str, after: int, where: Column | None = None) -> DataFrame:
@@ -88,22 +91,28 @@ class Overall(Earlier):
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Earlier) -> DataFrame:
     """Add running aggregates within each group, along an ``order`` that has no ties in a group.
 
-    An ``Earlier`` sum over no rows is 0; a minimum or maximum is null. A large group is spread over many slices.
+    An ``Earlier`` sum over no rows is 0; a minimum or maximum is null. A hot group is spread over many slices.
     """
-    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    inside = Window.partitionBy("_slice", *keys).orderBy(*order)
-    local = sliced.withColumns({name: how.over(how.value, inside) for name, how in columns.items()})
+
+    def within(*partition: str) -> dict[str, Column]:
+        inside = Window.partitionBy(*partition).orderBy(*order)
+        return {name: how.over(how.value, inside) for name, how in columns.items()}
+
+    batch = Batch(rows)
+    groups = batch.groups(*keys)
+    if not groups.hot:
+        return batch.rows.withColumns(within(*keys))
+    hot = batch.rows.where(groups.is_hot()).repartitionByRange(*keys, *order)
+    sliced = checkpoint(hot.withColumn("_slice", F.spark_partition_id()))
+    local = union_all([sliced, batch.rows.where(~groups.is_hot())]).withColumns(within("_slice", *keys))
     joined = join_summary(local, F.broadcast(_carried(sliced, keys, columns)), ["_slice", *keys])
     merged = {name: how.merge(F.col(name), F.col(f"_carried_{name}")) for name, how in columns.items()}
     return joined.withColumns(merged).select(*rows.columns, *columns)
 
 
 def _carried(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Earlier]) -> DataFrame:
-    """What other slices contribute. Only a slice's first and last group can cross it: two rows per slice."""
-    group = F.struct(*keys)
-    ends = sliced.groupBy("_slice").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
-    crossing = sliced.join(F.broadcast(ends), "_slice").where((group == F.col("_first")) | (group == F.col("_last")))
-    totals = crossing.groupBy("_slice", *keys).agg(*(how.combine(how.value).alias(n) for n, how in columns.items()))
+    """What a hot group's other slices contribute to each of its slices: fewer rows than slices plus hot keys."""
+    totals = sliced.groupBy("_slice", *keys).agg(*(how.combine(how.value).alias(n) for n, how in columns.items()))
     across = Window.partitionBy(*keys).orderBy("_slice")
     carried = (how.over(F.col(name), across).alias(f"_carried_{name}") for name, how in columns.items())
     return totals.select("_slice", *keys, *carried)

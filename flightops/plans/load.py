@@ -18,7 +18,7 @@ from flightops.dictionary.profile import row_counts
 from flightops.operators.merge import ACTIONS, INSERTED, REJECTED, UPDATED
 from flightops.plans.phases import Delivery, Phase
 from flightops.schema import ID
-from flightops.session import in_parallel
+from flightops.session import in_parallel, run_together
 from flightops.sources.csv import read_csv, write_csv, write_summary_csv
 from flightops.storage import files
 from flightops.storage.database import Database, Tables, Transaction
@@ -78,7 +78,7 @@ class Load:
                 raise ValueError(f"load {self.name} has already finished phase {name}")
             phase = rules(changes.before, delivery, self.clock)
             counts = in_parallel(lambda table: phase.merges[table].counts(), phase.merges)
-            in_parallel(lambda write: write(), _writes(phase, changes, staging))
+            run_together(*_writes(phase, changes, staging))
             record = PhaseRecord(self.clock.isoformat(), phase.confirmed, counts, staging)
             changes.progress[self._progress_key] = {**finished, name: asdict(record)}
         log.info("Load %s, phase %s: %s", self.name, name, "stored" if phase.confirmed else "invalid, nothing stored")

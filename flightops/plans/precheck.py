@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.airport import SCHEMA, TICKET
+from flightops.dictionary.profile import measure_columns
 from flightops.functions.cells import empty_to_null, read_cell
 from flightops.operators.conform import SEQ, WRITTEN_KEY, cast_to_schema, project_to_schema
 from flightops.operators.foreign_keys import measure_foreign_keys
@@ -23,23 +24,19 @@ Sources = Mapping[str, DataFrame]
 def check_cells(sources: Sources, schema: Schema = SCHEMA) -> DataFrame:
     """Per source and column: how many cells are empty, of the wrong type or too long. One pass per source."""
 
-    def findings(column: ColumnSpec) -> Column:
-        given = F.count(empty_to_null(F.col(column.name)))
-        unreadable = given - F.count(read_cell(F.col(column.name), column))
-        none = F.lit(0).cast("bigint")
-        return F.struct(
-            F.lit(column.name).alias("columna"),
-            F.lit(column.required).alias("obligatoria"),
-            F.count("*").alias("filas"),
-            (F.count("*") - given).alias("vacias"),
-            (none if column.is_text else unreadable).alias("mal_tipo"),
-            (unreadable if column.is_text else none).alias("muy_largas"),
-        )
+    def findings(column: ColumnSpec) -> dict[str, str]:
+        given = f"count({empty_to_null(column.name)})"
+        unreadable = f"{given} - count({read_cell(column.name, column)})"
+        return {
+            "obligatoria": str(column.required),
+            "filas": "count(*)",
+            "vacias": f"count(*) - {given}",
+            "mal_tipo": "0L" if column.is_text else unreadable,
+            "muy_largas": unreadable if column.is_text else "0L",
+        }
 
     return union_all(
-        project_to_schema(sources[table], spec)
-        .agg(F.array(*map(findings, spec.cells)).alias("findings"))
-        .select(F.lit(table).alias("tabla"), F.inline("findings"))
+        measure_columns(table, project_to_schema(sources[table], spec), spec.cells, findings)
         for table, spec in schema.items()
     )
 

@@ -20,7 +20,7 @@ from flightops.operators.conform import (
 )
 from flightops.operators.foreign_keys import OrphanRule, drop_orphans, split_strict
 from flightops.operators.merge import Delivered, insert_if_missing, upsert_patch
-from flightops.operators.ordered import assign_ids, largest_id
+from flightops.operators.ordered import assign_ids
 from flightops.plans import phases
 from flightops.plans.queries import ticket_merge
 from flightops.presets import CLOCK
@@ -72,14 +72,14 @@ def boarding_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of the boarding passes' flag, what it is read as, and how many lines use it."""
     spellings = landed_lines(spark, data_dir, BOARDING_PASS).groupBy("validado").agg(F.count("*").alias("lineas"))
-    return spellings.withColumn("leido", safe_bool(F.col("validado")))
+    return spellings.withColumn("leido", F.expr(safe_bool("validado")))
 
 
 def coerce_pass_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pass line's ids, flag and time, and how many of them were given but could not be read."""
     readers = {ID: safe_int, "ticket_aereo_id": safe_int, "validado": safe_bool, "emitido_en": safe_datetime}
     filled = sum(F.isnotnull(name).cast("int") for name in readers)
-    values = (read(F.col(name)).alias(name) for name, read in readers.items())
+    values = (F.expr(read(name)).alias(name) for name, read in readers.items())
     typed = blank_to_null(landed_lines(spark, data_dir, BOARDING_PASS)).select(SEQ, *values, filled.alias("given"))
     return typed.select(SEQ, *readers, (F.col("given") - filled).alias("ilegibles"))
 
@@ -107,8 +107,8 @@ def bag_lines_by_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_boarding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id each boarding line would have if all of them were accepted."""
-    lines = _typed(spark, data_dir, BOARDING).select(SEQ, ID)
-    return assign_ids(lines, SEQ, largest_id(open_tables(spark, data_dir)[BOARDING.name], lines))
+    delivered = Delivered(landed_lines(spark, data_dir, BOARDING), BOARDING.only(ID))
+    return assign_ids(delivered.rows, SEQ, delivered.last_id(open_tables(spark, data_dir)[BOARDING.name]))
 
 
 def passengers_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,8 @@ def _table_after(spark: SparkSession, data_dir: str, rules: PhaseRules, spec: Ta
     load = trial_load(spark, data_dir)
     merge = _run(load, rules, landed_sources(spark, data_dir, [spec])).merges[spec.name]
     reached = merge.accepted.select(ID, F.isnotnull(STORED).alias("_was_stored")).distinct()
+    if merge.delivered.is_small:
+        reached = F.broadcast(reached)
     return load.database.snapshot()[spec.name].join(reached, ID, "left").select(*spec.names, label)
 
 

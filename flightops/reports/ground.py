@@ -11,7 +11,7 @@ from flightops.airport import BAG_LOST, BOARDING_OK
 from flightops.functions.measures import any_of, percent
 from flightops.functions.text import full_name
 from flightops.functions.times import HOUR, MICROSECOND, moment
-from flightops.operators.groups import join_summary, with_group_minimum
+from flightops.operators.groups import Groups, join_summary, with_group_minimum
 from flightops.operators.ordered import Earlier, Overall, count_nearby, running
 from flightops.reports.common import ROUTE, flights, lookup, tickets_per, with_check_in
 from flightops.reports.scales import LOYALTY
@@ -86,7 +86,7 @@ def boarding_exceptions(tables: Tables) -> DataFrame:
         "otra_puerta": F.col("planned_gate") != F.col("puerta_id"),
     }
     return (
-        with_group_minimum(scans, TRIP, "embarque_id", first_scan=scan)
+        with_group_minimum(scans, Groups.measure(scans, TRIP), "embarque_id", first_scan=scan)
         .join(lookup(tables["ticket_aereo"], "ticket_aereo_id", booked_flight="vuelo_id"), "ticket_aereo_id", "left")
         .join(lookup(tables["vuelo"], "vuelo_id", planned_gate="puerta_id"), "vuelo_id", "left")
         .withColumns({name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()})

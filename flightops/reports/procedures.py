@@ -62,11 +62,9 @@ def flight_stats(tables: Tables, flight_ids: DataFrame | None = None) -> DataFra
     totals = facts.groupBy("vuelo_id").agg(
         *(F.count(fact).alias(name) for name, fact in counts.items()), F.max("capacidad_pasajeros").alias("seats")
     )
-    occupancy = or_zero(percent(F.col("total_pasajeros"), F.col("seats")))
+    occupancy = or_zero(percent(F.col("total_pasajeros"), F.col("seats"))).cast("double")
     return _for_each(flight_ids, totals, "vuelo_id").select(
-        "vuelo_id", *(or_zero(name).alias(name) for name in counts), occupancy.cast("double").alias(
-            "porcentaje_ocupacion"
-        )
+        "vuelo_id", *(or_zero(name).alias(name) for name in counts), occupancy.alias("porcentaje_ocupacion")
     )
 
 
@@ -127,4 +125,8 @@ def route_profitability(
 
 
 def _for_each(asked: DataFrame | None, answers: DataFrame, *key: str) -> DataFrame:
-    return answers if asked is None else asked.select(*key).distinct().join(answers, list(key), "left")
+    """One answer per key asked about. Spark pushes the semi join below the aggregation if the keys are few."""
+    if asked is None:
+        return answers
+    keys = asked.select(*key).distinct()
+    return keys.join(answers.join(keys, list(key), "left_semi"), list(key), "left")

@@ -61,11 +61,8 @@ def ticket_manifest(tables: Tables) -> DataFrame:
     Flights are completed first, so the tickets pass through two joins instead of five.
     """
     flight = with_airports(with_airline_name(flights(tables), tables), tables, "codigo_iata")
-    passenger = lookup(
-        tables["pasajero"], "pasajero_id", full_name().alias(
-            "nombre_pasajero"
-        ), "documento", "email", "telefono", "check_in"
-    )
+    name = full_name().alias("nombre_pasajero")
+    passenger = lookup(tables["pasajero"], "pasajero_id", name, "documento", "email", "telefono", "check_in")
     return (
         tables["ticket_aereo"]
         .join(flight, "vuelo_id")

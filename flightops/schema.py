@@ -20,8 +20,9 @@ _SPARK_TYPES = {"char": "string", "varchar": "string", "text": "string", "dateti
 class ColumnSpec:
     """A declared column.
 
-    ``declared`` is its SQL type, such as ``varchar(80)``. ``parent`` names the table whose ``id`` it refers to.
-    ``index`` lists the columns of a non-unique index that it leads. ``yes_no`` lets a flag be delivered as a word.
+    ``name`` must be a plain SQL identifier, and ``declared`` is its SQL type, such as ``varchar(80)``. ``parent`` names
+    the table whose ``id`` it refers to. ``index`` lists the columns of a non-unique index that it leads. ``yes_no``
+    lets a flag be delivered as a word.
     """
 
     name: str

@@ -1,4 +1,4 @@
-"""Session settings the jobs are tuned for, and a helper to run independent Spark jobs side by side."""
+"""Session settings the jobs are tuned for, and helpers to run independent Spark jobs side by side."""
 
 from __future__ import annotations
 
@@ -55,3 +55,8 @@ def in_parallel(
             awaited = [futures[other] for other in (after or {}).get(item, ())]
             futures[item] = pool.submit(inheriting(run), item, awaited)
     return {item: future.result() for item, future in futures.items()}
+
+
+def run_together(*jobs: Callable[[], None]) -> None:
+    """Run independent jobs, such as writes to different tables, side by side."""
+    in_parallel(lambda job: job(), jobs)

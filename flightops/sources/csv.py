@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.operators.groups import union_all
+from flightops.sources import csv_parts
 from flightops.sources.literals import literal_rows, no_rows
-from flightops.sources.text_files import LINE, UnreadableSourceError, natural_order
+from flightops.sources.text_files import LINE, UnreadableSourceError, natural_order, place_in_files
+from flightops.storage import files
 from flightops.storage.scratch import checkpoint
 
 # Left at its default, the last option makes the reader drop NUL characters inside quotes.
@@ -27,21 +29,37 @@ _NOT_UTF8_TEXT = {"\N{REPLACEMENT CHARACTER}", "\N{NULL}"}
 
 # About what a spreadsheet can open.
 ROWS_PER_FILE = 1_000_000
+# Below this, one task reads a file in about the time it would take to split it.
+LARGE_FILE_BYTES = 512 * 1024 * 1024
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Read a CSV file or a folder of them as text, plus ``_line``: the row's position over all files, from 1.
 
-    Files count in name order and must share one header. No type is guessed and nothing is trimmed. A file whose
-    values may hold line breaks cannot be split between tasks; pass ``multiline=False`` for huge files that have none.
+    Files count in name order and must share one header. No type is guessed and nothing is trimmed. A file is read
+    by one task only up to ``large_file_bytes``; a larger one is split between its records.
     """
-    reader = spark.read.options(**_FORMAT, multiLine=multiline, recursiveFileLookup=True)
+    reader = spark.read.options(**_FORMAT, multiLine=True, recursiveFileLookup=True)
     text = reader.csv(path)
     if all(_NOT_UTF8_TEXT.intersection(name) for name in text.columns):
         raise UnreadableSourceError(f"{path} has no readable header")
-    if len(text.inputFiles()) > 1:
-        text = reader.schema(text.schema).option("enforceSchema", False).csv(path)
-    return _number_lines(checkpoint(text.select("*", _place_in_files().alias("_place"))))
+    # Not enforcing the first file's header makes Spark compare it with every other file's.
+    reader = reader.schema(text.schema).option("enforceSchema", len(text.inputFiles()) == 1)
+    one_line_header = not any("\n" in name for name in text.columns)
+    if one_line_header and _has_file_over(spark, path, large_file_bytes):
+        lines = csv_parts.read_lines(spark, path)
+        if csv_parts.has_one_record_per_line(lines):
+            reader = reader.option("multiLine", False)
+        else:
+            path = csv_parts.write_parts(lines)
+    return _number_lines(checkpoint(reader.csv(path).select("*", place_in_files().alias("_place"))))
+
+
+def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    if files.total_bytes(spark, path) <= size:
+        return False
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return not listing.where(F.col("length") > size).isEmpty()
 
 
 def _number_lines(placed: DataFrame) -> DataFrame:
@@ -56,15 +74,6 @@ def _number_lines(placed: DataFrame) -> DataFrame:
     return joined.withColumn(LINE, F.col("_place.row") + F.col("_shift")).drop("_place", *shift.columns)
 
 
-def _place_in_files() -> Column:
-    """A struct that sorts like the lines of the files being scanned. It must be selected straight from the scan."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-
-
 def read_csv(spark: SparkSession, paths: Sequence[str], ddl: str) -> DataFrame:
     """Read files written by this module, whose columns are known."""
     if not paths:
@@ -80,7 +89,7 @@ def read_csv_per_key(spark: SparkSession, folders: Sequence[str], ddl: str) -> D
     found = [no_rows(spark, f"{ddl}, _place struct<file: string, block: bigint, row: bigint>")]
     for parent, siblings in groupby(sorted(folders), key=posixpath.dirname):
         reader = spark.read.options(**_READ_OWN, basePath=parent).schema(ddl)
-        found.append(reader.csv(list(siblings)).select("*", _place_in_files().alias("_place")))
+        found.append(reader.csv(list(siblings)).select("*", place_in_files().alias("_place")))
     return union_all(found)
 
 
@@ -109,17 +118,14 @@ def write_csv_per_key(
     If ``rows`` are costly to compute, pass each value with an upper bound of its ``count`` as ``sizes``.
     """
     sizes = rows.groupBy(key).count() if sizes is None else sizes
-    large = dict(sizes.where(F.col("count") > rows_per_file).collect())
-    is_large = F.coalesce(F.col(key).isin([value for value in large if value is not None]), F.lit(None in large))
-
-    def write(partitioned: DataFrame, mode: str) -> None:
-        in_order = _with_plain_times(partitioned.sortWithinPartitions(key, *order), but=key)
-        in_order.write.options(**_WRITE).partitionBy(key).mode(mode).csv(path)
-
-    write(rows.where(~is_large).repartition(key), "errorifexists")
+    large = [value for value, _ in sizes.where(F.col("count") > rows_per_file).collect()]
     if large:
-        ranges = -(-sum(large.values()) // rows_per_file)
-        write(rows.where(is_large).repartitionByRange(ranges, key, *order), "append")
+        is_large = F.coalesce(F.col(key).isin([value for value in large if value is not None]), F.lit(None in large))
+        spread = rows.repartitionByRange(key, *(F.when(is_large, F.col(name)) for name in order))
+    else:
+        spread = rows.repartition(key)
+    in_order = _with_plain_times(spread.sortWithinPartitions(key, *order), but=key)
+    in_order.write.options(**_WRITE, maxRecordsPerFile=rows_per_file).partitionBy(key).csv(path)
 
 
 def _with_plain_times(rows: DataFrame, but: str | None = None) -> DataFrame:

@@ -1,0 +1,108 @@
+"""Letting many tasks share a large CSV file.
+
+Spark can split a file at any line break, but a line break may lie inside a quoted value. So the file is first read as
+plain lines, in parallel, to learn from their quotes after which of them a record ends.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from flightops.sources.literals import literal_rows
+from flightops.sources.text_files import natural_order, place_in_files
+from flightops.storage.scratch import checkpoint, new_folder
+
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+_LEAVES_QUOTES_OPEN = rf'^(?:{_FIELD}[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+# A reader that splits at line breaks would drop a line of blanks, and end a record at a lone carriage return.
+_BLANKS_OR_LONE_RETURN = r"(?s)^[\x00-\x20]++\z|\r."
+
+_PLAN = "file string, block bigint, part int, cut bigint, header bigint, last_part int"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files' lines as ``value``, carriage returns included."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+
+
+def has_one_record_per_line(lines: DataFrame) -> bool:
+    """Whether the files may be split at any line break."""
+    line = F.col("value")
+    return lines.where(~line.rlike(_WHOLE_RECORD) | line.rlike(_BLANKS_OR_LONE_RETURN)).isEmpty()
+
+
+def write_parts(lines: DataFrame) -> str:
+    """Copy the files to a scratch folder as parts of whole records, each under its file's header line.
+
+    A part is about one input block long, and the parts continue each other in name order.
+    """
+    spark, line, row = lines.sparkSession, F.col("value"), F.col("row")
+    placed = checkpoint(lines.select(line, place_in_files().alias("place"))).select(line, "place.*")
+    plan = literal_rows(spark, _plan(_block_summaries(placed).collect()), _PLAN)
+    own_part = F.when(row > F.col("cut"), F.col("part") + 1).otherwise(F.col("part"))
+    parts = F.sequence(own_part, F.when(row == F.col("header"), F.col("last_part")).otherwise(own_part))
+    folder = f"{new_folder(spark, 'csv')}/parts"
+    (
+        placed.join(plan, ["file", "block"])
+        .select(F.explode(parts).alias("part"), "block", row, line)
+        .repartition("part")
+        .sortWithinPartitions("part", "block", "row")
+        .select("part", line)
+        .write.partitionBy("part")
+        .text(folder, lineSep="\n")
+    )
+    return folder
+
+
+def _block_summaries(placed: DataFrame) -> DataFrame:
+    """What each block does to the state of being inside quotes, whichever state it starts in.
+
+    A line either sets that state, flips it or keeps it. So a block comes down to the last line that sets it, and the
+    number of flips after that.
+    """
+    line, row = F.col("value"), F.col("row")
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    sets = from_outside == from_inside
+    return (
+        placed.withColumn("from_outside", line.rlike(_LEAVES_QUOTES_OPEN))
+        .withColumn("from_inside", F.concat(F.lit('"'), line).rlike(_LEAVES_QUOTES_OPEN))
+        .groupBy("file", "block")
+        .agg(
+            F.min(F.when(line.rlike(r"\S"), row)).alias("first_filled"),
+            F.max(row).alias("last"),
+            F.max(F.when(sets, row)).alias("last_set"),
+            F.max(F.when(sets & ~from_outside, row)).alias("last_closed"),
+            F.collect_list(F.when(from_outside & ~from_inside, row)).alias("flips"),
+        )
+        .withColumn("flips", F.size(F.filter("flips", lambda flip: flip > F.coalesce("last_set", F.lit(-1)))))
+    )
+
+
+def _plan(blocks: Sequence[Row]) -> Iterator[tuple]:
+    """Per block: the part it starts in, the row that ends that part, its header row, and its file's last part."""
+    part = 0
+    in_order = sorted(blocks, key=lambda block: (natural_order(block.file), block.file, block.block))
+    for file, grouped in groupby(in_order, key=lambda block: block.file):
+        of_file = list(grouped)
+        cuts = [*_record_ends(of_file[:-1]), None]
+        last_part = part + sum(cut is not None for cut in cuts)
+        for block, cut in zip(of_file, cuts):
+            yield file, block.block, part, cut, block.first_filled if block.block == 0 else None, last_part
+            part += cut is not None
+        part += 1
+
+
+def _record_ends(blocks: Sequence[Row]) -> Iterator[int | None]:
+    """For each of a file's blocks, a row at or near its end that ends a record, if one is known."""
+    quoted = False
+    for block in blocks:
+        if block.last_set is not None:
+            quoted = block.last_set != block.last_closed
+        quoted ^= block.flips % 2 == 1
+        yield block.last_closed if quoted else block.last

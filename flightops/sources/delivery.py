@@ -39,9 +39,7 @@ def as_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col(LINE).alias(SEQ), *cells)
 
 
-def read_source(
-    spark: SparkSession, folder: str, table: str, sheet: str | None = None, multiline: bool = True
-) -> Source:
+def read_source(spark: SparkSession, folder: str, table: str, sheet: str | None = None) -> Source:
     """Read ``<folder>/<table>.csv``, which may be a folder of parts; else the table's sheet; else nothing.
 
     A CSV with only a header is a readable source without rows. The sheet has the table's name unless one is given.
@@ -49,7 +47,7 @@ def read_source(
     csv_path = f"{folder}/{table}.csv"
     if files.exists(spark, csv_path):
         try:
-            return Source(FROM_CSV, read_csv_text(spark, csv_path, multiline))
+            return Source(FROM_CSV, read_csv_text(spark, csv_path))
         except UnreadableSourceError as error:
             log.warning("Looking for a sheet instead: %s", error)
     try:
@@ -58,6 +56,11 @@ def read_source(
         return Source(FROM_NOWHERE, no_rows(spark, f"{LINE} bigint"))
 
 
+def read_sources(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """Each table's lines in a delivery folder. A table without a source has none."""
+    return in_parallel(lambda table: as_lines(read_source(spark, folder, table).text), tables)
+
+
 def read_table_sheet(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """A table's lines from its sheet in a folder of workbooks, under the table's own column names.
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 LINE = "_line"
 
 
@@ -14,3 +17,12 @@ class UnreadableSourceError(ValueError):
 def natural_order(name: str) -> list[str | int]:
     """A sort key under which ``part-9`` comes before ``part-10``."""
     return [int(piece) if index % 2 else piece for index, piece in enumerate(re.split(r"([0-9]+)", name))]
+
+
+def place_in_files() -> Column:
+    """A struct that sorts like the lines of the files being scanned. It must be selected straight from the scan."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightops.airport import SCHEMA
 from flightops.schema import Schema
@@ -16,6 +20,8 @@ from flightops.sources.literals import no_rows
 from flightops.storage import files
 from flightops.storage.versions import ConcurrentWriteError, Versions
 
+log = logging.getLogger(__name__)
+
 Tables = Mapping[str, DataFrame]
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
@@ -43,9 +49,13 @@ class Snapshot(Mapping[str, DataFrame]):
         self.version = version
         self.layouts = layouts
         self.progress = progress
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.layouts[table].read(self.spark)
+        # Opening a table lists its files, which is slow for a large one.
+        if table not in self._opened:
+            self._opened[table] = self.layouts[table].read(self.spark)
+        return self._opened[table]
 
     def __contains__(self, table: object) -> bool:
         return table in self.layouts
@@ -69,10 +79,11 @@ class Transaction:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows without touching the table's existing files."""
-        current = self._layout(table, rows)
+        current = self._extensible(table, rows)
         self.layouts[table] = Layout(current.ddl, [*current.paths, self._write(table, rows)])
 
     def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         self.layouts[table] = Layout(self._layout(table, rows).ddl, [self._write(table, rows)])
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
@@ -80,39 +91,52 @@ class Transaction:
 
         Only files that hold a replaced row are rewritten.
         """
-        current = self._layout(table, rows)
+        current = self._extensible(table, rows)
         added = self._write(table, rows)
         if replacing is None:
             # Once written, the rows have a known size, so Spark broadcasts their keys only if they are few.
             replacing = Layout(current.ddl, [added]).read(self._spark)
-        kept = self._without(table, current, replacing.select(*key)) if current.paths else []
+        kept = self._without_rows(table, current, replacing.select(*key)) if current.paths else []
         self.layouts[table] = Layout(current.ddl, [*kept, added])
 
     def compact(self, table: str, smaller_than: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that frequent writes leave behind. Larger files stay as they are."""
         current = self.layouts[table]
-        stored, small = current.read(self._spark), F.col("_metadata.file_size") < smaller_than
-        kept = _file_names(stored.where(~small).select("_metadata.file_path"))
-        merged = self._write(table, stored.where(small).hint("rebalance"))
-        self.layouts[table] = Layout(current.ddl, [*sorted(kept), merged])
+        small = current.read(self._spark).where(F.col("_metadata.file_size") < smaller_than)
+        kept = self._without_files(current, _file_names(small.select("_metadata.file_path")))
+        self.layouts[table] = Layout(current.ddl, [*kept, self._write(table, small.hint("rebalance"))])
 
     def written_tables(self) -> list[str]:
         return [table for table, layout in self.layouts.items() if layout != self.before.layouts.get(table)]
 
-    def _without(self, table: str, current: Layout, keys: DataFrame) -> Sequence[str]:
+    def _without_rows(self, table: str, current: Layout, keys: DataFrame) -> Sequence[str]:
         stored = current.read(self._spark)
         touched = _file_names(stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi"))
         if not touched:
             return current.paths
         survivors = Layout(current.ddl, sorted(touched)).read(self._spark).join(keys, keys.columns, "left_anti")
-        return [*sorted(set(map(files.path_of, stored.inputFiles())) - touched), self._write(table, survivors)]
+        return [*self._without_files(current, touched), self._write(table, survivors)]
+
+    def _without_files(self, current: Layout, dropped: set[str]) -> list[str]:
+        """Only a folder that loses a file is listed file by file, which keeps the version document short."""
+        opened = set(map(posixpath.dirname, dropped)).intersection(current.paths)
+        inside = map(files.path_of, Layout(current.ddl, sorted(opened)).read(self._spark).inputFiles())
+        return sorted({*current.paths, *inside} - opened - dropped)
 
     def _layout(self, table: str, rows: DataFrame) -> Layout:
         return self.layouts.get(table) or Layout(", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
 
+    def _extensible(self, table: str, rows: DataFrame) -> Layout:
+        """The table's layout, once each of its files holds all columns and can be listed next to others."""
+        current = self._layout(table, rows)
+        if len(current.paths) == 1 and files.is_partitioned(self._spark, current.paths[0]):
+            log.warning("Copying %s out of its partition folders before its first change", table)
+            self.replace(table, current.read(self._spark))
+        return self._layout(table, rows)
+
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = f"{self._root}/{table}/{files.unique_name(f'v{self.before.version + 1}')}"
-        shape = no_rows(self._spark, self._layout(table, rows).ddl).schema
+        shape = StructType.fromDDL(self._layout(table, rows).ddl)
         rows.select(*shape.names).to(shape).write.parquet(folder)
         return folder
 
@@ -146,14 +170,17 @@ class Database:
 
     def branch(self, root: str) -> Database:
         """Start a new database at ``root`` that shares this one's current files and never changes them."""
-        Versions(self.spark, root).add(1, _document(self.snapshot().layouts, {}))
+        Versions(self.spark, root).add(1, _document(files.qualified(self.spark, root), self.snapshot().layouts, {}))
         return Database(self.spark, root, self.schema)
 
     def snapshot(self) -> Snapshot:
+        """The latest version, which later changes leave as it is."""
         version, document = self._versions.latest()
         layouts = {name: Layout(spec.ddl) for name, spec in self.schema.items()}
         if document:
-            layouts.update({name: Layout(**layout) for name, layout in document["tables"].items()})
+            for name, table in document["tables"].items():
+                paths = [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in table["paths"]]
+                layouts[name] = Layout(table["ddl"], paths)
         else:
             present = files.names_in(self.spark, self.root)
             for name, spec in self.schema.items():
@@ -173,11 +200,23 @@ class Database:
             layouts = _reapplied(before.layouts, changes.layouts, latest.layouts)
             progress = _reapplied(before.progress, changes.progress, latest.progress)
             try:
-                self._versions.add(latest.version + 1, _document(layouts, progress))
+                self._versions.add(latest.version + 1, _document(self.root, layouts, progress))
                 return
             except ConcurrentWriteError:
                 latest = self.snapshot()
 
+    def unused_files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the table files that the latest version does not use.
+
+        They belong to earlier versions, or to jobs that failed or are still running. Nothing is removed.
+        """
+        tables = self.snapshot()
+        names = (name for name in files.names_in(self.spark, self.root) if name.removesuffix(".parquet") in tables)
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        present = listing.load([f"{self.root}/{name}" for name in names])
+        used = listing.load([path for layout in tables.layouts.values() for path in layout.paths])
+        return present.join(used, "path", "left_anti").select("path", "length", "modificationTime")
+
 
 def _reapplied(before: dict, after: dict, latest: dict) -> dict:
     """``latest`` with the entries that changed from ``before`` to ``after``, which nobody else may have changed."""
@@ -188,8 +227,13 @@ def _reapplied(before: dict, after: dict, latest: dict) -> dict:
     return latest | changed
 
 
-def _document(layouts: Mapping[str, Layout], progress: Mapping[str, Any]) -> dict:
-    return {"tables": {name: asdict(layout) for name, layout in layouts.items()}, "progress": progress}
+def _document(root: str, layouts: Mapping[str, Layout], progress: Mapping[str, Any]) -> dict:
+    """Paths under ``root`` are recorded relative to it, so that a database can be moved or copied."""
+    tables = {
+        name: {"ddl": layout.ddl, "paths": [path.removeprefix(f"{root}/") for path in layout.paths]}
+        for name, layout in layouts.items()
+    }
+    return {"tables": tables, "progress": progress}
 
 
 def open_tables(spark: SparkSession, folder: str) -> Snapshot:

@@ -12,7 +12,7 @@ _publishing = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,9 +26,10 @@ def staging_path(folder: str) -> str:
 
 
 def path_of(uri: str) -> str:
-    """Turn a URL-encoded file name, as Spark reports it, into one spelling that Spark accepts back."""
+    """Turn a URL-encoded file name, as Spark reports it, into the spelling of ``qualified``."""
     parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+    host = f"//{parts.netloc}" if parts.netloc else ""
+    return f"{parts.scheme}:{host}{unquote(parts.path)}"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -50,6 +51,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` keeps a column in the names of ``<column>=<value>`` folders."""
+    system, location = _locate(spark, f"{path}/*=*")
+    return bool(system.globStatus(location))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()

@@ -1,4 +1,7 @@
-"""Streams of raw delivered lines: tickets, bag updates, audit entries and boarding requests."""
+"""Streams of raw delivered lines: tickets, bag updates, audit entries and boarding requests.
+
+A job that stores times stamps each batch with the wall clock, unless it is given a fixed ``clock``.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +14,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightops.airport import AUDIT_LOG, BAG, TICKET
 from flightops.functions.measures import any_of, or_zero
 from flightops.functions.text import match_key
+from flightops.functions.times import current_clock
 from flightops.operators.batch import Batch
 from flightops.operators.conform import MATCH_KEY, SEQ, as_new_rows, is_unfit, value_fault
 from flightops.operators.foreign_keys import look_up_parents, resolves
-from flightops.operators.groups import keep_first, union_all
+from flightops.operators.groups import keep_first, union_all, with_group_minimum
 from flightops.operators.merge import BAD_PARENT, BAD_VALUE
 from flightops.operators.ordered import Earlier, assign_ids, largest_id, running
 from flightops.plans.phases import REBOOKABLE
 from flightops.plans.requests import check_boarding_requests
 from flightops.schema import CREATED, ID
+from flightops.session import run_together
 from flightops.storage.database import Database, Snapshot, Transaction
+from flightops.storage.scratch import checkpoint
 from flightops.streaming.sink import accumulate, into_database, quarantine, table_or_empty, typed_batch
 
 TICKET_LINES = "ticket_lineas"
@@ -34,7 +40,7 @@ _TICKET_LINES_DDL = f"{MATCH_KEY} string, id bigint, nuevo boolean, primer_seq b
 _DECISIONS_DDL = "ticket_aereo_id bigint, repetida boolean"
 
 
-def merge_tickets(database: Database, lines: DataFrame, clock: datetime) -> DataStreamWriter:
+def merge_tickets(database: Database, lines: DataFrame, clock: datetime | None = None) -> DataStreamWriter:
     """Merge ticket lines into ``ticket_aereo`` by booking code, in whatever order they arrive.
 
     The valid line with the highest ``seq`` sets what can be rebooked. A new ticket takes its code's spelling and
@@ -43,13 +49,16 @@ def merge_tickets(database: Database, lines: DataFrame, clock: datetime) -> Data
 
     def apply(changes: Transaction, arrived: DataFrame) -> None:
         tables, batch = changes.before, typed_batch(arrived, TICKET)
-        typed = look_up_parents(batch, TICKET.foreign_keys, tables)
+        typed = checkpoint(look_up_parents(batch, TICKET.foreign_keys, tables))
         incomplete = any_of(map(F.isnull, ("pnr", "estado_ticket", "fecha_emision"))) | is_unfit(TICKET.cells)
         reason = F.when(~resolves(TICKET.foreign_keys), BAD_PARENT).when(incomplete, BAD_VALUE)
         merged = _merged_tickets(tables, batch, quarantine(changes, TICKET, typed, reason))
         numbered = assign_ids(merged, "primer_seq", largest_id(tables[TICKET.name]))
-        changes.upsert(TICKET.name, as_new_rows(numbered, TICKET, clock), [ID])
-        changes.upsert(TICKET_LINES, numbered.select(MATCH_KEY, ID, "nuevo", "primer_seq", "ultimo_seq"), [ID])
+        seen = numbered.select(MATCH_KEY, ID, "nuevo", "primer_seq", "ultimo_seq")
+        run_together(
+            lambda: changes.upsert(TICKET.name, as_new_rows(numbered, TICKET, clock or current_clock()), [ID]),
+            lambda: changes.upsert(TICKET_LINES, seen, [ID]),
+        )
 
     return into_database(database, "tickets", lines, apply)
 
@@ -99,7 +108,7 @@ def track_bags(database: Database, lines: DataFrame) -> DataStreamWriter:
     def apply(changes: Transaction, arrived: DataFrame) -> None:
         tables, batch = changes.before, typed_batch(arrived, update)
         stored = tables[BAG.name].select(ID, F.col("estado").alias("stored_status"))
-        typed = batch.look_up(look_up_parents(batch, update.foreign_keys, tables), stored, ID)
+        typed = checkpoint(batch.look_up(look_up_parents(batch, update.foreign_keys, tables), stored, ID))
         reason = (
             F.when(F.isnull("stored_status"), UNKNOWN_BAG)
             .when(~resolves(update.foreign_keys), BAD_PARENT)
@@ -130,7 +139,7 @@ def track_bags(database: Database, lines: DataFrame) -> DataStreamWriter:
     return into_database(database, "bag_status", lines, apply)
 
 
-def ingest_audit_entries(database: Database, lines: DataFrame, clock: datetime) -> DataStreamWriter:
+def ingest_audit_entries(database: Database, lines: DataFrame, clock: datetime | None = None) -> DataStreamWriter:
     """Append to ``log_cambios`` the first valid line of each new id. Lines must arrive in ``seq`` order.
 
     The log itself tells which ids are known, so a resend is recognised however late it comes. A line without an
@@ -143,7 +152,7 @@ def ingest_audit_entries(database: Database, lines: DataFrame, clock: datetime)
         valid = quarantine(changes, AUDIT_LOG, batch.rows, F.when(invalid, BAD_VALUE))
         logged = batch.narrow(changes.before[AUDIT_LOG.name].select(ID), ID)
         unseen = keep_first(valid, [ID], SEQ).join(logged, ID, "left_anti")
-        changes.append(AUDIT_LOG.name, as_new_rows(unseen, AUDIT_LOG, clock))
+        changes.append(AUDIT_LOG.name, as_new_rows(unseen, AUDIT_LOG, clock or current_clock()))
 
     return into_database(database, "audit", lines, apply)
 
@@ -157,21 +166,26 @@ def decide_boardings(database: Database, requests: DataFrame) -> DataStreamWrite
     def apply(changes: Transaction, arrived: DataFrame) -> None:
         tables = changes.before
         batch = Batch(check_boarding_requests(tables, arrived).drop("puerta_id"))
-        checked = batch.rows
-        counters = table_or_empty(tables, COUNTERS, "vuelo_id bigint, embarcados bigint")
-        first_boardings = table_or_empty(tables, DECISIONS, _DECISIONS_DDL).where(~F.col("repetida"))
-        boarded = first_boardings.select("ticket_aereo_id", F.lit(True).alias("boarded"))
-
-        in_turn = running(checked.where("aceptada"), ["vuelo_id"], [SEQ], ahead=Earlier(F.sum, F.lit(1)))
-        firsts = checked.where("aceptada").groupBy("ticket_aereo_id").agg(F.min(SEQ).alias(SEQ))
-        debuts = batch.look_up(firsts, boarded, "ticket_aereo_id").select(SEQ, F.isnull("boarded").alias("debut"))
-        accepted = batch.look_up(in_turn, counters, "vuelo_id").join(debuts, SEQ, "left").select(
-            *checked.columns,
-            (or_zero("embarcados") + F.col("ahead") + 1).alias("contador"),
-            (~F.col("debut").eqNullSafe(True)).alias("repetida"),
+        accepted, refused = batch.rows.where("aceptada"), batch.rows.where("NOT aceptada")
+        arrivals = accepted.select("vuelo_id", F.lit(1).alias("embarcados"))
+        run_together(
+            lambda: changes.append(DECISIONS, union_all([_counted_boardings(tables, batch, accepted), refused])),
+            lambda: accumulate(changes, COUNTERS, arrivals, ["vuelo_id"], embarcados=F.sum("embarcados")),
         )
-        changes.append(DECISIONS, union_all([accepted, checked.where(~F.col("aceptada"))]))
-        arrivals = checked.where("aceptada").select("vuelo_id", F.lit(1).alias("embarcados"))
-        accumulate(changes, COUNTERS, arrivals, ["vuelo_id"], embarcados=F.sum("embarcados"))
 
     return into_database(database, "boarding_requests", requests, apply)
+
+
+def _counted_boardings(tables: Snapshot, batch: Batch, accepted: DataFrame) -> DataFrame:
+    counters = table_or_empty(tables, COUNTERS, "vuelo_id bigint, embarcados bigint")
+    first_boardings = table_or_empty(tables, DECISIONS, _DECISIONS_DDL).where(~F.col("repetida"))
+    boarded = first_boardings.select("ticket_aereo_id", F.lit(True).alias("boarded"))
+
+    in_turn = running(accepted, ["vuelo_id"], [SEQ], ahead=Earlier(F.sum, F.lit(1)))
+    in_turn = batch.look_up(in_turn, counters, "vuelo_id")
+    by_ticket = with_group_minimum(in_turn, batch.groups("ticket_aereo_id"), SEQ, first_request=F.col(SEQ))
+    return batch.look_up(by_ticket, boarded, "ticket_aereo_id").select(
+        *accepted.columns,
+        (or_zero("embarcados") + F.col("ahead") + 1).alias("contador"),
+        (F.isnotnull("boarded") | (F.col(SEQ) > F.col("first_request"))).alias("repetida"),
+    )

@@ -13,7 +13,6 @@ from flightops.operators.conform import cast_to_schema
 from flightops.schema import TableSpec
 from flightops.sources.literals import no_rows
 from flightops.storage.database import Database, Snapshot, Transaction
-from flightops.storage.scratch import checkpoint
 
 BATCHES_PER_COMPACTION = 25
 
@@ -77,7 +76,9 @@ def typed_batch(lines: DataFrame, spec: TableSpec) -> Batch:
 
 
 def quarantine(changes: Transaction, spec: TableSpec, typed: DataFrame, reason: Column) -> DataFrame:
-    """Append the lines that have a ``reason`` to ``cuarentena_<table>`` as they came, and return the others."""
-    judged = checkpoint(typed.withColumn("motivo", reason))
-    changes.append(f"cuarentena_{spec.name}", judged.where(F.isnotnull("motivo")).select("_raw.*", "motivo"))
-    return judged.where(F.isnull("motivo")).drop("_raw", "motivo")
+    """Append the lines that have a ``reason`` to ``cuarentena_<table>`` as they came, and return the others.
+
+    ``typed`` is read for both, so it should be checkpointed.
+    """
+    changes.append(f"cuarentena_{spec.name}", typed.where(reason.isNotNull()).select("_raw.*", reason.alias("motivo")))
+    return typed.where(reason.isNull()).drop("_raw")

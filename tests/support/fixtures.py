@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -34,6 +35,13 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def like_large_tables(spark: SparkSession) -> Iterator[None]:
+    """``SPREAD_OUT``, and any key on more than two rows counts as hot."""
+    with settings(spark, SPREAD_OUT), patch("flightops.operators.groups.fair_share", return_value=2):
+        yield
+
+
 def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -56,7 +64,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def spread_out(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, SPREAD_OUT):
+    with like_large_tables(spark):
         yield
 
 

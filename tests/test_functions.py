@@ -21,8 +21,12 @@ def evaluate(spark, function, values, kind="string"):
     return [value for (value,) in tuples(cells.select(function(F.col("value"))))]
 
 
-def assert_reads(spark, function, expected):
-    assert dict(zip(expected, evaluate(spark, function, expected))) == expected
+def read(spark, reader, cells):
+    return evaluate(spark, lambda _: F.expr(reader("value")), cells)
+
+
+def assert_reads(spark, reader, expected):
+    assert dict(zip(expected, read(spark, reader, expected))) == expected
 
 
 def test_ids_are_cut_toward_zero_and_stay_exact(spark):
@@ -52,7 +56,7 @@ def test_ids_are_cut_toward_zero_and_stay_exact(spark):
 @settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.from_regex(r" ?[+-]?[0-9]{0,21}\.?[0-9]{0,21}([eE][+-]?[0-9]{0,2})?", fullmatch=True), min_size=20))
 def test_ids_agree_with_decimal_arithmetic(spark, cells):
-    assert evaluate(spark, safe_int, cells) == [read_id(cell) for cell in cells]
+    assert read(spark, safe_int, cells) == [read_id(cell) for cell in cells]
 
 
 def test_flags_are_read_in_two_languages(spark):
@@ -118,6 +122,5 @@ def test_times_ignore_the_session_zone(spark):
     )
     assert starts == [datetime(2024, 10, 6, 2, 15), datetime(1969, 12, 31, 23, 45)]
     ends = [skipped_by_the_clock + timedelta(seconds=seconds) for seconds in (7200, -119)]
-    assert evaluate(
-        spark, lambda end: elapsed(moment(skipped_by_the_clock), end, MINUTE), ends, "timestamp_ntz"
-    ) == [120, -1]
+    minutes = evaluate(spark, lambda end: elapsed(moment(skipped_by_the_clock), end, MINUTE), ends, "timestamp_ntz")
+    assert minutes == [120, -1]

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightops.operators.graph import connected_components, fewest_hops, page_rank
-from flightops.operators.groups import keep_first, with_group_minimum
-from flightops.operators.ordered import Earlier, Overall, assign_ids, count_nearby, running, with_next_event
+from flightops.operators.groups import Groups, keep_first, with_group_minimum
+from flightops.operators.ordered import Earlier, Overall, assign_ids, count_nearby, largest_id, running, with_next_event
 from flightops.sources.literals import literal_rows
 from tests.support.tables import assert_same_rows, tuples
 
@@ -27,12 +27,25 @@ def rows(spark):
     return literal_rows(spark, ROWS, "key string, seq bigint, id bigint").repartition(4)
 
 
+@pytest.fixture(params=[300, 100, 1], ids=["no hot key", "one hot key", "only hot keys"])
+def any_skew(request, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr("flightops.operators.groups.fair_share", lambda *_: request.param)
+        yield
+
+
 def test_new_ids_are_consecutive_in_order(rows):
     wanting = sorted(seq for key, seq, given in ROWS if given is None and key == "hot")
     expected = [(key, seq, 101 + wanting.index(seq) if seq in wanting else given) for key, seq, given in ROWS]
     assert_same_rows(tuples(assign_ids(rows, "seq", after=100, where=F.col("key") == "hot")), expected)
 
 
+@pytest.mark.parametrize("ids, also, largest", [([], None, 0), ([], -5, -5), ([-7], None, -7), ([3], 2**40, 2**40)])
+def test_the_largest_id_may_be_negative_or_missing(spark, ids, also, largest):
+    assert largest_id(literal_rows(spark, ((n,) for n in ids), "id bigint"), also) == largest
+
+
+@pytest.mark.usefixtures("any_skew")
 def test_running_aggregates_carry_across_slices(rows):
     value = F.col("id")
     result = running(
@@ -46,20 +59,30 @@ def test_running_aggregates_carry_across_slices(rows):
     assert_same_rows(tuples(result), expected)
 
 
+@pytest.mark.usefixtures("any_skew")
 def test_first_rows_treat_null_keys_as_a_group(rows):
     first = {key: min(seq for other, seq, _ in ROWS if other == key) for key, _, _ in ROWS}
     assert_same_rows(tuples(keep_first(rows, ["key"], "seq"), "key", "seq"), first.items())
-    with_first = with_group_minimum(rows, ["key"], "seq", first=F.col("seq"))
+    with_first = with_group_minimum(rows, Groups.measure(rows, ["key"]), "seq", first=F.col("seq"))
     assert_same_rows(tuples(with_first), [(*row, first[row[0]]) for row in ROWS])
 
 
+@pytest.mark.usefixtures("any_skew")
+def test_a_minimum_among_some_rows_reaches_the_whole_group(rows):
+    first = {key: min((seq for k, seq, given in ROWS if k == key and given == 7), default=None) for key, _, _ in ROWS}
+    result = with_group_minimum(rows, Groups.measure(rows, ["key"]), "seq", among=F.col("id") == 7, first=F.col("seq"))
+    assert_same_rows(tuples(result), [(*row, first[row[0]]) for row in ROWS])
+
+
 def test_each_probe_gets_the_next_event(spark):
     probes = [(key, at) for key in "ab" for at in range(30)]
     events = [("a", 5), ("a", 5), ("a", 20), ("c", 7)]
     result = with_next_event(
-        literal_rows(spark, probes, "key string, at int"), literal_rows(
-            spark, events, "key string, time int"
-        ), ["key"], F.col("at"), "time"
+        probes=literal_rows(spark, probes, "key string, at int"),
+        events=literal_rows(spark, events, "key string, time int"),
+        keys=["key"],
+        since=F.col("at"),
+        time="time",
     )
     expected = [
         (key, at, min((time for k, time in events if k == key and time >= at), default=None)) for key, at in probes

@@ -1,12 +1,13 @@
 """Every ready-made query that SQL can state must return exactly what its DuckDB statement does, by a scalable plan."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from flightops.cli import ready_made_queries
-from tests.support.fixtures import SPREAD_OUT, settings
+from tests.support.fixtures import like_large_tables
 from tests.support.plans import assert_scalable, checked_checkpoints, plan_of
 from tests.support.tables import assert_matches_sql
 
@@ -30,7 +31,7 @@ def comparisons(request, spark):
         assert_scalable(plan_of(result))
         assert_matches_sql(result, folder, STATEMENTS[name])
 
-    with settings(spark, SPREAD_OUT if request.param == "odd_dir" else {}), checked_checkpoints():
+    with like_large_tables(spark) if request.param == "odd_dir" else nullcontext(), checked_checkpoints():
         with ThreadPoolExecutor(4) as pool:
             yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
             pool.shutdown(cancel_futures=True)

@@ -8,10 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flightops import open_tables
+from flightops.airport import SCHEMA
 from flightops.operators.batch import Batch
-from flightops.operators.groups import join_summary, with_group_minimum
+from flightops.operators.conform import cast_to_schema
+from flightops.operators.groups import Groups, join_summary, with_group_minimum
 from flightops.operators.ordered import Earlier, running
 from flightops.reports import bookings, procedures, sql_api, views
+from flightops.sources.delivery import landed_lines
+from flightops.sources.literals import literal_rows
 from tests.support.fixtures import SPREAD_OUT, settings
 from tests.support.plans import assert_scalable, plan_of
 from tests.support.tables import assert_same_rows, tuples
@@ -35,8 +39,16 @@ def test_a_hot_group_is_spread_by_running_totals(one_hot_key):
     assert largest_share(running(one_hot_key, ["key"], ["id"], value=Earlier(F.sum, F.lit(1)))) < 0.25
 
 
-def test_a_hot_group_is_spread_by_group_minima(one_hot_key):
-    assert largest_share(with_group_minimum(one_hot_key, ["key"], "id", value=F.col("id"))) < 0.25
+@pytest.mark.parametrize("by_key", [False, True], ids=["scattered", "already partitioned by key"])
+def test_a_hot_group_is_spread_by_group_minima(one_hot_key, by_key):
+    rows, groups = one_hot_key.repartition("key") if by_key else one_hot_key, Groups.measure(one_hot_key, ["key"])
+    assert len(groups.hot) == 1
+    assert largest_share(with_group_minimum(rows, groups, "id", value=F.col("id"))) < 0.25
+
+
+def test_group_minima_cost_one_shuffle_without_a_hot_key(one_hot_key):
+    minima = with_group_minimum(one_hot_key, Groups.measure(one_hot_key, ["id"]), "id", value=F.col("key"))
+    assert plan_of(minima).count("Exchange") <= 1
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, one_hot_key):
@@ -76,6 +88,18 @@ def test_arguments_reach_the_scans(spark, sample_dir):
     assert len(re.findall(r"EqualTo\((vuelo_)?id,42\)", stats)) == 3
 
 
+def test_flights_that_are_asked_about_are_picked_before_counting(spark, sample_dir):
+    asked = literal_rows(spark, [(42,)], "vuelo_id bigint")
+    plan = plan_of(procedures.flight_stats(open_tables(spark, sample_dir), asked))
+    assert "LeftSemi" in plan.partition("partial_count")[2]
+
+
+def test_generated_code_for_typing_is_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    for spec in SCHEMA.values():
+        cast_to_schema(landed_lines(spark, sample_dir, spec), spec).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_tier_history_limits_each_passenger_before_the_shuffle(spark, sample_dir):
     assert re.search(
         r"WindowGroupLimit .*, 20, Partial", plan_of(bookings.tier_history(open_tables(spark, sample_dir)))

@@ -1,9 +1,11 @@
 """Files and databases. The awkward texts and damaged files here are made up for the tests."""
 
+import csv
 import json
 import os
 import zipfile
 from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -14,7 +16,7 @@ from flightops.airport import TICKET
 from flightops.cli import main
 from flightops.plans.tickets import read_staged_tickets, stage_tickets
 from flightops.reports.remote import tickets_with_flight_dates
-from flightops.sources import jdbc
+from flightops.sources import csv_parts, jdbc
 from flightops.sources.csv import read_csv_text, write_csv, write_csv_per_key
 from flightops.sources.delivery import inventory, read_source, read_table_sheet
 from flightops.sources.literals import literal_rows, no_rows
@@ -46,6 +48,12 @@ def texts(spark):
     return literal_rows(spark, ((text, text) for text in TEXTS), "a string, `b.c` string")
 
 
+@pytest.fixture
+def small_blocks(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        yield
+
+
 @pytest.fixture
 def connection(spark):
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
@@ -79,13 +87,40 @@ def test_files_count_in_natural_name_order(spark, tmp_path):
     assert [n for n, _ in tuples(read_csv_text(spark, str(tmp_path)).orderBy(LINE))] == expected
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_a_split_file_keeps_its_order(spark, tmp_path):
     write_csv_file(tmp_path / "big.csv", [["n"], *([n] for n in range(1, 5001))])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        text = read_csv_text(spark, str(tmp_path / "big.csv"), multiline=False)
+    assert csv_parts.has_one_record_per_line(csv_parts.read_lines(spark, str(tmp_path)))
+    text = read_csv_text(spark, str(tmp_path / "big.csv"), large_file_bytes=1000)
     assert_same_rows(tuples(text), [(str(n), n) for n in range(1, 5001)])
 
 
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "windows"])
+@pytest.mark.parametrize("characters", ['",\\ añ', '",\r añ', '"",\n\n\r añ'], ids=["one line", "returns", "breaks"])
+def test_large_files_are_split_between_records_only(spark, tmp_path, characters, line_end):
+    random = Random(3)
+    rows = [tuple("".join(random.choices(characters, k=random.randint(1, 9))) for _ in "ab") for _ in range(3000)]
+    for name, part in (("9.csv", rows[:2000]), ("10.csv", rows[2000:])):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("a", "b"), *part])
+    whole = tuples(read_csv_text(spark, str(tmp_path)))
+    assert len(whole) == len(rows)
+    assert_same_rows(tuples(read_csv_text(spark, str(tmp_path), large_file_bytes=1000)), whole)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_parts_stay_short_around_a_long_value_and_a_stray_quote(spark, tmp_path):
+    long_value = "1,looks like a record\n" * 600
+    plain = "".join(f"{n},x\n" for n in range(3000))
+    (tmp_path / "a.csv").write_text(f'\nid,nota\n{plain}0,a 5" wheel\n{plain}0,"{long_value}"\n{plain}')
+    parts = Path(csv_parts.write_parts(csv_parts.read_lines(spark, str(tmp_path))).removeprefix("file:"))
+    assert max(part.stat().st_size for part in parts.glob("*/part-*")) < len(long_value) + 3 * 4096
+    text = tuples(read_csv_text(spark, str(parts)))
+    assert_same_rows(text, tuples(read_csv_text(spark, str(tmp_path))))
+    assert len(text) == 9002 and ("0", long_value, 6002) in text
+
+
 def test_a_spreadsheet_export_with_mark_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("\ufeffid,nombre,\r\n1,Peña,\r\n".encode())
     assert tuples(read_csv_text(spark, str(tmp_path / "a.csv")), "id", "nombre") == [("1", "Peña")]

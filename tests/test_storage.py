@@ -1,3 +1,4 @@
+from shutil import copytree
 from threading import Barrier
 from unittest.mock import Mock
 
@@ -5,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightops import Database, open_tables
+from flightops.airport import TERMINAL
+from flightops.presets import CLOCK
 from flightops.session import in_parallel
+from flightops.sources.literals import literal_rows
 from flightops.storage import files, scratch
 from flightops.storage.exports import Export
 from flightops.storage.versions import ConcurrentWriteError
@@ -93,6 +97,35 @@ def test_a_branch_leaves_its_origin_untouched(spark, tmp_path):
     assert files.names_in(spark, origin) == present
 
 
+def test_a_copied_database_reads_its_own_files(spark, tmp_path):
+    database = Database.create(spark, str(tmp_path / "first ñ"))
+    for rows in (spark.range(40, numPartitions=4), spark.range(39, 41)):
+        with database.transaction() as changes:
+            changes.upsert("a", rows, ["id"])
+    copy = open_tables(spark, str(copytree(tmp_path / "first ñ", tmp_path / "second")))["a"]
+    assert copy.count() == 41 and all("/second/" in file for file in copy.inputFiles())
+
+
+def test_a_partitioned_table_keeps_its_partition_column_through_a_change(spark, tmp_path):
+    stored = literal_rows(spark, [(n, name, CLOCK) for n, name in enumerate(["Norte", "Norte", "Sur"])], TERMINAL.ddl)
+    stored.coalesce(1).write.partitionBy("nombre").parquet(str(tmp_path / "terminal.parquet"))
+    with Database(spark, str(tmp_path)).transaction() as changes:
+        changes.upsert("terminal", literal_rows(spark, [(1, "Este", CLOCK)], TERMINAL.ddl), ["id"])
+    changed = open_tables(spark, str(tmp_path))["terminal"]
+    assert sorted(tuples(changed, "id", "nombre")) == [(0, "Norte"), (1, "Este"), (2, "Sur")]
+
+
+def test_replaced_files_are_listed_as_unused(spark, database):
+    assert database.unused_files().isEmpty()
+    with database.transaction() as changes:
+        changes.append("a", spark.range(40, numPartitions=4))
+    before = set(database.snapshot()["a"].inputFiles())
+    with database.transaction() as changes:
+        changes.upsert("a", spark.range(1), ["id"])
+    [replaced] = before - set(database.snapshot()["a"].inputFiles())
+    assert tuples(database.unused_files(), "path") == [(files.path_of(replaced),)]
+
+
 def test_an_edition_replaces_the_named_parts_or_all(spark, tmp_path):
     export = Export(spark, str(tmp_path))
 

@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from flightops import Database
 from flightops.airport import AUDIT_LOG, BAG, BOARDING, SCHEMA, TICKET
+from flightops.cli import main
+from flightops.functions.times import current_clock
 from flightops.plans.requests import BOARDING_REQUEST
 from flightops.presets import CLOCK
 from flightops.sources.literals import literal_rows
@@ -104,6 +106,15 @@ def test_a_resent_audit_entry_is_appended_once_and_files_are_merged(spark, feed,
     assert len(tables[AUDIT_LOG.name].inputFiles()) == 1
 
 
+def test_the_command_line_runs_a_stream_on_the_wall_clock(spark, database, tmp_path):
+    entry = {"id": "5", "quien": "a", "que": "vuelo", "entidad_id": "1", "accion": "ALTA"}
+    lines(spark, AUDIT_LOG, entry).write.parquet(str(tmp_path / "in"))
+    started = current_clock()
+    assert main(["stream", database.root, "audit", str(tmp_path / "in")]) == 0
+    [(stamped,)] = tuples(database.snapshot()[AUDIT_LOG.name].where("id = 5"), "ts")
+    assert started <= stamped <= current_clock()
+
+
 def test_boarding_counters_continue_across_batches(spark, feed):
     for batch in ([(1, 1, 1), (2, 3, 1), (3, 1, 1)], [(4, 3, 2), (5, 2, 1), (6, 1, 1)]):
         asked = (
