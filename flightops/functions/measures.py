@@ -31,14 +31,17 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 for null, as a count that an outer join did not find."""
     return F.coalesce(value, F.lit(0))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 

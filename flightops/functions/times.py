@@ -25,6 +25,7 @@ def current_clock() -> datetime:
 
 
 def moment(value: datetime) -> Column:
+    """A literal time. ``lit`` alone would read it in the machine's zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
@@ -39,6 +40,7 @@ def slot(time: Column, width: timedelta) -> Column:
 
 
 def slot_start(time: Column, width: timedelta) -> Column:
+    """The start of the ``slot`` that holds ``time``."""
     return moment(_ORIGIN) + slot(time, width) * F.lit(width)
 
 

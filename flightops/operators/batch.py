@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.operators.groups import Groups
 from flightops.storage.scratch import checkpoint
 
-_KEY_BYTES = 8
+_BIGINT_BYTES = 8
 
 
-class Batch:
-    """Checkpointed ``rows``, such as a delivery's lines or a stream's micro-batch.
+def fits_broadcast(spark: SparkSession, rows: int, row_bytes: int = _BIGINT_BYTES) -> bool:
+    """Whether this many counted rows of a bounded width fit ``spark.sql.autoBroadcastJoinThreshold``."""
+    return rows * row_bytes <= _broadcast_bytes(spark)
 
-    Their ``size`` and the aggregates in ``measured`` are taken while the checkpoint is written, at no extra pass.
-    """
+
+class Batch:
+    """Checkpointed ``rows``, such as a delivery's lines or a stream's micro-batch."""
 
     def __init__(self, rows: DataFrame, **measures: Column):
-        observation = Observation()
-        aggregates = (value.alias(name) for name, value in {**measures, "size": F.count("*")}.items())
-        self.rows = checkpoint(rows.observe(observation, *aggregates))
-        self.measured = observation.get
-        self.size: int = self.measured["size"]
+        self.rows = checkpoint(rows)
+        self._measures = {**measures, "size": F.count("*")}
+
+    @cached_property
+    def measured(self) -> Row:
+        """The ``size`` and the aggregates given as ``measures``, in one pass.
+
+        An ``Observation`` would save that pass, but in Spark 4.1 it leaves the session unable to apply MLlib models.
+        """
+        return self.rows.agg(*(value.alias(name) for name, value in self._measures.items())).first()
 
     @property
-    def is_small(self) -> bool:
-        """Whether one bigint per row fits ``spark.sql.autoBroadcastJoinThreshold``."""
-        return self.size * _KEY_BYTES <= _broadcast_bytes(self.rows.sparkSession)
+    def size(self) -> int:
+        return self.measured["size"]
 
     def groups(self, *keys: str) -> Groups:
         """The batch's groups by ``keys``. They also describe any rows derived from it one for one."""
@@ -37,10 +45,11 @@ class Batch:
         """``table`` without rows that cannot match the batch on ``keys``, which have the same types in both.
 
         A left join cannot broadcast its left side, so looking up a few lines would shuffle the whole table. If the
-        batch ``is_small``, the hashes of its keys filter the table as it is scanned. A larger batch, or a table that
-        Spark would broadcast anyway, leaves the table as it is.
+        hashes of the batch's keys fit a broadcast, they filter the table as it is scanned. A larger batch, or a table
+        that Spark would broadcast anyway, leaves the table as it is.
         """
-        if not self.is_small or _estimated_bytes(table) <= _broadcast_bytes(table.sparkSession):
+        spark = table.sparkSession
+        if _estimated_bytes(table) <= _broadcast_bytes(spark) or not fits_broadcast(spark, self.size):
             return table
         wanted = self.rows.select(F.xxhash64(*keys).alias("_wanted"))
         return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

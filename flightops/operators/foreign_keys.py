@@ -52,6 +52,7 @@ class OrphanRule:
     zero_is_unset: bool = False
 
     def applies(self) -> Column:
+        """After ``look_up_parents``: whether the row is an orphan."""
         return any_of(
             dangles(name) & (F.col(name) != 0) if self.zero_is_unset else dangles(name) for name in self.columns
         )

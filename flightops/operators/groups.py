@@ -41,6 +41,7 @@ class Groups:
         return cls(keys, hot=[key for key, _ in crowded.collect()])
 
     def is_hot(self) -> Column:
+        """Whether a row belongs to a hot group."""
         return F.xxhash64(*self.keys).isin(*self.hot)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions.measures import all_of, any_of
 from flightops.functions.text import match_key
-from flightops.operators.batch import Batch
+from flightops.operators.batch import Batch, fits_broadcast
 from flightops.operators.conform import (
     MATCH_KEY,
     SEQ,
@@ -40,6 +40,7 @@ REASON = "_reason"
 STORED = "_stored"
 DELIVERED_ID = "_delivered_id"
 _FIRST = "_first_seq"
+_SEQ_AND_REASON_BYTES = 32
 
 INSERTED, UPDATED, SKIPPED, REJECTED = ACTIONS = "insertada", "actualizada", "saltada", "rechazada"
 BLANK, ALREADY_STORED, REPEATED = SKIP_REASONS = "vacia", "existente", "repetida"
@@ -80,17 +81,27 @@ class Merge:
         return sum(lines for found, why, lines in self._tally if found == action and reason in (None, why))
 
     def counts(self) -> dict[str, int]:
+        """The number of lines per action."""
         return {action: self.count(action) for action in ACTIONS}
 
     @property
     def accepted(self) -> DataFrame:
+        """The outcomes that insert or update a row."""
         return self.outcomes.where(_in_the_running())
 
+    @property
+    def updated_ids(self) -> DataFrame:
+        """The ids that lines update. If they are few, the stored table need not be shuffled to find their rows."""
+        ids = self.outcomes.where(F.col(ACTION) == UPDATED).select(ID)
+        return F.broadcast(ids) if fits_broadcast(ids.sparkSession, self.count(UPDATED)) else ids.distinct()
+
     @property
     def rejects(self) -> DataFrame:
         """The rejected lines exactly as delivered, with the reason in ``motivo``."""
         lines = rename_headers(self.delivered.lines, self.delivered.spec.header_aliases).drop("motivo")
         reasons = self.outcomes.where(F.col(ACTION) == REJECTED).select(SEQ, F.col(REASON).alias("motivo"))
+        if fits_broadcast(lines.sparkSession, self.count(REJECTED), _SEQ_AND_REASON_BYTES):
+            reasons = F.broadcast(reasons)
         return lines.join(reasons, SEQ).select(*map(named, lines.columns), "motivo")
 
 

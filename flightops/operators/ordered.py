@@ -38,20 +38,18 @@ def number_rows(rows: DataFrame, order: str, name: str, where: Column | None = N
     Rows that fail ``where`` are kept, with null. The result is checkpointed, so numbers never change on a retry.
     """
     counted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    part = F.shiftright("_place", _ROW_BITS).cast("int")
-    placed = Batch(
+    placed = checkpoint(
         rows.withColumn("_counted", counted)
         .repartitionByRange(order)
         .sortWithinPartitions(F.desc("_counted"), order)
-        .withColumn("_place", F.monotonically_increasing_id()),
-        last_part=or_zero(F.max(F.when(F.col("_counted"), part))),
+        .withColumn("_place", F.monotonically_increasing_id())
     )
-    earlier_parts = range(placed.measured["last_part"])
-    sizes = dict(placed.rows.where("_counted").groupBy(part).count().collect()) if earlier_parts else {}
-    firsts = accumulate((sizes.get(index, 0) for index in earlier_parts), initial=1)
+    part = F.shiftright("_place", _ROW_BITS).cast("int")
+    sizes = dict(placed.where("_counted").groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first = F.get(F.from_json(F.lit(str(list(firsts))), "array<bigint>"), part)
     number = first + F.col("_place") % (1 << _ROW_BITS)
-    return placed.rows.withColumn(name, F.when(F.col("_counted"), number)).drop("_counted", "_place")
+    return placed.withColumn(name, F.when(F.col("_counted"), number)).drop("_counted", "_place")
 
 
 def assign_ids(rows: DataFrame, order: str, after: int, where: Column | None = None) -> DataFrame:
@@ -71,11 +69,14 @@ class Earlier:
     last_row: ClassVar[int] = -1
 
     def over(self, value: Column, order: WindowSpec) -> Column:
-        return self.combine(value).over(order.rowsBetween(Window.unboundedPreceding, self.last_row))
+        """The aggregate within one ordered window."""
+        combined = self.combine(value).over(order.rowsBetween(Window.unboundedPreceding, self.last_row))
+        return or_zero(combined) if self.combine is F.sum else combined
 
     def merge(self, local: Column, carried: Column) -> Column:
+        """Combine the result within a slice with what the group's other slices contribute."""
         if self.combine is F.sum:
-            return or_zero(local) + or_zero(carried)
+            return local + or_zero(carried)
         return {F.min: F.least, F.max: F.greatest}[self.combine](local, carried)
 
 
@@ -91,7 +92,7 @@ class Overall(Earlier):
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Earlier) -> DataFrame:
     """Add running aggregates within each group, along an ``order`` that has no ties in a group.
 
-    An ``Earlier`` sum over no rows is 0; a minimum or maximum is null. A hot group is spread over many slices.
+    A sum over no values is 0; a minimum or maximum is null. A hot group is spread over many slices.
     """
 
     def within(*partition: str) -> dict[str, Column]:

@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from flightops.dictionary.profile import row_counts
+from flightops.operators.conform import SEQ
 from flightops.operators.merge import ACTIONS, INSERTED, REJECTED, UPDATED
 from flightops.plans.phases import Delivery, Phase
 from flightops.schema import ID
@@ -61,6 +62,7 @@ class Load:
         self.clock = datetime.fromisoformat(begun.clock) if begun else clock
 
     def finished_phases(self) -> dict[str, PhaseRecord]:
+        """What the database has recorded of this load, by phase."""
         recorded = self.database.snapshot().progress.get(self._progress_key, {})
         return {name: PhaseRecord(**record) for name, record in recorded.items()}
 
@@ -90,14 +92,14 @@ class Load:
         folder = f"{self.folder}/rechazos"
         return {table: f"{folder}/{table}" for table in files.names_in(self._spark, folder)}
 
-    def finish(self, unloaded: Mapping[str, int] | None = None) -> DataFrame:
-        """Write the count report, once, and return it. ``unloaded`` gives the lines of tables that no phase reached."""
+    def finish(self, lines_read: Mapping[str, int] | None = None) -> DataFrame:
+        """Write the count report, once, and return it. ``lines_read`` also covers tables that no phase reached."""
         records = self.finished_phases().values()
         self._publish_rejects(records)
         report = f"{self.folder}/informe"
         if not files.exists(self._spark, report):
             staging = files.staging_path(self.folder)
-            write_summary_csv(self._spark, self._report(records, unloaded or {}), _REPORT, staging)
+            write_summary_csv(self._spark, self._report(records, lines_read or {}), _REPORT, staging)
             files.publish(self._spark, staging, report)
         return read_csv(self._spark, [report], _REPORT)
 
@@ -105,8 +107,8 @@ class Load:
     def _progress_key(self) -> str:
         return f"load:{self.name}"
 
-    def _report(self, records: Iterable[PhaseRecord], unloaded: Mapping[str, int]) -> list[tuple]:
-        counts = {table: [lines, *(0 for _ in ACTIONS)] for table, lines in unloaded.items()}
+    def _report(self, records: Iterable[PhaseRecord], lines_read: Mapping[str, int]) -> list[tuple]:
+        counts = {table: [lines, *(0 for _ in ACTIONS)] for table, lines in lines_read.items()}
         for record in records:
             for table, lines in record.counts.items():
                 counts[table] = [sum(lines.values()), *(lines[action] if record.confirmed else 0 for action in ACTIONS)]
@@ -124,8 +126,9 @@ def _writes(phase: Phase, changes: Transaction, reject_folder: str) -> Iterator[
     """The independent writes of a phase. A table without changes, or without rejects, has none of that kind."""
     for table, merge in phase.merges.items():
         if phase.confirmed and merge.count(UPDATED):
-            yield partial(changes.upsert, table, merge.changes, [ID])
+            yield partial(changes.upsert, table, merge.changes, [ID], replacing=merge.updated_ids)
         elif phase.confirmed and merge.count(INSERTED):
             yield partial(changes.append, table, merge.changes)
         if merge.count(REJECTED):
-            yield partial(write_csv, merge.rejects, f"{reject_folder}/{table}")
+            in_few_files = merge.rejects.hint("rebalance").sortWithinPartitions(SEQ)
+            yield partial(write_csv, in_few_files, f"{reject_folder}/{table}")

@@ -16,6 +16,7 @@ OCCUPANCY_TABLE = "ocupacion_vuelos"
 
 
 def store_occupancy(database: Database) -> None:
+    """Write the whole occupancy view as the table ``ocupacion_vuelos``."""
     with database.transaction() as changes:
         changes.replace(OCCUPANCY_TABLE, flight_occupancy(changes.before))
 

@@ -88,6 +88,7 @@ def merge_tickets(tables: Tables, delivered: Delivered, clock: datetime) -> Merg
 
 
 def ticket_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phase:
+    """Insert and rebook tickets. A bad line costs only itself."""
     specs = _loadable([TICKET], tables, delivery)
     return Phase({spec.name: merge_tickets(tables, delivery[spec.name], clock) for spec in specs})
 

@@ -24,6 +24,7 @@ from flightops.airport import (
     TICKET,
 )
 from flightops.dictionary.profile import row_counts
+from flightops.operators.batch import fits_broadcast
 from flightops.operators.conform import SEQ
 from flightops.operators.groups import union_all
 from flightops.operators.merge import ACTION, INSERTED, ORPHAN, REASON, SKIPPED, STORED, UPDATED, Delivered, Merge
@@ -44,14 +45,17 @@ FLIGHT_REQUESTS = "solicitud_vuelo"
 
 
 def trial_database(spark: SparkSession, data_dir: str) -> Database:
+    """A branch of the data folder's database that lasts as long as the application."""
     return Database(spark, data_dir).branch(new_folder(spark, "database"))
 
 
 def trial_load(spark: SparkSession, data_dir: str) -> Load:
+    """A new load into a trial database, with the preset clock."""
     return Load(trial_database(spark, data_dir), new_folder(spark, "output"), CLOCK)
 
 
 def ticket_merge(spark: SparkSession, data_dir: str) -> Merge:
+    """What merging the delivered tickets would do."""
     delivered = Delivered(landed_lines(spark, data_dir, TICKET), TICKET)
     return phases.merge_tickets(open_tables(spark, data_dir), delivered, CLOCK)
 
@@ -74,7 +78,7 @@ def _table_after(spark: SparkSession, data_dir: str, rules: PhaseRules, spec: Ta
     load = trial_load(spark, data_dir)
     merge = _run(load, rules, landed_sources(spark, data_dir, [spec])).merges[spec.name]
     reached = merge.accepted.select(ID, F.isnotnull(STORED).alias("_was_stored")).distinct()
-    if merge.delivered.is_small:
+    if fits_broadcast(spark, merge.count(INSERTED) + merge.count(UPDATED), row_bytes=16):
         reached = F.broadcast(reached)
     return load.database.snapshot()[spec.name].join(reached, ID, "left").select(*spec.names, label)
 

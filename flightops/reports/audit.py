@@ -74,4 +74,5 @@ def publish_trails(tables: Tables, export: Export, rows_per_file: int = ENTRIES_
 
 
 def read_trails(export: Export) -> DataFrame:
+    """The entries in the published trails."""
     return read_csv_per_key(export.spark, list(export.parts().values()), AUDIT_LOG.ddl).drop("_place")

@@ -27,6 +27,7 @@ def flights(tables: Tables) -> DataFrame:
 
 
 def tickets_per(tables: Tables, key: str) -> DataFrame:
+    """The number of ``tickets`` for each value of a ticket column."""
     return tables["ticket_aereo"].groupBy(key).agg(F.count("*").alias("tickets"))
 
 
@@ -37,6 +38,7 @@ def flight_loads(tables: Tables) -> DataFrame:
 
 
 def with_airline_name(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the airline's name as ``aerolinea``, dropping rows with an unknown airline."""
     return rows.join(lookup(tables["aerolinea"], "aerolinea_id", aerolinea="nombre"), "aerolinea_id")
 
 

@@ -21,6 +21,7 @@ TRIP = ["ticket_aereo_id", "vuelo_id"]
 
 
 def accepted_scans(tables: Tables) -> DataFrame:
+    """The scans that let their passenger board."""
     return tables["embarque"].where(F.col("estado") == BOARDING_OK)
 
 
@@ -106,7 +107,8 @@ def terminal_peak_boardings(tables: Tables, span: timedelta = HOUR) -> DataFrame
         F.max("nearby").alias("pico"),
         F.min(F.struct(-F.col("nearby"), "hora_embarque"))["hora_embarque"].alias("fin_pico"),
     )
-    gates_used = scans.groupBy("terminal_id", day).agg(F.count_distinct("puerta_id").alias("puertas"))
+    gate_days = tables["embarque"].select("puerta_id", day).distinct().join(gates, "puerta_id")
+    gates_used = gate_days.groupBy("terminal_id", "dia").agg(F.count("*").alias("puertas"))
     return (
         peaks.join(gates_used, ["terminal_id", "dia"])
         .join(lookup(tables["terminal"], "terminal_id", terminal="nombre"), "terminal_id")

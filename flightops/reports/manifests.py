@@ -41,6 +41,7 @@ def publish_manifests(
 
 
 def published_dates(export: Export) -> list[date]:
+    """The dates that have a manifest, in order."""
     return sorted(date.fromisoformat(name.removeprefix(f"{_DATE}=")) for name in export.parts())
 
 

@@ -99,4 +99,5 @@ def landed_lines(spark: SparkSession, folder: str, spec: TableSpec, source: str
 
 
 def landed_sources(spark: SparkSession, folder: str, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+    """``landed_lines`` for each of these tables."""
     return {spec.name: landed_lines(spark, folder, spec) for spec in specs}

@@ -107,6 +107,7 @@ class Transaction:
         self.layouts[table] = Layout(current.ddl, [*kept, self._write(table, small.hint("rebalance"))])
 
     def written_tables(self) -> list[str]:
+        """The tables that this transaction has changed so far."""
         return [table for table, layout in self.layouts.items() if layout != self.before.layouts.get(table)]
 
     def _without_rows(self, table: str, current: Layout, keys: DataFrame) -> Sequence[str]:

@@ -58,6 +58,7 @@ def is_partitioned(spark: SparkSession, path: str) -> bool:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
@@ -97,6 +98,7 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

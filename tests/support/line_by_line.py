@@ -122,12 +122,10 @@ class LineByLine:
         for line, row in self._lines(TICKET):
             pnr = line.get("pnr") or ""
             needed = [row["pnr"], row["estado_ticket"], *([] if fold(pnr) in stored else [row["fecha_emision"]])]
+            unusable = None in needed or UNFIT in [*needed, row["asiento"]]
             if pnr in written:
                 verdict = "saltada"
-            elif self._unknown(TICKET, row) or None in needed or UNFIT in [
-                *needed,
-                row["asiento"],
-            ] or fold(pnr) in merged:
+            elif self._unknown(TICKET, row) or unusable or fold(pnr) in merged:
                 verdict = "rechazada"
             elif fold(pnr) in stored:
                 verdict = "actualizada"

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from flightops import open_tables
 from flightops.models import anomalies, forecast, queries, risk
+from flightops.plans import previews
 from flightops.presets import LEARN_BEFORE, TODAY
 from tests.support.fixtures import sample_folder
 from tests.support.tables import assert_same_rows, row, run_sql, tuples, write_tables
 
 NO_SHOWS = """
 SELECT t.id, vuelo_id,
-       NOT EXISTS (FROM embarque e WHERE estado = 'OK' AND ticket_aereo_id = t.id
-              AND e.vuelo_id = t.vuelo_id) AS outcome,
+       NOT EXISTS (FROM embarque e WHERE estado = 'OK' AND ticket_aereo_id = t.id AND e.vuelo_id = t.vuelo_id)
+           AS outcome,
        fecha < DATE '2024-12-15' AS learn
 FROM ticket_aereo t JOIN vuelo v ON v.id = vuelo_id
 WHERE fecha < DATE '2025-01-15' AND resultado IS DISTINCT FROM 'CANCELADO'"""
@@ -163,6 +164,11 @@ def test_planted_days_are_flagged_for_the_right_reason(spark, tmp_path):
     assert dict(tuples(flagged, "dia", "motivo")) == expected
 
 
+def test_a_model_can_be_applied_in_a_session_that_has_merged_lines(spark, odd_dir):
+    assert not previews.passengers_to_insert(spark, odd_dir).isEmpty()
+    assert tuples(queries.forecast_flight_tickets(spark, odd_dir))
+
+
 def test_recommendations_are_complete_on_odd_data(spark, odd_dir):
     recommendations(spark, odd_dir)
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -27,11 +28,12 @@ def rows(spark):
     return literal_rows(spark, ROWS, "key string, seq bigint, id bigint").repartition(4)
 
 
-@pytest.fixture(params=[300, 100, 1], ids=["no hot key", "one hot key", "only hot keys"])
-def any_skew(request, monkeypatch):
-    with monkeypatch.context() as patched:
-        patched.setattr("flightops.operators.groups.fair_share", lambda *_: request.param)
+@pytest.fixture(params=[(300, 0), (100, 1), (1, 4)], ids=["no hot key", "one hot key", "only hot keys"])
+def any_skew(request, rows, spread_out):
+    fair_share, hot_keys = request.param
+    with patch("flightops.operators.groups.fair_share", return_value=fair_share):
         yield
+        assert len(Groups.measure(rows, ["key"]).hot) == hot_keys
 
 
 def test_new_ids_are_consecutive_in_order(rows):
