@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -35,13 +36,28 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def many_hot_keys() -> AbstractContextManager:
+    """Let any key on more than two rows count as hot."""
+    return patch("flightops.operators.groups.fair_share", return_value=2)
+
+
 @contextmanager
 def like_large_tables(spark: SparkSession) -> Iterator[None]:
-    """``SPREAD_OUT``, and any key on more than two rows counts as hot."""
-    with settings(spark, SPREAD_OUT), patch("flightops.operators.groups.fair_share", return_value=2):
+    with settings(spark, SPREAD_OUT), many_hot_keys():
         yield
 
 
+@contextmanager
+def side_by_side(
+    request: pytest.FixtureRequest, test: Callable, check: Callable[[str], None]
+) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for each selected ``name`` parameter of ``test``, a few at once: each leaves most cores idle."""
+    selected = (item.callspec.params["name"] for item in request.session.items if item.function is test)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

@@ -1,13 +1,12 @@
 """Every ready-made query that SQL can state must return exactly what its DuckDB statement does, by a scalable plan."""
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from flightops.cli import ready_made_queries
-from tests.support.fixtures import like_large_tables
+from tests.support.fixtures import like_large_tables, side_by_side
 from tests.support.plans import assert_scalable, checked_checkpoints, plan_of
 from tests.support.tables import assert_matches_sql
 
@@ -22,9 +21,8 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def comparisons(request, spark):
-    """The selected queries' comparisons, by name. They run side by side, since each leaves most cores idle."""
+    """The selected queries' comparisons, by name."""
     folder = request.getfixturevalue(request.param)
-    selected = (item.callspec.params["name"] for item in request.session.items if item.function is test_query)
 
     def compare(name):
         result = QUERIES[name](spark, folder)
@@ -32,9 +30,8 @@ def comparisons(request, spark):
         assert_matches_sql(result, folder, STATEMENTS[name])
 
     with like_large_tables(spark) if request.param == "odd_dir" else nullcontext(), checked_checkpoints():
-        with ThreadPoolExecutor(4) as pool:
-            yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
-            pool.shutdown(cancel_futures=True)
+        with side_by_side(request, test_query, compare) as started:
+            yield started
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
