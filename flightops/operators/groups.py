@@ -13,11 +13,16 @@ from flightops.functions.measures import all_of
 
 # One task handles a group of this many rows faster than the group could be split.
 _NEVER_HOT_ROWS = 20_000
+_BUCKETS_PER_PARTITION = 8
 
 
 def fair_share(spark: SparkSession, size: int) -> int:
     """The most rows, out of ``size``, that one key may send to one task: what an even shuffle gives each."""
-    return max(_NEVER_HOT_ROWS, size // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(_NEVER_HOT_ROWS, size // _shuffle_partitions(spark))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -32,13 +37,22 @@ class Groups:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], size: int | None = None) -> Groups:
-        """Find the hot keys by an exact count. Pass the number of rows as ``size`` if it is known."""
-        size = rows.count() if size is None else size
-        limit = fair_share(rows.sparkSession, size)
-        if size <= limit:
+        """Find the hot keys by counting. Pass the number of rows as ``size`` if it is known.
+
+        Rows are first counted per hash bucket, which needs hardly any shuffle. Only a crowded bucket can hold a hot
+        key, so only its keys are counted one by one.
+        """
+        spark, key = rows.sparkSession, F.xxhash64(*keys)
+        if size is not None and size <= fair_share(spark, size):
+            return cls(keys, hot=[])
+        bucket = F.pmod(key, F.lit(_BUCKETS_PER_PARTITION * _shuffle_partitions(spark)))
+        buckets = dict(rows.groupBy(bucket).count().collect())
+        limit = fair_share(spark, sum(buckets.values()))
+        crowded = [number for number, count in buckets.items() if count > limit]
+        if not crowded:
             return cls(keys, hot=[])
-        crowded = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-        return cls(keys, hot=[key for key, _ in crowded.collect()])
+        hot = rows.where(bucket.isin(crowded)).groupBy(key).count().where(F.col("count") > limit)
+        return cls(keys, hot=[found for found, _ in hot.collect()])
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot group."""

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions.measures import or_zero
 from flightops.functions.times import MICROSECOND, slot
-from flightops.operators.batch import Batch
-from flightops.operators.groups import join_summary, union_all
+from flightops.operators.groups import Groups, join_summary, union_all
 from flightops.schema import ID
 from flightops.storage.scratch import checkpoint
 
@@ -99,13 +98,13 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
         inside = Window.partitionBy(*partition).orderBy(*order)
         return {name: how.over(how.value, inside) for name, how in columns.items()}
 
-    batch = Batch(rows)
-    groups = batch.groups(*keys)
+    saved = checkpoint(rows)
+    groups = Groups.measure(saved, keys)
     if not groups.hot:
-        return batch.rows.withColumns(within(*keys))
-    hot = batch.rows.where(groups.is_hot()).repartitionByRange(*keys, *order)
+        return saved.withColumns(within(*keys))
+    hot = saved.where(groups.is_hot()).repartitionByRange(*keys, *order)
     sliced = checkpoint(hot.withColumn("_slice", F.spark_partition_id()))
-    local = union_all([sliced, batch.rows.where(~groups.is_hot())]).withColumns(within("_slice", *keys))
+    local = union_all([sliced, saved.where(~groups.is_hot())]).withColumns(within("_slice", *keys))
     joined = join_summary(local, F.broadcast(_carried(sliced, keys, columns)), ["_slice", *keys])
     merged = {name: how.merge(F.col(name), F.col(f"_carried_{name}")) for name, how in columns.items()}
     return joined.withColumns(merged).select(*rows.columns, *columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.functions.times import MINUTE, elapsed
+from flightops.operators.batch import Batch
 from flightops.operators.groups import join_summary, top_per_group
 from flightops.operators.ordered import Earlier, running
 from flightops.reports.common import flight_loads, flights, lookup
@@ -23,10 +24,10 @@ def overbooked_tickets(tables: Tables) -> DataFrame:
     Only overbooked flights have their tickets sorted.
     """
     seats = F.col("capacidad_pasajeros")
-    oversold = flight_loads(tables).where(F.col("tickets") > seats).select("vuelo_id", seats)
+    oversold = Batch(flight_loads(tables).where(F.col("tickets") > seats).select("vuelo_id", seats))
     tickets = lookup(tables["ticket_aereo"], "ticket_id", "vuelo_id", "pasajero_id", "estado_ticket", "fecha_emision")
     ranked = running(
-        join_summary(tickets, oversold, ["vuelo_id"], "inner"),
+        oversold.narrow(tickets, "vuelo_id").join(oversold.rows, "vuelo_id"),
         keys=["vuelo_id"],
         order=["fecha_emision", "ticket_id"],
         sold_before=Earlier(F.sum, F.lit(1)),

@@ -72,15 +72,14 @@ def departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bag with its booking, owner, flight, airline and aircraft, if all of them exist."""
     tables = open_tables(spark, data_dir)
-    aircraft = lookup(tables["aeronave"], "aeronave_id", "modelo")
-    carriers = with_airline_name(flights(tables), tables).join(aircraft, "aeronave_id")
-    return (
+    bags = (
         tables["equipaje"]
         .join(lookup(tables["ticket_aereo"], "ticket_aereo_id", "pnr", "pasajero_id"), "ticket_aereo_id")
+        .join(flights(tables), "vuelo_id")
+        .join(lookup(tables["aeronave"], "aeronave_id", "modelo"), "aeronave_id")
         .join(lookup(tables["pasajero"], "pasajero_id", full_name().alias("pasajero")), "pasajero_id")
-        .join(carriers, "vuelo_id")
-        .select("tag", "pnr", "pasajero", *_FLIGHT, "aerolinea", "modelo")
     )
+    return with_airline_name(bags, tables).select("tag", "pnr", "pasajero", *_FLIGHT, "aerolinea", "modelo")
 
 
 def flight_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,33 +58,29 @@ def baggage_by_flight(tables: Tables) -> DataFrame:
 def ticket_manifest(tables: Tables) -> DataFrame:
     """Each ticket with its passenger, flight, airline and airport codes, if all of them exist.
 
-    Flights are completed first, so the tickets pass through two joins instead of five.
+    Each table is joined on its own: Spark knows a table's size, but would take a join of small ones for huge and not
+    broadcast it. Names of airlines and airports come last, so they are never shuffled.
     """
-    flight = with_airports(with_airline_name(flights(tables), tables), tables, "codigo_iata")
     name = full_name().alias("nombre_pasajero")
     passenger = lookup(tables["pasajero"], "pasajero_id", name, "documento", "email", "telefono", "check_in")
-    return (
-        tables["ticket_aereo"]
-        .join(flight, "vuelo_id")
-        .join(passenger, "pasajero_id")
-        .select(
-            F.col("id").alias("ticket_id"),
-            "pnr",
-            "asiento",
-            "estado_ticket",
-            "fecha_emision",
-            "nombre_pasajero",
-            "documento",
-            "email",
-            "telefono",
-            "check_in",
-            "numero_vuelo",
-            F.col("fecha").alias("fecha_vuelo"),
-            "hora_salida_programada",
-            "aerolinea",
-            "origen",
-            "destino",
-        )
+    booked = tables["ticket_aereo"].join(flights(tables), "vuelo_id").join(passenger, "pasajero_id")
+    return with_airports(with_airline_name(booked, tables), tables, "codigo_iata").select(
+        F.col("id").alias("ticket_id"),
+        "pnr",
+        "asiento",
+        "estado_ticket",
+        "fecha_emision",
+        "nombre_pasajero",
+        "documento",
+        "email",
+        "telefono",
+        "check_in",
+        "numero_vuelo",
+        F.col("fecha").alias("fecha_vuelo"),
+        "hora_salida_programada",
+        "aerolinea",
+        "origen",
+        "destino",
     )
 
 
@@ -93,52 +89,48 @@ def boarding_detail(tables: Tables) -> DataFrame:
 
     Flight and gate are the scan's own, even where its ticket or flight names another.
     """
-    return (
+    scans = (
         tables["embarque"]
         .join(lookup(tables["ticket_aereo"], "ticket_aereo_id", "pasajero_id", "asiento"), "ticket_aereo_id")
         .join(lookup(tables["pasajero"], "pasajero_id", full_name().alias("pasajero"), "documento"), "pasajero_id")
-        .join(with_airline_name(flights(tables).drop("puerta_id"), tables), "vuelo_id")
-        .join(_gates(tables, "inner"), "puerta_id")
-        .select(
-            F.col("id").alias("embarque_id"),
-            "hora_embarque",
-            F.col("estado").alias("estado_embarque"),
-            "numero_vuelo",
-            F.col("fecha").alias("fecha_vuelo"),
-            "pasajero",
-            "documento",
-            "asiento",
-            "puerta",
-            "terminal",
-            "aerolinea",
-        )
+        .join(flights(tables).drop("puerta_id"), "vuelo_id")
+    )
+    return _with_gate(with_airline_name(scans, tables), tables, "inner").select(
+        F.col("id").alias("embarque_id"),
+        "hora_embarque",
+        F.col("estado").alias("estado_embarque"),
+        "numero_vuelo",
+        F.col("fecha").alias("fecha_vuelo"),
+        "pasajero",
+        "documento",
+        "asiento",
+        "puerta",
+        "terminal",
+        "aerolinea",
     )
 
 
 def flight_detail(tables: Tables) -> DataFrame:
     """Each flight whose airline, aircraft and airports exist, with them resolved. Gate and terminal may be missing."""
-    return (
-        with_airports(with_airline_name(flights(tables), tables), tables, "codigo_iata")
-        .join(lookup(tables["aeronave"], "aeronave_id", "modelo"), "aeronave_id")
-        .join(_gates(tables, "left"), "puerta_id", "left")
-        .select(
-            "vuelo_id",
-            "numero_vuelo",
-            "fecha",
-            "hora_salida_programada",
-            "llegada_programada",
-            "aerolinea",
-            "modelo",
-            "origen",
-            "destino",
-            "puerta",
-            "terminal",
-            "capacidad_pasajeros",
-            "resultado",
-        )
+    routed = with_airports(with_airline_name(flights(tables), tables), tables, "codigo_iata")
+    flown = routed.join(lookup(tables["aeronave"], "aeronave_id", "modelo"), "aeronave_id")
+    return _with_gate(flown, tables, "left").select(
+        "vuelo_id",
+        "numero_vuelo",
+        "fecha",
+        "hora_salida_programada",
+        "llegada_programada",
+        "aerolinea",
+        "modelo",
+        "origen",
+        "destino",
+        "puerta",
+        "terminal",
+        "capacidad_pasajeros",
+        "resultado",
     )
 
 
-def _gates(tables: Tables, how: str) -> DataFrame:
-    gates = lookup(tables["puerta"], "puerta_id", "terminal_id", puerta="identificador")
-    return gates.join(lookup(tables["terminal"], "terminal_id", terminal="nombre"), "terminal_id", how)
+def _with_gate(rows: DataFrame, tables: Tables, how: str) -> DataFrame:
+    gated = rows.join(lookup(tables["puerta"], "puerta_id", "terminal_id", puerta="identificador"), "puerta_id", how)
+    return gated.join(lookup(tables["terminal"], "terminal_id", terminal="nombre"), "terminal_id", how)

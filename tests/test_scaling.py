@@ -78,6 +78,12 @@ def test_occupancy_reads_one_ticket_column_and_sorts_nothing(spark, sample_dir):
     assert "partial_count" in plan and "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize("view", [views.ticket_manifest, views.flight_detail])
+def test_small_tables_come_to_the_large_one(spark, sample_dir, view):
+    plan = plan_of(view(open_tables(spark, sample_dir)))
+    assert "BuildLeft" not in plan and "hashpartitioning" not in plan
+
+
 def test_arguments_reach_the_scans(spark, sample_dir):
     tables = open_tables(spark, sample_dir)
     sql_api.register_functions(spark, tables)
