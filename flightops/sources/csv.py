@@ -29,8 +29,8 @@ _NOT_UTF8_TEXT = {"\N{REPLACEMENT CHARACTER}", "\N{NULL}"}
 
 # About what a spreadsheet can open.
 ROWS_PER_FILE = 1_000_000
-# Below this, one task reads a file in about the time it would take to split it.
-LARGE_FILE_BYTES = 512 * 1024 * 1024
+# Splitting takes several passes, so it pays only for a file of many blocks.
+LARGE_FILE_BYTES = 1024**3
 
 
 def read_csv_text(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
