@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightops.functions.measures import all_of
+from flightops.sources.literals import literal_numbers
 
 # One task handles a group of this many rows faster than the group could be split.
 _NEVER_HOT_ROWS = 20_000
 _BUCKETS_PER_PARTITION = 8
+_SALTS_PER_SHARE = 16
 
 
 def fair_share(spark: SparkSession, size: int) -> int:
@@ -29,11 +32,13 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 class Groups:
     """Key columns, and the hashes of the ``hot`` keys: those with more than a ``fair_share`` of the rows.
 
-    There are always fewer hot keys than shuffle partitions, so a row or two for each may be broadcast.
+    There are always fewer hot keys than shuffle partitions, so a row or two for each may be broadcast. ``shares``
+    says how many fair shares each of them holds.
     """
 
     keys: Sequence[str]
     hot: Sequence[int]
+    shares: Sequence[int] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], size: int | None = None) -> Groups:
@@ -51,8 +56,8 @@ class Groups:
         crowded = [number for number, count in buckets.items() if count > limit]
         if not crowded:
             return cls(keys, hot=[])
-        hot = rows.where(bucket.isin(crowded)).groupBy(key).count().where(F.col("count") > limit)
-        return cls(keys, hot=[found for found, _ in hot.collect()])
+        hot = dict(rows.where(bucket.isin(crowded)).groupBy(key).count().where(F.col("count") > limit).collect())
+        return cls(keys, hot=list(hot), shares=[math.ceil(count / limit) for count in hot.values()])
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot group."""
@@ -76,6 +81,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, table: DataFrame, groups: Groups, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` that has a row or a few per key, without sending a hot key to one task.
+
+    A hot key's rows are salted with ``spread_by``, a column that differs between them, and its table rows are
+    repeated once per salt. Salts follow the key's share, so there are a few per shuffle partition in all.
+    """
+    if not groups.hot:
+        return rows.join(table, list(groups.keys), how)
+    hashes, shares = (literal_numbers(values) for values in (groups.hot, groups.shares))
+    share = F.element_at(shares, F.array_position(hashes, F.xxhash64(*groups.keys)).cast("int"))
+    salts = F.when(groups.is_hot(), share * _SALTS_PER_SHARE).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*groups.keys, "_salt"], how).drop("_salt")
+
+
 def with_group_minimum(
     rows: DataFrame, groups: Groups, spread_by: str, among: Column | None = None, **values: Column
 ) -> DataFrame:

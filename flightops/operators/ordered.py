@@ -19,6 +19,7 @@ from flightops.functions.measures import or_zero
 from flightops.functions.times import MICROSECOND, slot
 from flightops.operators.groups import Groups, join_summary, union_all
 from flightops.schema import ID
+from flightops.sources.literals import literal_numbers
 from flightops.storage.scratch import checkpoint
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -46,7 +47,7 @@ def number_rows(rows: DataFrame, order: str, name: str, where: Column | None = N
     part = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.where("_counted").groupBy(part).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first = F.get(F.from_json(F.lit(str(list(firsts))), "array<bigint>"), part)
+    first = F.get(literal_numbers(firsts), part)
     number = first + F.col("_place") % (1 << _ROW_BITS)
     return placed.withColumn(name, F.when(F.col("_counted"), number)).drop("_counted", "_place")
 

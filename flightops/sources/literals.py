@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,3 +20,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     return literal_rows(spark, [], ddl)
+
+
+def literal_numbers(numbers: Iterable[int]) -> Column:
+    """An array of bigints as a single constant, however long it is."""
+    return F.from_json(F.lit(str(list(numbers))), "array<bigint>")
