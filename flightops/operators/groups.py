@@ -81,7 +81,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, groups: Groups, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, groups: Groups, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has a row or a few per key, without sending a hot key to one task.
 
     A hot key's rows are salted with ``spread_by``, a column that differs between them, and its table rows are
@@ -97,6 +97,9 @@ def lookup(rows: DataFrame, table: DataFrame, groups: Groups, spread_by: str, ho
     return salted.join(repeated, [*groups.keys, "_salt"], how).drop("_salt")
 
 
+lookup = salted_join
+
+
 def with_group_minimum(
     rows: DataFrame, groups: Groups, spread_by: str, among: Column | None = None, **values: Column
 ) -> DataFrame:
