@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.llm.documents import ID, TEXT, identity, rows_for, whole_text
-from flightops.operators.groups import Groups, lookup
+from flightops.operators.groups import Groups, salted_join
 from flightops.storage.scratch import written
 
 Keep = Literal["smallest", "largest"]
@@ -78,7 +78,7 @@ def _decide(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     size, last_run = entries.agg(F.count("*"), F.max("run")).first()
     merged = written(merge_runs(entries, (last_run or 0) + 1, fan_in))
     groups = Groups.measure(entries, ["signature"], size)
-    decided = _verified(lookup(entries.select("key", "signature"), merged, groups, "key"), signed, merged, groups)
+    decided = _verified(salted_join(entries.select("key", "signature"), merged, groups, "key"), signed, merged, groups)
     named = decided.select("*", F.col("key")[ID].alias(ID), ordered("rank.id").alias("keep_id"))
     return named.withColumn("kept", F.col(ID).eqNullSafe(F.col("keep_id")))
 
@@ -86,9 +86,9 @@ def _decide(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
 def _verified(decided: DataFrame, signed: DataFrame, merged: DataFrame, groups: Groups) -> DataFrame:
     """Compare every copy's text with its keeper's. A signature that different texts share is regrouped by text."""
     repeated = merged.where(F.col("group_size") > 1).select("signature", F.col("rank").alias("keeper"))
-    copies = written(lookup(signed, repeated, groups, "key"))
+    copies = written(salted_join(signed, repeated, groups, "key"))
     originals = copies.where(F.col("rank") == F.col("keeper")).groupBy("signature").agg(F.min(TEXT).alias("original"))
-    compared = lookup(copies, written(originals), groups, "key")
+    compared = salted_join(copies, written(originals), groups, "key")
     disputed = written(compared.where(F.col(TEXT) != F.col("original")).select("signature").distinct())
     if disputed.isEmpty():
         return decided

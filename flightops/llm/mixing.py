@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightops.functions.measures import or_zero
 from flightops.llm.documents import ID, SPACES, TEXT, identity, rows_for, word_count
 from flightops.llm.prefix_sums import with_prefix_sum
-from flightops.operators.groups import Groups, join_summary, lookup
+from flightops.operators.groups import Groups, join_summary, salted_join
 from flightops.sources.literals import literal_rows
 from flightops.storage.scratch import written
 
@@ -100,7 +100,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     draw = F.xxhash64(F.lit(recipe.seed), "key")
     placed = with_prefix_sum(sized, ["pool"], [draw, "key"], F.col("size"), "before")
-    budgeted = lookup(placed, targets, Groups.measure(sized, ["pool"]), "key")
+    budgeted = salted_join(placed, targets, Groups.measure(sized, ["pool"]), "key")
     epochs, rest = F.expr("budget div source_size"), F.col("budget") % F.col("source_size")
     last_epoch = F.greatest(F.lit(0), F.least("size", rest - F.col("before")))
     return budgeted.withColumn("taken", F.when(F.col("size") > 0, epochs * F.col("size") + last_epoch).otherwise(0))

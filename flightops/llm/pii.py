@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.llm.documents import ID, TEXT, whole_text
-from flightops.operators.groups import Groups, lookup
+from flightops.operators.groups import Groups, salted_join
 from flightops.storage.scratch import written
 
 
@@ -92,7 +92,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     mentions = written(_mentions(scanned))
     seeds = mentions.where("by_rule").withColumn("confidence", F.lit(1.0))
     unknown = mentions.where(~F.col("by_rule")).drop("kind")
-    found = lookup(unknown, _bootstrap(mentions, seeds, settings), Groups.measure(unknown, ["value"]), "row")
+    found = salted_join(unknown, _bootstrap(mentions, seeds, settings), Groups.measure(unknown, ["value"]), "row")
 
     name = F.get(F.lit(list(SEED_RULES)), "kind").alias("kind")
     span = F.struct(name, "start", "end", "by_rule", "confidence").alias("span")
@@ -162,12 +162,12 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame, settings: Bootstrapping) -
     degrees = written(edges.groupBy("pattern").agg(F.count("*").alias("degree")).where(F.col("degree") > 1))
     instances = written(_most_trusted(seeds))
     for _ in range(settings.iterations):
-        scored = lookup(edges, instances, by_value, "pattern")
+        scored = salted_join(edges, instances, by_value, "pattern")
         support = scored.groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
         confidence = F.col("support") / (F.col("degree") + settings.doubt)
         trusted = support.join(degrees, "pattern").where(confidence >= settings.min_confidence)
         offers = trusted.select("pattern", "kind", (settings.decay * confidence).alias("confidence"))
-        offered = lookup(edges, offers, by_pattern, "value").drop("pattern")
+        offered = salted_join(edges, offers, by_pattern, "value").drop("pattern")
         known, instances = instances.count(), written(_most_trusted(instances.unionByName(offered)))
         if instances.count() == known:
             break

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from flightops.llm.bk_trees import BITS, Forest, unite
 from flightops.llm.documents import ID, identity, rows_for, whole_text
 from flightops.operators.graph import connected_components
-from flightops.operators.groups import Groups, lookup
+from flightops.operators.groups import Groups, salted_join
 from flightops.storage.scratch import written
 
 _BUCKET_SIZE = 64
@@ -66,7 +66,7 @@ def find_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
     Repeated rows each get a row. A null id names a group only if it has no other. No rows give no rows.
     """
     signed = _signed(docs, simhash)
-    grouped = lookup(signed, _leaders(signed, simhash), Groups.measure(signed, ["fingerprint"]), "key")
+    grouped = salted_join(signed, _leaders(signed, simhash), Groups.measure(signed, ["fingerprint"]), "key")
     return grouped.select(F.col("key")[ID].alias(ID), "fingerprint", F.col("leader.key")[ID].alias("component_id"))
 
 
@@ -123,7 +123,7 @@ def _leaders(signed: DataFrame, simhash: SimHash) -> DataFrame:
     links = spanning_links(nodes.select("fingerprint"), simhash.max_distance, simhash.forest_size)
     linked = written(nodes.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup(linked, firsts, Groups.measure(linked, ["component"]), "fingerprint").select("fingerprint", "leader")
+    led = salted_join(linked, firsts, Groups.measure(linked, ["component"]), "fingerprint").select("fingerprint", "leader")
     return nodes.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 
@@ -156,7 +156,7 @@ def _forests(fingerprints: DataFrame, max_distance: int, forest_size: int) -> Da
         arrays = {name: [values] for name, values in forest._asdict().items()}
         return pa.table({"shard": rows["shard"][:1], "slice": rows["slice"][:1], **arrays})
 
-    counted = lookup(members, members.groupBy("shard").count(), Groups.measure(members, ["shard"]), "fingerprint")
+    counted = salted_join(members, members.groupBy("shard").count(), Groups.measure(members, ["shard"]), "fingerprint")
     sliced = counted.withColumn("slice", _slice(F.col("count"), forest_size))
     return sliced.groupBy("shard", "slice").applyInArrow(build, _FOREST)
 
