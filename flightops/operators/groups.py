@@ -97,9 +97,6 @@ def salted_join(rows: DataFrame, table: DataFrame, groups: Groups, spread_by: st
     return salted.join(repeated, [*groups.keys, "_salt"], how).drop("_salt")
 
 
-lookup = salted_join
-
-
 def with_group_minimum(
     rows: DataFrame, groups: Groups, spread_by: str, among: Column | None = None, **values: Column
 ) -> DataFrame:
