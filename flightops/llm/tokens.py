@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,9 @@ from flightops.llm.documents import ID, TEXT, whole_text
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 6 << 20
 _REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 2_000
+_TEXTS_PER_CALL = 64
 _PROBE = " One two,\tthree's\n\n4 (five)  six\r\n"
 
 
@@ -30,19 +32,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     than ``max_length`` is cut. Each of several repeated rows gives its own pieces, and ids may be null.
     ``tokenizer_file`` is read here and sent to the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
+    # A worker keeps a broadcast's value from task to task, and with it the encoder and the words that it remembers.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Tokenizer.from_file(tokenizer_file).to_str()})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        encoder = WordEncoder(tokenizer) if WordEncoder.suits(tokenizer) else TextEncoder(tokenizer)
+        encoder = shared.value.pop("encoder", None) or _new_encoder(shared.value["definition"])
         for chunk in text_chunks(batches, TEXT, _CHUNK_BYTES):
             ids, lengths = encoder.encode(chunk[TEXT])
             yield _pieces(chunk[ID], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, max_length)
+        shared.value["encoder"] = encoder
 
     texts = docs.select(F.col(ID).cast("bigint"), whole_text().alias(TEXT))
     return texts.mapInArrow(cut, f"{ID} bigint, piece int, start bigint, length bigint, token_ids binary")
 
 
+def _new_encoder(definition: str) -> TextEncoder | WordEncoder:
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    return WordEncoder(tokenizer) if WordEncoder.suits(tokenizer) else TextEncoder(tokenizer)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_length: int) -> pa.RecordBatch:
     counts = -(-lengths // max_length)
     doc, piece = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
@@ -66,15 +76,19 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        encoded = [self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
-        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
+        ids, lengths = array("I"), array("q")
+        for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return np.asarray(ids, ID_TYPE), np.asarray(lengths)
 
 
 class WordEncoder:
     """Encodes each different word once and remembers a bounded number of them. Most words of a corpus repeat."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._plain = TextEncoder(tokenizer)
         self._forget()
 
     @classmethod
@@ -87,7 +101,8 @@ class WordEncoder:
         """The ids of all texts in a row, and how many each text has."""
         words, in_order, word_counts = split_words(texts.cast(pa.string()))
         entries = self._entries(words)
-        starts, lengths = self._offsets[entries][in_order], np.diff(self._offsets)[entries][in_order]
+        starts = self._offsets[entries]
+        starts, lengths = starts[in_order], (self._offsets[entries + 1] - starts)[in_order]
         return self._ids[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(word_counts)])
 
     def _forget(self) -> None:
@@ -106,10 +121,7 @@ class WordEncoder:
         return entries
 
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        ids, lengths = self._plain.encode(words)
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
+        self._ids = np.concatenate([self._ids, ids])
