@@ -42,5 +42,5 @@ def rows_for(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     Operators decide on narrow rows, and the texts move once, here. Of rows that share a key, one stands for all.
     """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    others = [F.col("row")[name].cast("string") for name in docs.columns if name != TEXT]
-    return top_per_group(keyed, ["key"], others, 1, "rank").drop("rank").join(decisions, "key")
+    other_columns = F.col("row").dropFields(TEXT).cast("string")
+    return top_per_group(keyed, ["key"], [other_columns], 1, "rank").drop("rank").join(decisions, "key")
