@@ -44,8 +44,8 @@ RULES = {
 
 _NAMES = "pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|secret|private)[_-]?key|credentials?"
 _QUOTED = r"""(?P<quote>["'])(?P<value>(?:(?!(?P=quote)).)++)(?P=quote)"""
-# Without quotes, a value of letters alone is taken for prose, and closing punctuation is not part of it.
-_BARE = r"""(?P<value>(?=[^\s"'0-9!#$%&*+=@^_~]*+[0-9!#$%&*+=@^_~])[^\s"',;]*[^\s"',;.:)])"""
+_BARE = r"""(?P<value>[^\s"',;]++)"""
+_NOT_PROSE = re.compile(r"[0-9#$%&*+=@^_~]|[!?]\w")
 _CREDENTIAL_CONTEXTS = [
     re.compile(pattern, _ANY_CASE)
     for pattern in (
@@ -93,18 +93,21 @@ class Scanner:
 
     def _priced(self, text: str, taken: list[Span]) -> Iterator[Span]:
         covered_to, last_end = list(accumulate((span.end for span in taken), max, initial=0)), 0
-        for start, end in _credential_values(text):
+        for start, end in sorted(_credential_values(text)):
             if start >= last_end and end > covered_to[bisect_right(taken, start, key=lambda span: span.start)]:
                 cost, last_end = self.guesser.cost(text[start:end]), end
                 if cost >= self.min_cost:
                     yield Span("strong" if cost >= self.strong_cost else "weak", start, end, False, cost)
 
 
-def _credential_values(text: str) -> list[tuple[int, int]]:
-    if not any(map(text.encode().lower().__contains__, _CUES)):
-        return []
-    matches = (found for context in _CREDENTIAL_CONTEXTS for found in context.finditer(text))
-    return sorted(found.span("value") for found in matches if not _REFERENCE.match(found["value"]))
+def _credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """Without quotes, a value of letters alone is taken for prose, and closing punctuation is not part of it."""
+    if any(map(text.encode().lower().__contains__, _CUES)):
+        for found in (found for context in _CREDENTIAL_CONTEXTS for found in context.finditer(text)):
+            is_bare = found.end("value") == found.end()
+            value = found["value"].rstrip(".:)") if is_bare else found["value"]
+            if (_NOT_PROSE.search(value) or not is_bare) and not _REFERENCE.match(value):
+                yield found.start("value"), found.start("value") + len(value)
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
