@@ -3,37 +3,73 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
+from itertools import chain, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin, Greek, Cyrillic, the Indic scripts and kana all lie below this code point.
-_ALPHABETS_END = 0x3100
+from flightops.functions.measures import quotient
 
-
-@cache
-def _accent_table() -> tuple[str, str]:
-    """Every precomposed letter that upper-casing leaves alone, and its base letter, by Unicode's decompositions."""
-    pairs = {}
-    for letter in map(chr, range(0x80, _ALPHABETS_END)):
-        base, *marks = unicodedata.normalize("NFD", letter)
-        if letter.isalpha() and letter == letter.upper() and base != letter:
-            if all(unicodedata.category(mark).startswith("M") for mark in marks):
-                pairs[letter] = base
-    return "".join(pairs), "".join(pairs.values())
+_BASIC_PLANE = [chr(point) for point in chain(range(0x80, 0xD800), range(0xE000, 0x10000))]
+# Unicode's combining classes for marks that spell a syllable: most vowel signs, viramas, and the vowels of Telugu,
+# Thai, Lao and Tibetan. A mark of any other class is an accent.
+_SPELLING_CLASSES = {0, 9, 84, 91, 103, 118, 129, 130, 132}
+# Hangul syllables are numbered by their initial, their vowel and their final, which may be absent.
+_FIRST_SYLLABLE, _LAST_SYLLABLE = "\uac00", "\ud7a3"
+_INITIALS, _VOWELS, _FINALS = (
+    [chr(point) for point in range(first, last + 1)]
+    for first, last in ((0x1100, 0x1112), (0x1161, 0x1175), (0x11A8, 0x11C2))
+)
 
 
 def match_key(text: Column) -> Column:
     """The form in which two keys are equal if they differ only in case, accents or trailing spaces.
 
-    A plain string keeps hash joins and hash aggregation available, which a collated column would not.
+    Vowel signs are no accents, and a composed letter or syllable equals its parts. A plain string keeps hash joins
+    and hash aggregation available, which a collated column would not.
     """
+    accents, letters, compounds = _spellings()
     upper = F.upper(text)
-    unaccented = F.translate(F.regexp_replace(upper, r"\p{M}", ""), *_accent_table())
+    has_compound = upper.rlike(f"[{_ranges(compounds)}{_FIRST_SYLLABLE}-{_LAST_SYLLABLE}]")
+    in_parts = F.when(has_compound, F.array_join(F.transform(F.split(upper, ""), _parts), "")).otherwise(upper)
+    unaccented = F.translate(F.regexp_replace(in_parts, f"[{accents}]", ""), "".join(letters), "".join(letters.values()))
     return F.rtrim(F.when(F.octet_length(text) == F.length(text), upper).otherwise(unaccented))
 
 
+@cache
+def _spellings() -> tuple[str, dict[str, str], dict[str, str]]:
+    """From Unicode's decompositions: the accents, the letters that are one other without them, and those of several."""
+    accents = {mark for mark in _BASIC_PLANE if unicodedata.combining(mark) not in _SPELLING_CLASSES}
+    letters, compounds = {}, {}
+    for letter in (letter for letter in _BASIC_PLANE if unicodedata.decomposition(letter) and letter == letter.upper()):
+        parts = "".join(part for part in unicodedata.normalize("NFD", letter) if part not in accents)
+        if parts not in ("", letter) and unicodedata.category(letter)[0] in "LM":
+            (letters if len(parts) == 1 else compounds)[letter] = parts
+    return _ranges(accents), letters, compounds
+
+
+def _ranges(characters: Iterable[str]) -> str:
+    """The inside of a character class."""
+    runs = (list(run) for _, run in groupby(enumerate(sorted(characters)), lambda found: ord(found[1]) - found[0]))
+    return "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+
+
+def _parts(letter: Column) -> Column:
+    """A Hangul syllable or a vowel sign of several parts, spelled out. Any other character stays."""
+    number, endings = F.ascii(letter) - ord(_FIRST_SYLLABLE), len(_FINALS) + 1
+    places = [
+        (_INITIALS, quotient(number, F.lit(len(_VOWELS) * endings))),
+        (_VOWELS, quotient(number, F.lit(endings)) % len(_VOWELS)),
+        (["", *_FINALS], number % endings),
+    ]
+    jamo = F.concat(*(F.split(F.lit(",".join(choices)), ",")[place] for choices, place in places))
+    compounds = F.str_to_map(F.lit(",".join(map(":".join, _spellings()[2].items()))))
+    is_syllable = letter.between(_FIRST_SYLLABLE, _LAST_SYLLABLE)
+    return F.when(is_syllable, jamo).otherwise(F.coalesce(compounds[letter], letter))
+
+
 def concat_strict(*parts: Column | str) -> Column:
     """Join columns and literal strings into one text, which is null if any part is null."""
     return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))

@@ -48,7 +48,7 @@ def read(cell: str | None, column: ColumnSpec) -> object:
 
 def fold(key: str) -> str:
     letters = unicodedata.normalize("NFD", key.casefold())
-    return "".join(letter for letter in letters if not unicodedata.category(letter).startswith("M")).rstrip(" ")
+    return "".join(letter for letter in letters if "COMBINING" not in unicodedata.name(letter, "")).rstrip(" ")
 
 
 class LineByLine:

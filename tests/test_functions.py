@@ -95,6 +95,29 @@ def test_keys_ignore_case_accents_and_trailing_spaces_only(spark):
     assert len(set(evaluate(spark, match_key, ["ΟΔΌΣ", "οδος"]))) == 1
 
 
+@pytest.mark.parametrize(
+    "left, right, same",
+    [
+        ("कि1", "का1", False),
+        ("कु", "क", False),
+        ("क्ष", "कष", False),
+        ("กิ", "กี", False),
+        ("กุ", "กู", False),
+        ("한글", "\u1112\u1161\u11ab\u1100\u1173\u11af", True),
+        ("가힣É", "\u1100\u1161히\u11c2e", True),
+        ("한", "하", False),
+        ("\u0995\u09cb", "\u0995\u09c7\u09be", True),
+        ("\u0995\u09cb", "\u0995\u09c7", False),
+        ("\uf900", "\u8c48", True),
+        ("\u05e9\u05b8", "\u05e9", True),
+    ],
+)
+def test_keys_in_other_scripts_match_as_unicodes_collation_says(spark, left, right, same):
+    pair = literal_rows(spark, [(left, right)], "a string, b string")
+    collated = F.collate("a", "UNICODE_CI_AI") == F.collate("b", "UNICODE_CI_AI")
+    assert pair.select(match_key(F.col("a")) == match_key(F.col("b")), collated).first() == (same, same)
+
+
 def test_fingerprints_cover_the_whole_text(spark):
     assert len(set(evaluate(spark, fingerprint, ["x" * 70_000 + "a", "x" * 70_000 + "b", "", None]))) == 4
 
