@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightops.operators.groups import join_summary, top_per_group
+from flightops.operators.batch import balanced_join
+from flightops.operators.groups import top_per_group
 from flightops.reports.common import ROUTE, flights, lookup
 from flightops.storage.database import Tables
-from flightops.storage.scratch import checkpoint
+from flightops.storage.scratch import checkpoint, written
 
 RECOMMENDATIONS = 3
 
@@ -40,7 +41,7 @@ def recommend_routes(tables: Tables, learn_before: date, count: int = RECOMMENDA
         .select("pasajero_id", "routes", F.explode(F.array("favourite", F.lit(None))).alias("circle"))
     )
     place = F.row_number().over(Window.partitionBy("circle").orderBy(F.desc("peers"), *ROUTE))
-    rankings = (
+    rankings = written(
         flown.join(circles, "pasajero_id")
         .groupBy("circle", *ROUTE)
         .agg(F.count("*").alias("peers"))
@@ -48,8 +49,11 @@ def recommend_routes(tables: Tables, learn_before: date, count: int = RECOMMENDA
         .withColumn("place", place.cast("bigint"))
     )
     wanted = circles.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("routes") + count)))
+    # All passengers want the same few places of the general ranking, so those are not shuffled on as they are.
+    is_general = F.isnull("circle")
+    general = balanced_join(wanted.where(is_general), rankings.where(is_general).drop("circle"), "place", "pasajero_id")
     unflown = (
-        join_summary(wanted, rankings, ["circle", "place"], "inner")
+        general.unionByName(wanted.join(rankings, ["circle", "place"]))
         .join(flown, ["pasajero_id", *ROUTE], "left_anti")
         .groupBy("pasajero_id", *ROUTE)
         .agg(F.min(F.when(F.isnotnull("circle"), F.col("place"))).alias("among_peers"), F.min("place").alias("place"))

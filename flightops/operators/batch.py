@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.operators.groups import Groups
+from flightops.operators.groups import Groups, salted_join
 from flightops.storage.scratch import checkpoint
 
 _BIGINT_BYTES = 8
@@ -18,24 +18,27 @@ def fits_broadcast(spark: SparkSession, rows: int, row_bytes: int = _BIGINT_BYTE
     return rows * row_bytes <= _broadcast_bytes(spark)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark knows the table to fit its broadcast threshold, so that a join with it shuffles nothing."""
+    return _estimated_bytes(table) <= _broadcast_bytes(table.sparkSession)
+
+
+def balanced_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``salted_join`` on one key. The rows' hot keys are measured only if the table is too large to be broadcast."""
+    groups = Groups([key], hot=[]) if is_small(table) else Groups.measure(rows, [key])
+    return salted_join(rows, table, groups, spread_by, how)
+
+
 class Batch:
-    """Checkpointed ``rows``, such as a delivery's lines or a stream's micro-batch."""
+    """Checkpointed ``rows``, such as a delivery's lines or a stream's micro-batch. Pass their ``size`` if it is known."""
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame, size: int | None = None):
         self.rows = checkpoint(rows)
-        self._measures = {**measures, "size": F.count("*")}
+        self._size = size
 
     @cached_property
-    def measured(self) -> Row:
-        """The ``size`` and the aggregates given as ``measures``, in one pass.
-
-        An ``Observation`` would save that pass, but in Spark 4.1 it leaves the session unable to apply MLlib models.
-        """
-        return self.rows.agg(*(value.alias(name) for name, value in self._measures.items())).first()
-
-    @property
     def size(self) -> int:
-        return self.measured["size"]
+        return self.rows.count() if self._size is None else self._size
 
     def groups(self, *keys: str) -> Groups:
         """The batch's groups by ``keys``. They also describe any rows derived from it one for one."""
@@ -48,8 +51,7 @@ class Batch:
         hashes of the batch's keys fit a broadcast, they filter the table as it is scanned. A larger batch, or a table
         that Spark would broadcast anyway, leaves the table as it is.
         """
-        spark = table.sparkSession
-        if _estimated_bytes(table) <= _broadcast_bytes(spark) or not fits_broadcast(spark, self.size):
+        if is_small(table) or not fits_broadcast(table.sparkSession, self.size):
             return table
         wanted = self.rows.select(F.xxhash64(*keys).alias("_wanted"))
         return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -6,14 +6,21 @@ Every ticket counts, whatever its status.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions.measures import or_zero
+from flightops.operators.batch import is_small
+from flightops.operators.groups import Groups, salted_join
 from flightops.storage.database import Tables
 
 ROUTE = ("origen_id", "destino_id")
 
+# The busy passengers of each open ticket table, which several reports would otherwise each count.
+_ticket_holders: WeakKeyDictionary[DataFrame, Groups] = WeakKeyDictionary()
+
 
 def lookup(table: DataFrame, key: str, *columns: Column | str, **renamed: str) -> DataFrame:
     """A table ready to be joined on ``key``: its ``id`` under that name, and some columns, ``renamed`` or not."""
@@ -49,7 +56,27 @@ def with_airports(rows: DataFrame, tables: Tables, label: str) -> DataFrame:
     return with_origin.join(lookup(airports, "destino_id", destino=label), "destino_id")
 
 
-def with_check_in(tickets: DataFrame, tables: Tables) -> DataFrame:
+def with_passenger(
+    rows: DataFrame, passengers: DataFrame, tables: Tables, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``passengers`` on ``pasajero_id`` to tickets, or to rows that lead to one and differ in ``spread_by``.
+
+    The placeholder for group bookings holds a large share of all tickets. Unless the passengers are broadcast, its
+    rows are spread over many tasks, as are those of anyone else with more than a task's share of the tickets.
+    """
+    if is_small(passengers):
+        return rows.join(passengers, "pasajero_id", how)
+    tickets = tables["ticket_aereo"]
+    if tickets not in _ticket_holders:
+        _ticket_holders[tickets] = Groups.measure(tickets, ["pasajero_id"])
+    return salted_join(rows, passengers, _ticket_holders[tickets], spread_by, how)
+
+
+def checked_in_passengers(tables: Tables) -> DataFrame:
+    """The ``pasajero_id`` of everyone who has checked in, with ``checked_in`` true."""
+    return lookup(tables["pasajero"].where(F.col("check_in") == 1), "pasajero_id", F.lit(True).alias("checked_in"))
+
+
+def with_check_in(tickets: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
     """Add ``checked_in``: true if the ticket's passenger has checked in, else null. Check-in is not per ticket."""
-    done = lookup(tables["pasajero"].where(F.col("check_in") == 1), "pasajero_id", F.lit(True).alias("checked_in"))
-    return tickets.join(done, "pasajero_id", "left")
+    return with_passenger(tickets, checked_in_passengers(tables), tables, spread_by, "left")

@@ -13,7 +13,7 @@ from flightops.functions.text import full_name
 from flightops.functions.times import HOUR, MICROSECOND, moment
 from flightops.operators.groups import Groups, join_summary, with_group_minimum
 from flightops.operators.ordered import Earlier, Overall, count_nearby, running
-from flightops.reports.common import ROUTE, flights, lookup, tickets_per, with_check_in
+from flightops.reports.common import ROUTE, flights, lookup, tickets_per, with_check_in, with_passenger
 from flightops.reports.scales import LOYALTY
 from flightops.storage.database import Tables
 
@@ -35,7 +35,7 @@ def flight_closeout(tables: Tables, clock: datetime) -> DataFrame:
     at = F.col("boarded_at")
     tickets = lookup(tables["ticket_aereo"], "ticket_aereo_id", "vuelo_id", "pasajero_id")
     instants = (
-        with_check_in(tickets, tables)
+        with_check_in(tickets, tables, "ticket_aereo_id")
         .join(boarding_times(tables), TRIP, "left")
         .groupBy("vuelo_id", at)
         .agg(F.count("*").alias("n"), F.count("checked_in").alias("checked_in"))
@@ -130,7 +130,8 @@ def lost_baggage_claims(tables: Tables) -> DataFrame:
     owners = tickets_per(tables, "pasajero_id").join(contacts, "pasajero_id")
     lost = lookup(tables["equipaje"].where(is_lost), "equipaje_id", "tag", *TRIP)
     claims = lost.join(lookup(tables["ticket_aereo"], "ticket_aereo_id", "pasajero_id"), "ticket_aereo_id", "left")
-    return join_summary(join_summary(claims, flight_rates, ["vuelo_id"]), owners, ["pasajero_id"]).select(
+    rated = join_summary(claims, flight_rates, ["vuelo_id"])
+    return with_passenger(rated, owners, tables, "equipaje_id", "left").select(
         "equipaje_id",
         "tag",
         "vuelo_id",

@@ -10,13 +10,14 @@ from flightops.functions.measures import or_zero, percent
 from flightops.functions.text import concat_strict, full_name
 from flightops.functions.times import within_lookback
 from flightops.reports.common import (
+    checked_in_passengers,
     flight_loads,
     flights,
     lookup,
     tickets_per,
     with_airline_name,
     with_airports,
-    with_check_in,
+    with_passenger,
 )
 from flightops.reports.scales import DEMAND, occupancy_band
 from flightops.storage.database import open_tables
@@ -77,9 +78,9 @@ def bag_owners(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(lookup(tables["ticket_aereo"], "ticket_aereo_id", "pnr", "pasajero_id"), "ticket_aereo_id")
         .join(flights(tables), "vuelo_id")
         .join(lookup(tables["aeronave"], "aeronave_id", "modelo"), "aeronave_id")
-        .join(lookup(tables["pasajero"], "pasajero_id", full_name().alias("pasajero")), "pasajero_id")
     )
-    return with_airline_name(bags, tables).select("tag", "pnr", "pasajero", *_FLIGHT, "aerolinea", "modelo")
+    owned = with_passenger(bags, lookup(tables["pasajero"], "pasajero_id", full_name().alias("pasajero")), tables, "id")
+    return with_airline_name(owned, tables).select("tag", "pnr", "pasajero", *_FLIGHT, "aerolinea", "modelo")
 
 
 def flight_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def assigned_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_in_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tickets whose passenger has checked in."""
     tables = open_tables(spark, data_dir)
-    holders = with_check_in(tickets_per(tables, "pasajero_id"), tables).where("checked_in")
+    holders = tickets_per(tables, "pasajero_id").join(checked_in_passengers(tables), "pasajero_id")
     return holders.agg(or_zero(F.sum("tickets")).alias("tickets"))
 
 

@@ -51,10 +51,11 @@ def flight_stats(tables: Tables, flight_ids: DataFrame | None = None) -> DataFra
     It covers the ``vuelo_id`` values in ``flight_ids``, with zeros for an unknown one, or else every flight that
     is stored or named by a ticket or a bag.
     """
+    tickets = with_check_in(tables["ticket_aereo"], tables, "id")
     facts = union_all(
         [
             flights(tables).select("vuelo_id", "capacidad_pasajeros"),
-            with_check_in(tables["ticket_aereo"], tables).select("vuelo_id", "checked_in", F.lit(True).alias("ticket")),
+            tickets.select("vuelo_id", "checked_in", F.lit(True).alias("ticket")),
             tables["equipaje"].select("vuelo_id", F.lit(True).alias("bag")),
         ]
     )

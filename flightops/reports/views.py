@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightops.airport import BAG_LOST
 from flightops.functions.measures import or_zero, ratio
 from flightops.functions.text import full_name
-from flightops.reports.common import flight_loads, flights, lookup, with_airline_name, with_airports
+from flightops.reports.common import flight_loads, flights, lookup, with_airline_name, with_airports, with_passenger
 from flightops.reports.scales import occupancy_band
 from flightops.storage.database import Tables
 
@@ -63,7 +63,7 @@ def ticket_manifest(tables: Tables) -> DataFrame:
     """
     name = full_name().alias("nombre_pasajero")
     passenger = lookup(tables["pasajero"], "pasajero_id", name, "documento", "email", "telefono", "check_in")
-    booked = tables["ticket_aereo"].join(flights(tables), "vuelo_id").join(passenger, "pasajero_id")
+    booked = with_passenger(tables["ticket_aereo"].join(flights(tables), "vuelo_id"), passenger, tables, "id")
     return with_airports(with_airline_name(booked, tables), tables, "codigo_iata").select(
         F.col("id").alias("ticket_id"),
         "pnr",
@@ -89,12 +89,10 @@ def boarding_detail(tables: Tables) -> DataFrame:
 
     Flight and gate are the scan's own, even where its ticket or flight names another.
     """
-    scans = (
-        tables["embarque"]
-        .join(lookup(tables["ticket_aereo"], "ticket_aereo_id", "pasajero_id", "asiento"), "ticket_aereo_id")
-        .join(lookup(tables["pasajero"], "pasajero_id", full_name().alias("pasajero"), "documento"), "pasajero_id")
-        .join(flights(tables).drop("puerta_id"), "vuelo_id")
-    )
+    tickets = lookup(tables["ticket_aereo"], "ticket_aereo_id", "pasajero_id", "asiento")
+    passenger = lookup(tables["pasajero"], "pasajero_id", full_name().alias("pasajero"), "documento")
+    booked = tables["embarque"].join(tickets, "ticket_aereo_id").join(flights(tables).drop("puerta_id"), "vuelo_id")
+    scans = with_passenger(booked, passenger, tables, "id")
     return _with_gate(with_airline_name(scans, tables), tables, "inner").select(
         F.col("id").alias("embarque_id"),
         "hora_embarque",
