@@ -5,8 +5,9 @@ Cleansing, validation, merging and the data dictionary are all driven by these d
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import json
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 ID = "id"
 CREATED = "creado_en"
@@ -20,9 +21,9 @@ _SPARK_TYPES = {"char": "string", "varchar": "string", "text": "string", "dateti
 class ColumnSpec:
     """A declared column.
 
-    ``name`` must be a plain SQL identifier, and ``declared`` is its SQL type, such as ``varchar(80)``. ``parent`` names
-    the table whose ``id`` it refers to. ``index`` lists the columns of a non-unique index that it leads. ``yes_no``
-    lets a flag be delivered as a word.
+    ``name`` must be a plain SQL identifier in lower case, and ``declared`` is its SQL type, such as ``varchar(80)``.
+    ``parent`` names the table whose ``id`` it refers to. ``index`` lists the columns of a non-unique index that it
+    leads. ``yes_no`` lets a flag be delivered as a word.
     """
 
     name: str
@@ -59,6 +60,11 @@ class ColumnSpec:
             return None
         return int(self.declared.partition("(")[2].rstrip(")") or _TEXT_LENGTH)
 
+    @property
+    def max_bytes(self) -> int:
+        """The most room that a value can take: four bytes per code point, or eight for a number or a time."""
+        return 4 * self.max_length if self.is_text else 8
+
     @property
     def required(self) -> bool:
         """Whether an insert must bring a value, because none can be generated or defaulted."""
@@ -89,9 +95,22 @@ class TableSpec:
     def __getitem__(self, name: str) -> ColumnSpec:
         return {column.name: column for column in self.columns}[name]
 
-    def only(self, *names: str) -> TableSpec:
-        """The declaration of a file that carries just these columns."""
-        return TableSpec(self.name, tuple(self[name] for name in names), self.header_aliases)
+    def only(self, *names: str, **header_aliases: str) -> TableSpec:
+        """The declaration of a file that carries just these columns, some perhaps under other headers."""
+        return TableSpec(self.name, tuple(self[name] for name in names), {**self.header_aliases, **header_aliases})
+
+    def altered(
+        self, add: Iterable[ColumnSpec] = (), drop: Iterable[str] = (), rename: Mapping[str, str] | None = None
+    ) -> TableSpec:
+        """The declaration with columns added at the end, dropped or renamed. Indexes and aliases follow their columns."""
+        names = {name: (rename or {}).get(name, name) for name in set(self.names).difference(drop)}
+        kept = (
+            replace(column, name=names[column.name], index=tuple(names[name] for name in column.index if name in names))
+            for column in self.columns
+            if column.name in names
+        )
+        aliases = {header: names[name] for header, name in self.header_aliases.items() if name in names}
+        return TableSpec(self.name, (*kept, *add), aliases)
 
     @property
     def names(self) -> list[str]:
@@ -128,3 +147,17 @@ class TableSpec:
 
 
 Schema = Mapping[str, TableSpec]
+
+
+def schema_to_json(schema: Schema) -> str:
+    return json.dumps([asdict(spec) for spec in schema.values()], indent=1)
+
+
+def schema_from_json(text: str | bytes) -> Schema:
+    def column(declared: dict) -> ColumnSpec:
+        return ColumnSpec(**{**declared, "index": tuple(declared["index"])})
+
+    return {
+        table["name"]: TableSpec(table["name"], tuple(map(column, table["columns"])), table["header_aliases"])
+        for table in json.loads(text)
+    }

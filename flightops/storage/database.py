@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-import posixpath
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, replace
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -15,27 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightops.airport import SCHEMA
-from flightops.schema import Schema
-from flightops.sources.literals import no_rows
+from flightops.schema import Schema, schema_from_json, schema_to_json
 from flightops.storage import files
+from flightops.storage.layout import VERSION, WRITE, Layout
 from flightops.storage.versions import ConcurrentWriteError, Versions
 
-log = logging.getLogger(__name__)
-
 Tables = Mapping[str, DataFrame]
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+# Patches are folded into a table once they are this large a part of it, which bounds the rewriting per patched byte.
+FOLD_AT_SHARE = 0.1
 
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, and the Parquet files or folders that hold its rows."""
-
-    ddl: str
-    paths: Sequence[str] = ()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.ddl).parquet(*self.paths) if self.paths else no_rows(spark, self.ddl)
+_SCHEMA_FILE = "_schema.json"
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -76,71 +66,113 @@ class Transaction:
         self.progress = dict(before.progress)
         self._root = root
         self._spark = before.spark
+        self._version = before.version + 1
+
+    @property
+    def after(self) -> Snapshot:
+        """The tables as they would be published now."""
+        return Snapshot(self._spark, self.before.schema, self._version, dict(self.layouts), self.progress)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows without touching the table's existing files."""
-        current = self._extensible(table, rows)
-        self.layouts[table] = Layout(current.ddl, [*current.paths, self._write(table, rows)])
+    def append(self, table: str, rows: DataFrame, partitioned_by: Sequence[str] = ()) -> None:
+        """Add rows without touching the table's existing files. A new table is ``partitioned_by`` these columns."""
+        current = self._layout(table, replace(Layout.like(rows), partitioned_by=partitioned_by))
+        self.layouts[table] = replace(current, paths=[*current.paths, self._write(table, current, rows)])
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.layouts[table] = Layout(self._layout(table, rows).ddl, [self._write(table, rows)])
+        current = self._layout(table, Layout.like(rows))
+        self.layouts[table] = replace(current, paths=[self._write(table, current, rows)], patches=())
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
-        """Add ``rows`` in place of the stored rows with the same key, or with a key in ``replacing`` if given.
+    def update(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the files that hold a row with one of these ``keys`` as ``change`` of all their rows.
 
-        Only files that hold a replaced row are rewritten.
+        The files are found by the key columns alone, so whole rows are read once, and only from those files.
         """
-        current = self._extensible(table, rows)
-        added = self._write(table, rows)
+        self._fold_patches(table)
+        current = self._layout(table)
+        if not current.paths:
+            return
+        touched = _file_names(current.scan(self._spark, "file_path").join(keys, keys.columns, "left_semi"))
+        if touched:
+            changed = change(replace(current, paths=sorted(touched)).scan(self._spark))
+            self.layouts[table] = self._rewritten(table, current, touched, changed)
+
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Remove the rows with one of these ``keys``."""
+        self.update(table, keys, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
+        """Add ``rows`` in place of the stored rows with the same key, or with a key in ``replacing`` if given."""
+        self.layouts[table] = current = self._layout(table, Layout.like(rows))
+        added = self._write(table, current, rows)
         if replacing is None:
             # Once written, the rows have a known size, so Spark broadcasts their keys only if they are few.
-            replacing = Layout(current.ddl, [added]).read(self._spark)
-        kept = self._without_rows(table, current, replacing.select(*key)) if current.paths else []
-        self.layouts[table] = Layout(current.ddl, [*kept, added])
+            replacing = replace(current, paths=[added]).scan(self._spark)
+        self.delete(table, replacing.select(*key))
+        self.layouts[table] = replace(self.layouts[table], paths=[*self.layouts[table].paths, added])
+
+    def patch(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """``upsert`` for small, frequent changes: only ``rows`` are written, and readers put them in place.
+
+        A transaction may patch a table once. ``compact`` folds the patches in.
+        """
+        current = self._layout(table, Layout.like(rows))
+        added = self._write(table, current.patch_layout, rows.withColumn(VERSION, F.lit(self._version)))
+        self.layouts[table] = replace(current, key=key, patches=[*current.patches, added])
 
     def compact(self, table: str, smaller_than: int = SMALL_FILE_BYTES) -> None:
-        """Merge the small files that frequent writes leave behind. Larger files stay as they are."""
+        """Fold in patches that have grown large, and merge the small files that frequent writes leave behind."""
         current = self.layouts[table]
-        small = current.read(self._spark).where(F.col("_metadata.file_size") < smaller_than)
-        kept = self._without_files(current, _file_names(small.select("_metadata.file_path")))
-        self.layouts[table] = Layout(current.ddl, [*kept, self._write(table, small.hint("rebalance"))])
+        if current.patches and self._bytes(current.patches) >= FOLD_AT_SHARE * self._bytes(current.paths):
+            self._fold_patches(table)
+        current = self._layout(table)
+        if current.patches:
+            patches = self._without_small_files(table, current.patch_layout, smaller_than)
+            self.layouts[table] = replace(current, patches=patches.paths)
+        else:
+            self.layouts[table] = self._without_small_files(table, current, smaller_than)
 
     def written_tables(self) -> list[str]:
         """The tables that this transaction has changed so far."""
         return [table for table, layout in self.layouts.items() if layout != self.before.layouts.get(table)]
 
-    def _without_rows(self, table: str, current: Layout, keys: DataFrame) -> Sequence[str]:
-        stored = current.read(self._spark)
-        touched = _file_names(stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi"))
-        if not touched:
-            return current.paths
-        survivors = Layout(current.ddl, sorted(touched)).read(self._spark).join(keys, keys.columns, "left_anti")
-        return [*self._without_files(current, touched), self._write(table, survivors)]
-
-    def _without_files(self, current: Layout, dropped: set[str]) -> list[str]:
-        """Only a folder that loses a file is listed file by file, which keeps the version document short."""
-        opened = set(map(posixpath.dirname, dropped)).intersection(current.paths)
-        inside = map(files.path_of, Layout(current.ddl, sorted(opened)).read(self._spark).inputFiles())
-        return sorted({*current.paths, *inside} - opened - dropped)
-
-    def _layout(self, table: str, rows: DataFrame) -> Layout:
-        return self.layouts.get(table) or Layout(", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
-
-    def _extensible(self, table: str, rows: DataFrame) -> Layout:
-        """The table's layout, once each of its files holds all columns and can be listed next to others."""
-        current = self._layout(table, rows)
-        if len(current.paths) == 1 and files.is_partitioned(self._spark, current.paths[0]):
-            log.warning("Copying %s out of its partition folders before its first change", table)
-            self.replace(table, current.read(self._spark))
-        return self._layout(table, rows)
-
-    def _write(self, table: str, rows: DataFrame) -> str:
-        folder = f"{self._root}/{table}/{files.unique_name(f'v{self.before.version + 1}')}"
-        shape = StructType.fromDDL(self._layout(table, rows).ddl)
-        rows.select(*shape.names).to(shape).write.parquet(folder)
+    def _layout(self, table: str, if_new: Layout | None = None) -> Layout:
+        """The table's layout. How a plain folder is partitioned is found out at its first change."""
+        current = self.layouts.get(table, if_new)
+        if len(current.paths) == 1 and not current.partitioned_by:
+            return replace(current, partitioned_by=files.partition_columns(self._spark, current.paths[0]))
+        return current
+
+    def _fold_patches(self, table: str) -> None:
+        current = self.layouts[table]
+        if current.patches:
+            self.layouts[table] = replace(current, patches=())
+            self.upsert(table, current.latest_patches(self._spark), current.key)
+
+    def _without_small_files(self, table: str, current: Layout, smaller_than: int) -> Layout:
+        small = current.scan(self._spark, "file_path", "file_size").where(F.col("file_size") < smaller_than)
+        return self._rewritten(table, current, _file_names(small), small.hint("rebalance"))
+
+    def _rewritten(self, table: str, current: Layout, dropped: set[str], rows: DataFrame) -> Layout:
+        """Put ``rows`` in place of some files. Only a folder that loses a file comes to be listed file by file."""
+        above = {folder for file in dropped for folder in PurePosixPath(file).parents}
+        opened = {path for path in current.paths if PurePosixPath(path) in above}
+        inside = map(files.path_of, replace(current, paths=sorted(opened)).read(self._spark).inputFiles())
+        kept = sorted({*current.paths, *inside} - opened - dropped)
+        return replace(current, paths=[*kept, self._write(table, current, rows)])
+
+    def _write(self, table: str, layout: Layout, rows: DataFrame) -> str:
+        name, shape = files.unique_name(f"v{self._version}"), StructType.fromDDL(layout.ddl)
+        shaped = rows.select(*shape.names).to(shape)
+        if layout.partitioned_by:
+            name, shaped = f"{WRITE}={name}", shaped.hint("rebalance", *map(F.col, layout.partitioned_by))
+        folder = f"{self._root}/{table}/{name}"
+        shaped.write.partitionBy(*layout.partitioned_by).parquet(folder)
         return folder
 
+    def _bytes(self, paths: Sequence[str]) -> int:
+        return sum(files.total_bytes(self._spark, path) for path in paths)
+
 
 def _file_names(rows: DataFrame) -> set[str]:
     """The different ``file_path`` values: at most the listing that Spark already holds for the scan."""
@@ -150,29 +182,38 @@ def _file_names(rows: DataFrame) -> set[str]:
 class Database:
     """The tables under ``root``.
 
-    A plain folder of ``<table>.parquet`` is version 0, and a declared table without a file has no rows. Each
-    transaction writes new folders and publishes the next version. Transactions may overlap if they write
-    different tables; rows are never deleted, so a parent that one of them found stays valid.
+    A plain folder of ``<table>.parquet`` is version 0, and a declared table without a file has no rows. The tables are
+    declared in the folder's ``_schema.json``; without one they are the airport's. Each transaction writes new folders
+    and publishes the next version. Transactions may overlap if they write different tables, but a job that removes
+    rows should run alone: another may just have found one of them as a parent.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: Schema = SCHEMA):
+    def __init__(self, spark: SparkSession, root: str, schema: Schema | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.schema = schema
         self._versions = Versions(spark, self.root)
         if not files.exists(spark, self.root):
             raise FileNotFoundError(f"no database at {root}")
+        declared = f"{self.root}/{_SCHEMA_FILE}"
+        if schema is None and files.exists(spark, declared):
+            schema = schema_from_json(files.read_bytes(spark, declared))
+        self.schema = schema or SCHEMA
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, schema: Schema = SCHEMA) -> Database:
-        """Open the database at ``root``, starting an empty one if the folder is missing."""
+        """Open the database at ``root``, starting an empty one if the folder is missing.
+
+        A ``schema`` other than the airport's is kept with the database, unless that has one already.
+        """
         files.make_folder(spark, root)
-        return cls(spark, root, schema)
+        if schema is not SCHEMA and not files.exists(spark, f"{root}/{_SCHEMA_FILE}"):
+            files.write_bytes(spark, f"{root}/{_SCHEMA_FILE}", schema_to_json(schema).encode())
+        return cls(spark, root)
 
     def branch(self, root: str) -> Database:
         """Start a new database at ``root`` that shares this one's current files and never changes them."""
         Versions(self.spark, root).add(1, _document(files.qualified(self.spark, root), self.snapshot().layouts, {}))
-        return Database(self.spark, root, self.schema)
+        return Database.create(self.spark, root, self.schema)
 
     def snapshot(self) -> Snapshot:
         """The latest version, which later changes leave as it is."""
@@ -180,15 +221,21 @@ class Database:
         layouts = {name: Layout(spec.ddl) for name, spec in self.schema.items()}
         if document:
             for name, table in document["tables"].items():
-                paths = [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in table["paths"]]
-                layouts[name] = Layout(table["ddl"], paths)
+                layouts[name] = Layout(**table).with_paths(self._absolute)
         else:
-            present = files.names_in(self.spark, self.root)
-            for name, spec in self.schema.items():
-                if f"{name}.parquet" in present:
-                    layouts[name] = Layout(spec.ddl, [f"{self.root}/{name}.parquet"])
+            for name, path in self._plain_tables().items():
+                if name in self.schema:
+                    layouts[name] = Layout(self.schema[name].ddl, [path])
         return Snapshot(self.spark, self.schema, version, layouts, document["progress"] if document else {})
 
+    def discover(self) -> Snapshot:
+        """The latest version, together with any ``<table>.parquet`` that was put into the folder undeclared."""
+        found = self.snapshot()
+        for name, path in self._plain_tables().items():
+            if name not in found:
+                found.layouts[name] = Layout.like(self.spark.read.parquet(path), [path])
+        return found
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block as one version, or nothing if the block fails."""
@@ -215,9 +262,16 @@ class Database:
         names = (name for name in files.names_in(self.spark, self.root) if name.removesuffix(".parquet") in tables)
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         present = listing.load([f"{self.root}/{name}" for name in names])
-        used = listing.load([path for layout in tables.layouts.values() for path in layout.paths])
+        used = listing.load([path for layout in tables.layouts.values() for path in (*layout.paths, *layout.patches)])
         return present.join(used, "path", "left_anti").select("path", "length", "modificationTime")
 
+    def _absolute(self, path: str) -> str:
+        return path if urlsplit(path).scheme else f"{self.root}/{path}"
+
+    def _plain_tables(self) -> dict[str, str]:
+        names = (name for name in files.names_in(self.spark, self.root) if name.endswith(".parquet"))
+        return {name.removesuffix(".parquet"): f"{self.root}/{name}" for name in names}
+
 
 def _reapplied(before: dict, after: dict, latest: dict) -> dict:
     """``latest`` with the entries that changed from ``before`` to ``after``, which nobody else may have changed."""
@@ -231,8 +285,7 @@ def _reapplied(before: dict, after: dict, latest: dict) -> dict:
 def _document(root: str, layouts: Mapping[str, Layout], progress: Mapping[str, Any]) -> dict:
     """Paths under ``root`` are recorded relative to it, so that a database can be moved or copied."""
     tables = {
-        name: {"ddl": layout.ddl, "paths": [path.removeprefix(f"{root}/") for path in layout.paths]}
-        for name, layout in layouts.items()
+        name: asdict(layout.with_paths(lambda path: path.removeprefix(f"{root}/"))) for name, layout in layouts.items()
     }
     return {"tables": tables, "progress": progress}
 

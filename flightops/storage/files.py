@@ -51,10 +51,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def is_partitioned(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` keeps a column in the names of ``<column>=<value>`` folders."""
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that ``path`` keeps in the names of ``<column>=<value>`` folders, outermost first."""
     system, location = _locate(spark, f"{path}/*=*")
-    return bool(system.globStatus(location))
+    found = system.globStatus(location)
+    if not found:
+        return []
+    name = found[0].getPath().getName()
+    return [name.partition("=")[0], *partition_columns(spark, f"{path}/{name}")]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches, in order."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,12 +44,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but through Parquet, so that the planner learns the rows' real size.
 
     A checkpoint keeps the estimate of the plan behind it. In a loop of self-joins that estimate is raised to a
     power each time, and soon takes longer to compute than the data.
     """
     path = f"{new_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partitioned_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -56,8 +56,8 @@ def merge_tickets(database: Database, lines: DataFrame, clock: datetime | None =
         numbered = assign_ids(merged, "primer_seq", largest_id(tables[TICKET.name]))
         seen = numbered.select(MATCH_KEY, ID, "nuevo", "primer_seq", "ultimo_seq")
         run_together(
-            lambda: changes.upsert(TICKET.name, as_new_rows(numbered, TICKET, clock or current_clock()), [ID]),
-            lambda: changes.upsert(TICKET_LINES, seen, [ID]),
+            lambda: changes.patch(TICKET.name, as_new_rows(numbered, TICKET, clock or current_clock()), [ID]),
+            lambda: changes.patch(TICKET_LINES, seen, [ID]),
         )
 
     return into_database(database, "tickets", lines, apply)

@@ -12,7 +12,7 @@ from flightops.plans.requests import BOARDING_REQUEST
 from flightops.sources.delivery import lines_ddl
 from flightops.storage.database import Database
 from flightops.streaming import deliveries, monitors
-from flightops.streaming.sink import read_arrivals
+from flightops.streaming.sink import BATCH_BYTES, read_arrivals
 
 
 @dataclass(frozen=True)
@@ -23,11 +23,11 @@ class StreamJob:
     inputs: Sequence[str]
     table: str
 
-    def writer(self, database: Database, folders: Sequence[str]) -> DataStreamWriter:
+    def writer(self, database: Database, folders: Sequence[str], batch_bytes: int = BATCH_BYTES) -> DataStreamWriter:
         """The job, reading the Parquet files that arrive in ``folders``: one folder per input."""
         if len(folders) != len(self.inputs):
             raise ValueError(f"{self.table} is fed from {len(self.inputs)} folder(s), not {len(folders)}")
-        streams = (read_arrivals(database.spark, folder, ddl) for folder, ddl in zip(folders, self.inputs))
+        streams = (read_arrivals(database.spark, folder, ddl, batch_bytes) for folder, ddl in zip(folders, self.inputs))
         return self.build(database, *streams)
 
 

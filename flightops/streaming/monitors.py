@@ -54,7 +54,7 @@ def track_occupancy(database: Database, tickets: DataFrame) -> DataStreamWriter:
             occupancy_band(count, seats).alias("categoria_ocupacion"),
             "ultima_emision",
         )
-        changes.upsert(LIVE_OCCUPANCY, occupancy, ["vuelo_id"])
+        changes.patch(LIVE_OCCUPANCY, occupancy, ["vuelo_id"])
 
     return into_database(database, "occupancy", sold, apply).outputMode("update")
 
@@ -115,7 +115,7 @@ def match_bags_with_boardings(
         in_time = F.when(F.col("hora_embarque") <= F.col("creado_en") + F.lit(tolerance), F.col("hora_embarque"))
         covering = F.least(in_time, "so_far")
         matches = followed.select(*new_bags.columns, covering.alias("hora_embarque"), covering.isNull().alias("alerta"))
-        changes.upsert(BAG_MATCHES, matches, ["equipaje_id"])
+        changes.patch(BAG_MATCHES, matches, ["equipaje_id"])
         changes.append(ACCEPTED_SCANS, new_scans)
 
     return into_database(database, "bag_matches", both, apply)

@@ -15,11 +15,15 @@ from flightops.sources.literals import no_rows
 from flightops.storage.database import Database, Snapshot, Transaction
 
 BATCHES_PER_COMPACTION = 25
+BATCH_BYTES = 4 * 1024**3
 
 
-def read_arrivals(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream with these columns."""
-    return spark.readStream.schema(ddl).option("recursiveFileLookup", True).parquet(folder)
+def read_arrivals(spark: SparkSession, folder: str, ddl: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that appear anywhere below ``folder``, as a stream with these columns.
+
+    A batch takes the oldest files up to ``batch_bytes``, and at least one. The others wait for the next batch.
+    """
+    return spark.readStream.schema(ddl).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
 def into_database(
@@ -28,8 +32,8 @@ def into_database(
     """A writer that runs ``apply`` on each batch in one transaction.
 
     The batch's number is published together with its writes. If the job stops before Spark has noted the batch
-    as done, the restart finds the number and does not apply the batch again. Now and then, the small files that
-    the batches left are merged.
+    as done, the restart finds the number and does not apply the batch again. Now and then, the patches and
+    small files that the batches left are merged.
     """
     key = f"stream:{name}"
 
@@ -67,7 +71,7 @@ def accumulate(changes: Transaction, table: str, rows: DataFrame, key: Sequence[
         arrived = Batch(folded)
         earlier = arrived.narrow(changes.before[table], *key).join(arrived.rows, list(key), "left_semi")
         folded = fold(arrived.rows.unionByName(earlier))
-    changes.upsert(table, folded, key)
+    changes.patch(table, folded, key)
 
 
 def typed_batch(lines: DataFrame, spec: TableSpec) -> Batch:

@@ -13,6 +13,7 @@ from flightops.sources.literals import literal_rows
 from flightops.storage import files, scratch
 from flightops.storage.exports import Export
 from flightops.storage.versions import ConcurrentWriteError
+from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, row, tuples, write_tables
 
 
@@ -115,6 +116,47 @@ def test_a_partitioned_table_keeps_its_partition_column_through_a_change(spark,
     assert sorted(tuples(changed, "id", "nombre")) == [(0, "Norte"), (1, "Este"), (2, "Sur")]
 
 
+def test_appending_to_a_partitioned_table_leaves_its_files_and_filters_still_prune(spark, tmp_path):
+    def terminals(*rows):
+        return literal_rows(spark, [(*values, CLOCK) for values in rows], TERMINAL.ddl)
+
+    terminals((1, "Norte"), (2, "Sur")).write.partitionBy("nombre").parquet(str(tmp_path / "terminal.parquet"))
+    database = Database(spark, str(tmp_path))
+    before = database.snapshot()["terminal"].inputFiles()
+    for added in ((3, "Sur"), (4, "Este: 100%")):
+        with database.transaction() as changes:
+            changes.append("terminal", terminals(added))
+    after = database.snapshot()["terminal"]
+    assert set(before) < set(after.inputFiles()) and after.columns == TERMINAL.names
+    assert "PartitionFilters: []" not in plan_of(after.where("nombre = 'Sur'"))
+
+    with database.transaction() as changes:
+        changes.upsert("terminal", terminals((1, "Sur"), (4, "Oeste")), ["id"])
+        changes.compact("terminal")
+    compacted = database.snapshot()["terminal"]
+    assert sorted(tuples(compacted, "id", "nombre")) == [(1, "Sur"), (2, "Sur"), (3, "Sur"), (4, "Oeste")]
+    assert sorted(file.split("/")[-2] for file in compacted.inputFiles()) == ["nombre=Oeste", "nombre=Sur"]
+
+
+def test_patches_wait_beside_the_table_until_they_are_worth_folding_in(spark, database):
+    def patch(ids, value):
+        with database.transaction() as changes:
+            changes.patch("a", ids.withColumn("value", F.lit(value)), ["id"])
+            changes.compact("a", smaller_than=5000)
+        return database.snapshot()
+
+    with database.transaction() as changes:
+        changes.append("a", spark.range(20_000, numPartitions=4).withColumn("value", F.lit(0)))
+    patch(spark.range(0, 20_000, 200, 1), 1)
+    tables = patch(spark.range(0, 20_001, 400, 1), 2)
+    assert tables.layouts["a"].paths == changes.layouts["a"].paths and len(tables.layouts["a"].patches) == 1
+    assert dict(tuples(tables["a"].groupBy("value").count())) == {0: 19_900, 1: 50, 2: 51}
+
+    tables = patch(spark.range(10_000), 3)
+    assert not tables.layouts["a"].patches
+    assert dict(tuples(tables["a"].groupBy("value").count())) == {0: 9_950, 1: 25, 2: 26, 3: 10_000}
+
+
 def test_replaced_files_are_listed_as_unused(spark, database):
     assert database.unused_files().isEmpty()
     with database.transaction() as changes:

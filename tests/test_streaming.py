@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flightops import Database
 from flightops.airport import AUDIT_LOG, BAG, BOARDING, SCHEMA, TICKET
@@ -79,6 +80,30 @@ def test_the_latest_ticket_line_wins_whatever_the_arrival_order(spark, feed):
     assert tuples(tables["cuarentena_ticket_aereo"], "seq", "vuelo_id", "motivo") == [(9, "7", "referencia")]
 
 
+def test_scattered_updates_write_only_their_own_rows(spark, database, feed):
+    with database.transaction() as changes:
+        values = {name: F.lit(value) for name, value in row("ticket_aereo", 0).items() if name != "id"}
+        tickets = spark.range(4000, numPartitions=40).withColumns(values | {"pnr": F.col("id").cast("string")})
+        changes.replace(TICKET.name, tickets)
+    before = set(database.snapshot()[TICKET.name].inputFiles())
+    cells = {"pasajero_id": "1", "vuelo_id": "2", "estado_ticket": "E", "fecha_emision": "2024-12-01"}
+    rebooked = lines(spark, TICKET, *({"pnr": str(n), **cells} for n in range(0, 4000, 100)))
+
+    after = feed(deliveries.merge_tickets, rebooked, clock=CLOCK)[TICKET.name]
+
+    assert len(before) == 40 and before < set(after.inputFiles())
+    assert spark.read.parquet(*set(after.inputFiles()) - before).count() == 40
+    assert dict(tuples(after.groupBy("vuelo_id").count())) == {1: 3960, 2: 40}
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(database, typed, tmp_path):
+    for _ in range(3):
+        typed(BOARDING, {}).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    assert main(["stream", database.root, "gate_throughput", str(tmp_path / "in"), "--batch-bytes", "1"]) == 0
+    tables = database.snapshot()
+    assert tables.version == 3 and tuples(tables[monitors.GATE_THROUGHPUT], "escaneos") == [(3,)]
+
+
 def test_a_late_bag_line_fills_only_what_no_newer_line_set(spark, feed):
     tables = feed(
         deliveries.track_bags,
