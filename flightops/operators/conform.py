@@ -37,9 +37,17 @@ def blank_to_null(lines: DataFrame) -> DataFrame:
 
 
 def rename_headers(lines: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Give headers their proper names, comparing exactly. An alias counts only if the proper column is absent."""
+    """Give headers their proper names, comparing exactly. An alias counts only if the proper column is absent.
+
+    Spark cannot tell apart names that differ only in case. Of such headers, the one in lower case keeps its name, as
+    a declared column would be, or else the first. The others get their position added.
+    """
     present = lines.columns
-    return lines.toDF(*(aliases[name] if aliases.get(name, name) not in present else name for name in present))
+    names = [aliases[name] if aliases.get(name, name) not in present else name for name in present]
+    keepers = {}
+    for place in sorted(range(len(names)), key=lambda place: names[place] != names[place].lower()):
+        keepers.setdefault(names[place].lower(), place)
+    return lines.toDF(*(name if keepers[name.lower()] == at else f"{name}#{at}" for at, name in enumerate(names)))
 
 
 def project_to_schema(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:

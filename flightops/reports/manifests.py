@@ -9,9 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightops.reports.common import flight_loads
 from flightops.reports.views import ticket_manifest
-from flightops.sources.csv import ROWS_PER_FILE, read_csv_per_key, write_csv_per_key
+from flightops.sources.csv import read_csv_per_key, write_csv_per_key
 from flightops.storage.database import Tables
 from flightops.storage.exports import Export
 
@@ -24,10 +23,8 @@ _FILE_COLUMNS = (
 )
 
 
-def publish_manifests(
-    tables: Tables, export: Export, dates: Collection[date] | None = None, rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Publish the manifests of ``dates``, or of all dates, sorted by take-off time and ticket.
+def publish_manifests(tables: Tables, export: Export, dates: Collection[date] | None = None) -> None:
+    """Publish one manifest file for each of ``dates``, or for every date, sorted by take-off time and ticket.
 
     They replace the earlier ones of the same dates at once; the files of other dates stay as they are.
     """
@@ -35,9 +32,8 @@ def publish_manifests(
     if dates is not None:
         tables = ChainMap({"vuelo": tables["vuelo"].where(F.col("fecha").isin(list(dates)))}, tables)
         replacing = {f"{_DATE}={day}" for day in dates}
-    sold = flight_loads(tables).groupBy("fecha").agg(F.sum("tickets").alias("count"))
     with export.edition(replacing) as folder:
-        write_csv_per_key(ticket_manifest(tables), _DATE, _ORDER, folder, rows_per_file, sizes=sold)
+        write_csv_per_key(ticket_manifest(tables), _DATE, _ORDER, folder)
 
 
 def published_dates(export: Export) -> list[date]:

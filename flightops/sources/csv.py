@@ -1,4 +1,4 @@
-"""UTF-8 CSV with a header and doubled quotes. Text survives a round trip; only the empty string comes back null."""
+"""The library's own CSV files: UTF-8 with a header and doubled quotes. Only the empty string comes back as null."""
 
 from __future__ import annotations
 
@@ -6,15 +6,16 @@ import posixpath
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.operators.groups import union_all
-from flightops.sources import csv_parts
+from flightops.operators.conform import named
+from flightops.operators.groups import Groups, union_all
+from flightops.session import in_parallel
 from flightops.sources.literals import literal_rows, no_rows
-from flightops.sources.text_files import LINE, UnreadableSourceError, natural_order, place_in_files
+from flightops.sources.text_files import place_in_files
 from flightops.storage import files
-from flightops.storage.scratch import checkpoint
+from flightops.storage.scratch import written
 
 # Left at its default, the last option makes the reader drop NUL characters inside quotes.
 _FORMAT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -25,53 +26,7 @@ _WRITE = {
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
 }
-_NOT_UTF8_TEXT = {"\N{REPLACEMENT CHARACTER}", "\N{NULL}"}
-
-# About what a spreadsheet can open.
-ROWS_PER_FILE = 1_000_000
-# Splitting takes several passes, so it pays only for a file of many blocks.
-LARGE_FILE_BYTES = 1024**3
-
-
-def read_csv_text(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Read a CSV file or a folder of them as text, plus ``_line``: the row's position over all files, from 1.
-
-    Files count in name order and must share one header. No type is guessed and nothing is trimmed. A file is read
-    by one task only up to ``large_file_bytes``; a larger one is split between its records.
-    """
-    reader = spark.read.options(**_FORMAT, multiLine=True, recursiveFileLookup=True)
-    text = reader.csv(path)
-    if all(_NOT_UTF8_TEXT.intersection(name) for name in text.columns):
-        raise UnreadableSourceError(f"{path} has no readable header")
-    # Not enforcing the first file's header makes Spark compare it with every other file's.
-    reader = reader.schema(text.schema).option("enforceSchema", len(text.inputFiles()) == 1)
-    one_line_header = not any("\n" in name for name in text.columns)
-    if one_line_header and _has_file_over(spark, path, large_file_bytes):
-        lines = csv_parts.read_lines(spark, path)
-        if csv_parts.has_one_record_per_line(lines):
-            reader = reader.option("multiLine", False)
-        else:
-            path = csv_parts.write_parts(lines)
-    return _number_lines(checkpoint(reader.csv(path).select("*", place_in_files().alias("_place"))))
-
-
-def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    if files.total_bytes(spark, path) <= size:
-        return False
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return not listing.where(F.col("length") > size).isEmpty()
-
-
-def _number_lines(placed: DataFrame) -> DataFrame:
-    """Turn ``_place`` into ``_line`` without sorting. Only one row per file block is collected."""
-    blocks = placed.groupBy("_place.file", "_place.block").agg(F.min("_place.row"), F.count("*")).collect()
-    shifts, next_line = [], 1
-    for file, block, first_row, rows in sorted(blocks, key=lambda found: (natural_order(found[0]), *found[:2])):
-        shifts.append((file, block, next_line - first_row))
-        next_line += rows
-    shift = literal_rows(placed.sparkSession, shifts, "_file string, _block bigint, _shift bigint")
-    joined = placed.join(shift, (F.col("_place.file") == F.col("_file")) & (F.col("_place.block") == F.col("_block")))
-    return joined.withColumn(LINE, F.col("_place.row") + F.col("_shift")).drop("_place", *shift.columns)
+_LINES_PER_RUN_BITS = 8
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], ddl: str) -> DataFrame:
@@ -93,9 +48,9 @@ def read_csv_per_key(spark: SparkSession, folders: Sequence[str], ddl: str) -> D
     return union_all(found)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write to a new folder. Times are written the way a load reads them."""
-    _with_plain_times(rows).write.options(**_WRITE).csv(path)
+def write_csv(rows: DataFrame, path: str, **options: str | int) -> None:
+    """Write to a new folder, with further ``options`` of Spark's writer. Times are written as a load reads them."""
+    _with_plain_times(rows).write.options(**_WRITE, **options).csv(path)
 
 
 def write_summary_csv(spark: SparkSession, rows: Sequence[Sequence], ddl: str, path: str) -> None:
@@ -103,29 +58,43 @@ def write_summary_csv(spark: SparkSession, rows: Sequence[Sequence], ddl: str, p
     write_csv(literal_rows(spark, rows, ddl).coalesce(1), path)
 
 
-def write_csv_per_key(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    path: str,
-    rows_per_file: int = ROWS_PER_FILE,
-    sizes: DataFrame | None = None,
-) -> None:
-    """Write ``path/<key>=<value>/`` for each value: one file sorted by ``order``, without the key column.
+def write_csv_per_key(rows: DataFrame, key: str, order: Sequence[str], path: str, size: int | None = None) -> None:
+    """Write ``path/<key>=<value>/`` for each value: one file, sorted by ``order``, without the key column.
 
-    A value with more than ``rows_per_file`` rows is not left to one task. It is cut into consecutive ranges, whose
-    files continue each other in name order. Fewer such values exist than files, so their list is small.
-    If ``rows`` are costly to compute, pass each value with an upper bound of its ``count`` as ``sizes``.
+    All rows are encoded where they lie. A value with more than a task's share of them is also sorted in parallel, into
+    runs of finished lines, so the task that writes its file only puts those end to end. Pass the number of rows as
+    ``size`` if it is known.
     """
-    sizes = rows.groupBy(key).count() if sizes is None else sizes
-    large = [value for value, _ in sizes.where(F.col("count") > rows_per_file).collect()]
-    if large:
-        is_large = F.coalesce(F.col(key).isin([value for value in large if value is not None]), F.lit(None in large))
-        spread = rows.repartitionByRange(key, *(F.when(is_large, F.col(name)) for name in order))
-    else:
-        spread = rows.repartition(key)
-    in_order = _with_plain_times(spread.sortWithinPartitions(key, *order), but=key)
-    in_order.write.options(**_WRITE, maxRecordsPerFile=rows_per_file).partitionBy(key).csv(path)
+    names = [name for name in rows.columns if name != key]
+    placed = _with_plain_times(rows.withColumn("_place", F.struct(*order)), but=key)
+    lines = written(placed.select(key, "_place", csv_line(*map(named, names)).alias("line")))
+    groups = Groups.measure(lines, [key], size)
+    parts = [lines.select(key).distinct().withColumn("line", csv_line(*map(F.lit, names))), lines]
+    if groups.hot:
+        parts[1:] = lines.where(~groups.is_hot()), _sorted_runs(lines.where(groups.is_hot()), key)
+    # A header has no place, so it sorts first.
+    in_order = union_all(parts).repartition(key).sortWithinPartitions(key, "_place", "line")
+    in_order.select(key, "line").write.partitionBy(key).text(path)
+
+    def name_as_csv(file: str) -> None:
+        files.publish(rows.sparkSession, file, f"{file.removesuffix('.txt')}.csv")
+
+    in_parallel(name_as_csv, files.matching(rows.sparkSession, f"{path}/{key}=*/*.txt"))
+
+
+def csv_line(*cells: Column) -> Column:
+    """The cells as one record, without its line end."""
+    return F.to_csv(F.struct(*cells), {name: str(value) for name, value in _WRITE.items()})
+
+
+def _sorted_runs(lines: DataFrame, key: str) -> DataFrame:
+    """The lines, sorted in parallel ranges and joined a few hundred at a time, each run under its first place."""
+    order = [key, "_place", "line"]
+    run = F.shiftright(F.monotonically_increasing_id(), _LINES_PER_RUN_BITS)
+    numbered = lines.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("run", run)
+    members = F.sort_array(F.collect_list(F.struct("_place", "line")))
+    first_place, joined = members[0]["_place"].alias("_place"), F.array_join(members["line"], "\n").alias("line")
+    return numbered.groupBy(key, "run").agg(first_place, joined).drop("run")
 
 
 def _with_plain_times(rows: DataFrame, but: str | None = None) -> DataFrame:

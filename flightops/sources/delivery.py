@@ -3,62 +3,90 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightops.functions.measures import or_zero
 from flightops.operators.conform import SEQ, named, rename_headers
 from flightops.operators.groups import union_all
 from flightops.schema import ID, TableSpec
-from flightops.session import in_parallel
-from flightops.sources.csv import read_csv_text
+from flightops.sources.csv_text import read_csv_sources
 from flightops.sources.literals import no_rows
-from flightops.sources.text_files import LINE, UnreadableSourceError
-from flightops.sources.xlsx import SheetNotFoundError, read_sheet_text
+from flightops.sources.text_files import LINE, Damage, Reading
+from flightops.sources.xlsx import read_sheet_text, read_sheets
 from flightops.storage import files
 
 log = logging.getLogger(__name__)
 
 FROM_CSV, FROM_SHEET, FROM_NOWHERE = "csv", "hoja", "ninguno"
+READABLE = "legible"
 LANDING_TABLE = "entrada"
 
 
 @dataclass(frozen=True)
 class Source:
-    """One table's delivered text under its own headers, plus ``_line``, and where it was found."""
+    """One table's ``size`` rows of text under their own headers, plus ``_line``, and where they were found.
+
+    ``damage`` lists the files that had to be passed over on the way: its CSV files, gravest first, then workbooks.
+    """
 
     origin: str
     text: DataFrame
+    size: int
+    damage: Sequence[Damage]
+
+    @property
+    def is_lost(self) -> bool:
+        """Whether something may have been delivered, but nothing could be read."""
+        return self.origin == FROM_NOWHERE and bool(self.damage)
+
 
+def as_lines(text: DataFrame, senders_order: bool = False) -> DataFrame:
+    """Text read from files, with its line number as ``seq``, which takes the place of any column of that name.
 
-def as_lines(text: DataFrame) -> DataFrame:
-    """Text read from files, with its line number as ``seq``, which takes the place of any column of that name."""
-    cells = (named(name) for name in text.columns if name.lower() not in (SEQ, LINE))
-    return text.select(F.col(LINE).alias(SEQ), *cells)
+    With ``senders_order``, the files' own ``seq`` is kept instead, if they have one.
+    """
+    headers = text.columns
+    by_place = text.toDF(*map(str, range(len(headers))))
+    order = by_place[headers.index(SEQ) if senders_order and SEQ in headers else -1]
+    cells = (by_place[place].alias(name) for place, name in enumerate(headers) if name.lower() not in (SEQ, LINE))
+    return by_place.select(order.cast("bigint").alias(SEQ), *cells)
 
 
-def read_source(spark: SparkSession, folder: str, table: str, sheet: str | None = None) -> Source:
-    """Read ``<folder>/<table>.csv``, which may be a folder of parts; else the table's sheet; else nothing.
+def find_sources(
+    spark: SparkSession, folder: str, tables: Iterable[str], sheets: Mapping[str, str] | None = None
+) -> dict[str, Source]:
+    """Read each ``<folder>/<table>.csv``, which may be a folder of parts; else the table's sheet; else nothing.
 
-    A CSV with only a header is a readable source without rows. The sheet has the table's name unless one is given.
+    A source is read whole or not at all, and every damaged file is warned about. A CSV with only a header is a
+    readable source without rows. A sheet has its table's name unless ``sheets`` gives another.
     """
-    csv_path = f"{folder}/{table}.csv"
-    if files.exists(spark, csv_path):
-        try:
-            return Source(FROM_CSV, read_csv_text(spark, csv_path))
-        except UnreadableSourceError as error:
-            log.warning("Looking for a sheet instead: %s", error)
-    try:
-        return Source(FROM_SHEET, read_sheet_text(spark, folder, sheet or table))
-    except SheetNotFoundError:
-        return Source(FROM_NOWHERE, no_rows(spark, f"{LINE} bigint"))
+    sheet_of, present = {table: (sheets or {}).get(table, table) for table in tables}, files.names_in(spark, folder)
+    csvs = dict.fromkeys(sheet_of, Reading())
+    csvs |= read_csv_sources(spark, {table: f"{folder}/{table}.csv" for table in csvs if f"{table}.csv" in present})
+    wanted = sorted({sheet_of[table] for table, csv in csvs.items() if csv.text is None})
+    workbooks = read_sheets(spark, folder, wanted)
+
+    def choose(table: str) -> Source:
+        if csvs[table].text is not None:
+            return Source(FROM_CSV, csvs[table].text, csvs[table].size, ())
+        sheet = workbooks[sheet_of[table]]
+        damage = [*csvs[table].damage, *sheet.damage]
+        for file, reason in damage:
+            log.warning("Cannot read %s for %s: %s", file, table, reason)
+        if sheet.text is None:
+            return Source(FROM_NOWHERE, no_rows(spark, f"{LINE} bigint"), 0, damage)
+        return Source(FROM_SHEET, sheet.text, sheet.size, damage)
+
+    return {table: choose(table) for table in sheet_of}
 
 
 def read_sources(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict[str, DataFrame]:
-    """Each table's lines in a delivery folder. A table without a source has none."""
-    return in_parallel(lambda table: as_lines(read_source(spark, folder, table).text), tables)
+    """Each table's lines in a delivery folder. A table without a readable source has none."""
+    return {table: as_lines(source.text) for table, source in find_sources(spark, folder, tables).items()}
 
 
 def read_table_sheet(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -66,25 +94,37 @@ def read_table_sheet(spark: SparkSession, folder: str, spec: TableSpec) -> DataF
 
     Their ``seq`` is the sender's if the sheet has such a column, else their position.
     """
-    text = rename_headers(read_sheet_text(spark, folder, spec.name), spec.header_aliases)
-    return text.withColumn(SEQ, F.col(SEQ).cast("bigint")).drop(LINE) if SEQ in text.columns else as_lines(text)
+    return rename_headers(as_lines(read_sheet_text(spark, folder, spec.name), senders_order=True), spec.header_aliases)
 
 
 def inventory(spark: SparkSession, folder: str, tables: Iterable[str]) -> DataFrame:
     """Per table: where its source was found, its rows, those with an id, and the highest ``seq`` the sender gave."""
+    measured = union_all(_measure(table, source) for table, source in find_sources(spark, folder, tables).items())
+    return measured.select("tabla", "origen", "filas", "con_id", "seq_maximo")
+
 
-    def count(table: str) -> DataFrame:
-        source = read_source(spark, folder, table)
-        given_id, given_seq = (F.col(name) if name in source.text.columns else F.lit(None) for name in (ID, SEQ))
-        return source.text.agg(
-            F.lit(table).alias("tabla"),
-            F.lit(source.origin).alias("origen"),
-            F.count("*").alias("filas"),
-            F.count(given_id).alias("con_id"),
-            F.max(given_seq.try_cast("bigint")).alias("seq_maximo"),
-        )
-
-    return union_all(in_parallel(count, tables).values())
+def check_files(spark: SparkSession, folder: str, tables: Iterable[str]) -> DataFrame:
+    """Per table: ``legible``, or the gravest damage in any of its files, each of which is also named in a warning.
+
+    A readable source comes with control totals: its rows, those with an id, and the characters of all its cells.
+    """
+    measured = union_all(_measure(table, source) for table, source in find_sources(spark, folder, tables).items())
+    totals = (F.when(F.col("estado") == READABLE, F.col(name)).alias(name) for name in ("filas", "con_id", "caracteres"))
+    return measured.select("tabla", "estado", *totals)
+
+
+def _measure(table: str, source: Source) -> DataFrame:
+    cells = rename_headers(source.text.drop(LINE), {})
+    given_id, given_seq = (F.col(name) if name in cells.columns else F.lit(None) for name in (ID, SEQ))
+    return cells.agg(
+        F.lit(table).alias("tabla"),
+        F.lit(source.origin).alias("origen"),
+        F.lit(source.damage[0].reason if source.damage else READABLE).alias("estado"),
+        F.count("*").alias("filas"),
+        F.count(given_id).alias("con_id"),
+        F.max(given_seq.try_cast("bigint")).alias("seq_maximo"),
+        or_zero(F.sum(F.length(F.concat_ws("", *map(named, cells.columns))))).alias("caracteres"),
+    )
 
 
 def lines_ddl(spec: TableSpec) -> str:

@@ -1,17 +1,54 @@
-"""What the CSV and workbook readers share: the order of files and the line number."""
+"""What the CSV and workbook readers share: the order of files, the line number, and the ways a file can be damaged."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE = "_line"
 
+# Why a file cannot be read, gravest first: it cannot be unpacked, is not UTF-8, has a quote that is not closed at the
+# end of a field, has a record with more fields than its header, or has no header or another than its source's.
+TRUNCATED, BAD_ENCODING, BAD_QUOTES, SURPLUS_FIELDS, BAD_HEADER = DAMAGES = (
+    "truncado",
+    "codificacion",
+    "comillas",
+    "campos",
+    "cabecera",
+)
+
+
+class Damage(NamedTuple):
+    file: str
+    reason: str
+
 
 class UnreadableSourceError(ValueError):
-    """The files exist but hold no table."""
+    """The files exist, but reading them would lose or garble something."""
+
+
+@dataclass(frozen=True)
+class Reading:
+    """A source's ``text``, plus ``_line``, and its ``size`` in rows. If any file has ``damage``, there is no text."""
+
+    text: DataFrame | None = None
+    size: int = 0
+    damage: Sequence[Damage] = ()
+
+    def whole(self) -> DataFrame | None:
+        """The text, or an error that names the damaged files."""
+        if self.damage:
+            raise UnreadableSourceError(", ".join(f"{file}: {reason}" for file, reason in self.damage))
+        return self.text
+
+
+def gravest_first(damage: Iterable[Damage]) -> list[Damage]:
+    return sorted(damage, key=lambda found: (DAMAGES.index(found.reason), found.file))
 
 
 def natural_order(name: str) -> list[str | int]:

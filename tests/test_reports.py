@@ -122,7 +122,7 @@ def test_republishing_a_date_leaves_the_others_untouched(spark, odd_dir, tmp_pat
         order = [(cells[header.index("hora_salida_programada")], int(cells[0])) for cells in rows]
         assert "fecha_vuelo" not in header and order == sorted(order)
 
-    manifests.publish_manifests(tables, export, [day], rows_per_file=10)
+    manifests.publish_manifests(tables, export, [day])
     assert [name for name, folder in export.parts().items() if folder != before[name]] == [f"fecha_vuelo={day}"]
     assert_matches_sql(manifests.manifest_totals(export), odd_dir, EXPORT_DAILY_MANIFESTS)
 

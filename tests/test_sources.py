@@ -1,11 +1,11 @@
 """Files and databases. The awkward texts and damaged files here are made up for the tests."""
 
 import csv
+import gzip
 import json
 import os
 import zipfile
 from datetime import datetime
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -16,11 +16,12 @@ from flightops.airport import TICKET
 from flightops.cli import main
 from flightops.plans.tickets import read_staged_tickets, stage_tickets
 from flightops.reports.remote import tickets_with_flight_dates
-from flightops.sources import csv_parts, jdbc
-from flightops.sources.csv import read_csv_text, write_csv, write_csv_per_key
-from flightops.sources.delivery import inventory, read_source, read_table_sheet
+from flightops.sources import jdbc
+from flightops.sources.csv import write_csv, write_csv_per_key
+from flightops.sources.csv_text import read_csv_text
+from flightops.sources.delivery import check_files, find_sources, inventory, read_table_sheet
 from flightops.sources.literals import literal_rows, no_rows
-from flightops.sources.text_files import LINE
+from flightops.sources.text_files import LINE, UnreadableSourceError
 from flightops.sources.xlsx import read_sheet_text, write_workbooks
 from flightops.sources.xlsx_format import encode_workbook
 from flightops.storage.files import unique_name
@@ -48,10 +49,9 @@ def texts(spark):
     return literal_rows(spark, ((text, text) for text in TEXTS), "a string, `b.c` string")
 
 
-@pytest.fixture
-def small_blocks(spark):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        yield
+def blocks_of(spark, size):
+    """Cut files into blocks of this size, but keep their number of tasks low."""
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.maxPartitionNum": "6"})
 
 
 @pytest.fixture
@@ -87,15 +87,25 @@ def test_files_count_in_natural_name_order(spark, tmp_path):
     assert [n for n, _ in tuples(read_csv_text(spark, str(tmp_path)).orderBy(LINE))] == expected
 
 
-@pytest.mark.usefixtures("small_blocks")
 def test_a_split_file_keeps_its_order(spark, tmp_path):
     write_csv_file(tmp_path / "big.csv", [["n"], *([n] for n in range(1, 5001))])
-    assert csv_parts.has_one_record_per_line(csv_parts.read_lines(spark, str(tmp_path)))
-    text = read_csv_text(spark, str(tmp_path / "big.csv"), large_file_bytes=1000)
+    with blocks_of(spark, "4k"):
+        text = read_csv_text(spark, str(tmp_path / "big.csv"))
+    assert len(text.inputFiles()) > 1
     assert_same_rows(tuples(text), [(str(n), n) for n in range(1, 5001)])
 
 
-@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("size", ["3", "11", "128m"])
+def test_both_line_ends_end_a_record_at_any_block_size(spark, tmp_path, size):
+    (tmp_path / "1.csv").write_bytes(b"id,n\r\n1,a\n2,b\n3,c\r\n")
+    (tmp_path / "2.csv").write_bytes(b"id,n\n4,a\r\n5,b\r\n")
+    (tmp_path / "3.csv").write_bytes(b'\r\n"id",n\n\n6,"x\r\n\r\ny\n"\r\n,\n7\n8,a\rb')
+    with blocks_of(spark, size):
+        text = read_csv_text(spark, str(tmp_path))
+    rows = [*zip("12345", "abcab"), ("6", "x\r\n\r\ny\n"), (None, None), ("7", None), ("8", "a\rb")]
+    assert_same_rows(tuples(text), [(*cells, line) for line, cells in enumerate(rows, 1)])
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "windows"])
 @pytest.mark.parametrize("characters", ['",\\ añ', '",\r añ', '"",\n\n\r añ'], ids=["one line", "returns", "breaks"])
 def test_large_files_are_split_between_records_only(spark, tmp_path, characters, line_end):
@@ -104,21 +114,19 @@ def test_large_files_are_split_between_records_only(spark, tmp_path, characters,
     for name, part in (("9.csv", rows[:2000]), ("10.csv", rows[2000:])):
         with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file, lineterminator=line_end).writerows([("a", "b"), *part])
-    whole = tuples(read_csv_text(spark, str(tmp_path)))
-    assert len(whole) == len(rows)
-    assert_same_rows(tuples(read_csv_text(spark, str(tmp_path), large_file_bytes=1000)), whole)
+    with blocks_of(spark, "200"):
+        text = read_csv_text(spark, str(tmp_path))
+    assert_same_rows(tuples(text), [(*cells, line) for line, cells in enumerate(rows, 1)])
 
 
-@pytest.mark.usefixtures("small_blocks")
-def test_parts_stay_short_around_a_long_value_and_a_stray_quote(spark, tmp_path):
+def test_a_value_of_many_blocks_and_a_stray_quote(spark, tmp_path):
     long_value = "1,looks like a record\n" * 600
     plain = "".join(f"{n},x\n" for n in range(3000))
     (tmp_path / "a.csv").write_text(f'\nid,nota\n{plain}0,a 5" wheel\n{plain}0,"{long_value}"\n{plain}')
-    parts = Path(csv_parts.write_parts(csv_parts.read_lines(spark, str(tmp_path))).removeprefix("file:"))
-    assert max(part.stat().st_size for part in parts.glob("*/part-*")) < len(long_value) + 3 * 4096
-    text = tuples(read_csv_text(spark, str(parts)))
-    assert_same_rows(text, tuples(read_csv_text(spark, str(tmp_path))))
-    assert len(text) == 9002 and ("0", long_value, 6002) in text
+    with blocks_of(spark, "4k"):
+        text = tuples(read_csv_text(spark, str(tmp_path)))
+    assert sorted(line for *_, line in text) == list(range(1, 9003))
+    assert {("0", 'a 5" wheel', 3001), ("0", long_value, 6002)} < set(text)
 
 
 def test_a_spreadsheet_export_with_mark_and_windows_line_ends(spark, tmp_path):
@@ -129,18 +137,55 @@ def test_a_spreadsheet_export_with_mark_and_windows_line_ends(spark, tmp_path):
 def test_parts_with_different_headers_are_never_misaligned(spark, tmp_path):
     write_csv_file(tmp_path / "1.csv", [["a", "b"], ["a", "b"]])
     write_csv_file(tmp_path / "2.csv", [["b", "a"], ["b", "a"]])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(UnreadableSourceError, match="2.csv: cabecera"):
         read_csv_text(spark, str(tmp_path))
 
 
-def test_one_sorted_file_per_key_unless_the_key_is_too_large(spark, tmp_path):
-    key = F.when(F.col("id") < 20, "small").when(F.col("id") < 400, "large")
-    rows = spark.range(500).select(key.alias("k"), (-F.col("id")).alias("n")).repartition(4)
-    write_csv_per_key(rows, "k", ["n"], str(tmp_path / "out"), rows_per_file=90)
-    small, large = (read_csv_files(tmp_path / "out" / f"k={name}") for name in ("small", "large"))
-    assert small == [[["n"], *([str(n)] for n in range(-19, 1))]]
-    assert len(large) > 2 and [int(n) for file in large for (n,) in file[1:]] == list(range(-399, -19))
-    assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 500
+@pytest.mark.parametrize("size", ["40", "128m"])
+def test_every_damaged_file_is_named_and_its_source_falls_back_to_the_sheet(spark, tmp_path, caplog, size):
+    good = b"id,n\n" + b"1,a\n" * 99
+    packed = gzip.compress(good)
+    sources = {
+        "open": ("comillas", {"1.csv": good, "2.csv": b'id,n\n1,"open\n' + b"2,b\n" * 99}),
+        "late": ("comillas", {"1.csv": good + b'2,"open\n3,b\n4,"c"\n'}),
+        "surplus": ("campos", {"1.csv": good + b"2,Norte, ala B\n"}),
+        "latin": ("codificacion", {"1.csv": good + b"2,a,b\n", "2.csv": good + '2,"Peña\n'.encode("latin-1")}),
+        "cut": ("truncado", {"1.csv.gz": packed[:-9], "2.csv.gz": packed, "3.csv.gz": b"not packed"}),
+        "headers": ("cabecera", {"1.csv": good, "2.csv": b"n,id\n"}),
+        "hollow": ("cabecera", {}),
+        "sound": ("legible", {"1.csv": b"", "2.csv.gz": packed, "3.csv": 'id,n\n,"ñ""\n"\n'.encode()}),
+    }
+    for table, (_, parts) in sources.items():
+        (tmp_path / f"{table}.csv").mkdir()
+        for name, content in parts.items():
+            (tmp_path / f"{table}.csv" / name).write_bytes(content)
+    (tmp_path / "libro.xlsx").write_bytes(encode_workbook(dict.fromkeys(sources, [["id"], ["7"]])))
+
+    with blocks_of(spark, size):
+        checked, found = check_files(spark, str(tmp_path), sources), find_sources(spark, str(tmp_path), sources)
+    damaged = [(table, state, None, None, None) for table, (state, _) in sources.items() if table != "sound"]
+    assert_same_rows(tuples(checked), [*damaged, ("sound", "legible", 100, 99, 201)])
+    assert [(source.origin, source.size) for source in found.values()] == [("hoja", 1)] * 7 + [("csv", 100)]
+    assert [len(source.damage) for source in found.values()] == [1, 1, 1, 2, 2, 1, 1, 0]
+    assert all(f"{name} for" in caplog.text for name in ("open.csv/2.csv", "cut.csv/1.csv.gz", "cut.csv/3.csv.gz"))
+
+
+def test_a_failure_of_the_storage_is_no_damage(spark, tmp_path):
+    write_csv(spark.range(9, numPartitions=1), str(tmp_path / "a.csv"))
+    [part] = (tmp_path / "a.csv").glob("part-*")
+    part.write_bytes(part.read_bytes().replace(b"7", b"8"))
+    with pytest.raises(Exception, match="ChecksumException"):
+        find_sources(spark, str(tmp_path), ["a"])
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_a_key_spread_over_many_ranges_gets_one_sorted_file_with_one_header(spark, tmp_path):
+    key = F.when(F.col("id") < 2, "small").when(F.col("id") < 4000, "large")
+    rows = spark.range(4100).select(key.alias("k"), (-F.col("id")).alias("n"), F.lit(' a,"\n').alias("text"))
+    write_csv_per_key(rows.repartition(4), "k", ["n"], str(tmp_path / "out"))
+    for name, numbers in (("small", range(-1, 1)), ("large", range(-3999, -1))):
+        assert read_csv_files(tmp_path / f"out/k={name}") == [[["n", "text"], *([str(n), ' a,"\n'] for n in numbers)]]
+    assert len(list(tmp_path.glob("out/*/part-*"))) == 3
 
 
 def test_workbook_round_trip_keeps_text_and_order(spark, tmp_path, texts):
@@ -200,7 +245,6 @@ def test_a_source_is_its_csv_else_its_sheet_else_nothing(spark, tmp_path, caplog
     (tmp_path / "libro.xlsx").write_bytes(
         encode_workbook(dict.fromkeys(("both", "sheet", "zero", "binary", "header"), sheet))
     )
-    (tmp_path / "damaged.xlsx").write_bytes(b"not a workbook")
     write_csv_file(tmp_path / "both.csv", [["id"], ["1"]])
     write_csv_file(tmp_path / "header.csv", [["id"]])
     (tmp_path / "zero.csv").write_bytes(b"")
@@ -210,8 +254,12 @@ def test_a_source_is_its_csv_else_its_sheet_else_nothing(spark, tmp_path, caplog
     from_sheets = [(name, "hoja", 2, 1, 41) for name in ("sheet", "zero", "binary")]
     others = [("both", "csv", 1, 1, None), ("header", "csv", 0, 0, None), ("absent", "ninguno", 0, 0, None)]
     assert_same_rows(tuples(found), from_sheets + others)
-    assert all(name in caplog.text for name in ("zero.csv", "binary.csv", "damaged.xlsx"))
-    assert read_source(spark, str(tmp_path), "absent", sheet="sheet").origin == "hoja"
+    assert all(name in caplog.text for name in ("zero.csv", "binary.csv"))
+    assert find_sources(spark, str(tmp_path), ["absent"], sheets={"absent": "sheet"})["absent"].origin == "hoja"
+
+    (tmp_path / "damaged.xlsx").write_bytes(b"not a workbook")
+    assert [source.is_lost for source in find_sources(spark, str(tmp_path), ["both", "sheet"]).values()] == [False, True]
+    assert "damaged.xlsx" in caplog.text
 
 
 def test_database_reads_are_balanced_however_ids_are_spread(spark, connection):
