@@ -24,6 +24,11 @@ def fair_share(spark: SparkSession, size: int) -> int:
     return max(_NEVER_HOT_ROWS, size // _shuffle_partitions(spark))
 
 
+def fits_one_task(spark: SparkSession, size: int) -> bool:
+    """Whether so few rows need not be split, even if they all have the same key."""
+    return size <= fair_share(spark, size)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -48,7 +53,7 @@ class Groups:
         key, so only its keys are counted one by one.
         """
         spark, key = rows.sparkSession, F.xxhash64(*keys)
-        if size is not None and size <= fair_share(spark, size):
+        if size is not None and fits_one_task(spark, size):
             return cls(keys, hot=[])
         bucket = F.pmod(key, F.lit(_BUCKETS_PER_PARTITION * _shuffle_partitions(spark)))
         buckets = dict(rows.groupBy(bucket).count().collect())

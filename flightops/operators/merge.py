@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightops.functions.measures import all_of, any_of
@@ -31,13 +31,15 @@ from flightops.operators.conform import (
     value_fault,
 )
 from flightops.operators.foreign_keys import OrphanRule, dangles, look_up_parents, resolves
-from flightops.operators.groups import with_group_minimum
-from flightops.operators.ordered import assign_ids, largest_id
+from flightops.operators.groups import union_all, with_group_minimum
+from flightops.operators.ordered import assign_ids
 from flightops.schema import ID, TableSpec
+from flightops.storage.scratch import checkpoint
 
 ACTION = "_action"
 REASON = "_reason"
 STORED = "_stored"
+PATCH = "_patch"
 DELIVERED_ID = "_delivered_id"
 _FIRST = "_first_seq"
 _SEQ_AND_REASON_BYTES = 32
@@ -50,60 +52,139 @@ ORPHAN, BAD_PARENT, BAD_VALUE, KEY_TAKEN = "huerfana", "referencia", "valor", "u
 class Delivered(Batch):
     """One table's delivered ``lines``. Its ``rows`` are the same lines, read by the declared types."""
 
-    def __init__(self, lines: DataFrame, spec: TableSpec):
-        super().__init__(cast_to_schema(lines, spec), largest_id=F.max(ID))
+    def __init__(self, lines: DataFrame, spec: TableSpec, size: int | None = None):
+        super().__init__(cast_to_schema(lines, spec), size)
         self.lines = lines
         self.spec = spec
 
-    def last_id(self, stored: DataFrame) -> int:
-        """The id after which new ones start: the largest that is stored or that any line brings."""
-        return largest_id(stored, also=self.measured["largest_id"])
+
+@dataclass(frozen=True)
+class Patching:
+    """The ``columns`` that lines may change in a stored row. With ``sparse``, a null cell leaves its column alone."""
+
+    columns: Sequence[str] = ()
+    sparse: bool = False
 
 
-@dataclass(frozen=True, eq=False)
 class Merge:
-    """What merging delivered lines into their table would do.
+    """What merging delivered lines into their ``stored`` table would do.
 
-    ``outcomes`` has one row per line: ``seq``, the typed cells with the final ``id``, ``_action``, and ``_reason``
-    if the line was skipped or rejected. ``changes`` holds the inserted and updated rows as they would be stored.
+    ``judged`` has one row per line: ``seq``, the typed cells, ``_action``, ``_reason`` if the line was skipped or
+    rejected, and ``_stored``, which is null unless it is about a stored row. Lines are judged on keys alone, so the
+    stored table's other columns are read only by whoever applies the changes.
     """
 
-    delivered: Delivered
-    outcomes: DataFrame
-    changes: DataFrame
+    def __init__(
+        self,
+        delivered: Delivered,
+        stored: DataFrame,
+        judged: DataFrame,
+        clock: datetime,
+        patching: Patching = Patching(),
+        numbered: Column | None = None,
+    ):
+        self.delivered = delivered
+        self.judged = checkpoint(judged)
+        self._stored = stored
+        self._clock = clock
+        self._patching = patching
+        self._numbered = _in_the_running() if numbered is None else numbered
 
     @cached_property
-    def _tally(self) -> list[tuple[str, str | None, int]]:
-        return self.outcomes.groupBy(ACTION, REASON).count().collect()
+    def _tally(self) -> list[Row]:
+        """One pass for all that must be known: lines per outcome, how many lack an id, and the largest id of all."""
+        lines = self.judged.select(ACTION, REASON, ID, (F.isnull(ID) & self._numbered).alias("unnumbered"))
+        measures = F.count("*").alias("lines"), F.count_if("unnumbered").alias("unnumbered"), F.max(ID).alias(ID)
+        return union_all([lines, self._stored.select(ID)]).groupBy(ACTION, REASON).agg(*measures).collect()
+
+    @property
+    def _new_ids(self) -> range:
+        first = 1 + max((row[ID] for row in self._tally if row[ID] is not None), default=0)
+        return range(first, first + sum(row.unnumbered for row in self._tally))
 
     def count(self, action: str, reason: str | None = None) -> int:
         """The number of lines with this action, and with this reason if one is given."""
-        return sum(lines for found, why, lines in self._tally if found == action and reason in (None, why))
+        return sum(row.lines for row in self._tally if row[ACTION] == action and reason in (None, row[REASON]))
 
     def counts(self) -> dict[str, int]:
         """The number of lines per action."""
         return {action: self.count(action) for action in ACTIONS}
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """The ``judged`` lines with their final ``id``. New ids follow the largest that is stored or on any line."""
+        return assign_ids(self.judged, SEQ, self._new_ids.start - 1, self._numbered, len(self._new_ids))
+
+    @property
+    def claimed_ids(self) -> DataFrame:
+        """The final ids of the lines that are given one, without working out which line gets which."""
+        brought = self.judged.where(self._numbered & F.isnotnull(ID)).select(ID)
+        return brought.union(brought.sparkSession.range(self._new_ids.start, self._new_ids.stop))
+
     @property
     def accepted(self) -> DataFrame:
         """The outcomes that insert or update a row."""
         return self.outcomes.where(_in_the_running())
 
+    @property
+    def new_rows(self) -> DataFrame:
+        """The rows to insert, as they would be stored."""
+        spec = self.delivered.spec
+        cells = [column.name for column in spec.cells if column.name != ID]
+        return as_new_rows(self._per_id(self.accepted.where(F.isnull(STORED)), cells), spec, self._clock)
+
     @property
     def updated_ids(self) -> DataFrame:
-        """The ids that lines update. If they are few, the stored table need not be shuffled to find their rows."""
-        ids = self.outcomes.where(F.col(ACTION) == UPDATED).select(ID)
+        """The stored ids that lines update. If they are few, the table need not be shuffled to find their rows."""
+        ids = self._updates().select(ID)
         return F.broadcast(ids) if fits_broadcast(ids.sparkSession, self.count(UPDATED)) else ids.distinct()
 
+    @property
+    def replaced(self) -> DataFrame:
+        """The stored rows that lines update, each with what they deliver as the struct ``_patch``."""
+        return self._stored.join(self._patches(), ID)
+
+    def patched(self, stored: DataFrame) -> DataFrame:
+        """Some or all of the stored rows, as they would be afterwards."""
+        return self._applied(stored.join(self._patches(), ID, "left"))
+
+    @property
+    def changes(self) -> DataFrame:
+        """The inserted and updated rows, as they would be stored."""
+        return self.new_rows.unionByName(self._applied(self.replaced)) if self.count(UPDATED) else self.new_rows
+
     @property
     def rejects(self) -> DataFrame:
         """The rejected lines exactly as delivered, with the reason in ``motivo``."""
         lines = rename_headers(self.delivered.lines, self.delivered.spec.header_aliases).drop("motivo")
-        reasons = self.outcomes.where(F.col(ACTION) == REJECTED).select(SEQ, F.col(REASON).alias("motivo"))
+        reasons = self.judged.where(F.col(ACTION) == REJECTED).select(SEQ, F.col(REASON).alias("motivo"))
         if fits_broadcast(lines.sparkSession, self.count(REJECTED), _SEQ_AND_REASON_BYTES):
             reasons = F.broadcast(reasons)
         return lines.join(reasons, SEQ).select(*map(named, lines.columns), "motivo")
 
+    def _updates(self) -> DataFrame:
+        return self.judged.where(_in_the_running() & F.isnotnull(STORED))
+
+    def _per_id(self, lines: DataFrame, cells: Sequence[str]) -> DataFrame:
+        """Only sparse lines can share an id; the last cell that is not null holds."""
+        if not self._patching.sparse:
+            return lines.select(ID, *cells)
+        latest = (F.max_by(name, F.when(F.isnotnull(name), F.col(SEQ))).alias(name) for name in cells)
+        return lines.groupBy(ID).agg(*latest)
+
+    def _patches(self) -> DataFrame:
+        cells, spec = self._patching.columns, self.delivered.spec
+        patches = self._per_id(self._updates(), cells).select(ID, F.struct(*cells).alias(PATCH))
+        widest = sum(spec[name].max_bytes for name in (ID, *cells))
+        return F.broadcast(patches) if fits_broadcast(patches.sparkSession, self.count(UPDATED), widest) else patches
+
+    def _applied(self, rows: DataFrame) -> DataFrame:
+        def value(name: str) -> Column:
+            new = F.col(PATCH)[name]
+            return F.when(F.isnotnull(new if self._patching.sparse else F.col(PATCH)), new).otherwise(F.col(name))
+
+        return rows.withColumns({name: value(name) for name in self._patching.columns}).drop(PATCH)
+
 
 def insert_if_missing(
     tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime, orphans: OrphanRule
@@ -114,14 +195,14 @@ def insert_if_missing(
     candidate, valid or not. Every candidate gets an id, and is rejected if it breaks any declared rule.
     """
     spec, stored = delivered.spec, tables[delivered.spec.name]
-    rows = _with_stored_row(delivered, look_up_parents(delivered, spec.foreign_keys, tables), stored.select(ID))
+    rows = _with_stored_flag(delivered, look_up_parents(delivered, spec.foreign_keys, tables), stored)
     rows = _rule_out(rows, F.when(orphans.applies(), ORPHAN), _nothing_new(spec))
     rows = _rule_out_taken_keys(delivered, _rule_out_repeated_ids(delivered, rows), stored)
     rows = _rule_out(rows, value_fault(spec), _dangling_key(spec))
-    return _inserting(delivered, _with_action(rows), stored, clock, numbered=is_candidate())
+    return Merge(delivered, stored, _with_action(rows), clock, numbered=_is_candidate())
 
 
-def is_candidate() -> Column:
+def _is_candidate() -> Column:
     """Whether an outcome of ``insert_if_missing`` stands for a new row, valid or not."""
     return _in_the_running() | ~F.col(REASON).isin(ORPHAN, *SKIP_REASONS)
 
@@ -133,11 +214,10 @@ def insert_or_quarantine(tables: Mapping[str, DataFrame], delivered: Delivered,
     line of an id is rejected, not skipped, since it may be another row with a mistyped id.
     """
     spec, stored = delivered.spec, tables[delivered.spec.name]
-    rows = _with_stored_row(delivered, look_up_parents(delivered, spec.foreign_keys, tables), stored.select(ID))
+    rows = _with_stored_flag(delivered, look_up_parents(delivered, spec.foreign_keys, tables), stored)
     rows = _rule_out(rows, _nothing_new(spec), value_fault(spec), _dangling_key(spec))
     rows = _rule_out_taken_keys(delivered, _rule_out_repeated_ids(delivered, rows), stored)
-    rows = _with_action(rows, harmless=(BLANK, ALREADY_STORED))
-    return _inserting(delivered, rows, stored, clock, numbered=_in_the_running())
+    return Merge(delivered, stored, _with_action(rows, harmless=(BLANK, ALREADY_STORED)), clock)
 
 
 def append_first_valid(tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime) -> Merge:
@@ -146,9 +226,9 @@ def append_first_valid(tables: Mapping[str, DataFrame], delivered: Delivered, cl
     if spec.unique_key or spec.foreign_keys:
         raise ValueError(f"{spec.name} has keys to check; use insert_or_quarantine")
     valid = value_fault(spec).isNull()
-    rows = _with_stored_row(delivered, _with_first_of_id(delivered, delivered.rows, valid), stored.select(ID))
+    rows = _with_stored_flag(delivered, _with_first_of_id(delivered, delivered.rows, valid), stored)
     rows = _rule_out(rows, _nothing_new(spec), F.when(_follows_first(), REPEATED), F.when(~valid, BAD_VALUE))
-    return _inserting(delivered, _with_action(rows), stored, clock, numbered=_in_the_running())
+    return Merge(delivered, stored, _with_action(rows), clock)
 
 
 def upsert_patch(tables: Mapping[str, DataFrame], delivered: Delivered, clock: datetime) -> Merge:
@@ -161,7 +241,7 @@ def upsert_patch(tables: Mapping[str, DataFrame], delivered: Delivered, clock: d
     needed = [column for column in spec.cells if column.required and not column.parent]
     if spec.unique_key and any(not column.unique for column in needed):
         raise ValueError(f"{spec.name}: with a unique key, no other value may be required")
-    kept = [column.name for column in spec.columns if not column.is_identifier]
+    cells = [column.name for column in spec.cells if column.name != ID]
 
     rows = _rule_out(
         look_up_parents(delivered, spec.foreign_keys, tables),
@@ -170,21 +250,10 @@ def upsert_patch(tables: Mapping[str, DataFrame], delivered: Delivered, clock: d
     )
     rows = _rule_out_taken_keys(delivered, rows, stored)
     can_insert = _in_the_running() & all_of(F.isnotnull(column.name) for column in needed)
-    rows = _with_stored_row(delivered, _with_first_of_id(delivered, rows, can_insert), stored.select(ID, *kept))
+    rows = _with_stored_flag(delivered, _with_first_of_id(delivered, rows, can_insert), stored)
     exists = F.isnotnull(STORED) | _follows_first()
     rows = _with_action(_rule_out(rows, F.when(~exists & ~can_insert, BAD_VALUE)), updates=exists)
-    outcomes = assign_ids(rows, SEQ, delivered.last_id(stored), _in_the_running())
-    return Merge(delivered, outcomes, _patched_rows(outcomes.where(_in_the_running()), spec, kept, clock))
-
-
-def _patched_rows(accepted: DataFrame, spec: TableSpec, kept: Sequence[str], clock: datetime) -> DataFrame:
-    """Per id and column: the last non-null cell, else the stored value, else the default."""
-    cells = [column.name for column in spec.cells if column.name != ID]
-    latest = (F.max_by(name, F.when(F.isnotnull(name), F.col(SEQ))).alias(name) for name in cells)
-    folded = accepted.groupBy(ID).agg(*latest, F.any_value(STORED).alias(STORED))
-    before = {name: F.col(f"{STORED}.{name}") for name in kept}
-    patched = {name: F.coalesce(name, old) if name in cells else old for name, old in before.items()}
-    return as_new_rows(folded.withColumns(patched), spec, clock)
+    return Merge(delivered, stored, rows, clock, Patching(cells, sparse=True))
 
 
 def merge_by_natural_key(
@@ -194,7 +263,7 @@ def merge_by_natural_key(
 
     Only the first line of each exactly equal key is looked at, so a bad first line hides a good second one. No
     default stands in for a missing cell. Delivered ids are ignored: new rows are numbered after the stored ones,
-    and the outcomes keep the ignored id in ``_delivered_id`` and the matched row in ``_stored``.
+    and the outcomes keep the ignored id in ``_delivered_id``.
     """
     spec, stored = delivered.spec, tables[delivered.spec.name]
     key, cells = spec.unique_key.name, [column.name for column in spec.cells]
@@ -219,7 +288,7 @@ def merge_by_natural_key(
         _first_update=F.col(SEQ),
         _first_insert=F.when(can_insert, F.col(SEQ)),
     )
-    by_key = stored.select(match_key(F.col(key)).alias(MATCH_KEY), F.struct(*spec.names).alias(STORED))
+    by_key = stored.select(match_key(F.col(key)).alias(MATCH_KEY), F.col(ID).alias(STORED))
     matched = F.isnotnull(STORED)
     winner = F.when(matched, F.col("_first_update")).otherwise(F.col("_first_insert"))
     rows = _rule_out(
@@ -227,12 +296,8 @@ def merge_by_natural_key(
         F.when(~matched & ~can_insert, BAD_VALUE),
         F.when(F.col(SEQ) > winner, KEY_TAKEN),
     )
-    rows = _with_action(rows.withColumns({DELIVERED_ID: F.col(ID), ID: F.col(f"{STORED}.{ID}")}), updates=matched)
-    outcomes = assign_ids(rows, SEQ, largest_id(stored), _in_the_running())
-
-    before = {name: F.col(f"{STORED}.{name}") for name in spec.names if name not in overwrite}
-    kept = {name: F.coalesce(old, name) if name in cells else old for name, old in before.items()}
-    return Merge(delivered, outcomes, as_new_rows(outcomes.where(_in_the_running()).withColumns(kept), spec, clock))
+    rows = _with_action(rows.withColumns({DELIVERED_ID: F.col(ID), ID: F.col(STORED)}), updates=matched)
+    return Merge(delivered, stored, rows, clock, Patching(overwrite))
 
 
 def with_key_holder(delivered: Delivered, rows: DataFrame, stored: DataFrame, eligible: Column) -> DataFrame:
@@ -273,8 +338,8 @@ def _dangling_key(spec: TableSpec) -> Column:
     return F.when(any_of(dangles(key.name) for key in spec.foreign_keys), BAD_PARENT)
 
 
-def _with_stored_row(delivered: Delivered, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return delivered.look_up(rows, stored.select(ID, F.struct(*stored.columns).alias(STORED)), ID)
+def _with_stored_flag(delivered: Delivered, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return delivered.look_up(rows, stored.select(ID, F.lit(True).alias(STORED)), ID)
 
 
 def _with_first_of_id(delivered: Delivered, rows: DataFrame, eligible: Column) -> DataFrame:
@@ -303,8 +368,3 @@ def _with_action(rows: DataFrame, updates: Column | bool = False, harmless: Sequ
     """Skip the lines ruled out for a ``harmless`` reason and reject the others. The rest update or insert."""
     unused = F.when(F.col(REASON).isin(*harmless), SKIPPED).when(F.isnotnull(REASON), REJECTED)
     return rows.withColumn(ACTION, unused.when(F.lit(updates), UPDATED).otherwise(INSERTED))
-
-
-def _inserting(delivered: Delivered, rows: DataFrame, stored: DataFrame, clock: datetime, numbered: Column) -> Merge:
-    outcomes = assign_ids(rows, SEQ, delivered.last_id(stored), numbered)
-    return Merge(delivered, outcomes, as_new_rows(outcomes.where(_in_the_running()), delivered.spec, clock))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions.measures import or_zero
 from flightops.functions.times import MICROSECOND, slot
-from flightops.operators.groups import Groups, join_summary, union_all
+from flightops.operators.groups import Groups, fits_one_task, join_summary, union_all
 from flightops.schema import ID
 from flightops.sources.literals import literal_numbers
 from flightops.storage.scratch import checkpoint
@@ -32,30 +32,46 @@ def largest_id(table: DataFrame, also: int | None = None) -> int:
     return table.agg(or_zero(F.greatest(F.max(ID), F.lit(also)))).first()[0]
 
 
-def number_rows(rows: DataFrame, order: str, name: str, where: Column | None = None) -> DataFrame:
-    """Add column ``name``, which counts from 1 along the unique column ``order``.
+def number_rows(rows: DataFrame, order: str, name: str, where: Column, count: int | None = None) -> DataFrame:
+    """Add column ``name``, which counts the rows that meet ``where`` from 1 along the unique column ``order``.
 
-    Rows that fail ``where`` are kept, with null. The result is checkpointed, so numbers never change on a retry.
+    The other rows are kept, with null, and are not shuffled. If ``rows`` are checkpointed already, pass the ``count``
+    of those to be numbered. Numbers never change on a retry.
     """
-    counted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    placed = checkpoint(
-        rows.withColumn("_counted", counted)
-        .repartitionByRange(order)
-        .sortWithinPartitions(F.desc("_counted"), order)
-        .withColumn("_place", F.monotonically_increasing_id())
-    )
+    flagged = rows.withColumn("_counted", F.coalesce(where, F.lit(False)))
+    if count is None:
+        flagged = checkpoint(flagged)
+        count = flagged.where("_counted").count()
+    if not count:
+        return flagged.drop("_counted").withColumn(name, F.lit(None).cast("bigint"))
+    counted = flagged.where("_counted")
+    if fits_one_task(rows.sparkSession, count):
+        in_one_task = F.row_number().over(Window.partitionBy("_counted").orderBy(order))
+        numbered = counted.withColumn(name, in_one_task.cast("bigint"))
+    else:
+        numbered = _numbered_in_slices(counted, order, name)
+    return union_all([numbered, flagged.where("NOT _counted")]).drop("_counted")
+
+
+def _numbered_in_slices(rows: DataFrame, order: str, name: str) -> DataFrame:
+    in_order = rows.repartitionByRange(order).sortWithinPartitions(order)
+    placed = checkpoint(in_order.withColumn("_place", F.monotonically_increasing_id()))
     part = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.where("_counted").groupBy(part).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first = F.get(literal_numbers(firsts), part)
-    number = first + F.col("_place") % (1 << _ROW_BITS)
-    return placed.withColumn(name, F.when(F.col("_counted"), number)).drop("_counted", "_place")
+    sizes = dict(placed.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=1)
+    number = F.get(literal_numbers(firsts), part) + F.col("_place") % (1 << _ROW_BITS)
+    return placed.withColumn(name, number).drop("_place")
+
 
+def assign_ids(
+    rows: DataFrame, order: str, after: int, where: Column | None = None, count: int | None = None
+) -> DataFrame:
+    """Fill the null ``id`` of rows that meet ``where`` with consecutive numbers above ``after``, along ``order``.
 
-def assign_ids(rows: DataFrame, order: str, after: int, where: Column | None = None) -> DataFrame:
-    """Fill the null ``id`` of rows that meet ``where`` with consecutive numbers above ``after``, along ``order``."""
+    ``count`` is as for ``number_rows``.
+    """
     missing = F.col(ID).isNull()
-    numbered = number_rows(rows, order, "_number", missing if where is None else missing & where)
+    numbered = number_rows(rows, order, "_number", missing if where is None else missing & where, count)
     return numbered.withColumn(ID, F.coalesce(ID, F.col("_number") + after)).drop("_number")
 
 

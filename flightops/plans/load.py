@@ -7,20 +7,20 @@ name therefore finds each phase either finished or not begun.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from flightops.dictionary.profile import row_counts
+from flightops.dictionary.profile import count_rows
 from flightops.operators.conform import SEQ
-from flightops.operators.merge import ACTIONS, INSERTED, REJECTED, UPDATED
+from flightops.operators.merge import ACTIONS, INSERTED, REJECTED, UPDATED, Merge
 from flightops.plans.phases import Delivery, Phase
-from flightops.schema import ID
 from flightops.session import in_parallel, run_together
 from flightops.sources.csv import read_csv, write_csv, write_summary_csv
+from flightops.sources.text_files import Damage
 from flightops.storage import files
 from flightops.storage.database import Database, Tables, Transaction
 
@@ -32,6 +32,7 @@ _REPORT = (
     "tabla string, leidas bigint, insertadas bigint, actualizadas bigint, saltadas bigint, rechazadas bigint, "
     "filas_final bigint, confirmado boolean"
 )
+_DAMAGED_FILES = "tabla string, archivo string, motivo string"
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class PhaseRecord:
 
 
 class Load:
-    """One load into ``database``, which writes ``rechazos/<table>/`` and ``informe/`` under ``<output>/<name>/``.
+    """One load into ``database``. It writes ``rechazos/``, ``ilegibles/`` and ``informe/`` under ``<output>/<name>/``.
 
     To finish a stopped load, use its ``name`` again; it then keeps the clock it began with. Without a name, the
     load is a new one.
@@ -92,15 +93,19 @@ class Load:
         folder = f"{self.folder}/rechazos"
         return {table: f"{folder}/{table}" for table in files.names_in(self._spark, folder)}
 
+    def record_damage(self, damage: Mapping[str, Sequence[Damage]]) -> None:
+        """List each table's damaged files in ``ilegibles/``, if there are any. A restart adds a list of its own."""
+        found = [(table, *entry) for table, entries in damage.items() for entry in entries]
+        if found:
+            self._publish_summary(found, _DAMAGED_FILES, f"{self.folder}/ilegibles/{files.unique_name('lectura')}")
+
     def finish(self, lines_read: Mapping[str, int] | None = None) -> DataFrame:
         """Write the count report, once, and return it. ``lines_read`` also covers tables that no phase reached."""
         records = self.finished_phases().values()
         self._publish_rejects(records)
         report = f"{self.folder}/informe"
         if not files.exists(self._spark, report):
-            staging = files.staging_path(self.folder)
-            write_summary_csv(self._spark, self._report(records, lines_read or {}), _REPORT, staging)
-            files.publish(self._spark, staging, report)
+            self._publish_summary(self._report(records, lines_read or {}), _REPORT, report)
         return read_csv(self._spark, [report], _REPORT)
 
     @property
@@ -113,9 +118,14 @@ class Load:
             for table, lines in record.counts.items():
                 counts[table] = [sum(lines.values()), *(lines[action] if record.confirmed else 0 for action in ACTIONS)]
         tables, confirmed = self.database.snapshot(), self.confirmed
-        final = dict(row_counts(tables, counts).collect())
+        final = count_rows(tables, counts)
         return [(table, *counts[table], final[table], confirmed) for table in tables if table in counts]
 
+    def _publish_summary(self, rows: Sequence[Sequence], ddl: str, path: str) -> None:
+        staging = files.staging_path(self.folder)
+        write_summary_csv(self._spark, rows, ddl, staging)
+        files.publish(self._spark, staging, path)
+
     def _publish_rejects(self, records: Iterable[PhaseRecord]) -> None:
         for staging in (record.staged_rejects for record in records):
             for table in files.names_in(self._spark, staging):
@@ -125,10 +135,15 @@ class Load:
 def _writes(phase: Phase, changes: Transaction, reject_folder: str) -> Iterator[Callable[[], None]]:
     """The independent writes of a phase. A table without changes, or without rejects, has none of that kind."""
     for table, merge in phase.merges.items():
-        if phase.confirmed and merge.count(UPDATED):
-            yield partial(changes.upsert, table, merge.changes, [ID], replacing=merge.updated_ids)
-        elif phase.confirmed and merge.count(INSERTED):
-            yield partial(changes.append, table, merge.changes)
+        if phase.confirmed:
+            yield partial(_store, changes, table, merge)
         if merge.count(REJECTED):
             in_few_files = merge.rejects.hint("rebalance").sortWithinPartitions(SEQ)
             yield partial(write_csv, in_few_files, f"{reject_folder}/{table}")
+
+
+def _store(changes: Transaction, table: str, merge: Merge) -> None:
+    if merge.count(UPDATED):
+        changes.update(table, merge.updated_ids, merge.patched)
+    if merge.count(INSERTED):
+        changes.append(table, merge.new_rows)

@@ -1,13 +1,17 @@
-"""Moving the tables of a relational database into a Parquet database."""
+"""Moving tables into a Parquet database: from a relational one, or from one with another schema."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from flightops.operators.conform import as_new_rows
+from flightops.schema import Schema
+from flightops.session import in_parallel
 from flightops.sources.jdbc import Connection, read_table
-from flightops.storage.database import Database
+from flightops.storage.database import Database, Snapshot
 
 
 def import_tables(database: Database, connection: Connection, tables: Iterable[str] | None = None) -> None:
@@ -22,3 +26,21 @@ def import_tables(database: Database, connection: Connection, tables: Iterable[s
             changes.replace(
                 spec.name, rows.select(*(F.col(c.name).cast(c.spark_type).alias(c.name) for c in spec.columns))
             )
+
+
+def copy_with_schema(
+    tables: Snapshot, root: str, schema: Schema, clock: datetime, renamed: Mapping[str, Mapping[str, str]] | None = None
+) -> Database:
+    """Copy the tables that ``schema`` declares into a new database at ``root``, which keeps that schema.
+
+    ``renamed`` gives, per table, the new names of old columns. A new column takes its default, or null.
+    """
+    database = Database.create(tables.spark, root, schema)
+    with database.transaction() as changes:
+
+        def copy(table: str) -> None:
+            rows = tables[table].withColumnsRenamed(dict((renamed or {}).get(table, {})))
+            changes.replace(table, as_new_rows(rows, schema[table], clock))
+
+        in_parallel(copy, (table for table in schema if table in tables))
+    return database

@@ -7,7 +7,7 @@ from collections import ChainMap
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightops.operators.merge import STORED, Merge
+from flightops.operators.merge import PATCH, Merge
 from flightops.reports.views import flight_occupancy
 from flightops.storage.database import Database
 from flightops.storage.scratch import checkpoint
@@ -23,9 +23,9 @@ def store_occupancy(database: Database) -> None:
 
 def affected_flights(merge: Merge) -> DataFrame:
     """The ``vuelo_id`` of every flight that gains a ticket or loses one to a rebooking."""
-    old, new = F.col(f"{STORED}.vuelo_id"), F.col("vuelo_id")
-    moved = merge.accepted.where(~old.eqNullSafe(new))
-    return moved.select(F.explode(F.array(old, new)).alias("vuelo_id")).dropna().distinct()
+    old, new = F.col("vuelo_id"), F.col(PATCH)["vuelo_id"]
+    rebooked = merge.replaced.where(old != new).select(F.explode(F.array(old, new)))
+    return merge.new_rows.select("vuelo_id").union(rebooked).distinct()
 
 
 def refresh_occupancy(database: Database, flights: DataFrame) -> DataFrame:

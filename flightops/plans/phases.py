@@ -20,11 +20,10 @@ from flightops.operators.merge import (
     append_first_valid,
     insert_if_missing,
     insert_or_quarantine,
-    is_candidate,
     merge_by_natural_key,
     upsert_patch,
 )
-from flightops.schema import ID, TableSpec
+from flightops.schema import ID, Schema, TableSpec
 from flightops.session import in_parallel
 from flightops.storage.database import Tables
 
@@ -52,9 +51,11 @@ class Phase:
     confirmed: bool = True
 
 
-def read_delivery(sources: Mapping[str, DataFrame]) -> Delivery:
-    """Read each table's lines by its declared types."""
-    return in_parallel(lambda table: Delivered(sources[table], SCHEMA[table]), sources)
+def read_delivery(
+    sources: Mapping[str, DataFrame], schema: Schema = SCHEMA, sizes: Mapping[str, int] | None = None
+) -> Delivery:
+    """Read each table's lines by the types that ``schema`` declares. Pass their ``sizes`` if they are known."""
+    return in_parallel(lambda table: Delivered(sources[table], schema[table], (sizes or {}).get(table)), sources)
 
 
 def master_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phase:
@@ -66,7 +67,7 @@ def master_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phase:
     def judge(table: str) -> Merge:
         known = ChainMap({parent: known_ids[parent] for parent in parents[table]}, tables)
         merge = insert_if_missing(known, delivery[table], clock, ORPHAN_RULES.get(table, OrphanRule()))
-        known_ids[table] = tables[table].select(ID).union(merge.outcomes.where(is_candidate()).select(ID))
+        known_ids[table] = tables[table].select(ID).union(merge.claimed_ids)
         return merge
 
     merges = in_parallel(judge, specs, after=parents)
@@ -97,7 +98,7 @@ def related_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phase:
     """Upsert passes, bags and boardings, and append audit entries. A bad line costs only itself."""
 
     def judge(spec: TableSpec) -> Merge:
-        merge = append_first_valid if spec is AUDIT_LOG else upsert_patch
+        merge = append_first_valid if spec.name == AUDIT_LOG.name else upsert_patch
         return merge(tables, delivery[spec.name], clock)
 
     merges = in_parallel(judge, _loadable(RELATED, tables, delivery))
@@ -116,9 +117,9 @@ def screening_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phas
 
 
 def _loadable(specs: Iterable[TableSpec], tables: Tables, delivery: Delivery) -> list[TableSpec]:
-    """The delivered tables that the database declares, along with all their parents."""
+    """Those of the tables that are delivered and that the database has, along with all their parents, as it has them."""
     found = []
-    for spec in (spec for spec in specs if spec.name in delivery):
+    for spec in (delivery[spec.name].spec for spec in specs if spec.name in delivery):
         missing = {spec.name, *(key.parent for key in spec.foreign_keys)}.difference(tables)
         if missing:
             log.warning("Skipping %s: the database has no table %s", spec.name, ", ".join(sorted(missing)))

@@ -20,7 +20,7 @@ from flightops.operators.conform import (
 )
 from flightops.operators.foreign_keys import OrphanRule, drop_orphans, split_strict
 from flightops.operators.merge import Delivered, insert_if_missing, upsert_patch
-from flightops.operators.ordered import assign_ids
+from flightops.operators.ordered import assign_ids, largest_id
 from flightops.plans import phases
 from flightops.plans.queries import ticket_merge
 from flightops.presets import CLOCK
@@ -107,8 +107,9 @@ def bag_lines_by_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_boarding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id each boarding line would have if all of them were accepted."""
-    delivered = Delivered(landed_lines(spark, data_dir, BOARDING), BOARDING.only(ID))
-    return assign_ids(delivered.rows, SEQ, delivered.last_id(open_tables(spark, data_dir)[BOARDING.name]))
+    lines = _typed(spark, data_dir, BOARDING).select(SEQ, ID)
+    known = open_tables(spark, data_dir)[BOARDING.name].select(ID).union(lines.select(ID))
+    return assign_ids(lines, SEQ, largest_id(known))
 
 
 def passengers_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,25 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from flightops import open_tables
-from flightops.airport import SCHEMA
+from flightops import Database, open_tables
+from flightops.airport import SCHEMA, TICKET
 from flightops.operators.batch import Batch
 from flightops.operators.conform import cast_to_schema
-from flightops.operators.groups import Groups, join_summary, with_group_minimum
+from flightops.operators.groups import Groups, join_summary, salted_join, with_group_minimum
 from flightops.operators.ordered import Earlier, running
-from flightops.reports import bookings, procedures, sql_api, views
+from flightops.plans import phases
+from flightops.plans.load import Load
+from flightops.presets import CLOCK
+from flightops.reports import bookings, common, ground, listings, procedures, sql_api, views
 from flightops.sources.delivery import landed_lines
 from flightops.sources.literals import literal_rows
 from tests.support.fixtures import SPREAD_OUT, settings
 from tests.support.plans import assert_scalable, plan_of
-from tests.support.tables import assert_same_rows, tuples
+from tests.support.tables import assert_same_rows, row, tuples, write_tables
 
 ROWS = 60_000
 
@@ -63,6 +67,53 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, one_hot_key):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.fixture(scope="module")
+def hot_passenger_dir(tmp_path_factory):
+    """A third of the tickets are one passenger's, and each ticket has a scan and a lost bag."""
+    numbers = range(1, 66_001)
+    tables = {name: [row(name, 1)] for name in SCHEMA}
+    tables["pasajero"] = [row("pasajero", n) for n in range(1, 1001)]
+    tables["ticket_aereo"] = [row("ticket_aereo", n, pasajero_id=1 + n % 1000 if n % 3 else 1) for n in numbers]
+    for name in ("embarque", "equipaje"):
+        tables[name] = [row(name, n, ticket_aereo_id=n, estado="PERDIDO") for n in numbers]
+    return write_tables(tmp_path_factory.mktemp("hot"), tables)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda spark, folder: views.ticket_manifest(open_tables(spark, folder)),
+        lambda spark, folder: views.boarding_detail(open_tables(spark, folder)),
+        lambda spark, folder: procedures.flight_stats(open_tables(spark, folder)),
+        lambda spark, folder: ground.flight_closeout(open_tables(spark, folder), CLOCK),
+        lambda spark, folder: ground.lost_baggage_claims(open_tables(spark, folder)),
+        listings.bag_owners,
+    ],
+    ids=["manifest", "boardings", "statistics", "close-out", "claims", "bag owners"],
+)
+def test_reports_spread_a_hot_passenger_without_adaptive_execution(spark, hot_passenger_dir, monkeypatch, report):
+    joins = []
+    monkeypatch.setattr(common, "salted_join", lambda *arguments: joins.append(salted_join(*arguments)) or joins[-1])
+    unaided = {**SPREAD_OUT, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"}
+    with settings(spark, unaided):
+        report(spark, hot_passenger_dir)
+        [joined] = joins
+        per_task = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 66_000 and max(per_task) < 66_000 / 8
+
+
+def test_a_ticket_load_reads_whole_stored_rows_once(spark, sample_dir, tmp_path, monkeypatch):
+    plans, checkpoint, write = [], DataFrame.checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    load = Load(Database(spark, sample_dir).branch(str(tmp_path / "db")), str(tmp_path), CLOCK)
+    with settings(spark, {**SPREAD_OUT, "spark.sql.maxMetadataStringLength": "1000"}):
+        delivery = phases.read_delivery({TICKET.name: landed_lines(spark, sample_dir, TICKET)})
+        assert load.run_phase("tickets", phases.ticket_phase, delivery).merges[TICKET.name].count("actualizada")
+    columns_read = re.findall(r"ticket_aereo\.parquet\].*ReadSchema: struct<(.*)>", "\n".join(plans))
+    assert sorted(len(columns.split(",")) for columns in columns_read) == [2, len(TICKET.columns)]
+
+
 @pytest.mark.parametrize("lines, broadcast", [(100, True), (200, False)])
 def test_batch_keys_are_broadcast_only_within_the_threshold(spark, lines, broadcast):
     batch, table = Batch(spark.range(-1, lines - 1)), spark.range(ROWS).withColumn("value", -F.col("id"))
