@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flightops.functions.measures import all_of, or_zero, ratio
 from flightops.functions.text import fingerprint, match_key
 from flightops.functions.times import MICROSECOND, slot
+from flightops.operators.conform import named
 from flightops.operators.foreign_keys import measure_foreign_keys
 from flightops.operators.groups import union_all
 from flightops.schema import ID, NOW, ColumnSpec
@@ -29,20 +30,51 @@ def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
     return union_all(tables[name].agg(F.lit(name).alias("tabla"), F.count("*").alias("filas")) for name in names)
 
 
-def describe_tables(database: Snapshot) -> DataFrame:
-    """Rows and size of each table. ``total_kb`` adds the markers and checksums that lie beside the data files."""
-    spark = database.spark
-    sizes = []
-    for name in database.schema:
-        paths = database.layouts[name].paths
+def count_rows(tables: Tables, names: Iterable[str]) -> dict[str, int]:
+    """``row_counts`` as a dictionary, from one job for all tables."""
+    counts = dict.fromkeys(names, 0)
+    labels = union_all(tables[name].select(F.lit(name).alias("tabla")) for name in counts)
+    return counts | dict(labels.groupBy("tabla").count().collect())
+
+
+def describe_tables(database: Snapshot, names: Iterable[str] | None = None) -> DataFrame:
+    """Rows and size of the named tables, by default the declared ones.
+
+    ``total_kb`` adds the markers and checksums that lie beside the data files.
+    """
+    spark, sizes = database.spark, []
+    for name, rows in count_rows(database, names or database.schema).items():
+        paths = [*database.layouts[name].paths, *database.layouts[name].patches]
         data_bytes = sum(files.data_bytes(spark, path) for path in paths)
-        sizes.append((name, data_bytes, sum(files.total_bytes(spark, path) for path in paths)))
+        sizes.append((name, rows, data_bytes, sum(files.total_bytes(spark, path) for path in paths)))
     kilobytes = (ratio(F.col(size), F.lit(_KILOBYTE)).cast("double").alias(f"{size}_kb") for size in ("datos", "total"))
-    return (
-        row_counts(database, database.schema)
-        .join(literal_rows(spark, sizes, "tabla string, datos bigint, total bigint"), "tabla")
-        .select("tabla", F.col("filas").alias("filas_aprox"), *kilobytes)
-    )
+    measured = literal_rows(spark, sizes, "tabla string, filas_aprox bigint, datos bigint, total bigint")
+    return measured.select("tabla", "filas_aprox", *kilobytes)
+
+
+def describe_found_columns(database: Snapshot) -> DataFrame:
+    """Every column of every table that is there, declared or not, with its measured rows, nulls and longest text."""
+
+    def describe(table: str) -> DataFrame:
+        declared = database.schema[table].columns if table in database.schema else ()
+        roles = {column.name: _key_role(column) for column in declared}
+        profiles = (
+            F.struct(
+                F.lit(table).alias("tabla"),
+                F.lit(name).alias("columna"),
+                F.lit(position).alias("posicion"),
+                F.lit(kind).alias("tipo"),
+                F.lit(name in roles).alias("declarada"),
+                F.lit(roles.get(name)).cast("string").alias("tipo_clave"),
+                F.count("*").alias("filas"),
+                F.count_if(named(name).isNull()).alias("nulos"),
+                F.max(F.length(named(name) if kind == "string" else F.lit(None))).alias("longitud_observada"),
+            )
+            for position, (name, kind) in enumerate(database[table].dtypes, 1)
+        )
+        return database[table].agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    return union_all(map(describe, database))
 
 
 def describe_columns(database: Snapshot) -> DataFrame:
@@ -69,16 +101,16 @@ def describe_columns(database: Snapshot) -> DataFrame:
     return measured.join(declared, ["tabla", "columna"]).select(*declared.columns, "nulos", "longitud_observada")
 
 
-def _declaration(column: ColumnSpec) -> tuple:
-    key_role = extra = None
+def _key_role(column: ColumnSpec) -> str | None:
     if column.name == ID:
-        key_role, extra = "PRI", "auto_increment"
-    elif column.unique:
-        key_role = "UNI"
-    elif column.index or column.parent:
-        key_role = "MUL"
-    if column.default == NOW:
-        extra = "DEFAULT_GENERATED"
+        return "PRI"
+    if column.unique:
+        return "UNI"
+    return "MUL" if column.index or column.parent else None
+
+
+def _declaration(column: ColumnSpec) -> tuple:
+    extra = "auto_increment" if column.name == ID else "DEFAULT_GENERATED" if column.default == NOW else None
     return (
         column.name,
         column.declared,
@@ -87,7 +119,7 @@ def _declaration(column: ColumnSpec) -> tuple:
         _PRECISION.get(column.base_type),
         "YES" if column.nullable else "NO",
         None if column.default is None else str(column.default),
-        key_role,
+        _key_role(column),
         extra,
         column.comment,
     )

@@ -7,6 +7,7 @@ from flightops.airport import SCHEMA
 from flightops.dictionary import profile
 from flightops.dictionary.duckdb_sql import ROW_COUNTS, STORED_TABLES
 from flightops.dictionary.export import PER_TABLE, WORKBOOK, export_dictionary, exported_overview
+from flightops.sources.literals import literal_rows
 from flightops.sources.xlsx_format import decode_sheet
 from flightops.storage.exports import Export
 from tests.support.tables import assert_matches_sql, read_csv_files, run_sql, tuples
@@ -57,3 +58,20 @@ def test_a_new_export_replaces_the_old_one(spark, odd_dir, empty_dir, tmp_path):
     assert "tabla" not in per_table[0] and [cells[1] for cells in per_table[1:]] == SCHEMA["vuelo"].names
     sheet = decode_sheet(Path(export.parts()[WORKBOOK]).read_bytes(), "16_vuelo")
     assert [cells[:3] for cells in sheet] == [cells[:3] for cells in per_table]
+
+
+def test_undeclared_tables_are_described_on_request(spark, empty_dir, tmp_path):
+    database, export = Database(spark, empty_dir).branch(str(tmp_path / "db")), Export(spark, str(tmp_path / "out"))
+    with database.transaction() as changes:
+        changes.append("de_un_trabajo", spark.range(3))
+    literal_rows(spark, [("",), ("año ",), (None,)], "`a.b` string").write.parquet(f"{database.root}/suelta.parquet")
+
+    columns = export_dictionary(database.discover(), export, undeclared=True)
+
+    assert sorted(tuples(columns.where("NOT declarada"))) == [
+        ("de_un_trabajo", "id", 1, "bigint", False, None, 3, 0, None),
+        ("suelta", "a.b", 1, "string", False, None, 3, 1, 4),
+    ]
+    assert ("equipaje", "tag", 2, "string", True, "UNI", 0, 0, None) in tuples(columns)
+    assert len(read_csv_files(export.parts()["tablas"])[0]) == 1 + 14
+    assert read_csv_files(f"{export.parts()[PER_TABLE]}/tabla=suelta")[0][1][:2] == ["a.b", "1"]
