@@ -9,6 +9,7 @@ SYSTEM_OPERATOR = "SISTEMA"
 BOARDING_OK = "OK"
 BAG_LOST = "PERDIDO"
 FLIGHT_CANCELLED = "CANCELADO"
+TICKET_CANCELLED = "CANCELADO"
 
 _ID = ColumnSpec(ID, "bigint")
 _CREATED = ColumnSpec(CREATED, "datetime", default=NOW)

@@ -13,22 +13,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightops.airport import SCHEMA
 from flightops.dictionary.export import export_dictionary, exported_overview
 from flightops.dictionary.profile import describe_tables
 from flightops.functions.times import current_clock
-from flightops.plans import precheck, requests
-from flightops.plans.etl import load_and_document
+from flightops.plans import archive, precheck, repair, requests
+from flightops.plans.etl import load_and_apply_requests, load_and_document
+from flightops.plans.load import Load
 from flightops.plans.migrate import import_tables
 from flightops.reports import manifests, sql_api
 from flightops.session import build_session
-from flightops.sources.csv import read_csv_text
-from flightops.sources.delivery import as_lines, read_sources
+from flightops.sources.csv_text import read_csv_text
+from flightops.sources.delivery import as_lines, check_files, read_sources
 from flightops.sources.jdbc import Connection
 from flightops.storage.database import Database, open_tables
 from flightops.storage.exports import Export
 from flightops.streaming.jobs import JOBS
-from flightops.streaming.sink import table_or_empty
+from flightops.streaming.sink import BATCH_BYTES, table_or_empty
 
 _QUERY_MODULES = (
     "reports.queries",
@@ -41,10 +41,11 @@ _QUERY_MODULES = (
     "models.queries",
 )
 _CHECKS = {
-    "cells": lambda _, sources: precheck.check_cells(sources),
+    "cells": lambda _, sources, schema: precheck.check_cells(sources, schema),
     "references": precheck.check_foreign_keys,
     "keys": precheck.find_key_conflicts,
 }
+_REPAIRS = {"orphans": repair.quarantine_orphans, "doubles": repair.remove_double_loads}
 _SHOWN_ROWS = 30
 
 
@@ -65,9 +66,30 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_and_document(spark, args.source, args.database, args.output, args.clock, args.name)
 
 
+def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a delivery folder, then apply its flight and boarding requests. Their answers go to the output folder."""
+    load = Load(Database.create(spark, args.database), args.output, args.clock, args.name)
+    return load_and_apply_requests(load, args.source, args.counter).report
+
+
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Check a delivery folder's cells, references or unique keys, without loading it."""
-    return _CHECKS[args.check](open_tables(spark, args.database), read_sources(spark, args.source, SCHEMA))
+    """Check a delivery folder's files, cells, references or unique keys, without loading it."""
+    tables = open_tables(spark, args.database)
+    if args.check == "files":
+        return check_files(spark, args.source, tables.schema)
+    return _CHECKS[args.check](tables, read_sources(spark, args.source, tables.schema), tables.schema)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Quarantine orphan rows, or remove flights and boardings that are stored twice."""
+    return _REPAIRS[args.repair](Database(spark, args.database))
+
+
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move the flights before a day, with all that hangs on them, to the monthly archive."""
+    database = Database(spark, args.database)
+    archive.archive_flights(database, args.before)
+    return archive.whereabouts(database.snapshot())
 
 
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -80,6 +102,8 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
 def _dictionary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the data dictionary."""
     export = Export(spark, args.output)
+    if args.all_tables:
+        return export_dictionary(Database(spark, args.database).discover(), export, undeclared=True)
     export_dictionary(open_tables(spark, args.database), export)
     return exported_overview(export)
 
@@ -109,7 +133,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the Parquet files that have arrived since its last run, and show its table."""
     database, job = Database(spark, args.database), JOBS[args.job]
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.writer(database, args.folders).trigger(**trigger).start().awaitTermination()
+    job.writer(database, args.folders, args.batch_bytes).trigger(**trigger).start().awaitTermination()
     return table_or_empty(database.snapshot(), job.table, "sin_filas string")
 
 
@@ -143,20 +167,25 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    load = command(_load, "source", "output")
-    load.add_argument("--name", help="the load's name; give it again to finish a load that was stopped")
-    command(_check, "source").add_argument("check", choices=_CHECKS)
+    load, daily = (command(run, "source", "output") for run in (_load, _daily))
+    for loader in (load, daily):
+        loader.add_argument("--name", help="the load's name; give it again to finish a load that was stopped")
+    command(_check, "source").add_argument("check", choices=["files", *_CHECKS])
+    command(_repair).add_argument("repair", choices=_REPAIRS)
+    command(_archive).add_argument("before", type=date.fromisoformat)
     board = command(_board, "requests")
-    board.add_argument("--counter", type=int, default=0, help="the boarding counter before the first request")
-    for writer in (load, board, command(_register, "requests")):
+    for boarder in (daily, board):
+        boarder.add_argument("--counter", type=int, default=0, help="the boarding counter before the first request")
+    for writer in (load, daily, board, command(_register, "requests")):
         writer.add_argument("--clock", type=datetime.fromisoformat, default=current_clock(), help="default: now")
     command(_import, "connection").add_argument("--table", action="append", help="default: all declared tables")
-    command(_dictionary, "output")
+    command(_dictionary, "output").add_argument("--all-tables", action="store_true", help="include undeclared ones")
     command(_manifests, "output").add_argument("--date", type=date.fromisoformat, action="append")
     stream = command(_stream)
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("folders", nargs="+", help="where files arrive; bag_matches takes the bags', then the scans'")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="later files wait for the next batch")
     command(_unused)
     command(_sql, "statement")
     command(_query).add_argument("query", choices=sorted(ready_made_queries()), metavar="query", help="%(choices)s")
@@ -164,7 +193,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load stored nothing because its masters were invalid."""
+    """Run one command. The exit status is 1 if a load stored nothing for invalid masters or a lost source."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("flightops").setLevel(logging.INFO)
@@ -173,4 +202,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(args.save)
     else:
         result.show(_SHOWN_ROWS, truncate=False)
-    return int(args.run is _load and not result.first().confirmado)
+    return int(args.run in (_load, _daily) and not result.first().confirmado)

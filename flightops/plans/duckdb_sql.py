@@ -29,6 +29,7 @@ from flightops.functions.duckdb_sql import (
     typed_lines,
 )
 from flightops.plans.requests import BOARDING_REQUEST, FLIGHT_REQUEST
+from flightops.presets import ARCHIVE_BEFORE
 from flightops.reports.duckdb_sql import FLIGHT_OCCUPANCY
 from flightops.schema import CREATED, ID, ColumnSpec, TableSpec
 
@@ -54,9 +55,9 @@ class LoadSteps:
     ``motivo`` and final ``id``. ``confirmed`` is false once a master phase has failed, and nothing is stored then.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, tables: Mapping[str, str] = STORED_TABLES) -> None:
         self._steps: list[str] = []
-        self.tables = dict(STORED_TABLES)
+        self.tables = dict(tables)
         self.judged: dict[str, str] = {}
         self.confirmed = "true"
 
@@ -75,11 +76,11 @@ class LoadSteps:
                 for c in spec.foreign_keys
             }
             orphan = {
-                GATE: unknown.get("terminal_id"),
-                FLIGHT: " OR ".join(
+                GATE.name: unknown.get("terminal_id"),
+                FLIGHT.name: " OR ".join(
                     f"({test} AND {name} <> 0)" for name, test in unknown.items() if name != "puerta_id"
                 ),
-            }.get(spec, "false")
+            }.get(spec.name, "false")
             faults = ["missing", "mistyped", "too_long", *(f"({test})" for test in unknown.values())]
             if key:
                 folded = match_key(f"raw.{key.name}")
@@ -136,7 +137,7 @@ class LoadSteps:
 
     def related(self, specs: Iterable[TableSpec] = RELATED) -> LoadSteps:
         for spec in specs:
-            if spec is AUDIT_LOG:
+            if spec.name == AUDIT_LOG.name:
                 self._audit_entries()
             else:
                 self._upsert(spec)
@@ -485,3 +486,55 @@ PASSENGERS_TO_INSERT = (
 BAGS_TO_WRITE = f"SELECT * EXCLUDE (accion) FROM ({LOAD_BAGGAGE}) WHERE accion <> 'intacta'"
 
 TICKETS_TO_WRITE = f"SELECT * EXCLUDE (accion) FROM ({LOAD_TICKETS}) WHERE accion <> 'intacta'"
+
+
+def _orphans(spec: TableSpec) -> str:
+    """Two steps: the table's rows with their first ``finding``, and the ids that are kept."""
+    required = [key for key in spec.foreign_keys if not key.nullable]
+    tests = [
+        *(("huerfana", key, key.parent) for key in required),
+        *(("arrastrada", key, f"kept_{key.parent}") for key in required),
+        *(("desvinculada", key, f"kept_{key.parent}") for key in spec.foreign_keys if key.nullable),
+    ]
+    findings = (
+        f"""if({key.name} IS NOT NULL AND {key.name} NOT IN (SELECT id FROM {parents}),
+               {{accion: '{action}', columna: '{key.name}', valor: {key.name}}}, NULL)"""
+        for action, key, parents in tests
+    )
+    return f"""
+        found_{spec.name} AS MATERIALIZED (
+            SELECT id, finding.* FROM (
+                SELECT id, coalesce({", ".join([*findings, "NULL::STRUCT(accion TEXT, columna TEXT, valor INT8)"])})
+                FROM {STORED_TABLES[spec.name]}) found(id, finding)),
+        kept_{spec.name} AS (FROM found_{spec.name} WHERE coalesce(accion, 'desvinculada') = 'desvinculada')"""
+
+
+QUARANTINE_ORPHANS = f"WITH {', '.join(map(_orphans, SCHEMA.values()))} " + _stack(
+    f"SELECT '{table}' AS tabla, * FROM found_{table} WHERE accion IS NOT NULL" for table in SCHEMA
+)
+
+REMOVE_DOUBLE_LOADS = f"""
+WITH copy AS (
+    SELECT id, min(id) OVER (PARTITION BY {", ".join(column.name for column in FLIGHT.cells[1:])}) AS kept
+    FROM vuelo QUALIFY id > kept),
+scan AS (
+    SELECT e.id, kept, coalesce(kept, vuelo_id) AS flight,
+           min(e.id) OVER (PARTITION BY flight, ticket_aereo_id, puerta_id, hora_embarque, estado) AS first
+    FROM embarque e LEFT JOIN copy ON copy.id = vuelo_id)
+SELECT 'vuelo' AS tabla, id, 'eliminada' AS accion, kept AS conservado_id, kept AS vuelo_id FROM copy UNION ALL
+SELECT 'ticket_aereo', t.id, 'redirigida', NULL, kept FROM ticket_aereo t JOIN copy ON copy.id = vuelo_id UNION ALL
+SELECT 'equipaje', b.id, 'redirigida', NULL, kept FROM equipaje b JOIN copy ON copy.id = vuelo_id UNION ALL
+SELECT 'embarque', id, if(id > first, 'eliminada', 'redirigida'), nullif(first, id), flight
+FROM scan WHERE id > first OR kept IS NOT NULL"""
+
+ARCHIVE_PAST_FLIGHTS = f"""
+WITH flight AS (SELECT id, if(fecha < DATE '{ARCHIVE_BEFORE}', strftime(fecha, '%Y-%m'), NULL) AS mes FROM vuelo),
+ticket AS (SELECT t.id, vuelo_id, mes FROM ticket_aereo t LEFT JOIN flight f ON f.id = vuelo_id),
+child AS (SELECT 'equipaje' AS tabla, * FROM equipaje UNION ALL BY NAME SELECT 'embarque' AS tabla, * FROM embarque)
+SELECT tabla, coalesce(mes, 'activa') AS destino, count(*) AS filas, min(id) AS id_minimo, max(id) AS id_maximo,
+       count(DISTINCT vuelo_id) AS vuelos
+FROM (SELECT 'vuelo' AS tabla, id, id AS vuelo_id, mes FROM flight UNION ALL
+      SELECT 'ticket_aereo', * FROM ticket UNION ALL
+      SELECT tabla, c.id, c.vuelo_id, coalesce(f.mes, t.mes)
+      FROM child c LEFT JOIN flight f ON f.id = c.vuelo_id LEFT JOIN ticket t ON t.id = c.ticket_aereo_id)
+GROUP BY tabla, mes"""

@@ -28,10 +28,10 @@ from flightops.operators.batch import fits_broadcast
 from flightops.operators.conform import SEQ
 from flightops.operators.groups import union_all
 from flightops.operators.merge import ACTION, INSERTED, ORPHAN, REASON, SKIPPED, STORED, UPDATED, Delivered, Merge
-from flightops.plans import occupancy, phases, precheck, requests, tickets
+from flightops.plans import archive, occupancy, phases, precheck, repair, requests, tickets
 from flightops.plans.load import Load, PhaseRules
 from flightops.plans.phases import Phase
-from flightops.presets import CLOCK
+from flightops.presets import ARCHIVE_BEFORE, CLOCK
 from flightops.schema import ID, TableSpec
 from flightops.sources.csv import read_csv
 from flightops.sources.delivery import landed_lines, landed_sources, lines_ddl
@@ -40,8 +40,6 @@ from flightops.storage.database import Database, open_tables
 from flightops.storage.scratch import new_folder
 
 HAND_TYPED_PASSENGERS = "pasajero_manual"
-BOARDING_REQUESTS = "solicitud_embarque"
-FLIGHT_REQUESTS = "solicitud_vuelo"
 
 
 def trial_database(spark: SparkSession, data_dir: str) -> Database:
@@ -211,21 +209,21 @@ def refresh_occupancy_after_load(spark: SparkSession, data_dir: str) -> DataFram
 
 def process_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide the delivered boarding requests, counting from 0."""
-    lines = landed_lines(spark, data_dir, requests.BOARDING_REQUEST, BOARDING_REQUESTS)
+    lines = landed_lines(spark, data_dir, requests.BOARDING_REQUEST, requests.BOARDING_REQUESTS)
     return requests.process_boardings(trial_database(spark, data_dir), lines, CLOCK).decisions
 
 
 def audit_log_after_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log once the delivered boarding requests have added their entries."""
     database = trial_database(spark, data_dir)
-    lines = landed_lines(spark, data_dir, requests.BOARDING_REQUEST, BOARDING_REQUESTS)
+    lines = landed_lines(spark, data_dir, requests.BOARDING_REQUEST, requests.BOARDING_REQUESTS)
     requests.process_boardings(database, lines, CLOCK)
     return database.snapshot()[AUDIT_LOG.name]
 
 
 def register_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the delivered requests to register a flight."""
-    lines = landed_lines(spark, data_dir, requests.FLIGHT_REQUEST, FLIGHT_REQUESTS)
+    lines = landed_lines(spark, data_dir, requests.FLIGHT_REQUEST, requests.FLIGHT_REQUESTS)
     return requests.register_flights(trial_database(spark, data_dir), lines, CLOCK)
 
 
@@ -242,3 +240,20 @@ def delivery_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines whose unique key is another row's."""
     return precheck.find_key_conflicts(open_tables(spark, data_dir), landed_sources(spark, data_dir, SCHEMA.values()))
+
+
+def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the rows whose foreign keys do not resolve, and all that depends on them, and list what changed."""
+    return repair.quarantine_orphans(trial_database(spark, data_dir))
+
+
+def remove_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the flights and boardings that are stored twice, and list the removed and repointed rows."""
+    return repair.remove_double_loads(trial_database(spark, data_dir))
+
+
+def archive_past_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the flights before the preset day with all that hangs on them, and count what lies where afterwards."""
+    database = trial_database(spark, data_dir)
+    archive.archive_flights(database, ARCHIVE_BEFORE)
+    return archive.whereabouts(database.snapshot())

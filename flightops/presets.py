@@ -15,3 +15,4 @@ LOOKBACK_DAYS = 30
 FREQUENT_FLYER_MINIMUM = 3
 REBOOKING_START = datetime(2024, 12, 1)
 LEARN_BEFORE = date(2024, 12, 15)
+ARCHIVE_BEFORE = date(2024, 12, 1)

@@ -401,3 +401,34 @@ FROM ticket_aereo GROUP BY vuelo_id"""
 BAND_COMPARISON = f"""
 SELECT {OCCUPANCY_BAND} AS categoria_ocupacion, clasificacion, count(*) AS vuelos
 FROM {_LOADS} JOIN ({CLASSIFY_FLIGHTS}) USING (vuelo_id) GROUP BY ALL"""
+
+ON_TIME_PERFORMANCE = f"""
+SELECT nivel, clave, strftime(fecha, '%Y-%m') AS mes, count(*) AS vuelos,
+       count(*) FILTER (resultado = 'A_TIEMPO') AS a_tiempo, count(*) FILTER (resultado = 'DEMORADO') AS demorados,
+       count(*) FILTER (resultado = 'DESVIADO') AS desviados, count(*) FILTER (resultado = 'CANCELADO') AS cancelados,
+       vuelos - a_tiempo - demorados - desviados - cancelados AS sin_dato,
+       coalesce(sum(sold) FILTER (resultado IN ('DEMORADO', 'DESVIADO', 'CANCELADO')), 0)::BIGINT AS tickets_afectados,
+       {percent("a_tiempo", "(vuelos - sin_dato)")} AS porcentaje_puntual
+FROM {_LOADS} v,
+     (VALUES ('aerolinea', aerolinea_id), ('origen', origen_id), ('hora', hour(hora_salida_programada))) l(nivel, clave)
+WHERE hora_salida_programada < {NOW} GROUP BY nivel, clave, mes"""
+
+# Tickets are served one after another: each takes the seat after its predecessor's, or the first that leaves later.
+REBOOK_CANCELLED_FLIGHTS = f"""
+WITH RECURSIVE seat AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY route ORDER BY leaves, id) AS nth
+    FROM (SELECT [origen_id, destino_id] AS route, id, hora_salida_programada AS leaves, unnest(range(seats - sold))
+          FROM {_LOADS} WHERE resultado IS DISTINCT FROM 'CANCELADO')),
+queue AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY route ORDER BY leaves, fecha_emision, id) AS turn,
+           (SELECT count(*) FROM seat s WHERE s.route = d.route AND s.leaves <= d.leaves) AS gone
+    FROM (SELECT t.*, [aeropuerto_origen_id, aeropuerto_destino_id] AS route, hora_salida_programada AS leaves
+          FROM ticket_aereo t JOIN vuelo v ON v.id = vuelo_id
+          WHERE resultado = 'CANCELADO' AND estado_ticket <> 'CANCELADO') d),
+served(route, turn, nth) AS (
+    SELECT route, turn, gone + 1 FROM queue WHERE turn = 1 UNION ALL
+    SELECT q.route, q.turn, greatest(nth, gone) + 1
+    FROM served s JOIN queue q ON q.route = s.route AND q.turn = s.turn + 1)
+SELECT q.id AS ticket_id, pasajero_id, vuelo_id, s.id AS nuevo_vuelo_id,
+       date_sub('minute', q.leaves, s.leaves) AS minutos_retraso
+FROM queue q JOIN served USING (route, turn) LEFT JOIN seat s USING (route, nth)"""

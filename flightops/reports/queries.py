@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops import presets
-from flightops.reports import audit, bookings, demand, ground, manifests, procedures, schedule, sql_api, views
+from flightops.reports import (
+    audit,
+    bookings,
+    demand,
+    disruptions,
+    ground,
+    manifests,
+    procedures,
+    schedule,
+    sql_api,
+    views,
+)
 from flightops.reports.procedures import Capacity
 from flightops.storage.database import open_tables
 from flightops.storage.exports import Export
@@ -225,3 +236,13 @@ def audit_entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit volume per day, kind of entity and action."""
     return audit.daily_activity(open_tables(spark, data_dir))
+
+
+def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly punctuality, delays, diversions and cancellations by airline, origin and hour."""
+    return disruptions.on_time_performance(open_tables(spark, data_dir), presets.CLOCK)
+
+
+def rebook_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later flight on which each ticket of a cancelled flight would get a seat."""
+    return disruptions.plan_rebooking(open_tables(spark, data_dir))
