@@ -19,14 +19,14 @@ _BUCKETS_PER_PARTITION = 8
 _SALTS_PER_SHARE = 16
 
 
-def fair_share(spark: SparkSession, size: int) -> int:
+def fair_share(spark: SparkSession, size: int, never_hot: int = _NEVER_HOT_ROWS) -> int:
     """The most rows, out of ``size``, that one key may send to one task: what an even shuffle gives each."""
-    return max(_NEVER_HOT_ROWS, size // _shuffle_partitions(spark))
+    return max(never_hot, size // _shuffle_partitions(spark))
 
 
-def fits_one_task(spark: SparkSession, size: int) -> bool:
+def fits_one_task(spark: SparkSession, size: int, never_hot: int = _NEVER_HOT_ROWS) -> bool:
     """Whether so few rows need not be split, even if they all have the same key."""
-    return size <= fair_share(spark, size)
+    return size <= fair_share(spark, size, never_hot)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -46,18 +46,20 @@ class Groups:
     shares: Sequence[int] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], size: int | None = None) -> Groups:
-        """Find the hot keys by counting. Pass the number of rows as ``size`` if it is known.
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], size: int | None = None, never_hot: int = _NEVER_HOT_ROWS
+    ) -> Groups:
+        """Find the hot keys among those on over ``never_hot`` rows. Pass the number of rows as ``size`` if it is known.
 
         Rows are first counted per hash bucket, which needs hardly any shuffle. Only a crowded bucket can hold a hot
         key, so only its keys are counted one by one.
         """
         spark, key = rows.sparkSession, F.xxhash64(*keys)
-        if size is not None and fits_one_task(spark, size):
+        if size is not None and fits_one_task(spark, size, never_hot):
             return cls(keys, hot=[])
         bucket = F.pmod(key, F.lit(_BUCKETS_PER_PARTITION * _shuffle_partitions(spark)))
         buckets = dict(rows.groupBy(bucket).count().collect())
-        limit = fair_share(spark, sum(buckets.values()))
+        limit = fair_share(spark, sum(buckets.values()), never_hot)
         crowded = [number for number, count in buckets.items() if count > limit]
         if not crowded:
             return cls(keys, hot=[])
