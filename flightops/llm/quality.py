@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flightops.llm.arrays import extend_hashes, hash_words
 from flightops.llm.documents import ID, TEXT, whole_text
 from flightops.sources.literals import literal_rows
+from flightops.storage.scratch import written
 
 _END_OF_TEXT = b" "
 # Every pair of two equal words also counts in bucket 0, about as much as a word's character n-grams do, so that
@@ -91,15 +92,18 @@ def keep_good(docs: DataFrame, classifier: Classifier, threshold: float) -> Data
 
 def _sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> list[tuple[str, int]]:
     """The labelled texts with the lowest hashes that fit the bounds. Only their sizes are fetched to choose them."""
-    texts = docs.select(ID, whole_text().alias(TEXT)).withColumn("draw", F.xxhash64(F.lit(settings.seed), ID, TEXT))
-    sizes = texts.select(ID, "draw", F.octet_length(TEXT).alias("size")).distinct().join(labels, ID)
+    seed = F.lit(settings.seed)
+    drawn = labels.join(docs.select(ID), ID, "left_semi").orderBy(F.xxhash64(seed, ID)).limit(settings.max_examples)
+    labelled = docs.select(ID, whole_text().alias(TEXT)).join(F.broadcast(drawn), ID).distinct()
+    texts = written(labelled.withColumn("draw", F.xxhash64(seed, ID, TEXT)))
+    sizes = texts.select("draw", "label", F.octet_length(TEXT).alias("size"))
     chosen, room = {}, settings.max_bytes
     for example in sizes.orderBy("draw").limit(settings.max_examples).collect():
         if example.size <= room:
             chosen[example.draw] = example.label
             room -= example.size
     draws = literal_rows(docs.sparkSession, zip(chosen), "draw bigint")
-    fetched = dict(texts.join(F.broadcast(draws), "draw").select("draw", TEXT).distinct().collect())
+    fetched = dict(texts.join(F.broadcast(draws), "draw").select("draw", TEXT).collect())
     return [(fetched[draw], label) for draw, label in chosen.items()]
 
 
