@@ -12,13 +12,14 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from flightops.llm.arrays import extend_hashes
 
 END = 0
 ROOT = 0
 
-_LANE_TOKENS = 128
+_LANE_TOKENS = 64
 
 
 @dataclass(frozen=True)
@@ -66,11 +67,11 @@ class Stream:
 
 @dataclass(frozen=True)
 class Automaton:
-    """Arcs sorted by ``state * labels + word`` with their targets and log10 weights, and a failure arc per state."""
+    """Arcs, hashed by ``state * labels + word``, with their targets and log10 weights; a failure arc per state."""
 
     order: int
     labels: int
-    arcs: np.ndarray
+    arcs: pd.Index
     targets: np.ndarray
     weights: np.ndarray
     failures: np.ndarray
@@ -80,9 +81,8 @@ class Automaton:
         """Read one word in each of ``states``. The root has an arc for every word, so failing ends there."""
         states, paid, waiting = states.copy(), np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            wanted = states[waiting] * self.labels + words[waiting]
-            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
-            found = self.arcs[arc] == wanted
+            arc = self.arcs.get_indexer(states[waiting] * self.labels + words[waiting])
+            found = arc >= 0
             paid[waiting] += np.where(found, self.weights[arc], self.failure_weights[states[waiting]])
             states[waiting] = np.where(found, self.targets[arc], self.failures[states[waiting]])
             waiting = waiting[~found]
@@ -121,27 +121,27 @@ def build_automaton(
 
     grams = stream.grams(order)
     next(grams)
-    for length, (places, hashes), found in zip(range(2, order + 1), grams, longer):
+    for length, (places, hashes), by_hash in zip(range(2, order + 1), grams, longer):
         back_off = smoothing.back_off(counts)
         failures.append((shorter_states, np.log10(back_off)))
-        numbers = np.unique(hashes, return_inverse=True)[1].astype(np.int32)
-        example = np.empty(len(found), np.int32)
-        example[numbers] = places
+        # Numbered by first appearance, n-grams lie in memory roughly in the order in which they are read.
+        numbers, different = pd.factorize(hashes)
+        found, example = np.empty_like(by_hash), np.empty(len(by_hash), np.int32)
+        found[np.argsort(different)], example[numbers] = by_hash, places
         history, suffix, word = gram_at[example - 1], gram_at[example], stream.tokens[example]
 
         own_share = (1 - back_off) / np.maximum(counts, 1)
         probability = own_share[history] * found + back_off[history] * probability[suffix]
         new_states = sum(len(level) for level, _ in failures) + np.arange(len(found), dtype=np.int32)
         targets = np.where((length < order) & (word != END), new_states, targets[suffix])
-        keys = states[history].astype(np.int64) * labels + word
-        seen = np.flatnonzero(found)
-        seen = seen[np.argsort(keys[seen])]
+        keys, seen = states[history].astype(np.int64) * labels + word, found > 0
         arcs.append((keys[seen], targets[seen], np.log10(probability[seen])))
 
         states, shorter_states, counts = new_states, states[suffix], found.astype(float)
         gram_at = np.zeros(len(stream.tokens), np.int32)
         gram_at[places] = numbers
-    return Automaton(order, labels, *_joined(arcs), *_joined(failures))
+    keys, targets, weights = _joined(arcs)
+    return Automaton(order, labels, pd.Index(keys), targets, weights, *_joined(failures))
 
 
 def _joined(parts: Iterable[tuple[np.ndarray, ...]]) -> list[np.ndarray]:

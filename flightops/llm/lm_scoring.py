@@ -4,9 +4,8 @@ The model is as large as the corpus, so it stays spread over the cluster and blo
 (Brants et al., "Large language models in machine translation", 2007):
 
 1. Documents are encoded once, as blocks of local word numbers.
-2. Each block sends its different n-grams, with their counts in its training documents, to the shards that own their
-   hashes. A shard adds the counts up and answers every block with the totals of the n-grams that it sent. A frequent
-   n-gram is one entry per block, so no shard is hot.
+2. Each block sends its different n-grams, with their counts in its training documents, into an ``Exchange``, and is
+   answered with their counts in the whole corpus.
 3. Each block turns its answers into the part of the back-off automaton that it can reach, and traverses it.
 
 Words and n-grams are told apart by 64-bit hashes.
@@ -17,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,28 +27,35 @@ from pyspark.sql import functions as F
 from flightops.functions.measures import or_zero
 from flightops.llm.arrays import compress, decompress, hash_words, offsets_of, split_words, text_chunks
 from flightops.llm.automaton import END, Smoothing, Stream, build_automaton
+from flightops.llm.count_exchange import REQUESTS, Exchange, answered_counts
 from flightops.llm.documents import ID, TEXT, whole_text
 from flightops.operators.groups import union_all
 from flightops.storage.scratch import written
 
-BLOCK_BYTES = 6 << 20
-SHARD_TOKENS = 2_000_000
-
 _END_WORD = b" "
 _BLOCKS = "ids array<bigint>, held_out array<boolean>, lengths array<bigint>, tokens binary, words binary, size bigint"
-_REQUESTS = "shard int, block bigint, hashes binary, counts binary"
-_ANSWERS = "block bigint, shard int, counts binary, seen bigint, total bigint"
 _SCORES = f"{ID} bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@dataclass(frozen=True)
+class Batching:
+    """About how much text a block holds, how many n-grams a shard, and how many messages a sender writes at most.
+
+    These bound a task's memory and change no result.
+    """
+
+    block_bytes: int = 4 << 20
+    shard_grams: int = 1_500_000
+    fan_out: int = 512
+
+
 def score_documents(
     docs: DataFrame,
     held_out: Column,
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
-    block_bytes: int = BLOCK_BYTES,
-    shard_tokens: int = SHARD_TOKENS,
+    batching: Batching = Batching(),
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row's whole text.
 
@@ -58,19 +65,20 @@ def score_documents(
 
     A null or empty text is its end alone, and a text longer than a block is a block of its own. A null ``held_out``
     is true. Repeated rows are each learned from and scored, and ids may be null. Without training rows every token
-    is the unknown word and scores 0; no rows give no rows. The two sizes bound a task's memory and change no result.
+    is the unknown word and scores 0; no rows give no rows.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    blocks = written(_encode(docs, held_out, block_bytes))
-    shards = max(1, math.ceil(blocks.agg(or_zero(F.sum("size"))).first()[0] / shard_tokens))
+    blocks = written(_encode(docs, held_out, batching.block_bytes))
+    shards = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) / batching.shard_grams)
+    exchange, gram_lengths = Exchange(shards, batching.fan_out), range(1, order + 1)
     with _releasing_shuffles(docs.sparkSession):
-        answers = [written(_corpus_counts(blocks, length, shards)) for length in range(1, order + 1)]
+        answers = [written(_corpus_counts(blocks, length, exchange)) for length in gram_lengths]
     words, tokens = answers[0].agg(or_zero(F.sum("seen")), or_zero(F.sum("total"))).first()
 
     def score(block: pa.Table, received: pa.Table) -> pa.Table:
         stream, lengths = _stream(block, 0), block["lengths"][0].values.to_numpy()
-        by_hash, *longer = (_counts(received, length) for length in range(1, order + 1))
+        by_hash, *longer = (answered_counts(received.filter(pc.equal(received["length"], n))) for n in gram_lengths)
         word_counts = by_hash[np.unique(stream.word_hashes, return_inverse=True)[1]]
         unigram = smoothing.word_probability(word_counts.astype(float), tokens, words)
         paid = build_automaton(stream, word_counts, unigram, longer, smoothing).traverse(stream.tokens)
@@ -87,10 +95,10 @@ def score_documents(
         )
 
     received = union_all(
-        counts.select("block", "shard", "counts", F.lit(length).alias("length"))
+        counts.select("sender", "shard", "counts", F.lit(length).alias("length"))
         for length, counts in enumerate(answers, 1)
     )
-    scores = blocks.groupBy("block").cogroup(received.groupBy("block")).applyInArrow(score, _SCORES)
+    scores = blocks.groupBy("block").cogroup(received.groupBy("sender")).applyInArrow(score, _SCORES)
     train_tokens = F.lit(tokens).cast("bigint").alias("train_tokens")
     return scores.select(ID, "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
@@ -126,44 +134,15 @@ def _stream(blocks: pa.Table | pa.RecordBatch, row: int) -> Stream:
     return Stream(tokens, np.frombuffer(blocks["words"][row].as_py(), np.uint64))
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """Per block and shard, the corpus's ``counts`` of the block's n-grams of one length, in the order of their hashes.
-
-    A shard's first answer also says how many different n-grams it has ``seen`` in training, and their ``total``.
-    """
+def _corpus_counts(blocks: DataFrame, length: int, exchange: Exchange) -> DataFrame:
+    """The exchange's answers about every block's n-grams of one length."""
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                hashes, counts = _block_counts(batch, row, length)
-                if len(hashes):
-                    owners, firsts = np.unique((hashes >> 32) * shards >> 32, return_index=True)
-                    yield pa.record_batch(
-                        {
-                            "shard": owners.astype(np.int32),
-                            "block": pa.repeat(batch["block"][row], len(owners)),
-                            "hashes": [compress(_gaps(part)) for part in np.split(hashes, firsts[1:])],
-                            "counts": [compress(part) for part in np.split(counts, firsts[1:])],
-                        }
-                    )
-
-    def answer(requests: pa.Table) -> pa.Table:
-        hashes = [np.cumsum(decompress(gaps.as_py()), dtype=np.uint64) for gaps in requests["hashes"]]
-        counts = np.concatenate([decompress(part.as_py()) for part in requests["counts"]])
-        grams = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-        totals = np.bincount(grams, counts).astype(np.int64)
-        is_first = np.arange(len(hashes)) == 0
-        return pa.table(
-            {
-                "block": requests["block"],
-                "shard": requests["shard"],
-                "counts": [compress(totals[part]) for part in np.split(grams, np.cumsum([*map(len, hashes)])[:-1])],
-                "seen": is_first * np.count_nonzero(totals),
-                "total": is_first * totals.sum(),
-            }
-        )
+            for row, block in enumerate(batch["block"].to_pylist()):
+                yield from exchange.requests(block, *_block_counts(batch, row, length))
 
-    return blocks.drop("ids").mapInArrow(ask, _REQUESTS).groupBy("shard").applyInArrow(answer, _ANSWERS)
+    return exchange.answers(blocks.drop("ids").mapInArrow(ask, REQUESTS))
 
 
 def _block_counts(blocks: pa.RecordBatch, row: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,16 +156,6 @@ def _block_counts(blocks: pa.RecordBatch, row: int, length: int) -> tuple[np.nda
     return different, counts
 
 
-def _gaps(ascending: np.ndarray) -> np.ndarray:
-    return np.diff(ascending, prepend=np.uint64(0))
-
-
-def _counts(received: pa.Table, length: int) -> np.ndarray:
-    """Shards own ascending ranges of hashes, so their answers in shard order follow the order of the hashes."""
-    parts = received.filter(pc.equal(received["length"], length)).sort_by("shard")["counts"]
-    return np.concatenate([np.empty(0, np.uint8), *(decompress(part.as_py()) for part in parts)])
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a job's shuffle files once its result is written, so that only one exchange is on disk."""

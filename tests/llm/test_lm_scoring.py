@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flightops.llm import queries
 from flightops.llm.arrays import compress, decompress, hash_words
 from flightops.llm.automaton import ROOT, Smoothing, Stream, build_automaton
-from flightops.llm.lm_scoring import score_documents
+from flightops.llm.lm_scoring import Batching, score_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words_of
 from tests.support.tables import tuples
 
@@ -59,10 +59,11 @@ def test_the_sample_is_scored_by_definition_and_histories_help_on_unseen_texts(s
 
 
 @pytest.mark.usefixtures("spread_out")
-@pytest.mark.parametrize("order", [1, 2, 5])
-def test_odd_rows_over_many_blocks_and_shards(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 99), (2, 3), (5, 99)])
+def test_odd_rows_over_many_blocks_shards_and_relays(spark, order, fan_out):
     rows = [*ODD_ROWS, *((n, prose(n % 30, n, vocabulary=12)) for n in range(10, 90))]
-    scored = score_documents(documents(spark, rows), F.col("doc_id") % 3 == 0, order, block_bytes=900, shard_tokens=9000)
+    batching = Batching(block_bytes=900, shard_grams=9000, fan_out=fan_out)
+    scored = score_documents(documents(spark, rows), F.col("doc_id") % 3 == 0, order, batching=batching)
     assert_same_scores(tuples(scored), by_definition([(n, text, n is None or n % 3 == 0) for n, text in rows], order))
 
 
