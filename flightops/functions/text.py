@@ -34,7 +34,8 @@ def match_key(text: Column) -> Column:
     upper = F.upper(text)
     has_compound = upper.rlike(f"[{_ranges(compounds)}{_FIRST_SYLLABLE}-{_LAST_SYLLABLE}]")
     in_parts = F.when(has_compound, F.array_join(F.transform(F.split(upper, ""), _parts), "")).otherwise(upper)
-    unaccented = F.translate(F.regexp_replace(in_parts, f"[{accents}]", ""), "".join(letters), "".join(letters.values()))
+    unmarked = F.regexp_replace(in_parts, f"[{accents}]", "")
+    unaccented = F.translate(unmarked, "".join(letters), "".join(letters.values()))
     return F.rtrim(F.when(F.octet_length(text) == F.length(text), upper).otherwise(unaccented))
 
 

@@ -30,7 +30,7 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, h
 
 
 class Batch:
-    """Checkpointed ``rows``, such as a delivery's lines or a stream's micro-batch. Pass their ``size`` if it is known."""
+    """Checkpointed ``rows``, such as a delivery's lines or a stream's micro-batch. Pass their ``size`` if known."""
 
     def __init__(self, rows: DataFrame, size: int | None = None):
         self.rows = checkpoint(rows)

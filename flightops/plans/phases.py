@@ -117,7 +117,7 @@ def screening_phase(tables: Tables, delivery: Delivery, clock: datetime) -> Phas
 
 
 def _loadable(specs: Iterable[TableSpec], tables: Tables, delivery: Delivery) -> list[TableSpec]:
-    """Those of the tables that are delivered and that the database has, along with all their parents, as it has them."""
+    """The delivered tables that the database has, along with all their parents, as it declares them."""
     found = []
     for spec in (delivery[spec.name].spec for spec in specs if spec.name in delivery):
         missing = {spec.name, *(key.parent for key in spec.foreign_keys)}.difference(tables)

@@ -55,7 +55,8 @@ def _orphan_findings(tables: Tables, spec: TableSpec, findings: dict[str, DataFr
     keys = spec.foreign_keys
     rows = tables[spec.name].select(ID, *(key.name for key in keys))
     for key in keys:
-        rows = balanced_join(rows, _broken_values(tables, spec.name, key, findings.get(key.parent)), key.name, ID, "left")
+        broken = _broken_values(tables, spec.name, key, findings.get(key.parent))
+        rows = balanced_join(rows, broken, key.name, ID, "left")
 
     candidates = (
         F.when(F.col(f"_{key.name}") == action, F.struct(F.lit(action), F.lit(key.name), F.col(key.name).alias("id")))

@@ -102,7 +102,7 @@ class TableSpec:
     def altered(
         self, add: Iterable[ColumnSpec] = (), drop: Iterable[str] = (), rename: Mapping[str, str] | None = None
     ) -> TableSpec:
-        """The declaration with columns added at the end, dropped or renamed. Indexes and aliases follow their columns."""
+        """The declaration with columns added at the end, dropped or renamed. Indexes and aliases follow them."""
         names = {name: (rename or {}).get(name, name) for name in set(self.names).difference(drop)}
         kept = (
             replace(column, name=names[column.name], index=tuple(names[name] for name in column.index if name in names))

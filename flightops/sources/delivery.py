@@ -109,7 +109,8 @@ def check_files(spark: SparkSession, folder: str, tables: Iterable[str]) -> Data
     A readable source comes with control totals: its rows, those with an id, and the characters of all its cells.
     """
     measured = union_all(_measure(table, source) for table, source in find_sources(spark, folder, tables).items())
-    totals = (F.when(F.col("estado") == READABLE, F.col(name)).alias(name) for name in ("filas", "con_id", "caracteres"))
+    is_readable = F.col("estado") == READABLE
+    totals = (F.when(is_readable, F.col(name)).alias(name) for name in ("filas", "con_id", "caracteres"))
     return measured.select("tabla", "estado", *totals)
 
 

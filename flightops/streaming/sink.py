@@ -23,7 +23,8 @@ def read_arrivals(spark: SparkSession, folder: str, ddl: str, batch_bytes: int =
 
     A batch takes the oldest files up to ``batch_bytes``, and at least one. The others wait for the next batch.
     """
-    return spark.readStream.schema(ddl).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(ddl).parquet(folder)
 
 
 def into_database(

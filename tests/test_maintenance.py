@@ -16,7 +16,8 @@ def database_with(spark, tmp_path):
     """A database in which every table has a sound row 1, and the given further rows by id."""
 
     def build(**tables):
-        rows = {name: [row(name, n, **cells) for n, cells in {1: {}, **tables.get(name, {})}.items()] for name in SCHEMA}
+        given = {name: {1: {}, **tables.get(name, {})} for name in SCHEMA}
+        rows = {name: [row(name, n, **cells) for n, cells in given[name].items()] for name in SCHEMA}
         return Database(spark, write_tables(tmp_path, rows))
 
     return build

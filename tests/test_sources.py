@@ -258,8 +258,8 @@ def test_a_source_is_its_csv_else_its_sheet_else_nothing(spark, tmp_path, caplog
     assert find_sources(spark, str(tmp_path), ["absent"], sheets={"absent": "sheet"})["absent"].origin == "hoja"
 
     (tmp_path / "damaged.xlsx").write_bytes(b"not a workbook")
-    assert [source.is_lost for source in find_sources(spark, str(tmp_path), ["both", "sheet"]).values()] == [False, True]
-    assert "damaged.xlsx" in caplog.text
+    sources = find_sources(spark, str(tmp_path), ["both", "sheet"])
+    assert sources["sheet"].is_lost and not sources["both"].is_lost and "damaged.xlsx" in caplog.text
 
 
 def test_database_reads_are_balanced_however_ids_are_spread(spark, connection):
