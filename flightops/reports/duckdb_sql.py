@@ -417,7 +417,8 @@ WHERE hora_salida_programada < {NOW} GROUP BY nivel, clave, mes"""
 REBOOK_CANCELLED_FLIGHTS = f"""
 WITH RECURSIVE seat AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY route ORDER BY leaves, id) AS nth
-    FROM (SELECT [origen_id, destino_id] AS route, id, hora_salida_programada AS leaves, unnest(range(seats - sold))
+    FROM (SELECT [origen_id, destino_id] AS route, id, hora_salida_programada AS leaves,
+                 unnest(range(least(seats - sold, (SELECT count(*) FROM ticket_aereo))))
           FROM {_LOADS} WHERE resultado IS DISTINCT FROM 'CANCELADO')),
 queue AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY route ORDER BY leaves, fecha_emision, id) AS turn,
