@@ -1,4 +1,4 @@
-"""Finding secrets: rules for the well-known forms, and guess costs for whatever else stands where a credential would.
+"""Finding secrets: rules for the well-known forms, and guess costs for whatever stands where a credential would.
 
 Any value after a credential's name, in a URL's user part or in an authorisation header is priced by ``Guesser``.
 Stand-ins such as ``changeme`` or ``xxxxxxxx`` cost next to nothing and are left alone. The rest are reported, as
@@ -8,10 +8,8 @@ Stand-ins such as ``changeme`` or ``xxxxxxxx`` cost next to nothing and are left
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -69,7 +67,7 @@ class Span(NamedTuple):
     start: int
     end: int
     by_rule: bool
-    guess_cost: float
+    guess_cost: float | None = None
 
 
 @dataclass(frozen=True)
@@ -81,25 +79,25 @@ class Scanner:
     guesser: Guesser = field(default_factory=Guesser)
 
     def scan(self, text: str) -> list[Span]:
-        """The spans of the rules, and of the priced values that no rule's span covers whole."""
-        by_rule = sorted(self._by_rule(text), key=lambda span: span.start)
-        return sorted([*by_rule, *self._priced(text, by_rule)], key=lambda span: span.start)
-
-    def _by_rule(self, text: str) -> Iterator[Span]:
-        for kind, rule in RULES.items():
-            for found in rule.pattern.finditer(text):
-                if len(found["value"]) >= rule.min_length:
-                    yield Span(kind, *found.span(), True, self.guesser.cost(found["value"]))
-
-    def _priced(self, text: str, taken: list[Span]) -> Iterator[Span]:
-        covered_to, last_end = list(accumulate((span.end for span in taken), max, initial=0)), 0
+        """The spans of the rules and of the priced values. Only the latter never overlap each other."""
+        return sorted([*_by_rule(text), *self._priced(text)], key=lambda span: span.start)
+
+    def _priced(self, text: str) -> Iterator[Span]:
+        last_end = 0
         for start, end in sorted(_credential_values(text)):
-            if start >= last_end and end > covered_to[bisect_right(taken, start, key=lambda span: span.start)]:
+            if start >= last_end:
                 cost, last_end = self.guesser.cost(text[start:end]), end
                 if cost >= self.min_cost:
                     yield Span("strong" if cost >= self.strong_cost else "weak", start, end, False, cost)
 
 
+def _by_rule(text: str) -> Iterator[Span]:
+    for kind, rule in RULES.items():
+        for found in rule.pattern.finditer(text):
+            if len(found["value"]) >= rule.min_length:
+                yield Span(kind, *found.span(), True)
+
+
 def _credential_values(text: str) -> Iterator[tuple[int, int]]:
     """Without quotes, a value of letters alone is taken for prose, and closing punctuation is not part of it."""
     if any(map(text.encode().lower().__contains__, _CUES)):
@@ -111,10 +109,11 @@ def _credential_values(text: str) -> Iterator[tuple[int, int]]:
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
-    """Per row: ``doc_id`` and the ``spans`` in its whole text, each with its value's ``guess_cost`` in log10 guesses.
+    """Per row: ``doc_id`` and the ``spans`` in its whole text, however long.
 
-    A rule's span is its whole match; a priced span is the value alone. Null and empty texts have no spans. Repeated
-    rows each get a row, ids may be null, and no rows give no rows.
+    A rule's span is its whole match. A priced span is the value alone, with its ``guess_cost`` in log10 guesses, and
+    follows a rule's span of the same start. Null and empty texts have no spans. Repeated rows each get a row, ids may
+    be null, and no rows give no rows.
     """
     result = StructType.fromDDL(_RESULT)
     schema = to_arrow_schema(result)

@@ -47,7 +47,7 @@ def test_odd_rows_and_touching_matches_follow_the_rules(spark):
         ("The password is Summer2024!, remember.", [("weak", "Summer2024!")]),
         ("db://app:r8Tq2zLw5mKv@host/x --password hunter2", [("strong", "r8Tq2zLw5mKv"), ("weak", "hunter2")]),
         ("password=madeUpValue42!and$more", [("strong", "madeUpValue42!and$more")]),
-        ("password=madeUpValue42", []),
+        ("password=qwerty123456", [("weak", "qwerty123456")]),
         ('password: "changeme", token: "xxxxxxxx", secret = "${VAULT}", pwd=<yours> pwd=env[2]', []),
         ("The secret is patience. A token: something small.", []),
     ],
