@@ -60,7 +60,7 @@ def _distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the sets of ``left[i]`` and ``right[i]``, where ``leaders`` names each element's set by its lowest member."""
+    """Merge the sets of ``left[i]`` and ``right[i]``; ``leaders`` names each element's set by its lowest member."""
     while (apart := leaders[left] != leaders[right]).any():
         left, right, leaders = leaders[left[apart]], leaders[right[apart]], leaders.copy()
         np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))

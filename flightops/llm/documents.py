@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.operators.groups import top_per_group
+from flightops.operators.groups import Groups, top_per_group
 
 ID = "doc_id"
 TEXT = "text"
 SPACES = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACES}]+"
 
+# A row may carry a text of any length, so a few hundred of them can already be too much for one task.
+_NEVER_HOT_DOCUMENTS = 200
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -36,6 +39,11 @@ def identity(*more: Column) -> Column:
     return F.struct(F.col(ID), F.xxhash64(whole_text(), *more).alias("checksum"))
 
 
+def hot_groups(rows: DataFrame, key: str, size: int | None = None) -> Groups:
+    """The values of ``key`` that too many documents share for one task, such as a text with very many copies."""
+    return Groups.measure(rows, [key], size, _NEVER_HOT_DOCUMENTS)
+
+
 def rows_for(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Give each of the ``decisions`` the document that its ``key`` names, as the struct ``row``.
 

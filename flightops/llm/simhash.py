@@ -4,9 +4,10 @@ One tree over all fingerprints would be searched almost whole, since unrelated o
 bits are cut into blocks, of which linked fingerprints must agree on all but ``max_distance`` (Manku et al., "Detecting
 near-duplicates for web crawling", 2007), and every bucket of fingerprints that agree so gets a tree of its own.
 
-Buckets are dealt into shards, and a shard that is too large into slices, so one task builds a bounded forest. Each
-forest then goes to the probes of its shard: by broadcast while the written forests fit Spark's broadcast threshold,
-and through a shuffle beyond. A search keeps only a spanning tree of the links that it finds, never all pairs.
+Buckets are dealt into shards, and a crowded shard into slices, so one task builds a bounded forest and searches it for
+its own fingerprints. A crowded shard's forests must also reach its other slices: they are broadcast if their counted
+size is within a bound, and sent through a shuffle beyond it. A search keeps only a spanning tree of the links that it
+finds, never all pairs.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.llm.bk_trees import BITS, Forest, unite
-from flightops.llm.documents import ID, identity, rows_for, whole_text
+from flightops.llm.documents import ID, hot_groups, identity, rows_for, whole_text
+from flightops.operators.batch import balanced_join
 from flightops.operators.graph import connected_components
-from flightops.operators.groups import Groups, salted_join
+from flightops.operators.groups import salted_join
 from flightops.storage.scratch import written
 
 _BUCKET_SIZE = 64
 _PROBES_AT_ONCE = 256
+_NODE_BYTES = 8 * len(Forest._fields)
 _FOREST = ", ".join(["shard bigint, slice bigint", *(f"{name} array<bigint>" for name in Forest._fields)])
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -38,13 +41,15 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 class SimHash:
     """Fingerprints of ``shingle_words``-word shingles, which link if at most ``max_distance`` bits differ.
 
-    ``forest_size`` is about how many fingerprints one task puts into trees; it changes no result.
+    ``forest_size`` is about how many fingerprints one task puts into trees, and ``broadcast_bytes`` bounds the trees
+    that are broadcast. Neither changes any result.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
     seed: int = 42
     forest_size: int = 4_096
+    broadcast_bytes: int = 32 << 20
 
     def fingerprint(self, text: bytes) -> int:
         """The bits set in over half of the XXH64 hashes of a UTF-8 text's shingles, as a signed number.
@@ -66,7 +71,7 @@ def find_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
     Repeated rows each get a row. A null id names a group only if it has no other. No rows give no rows.
     """
     signed = _signed(docs, simhash)
-    grouped = salted_join(signed, _leaders(signed, simhash), Groups.measure(signed, ["fingerprint"]), "key")
+    grouped = salted_join(signed, _leaders(signed, simhash), hot_groups(signed, "fingerprint"), "key")
     return grouped.select(F.col("key")[ID].alias(ID), "fingerprint", F.col("leader.key")[ID].alias("component_id"))
 
 
@@ -76,26 +81,49 @@ def drop_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
     return rows_for(docs, identity(), keepers).select("row.*")
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, forest_size: int) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     """Edges ``src`` to ``dst`` that connect the different ``fingerprints`` just as all their links would."""
-    forests = written(_forests(fingerprints, max_distance, forest_size))
-    probes = forests.select("shard", "slice", F.col("fingerprints").alias("probes"), F.col("buckets").alias("homes"))
-    # A slice searches its own forest and those before it in its shard. Each such search has a join key of its own.
-    asking = probes.withColumn("searched", F.explode(F.sequence(F.lit(0), "slice")))
-    last_slices = forests.groupBy("shard").agg(F.max("slice").alias("last"))
-    offered = forests.withColumnRenamed("slice", "searched").join(last_slices, "shard")
-    offered = offered.withColumn("slice", F.explode(F.sequence("searched", "last")))
+    members = _bucket_members(fingerprints, simhash)
+    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / simhash.forest_size).alias("slices"))
+    crowded = written(sizes.where(F.col("slices") > 1))
+    if slices := crowded.agg(F.sum("slices")).first()[0]:
+        counted = balanced_join(members, crowded, "shard", "fingerprint", "left").fillna(1, "slices")
+        forests = written(_forests(counted.withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices"))))
+        fits_broadcast = slices * simhash.forest_size * _NODE_BYTES <= simhash.broadcast_bytes
+        searches = _with_own_probes(forests).union(_with_later_probes(forests, crowded, fits_broadcast))
+    else:
+        searches = _with_own_probes(_forests(members.withColumn("slice", F.lit(0).cast("bigint"))))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lists in zip(*batch.columns):
-                wanted, homes, *forest = (values.values.to_numpy() for values in lists)
-                yield _spanning_tree(Forest(*forest), wanted, homes, max_distance)
+                probes, homes, *forest = (values.values.to_numpy() for values in lists)
+                yield _spanning_tree(Forest(*forest), probes, homes, simhash.max_distance)
 
-    searches = asking.join(offered, ["shard", "slice", "searched"]).select("probes", "homes", *Forest._fields)
     return searches.mapInArrow(search, "src bigint, dst bigint")
 
 
+def _probes() -> list[Column]:
+    return [F.col("fingerprints").alias("probes"), F.col("buckets").alias("homes")]
+
+
+def _with_own_probes(forests: DataFrame) -> DataFrame:
+    return forests.select(*_probes(), *Forest._fields)
+
+
+def _with_later_probes(forests: DataFrame, crowded: DataFrame, fits_broadcast: bool) -> DataFrame:
+    """Each forest of a crowded shard, once with every later slice of that shard."""
+    earlier = F.explode(F.sequence(F.lit(0), F.col("slice") - 1)).alias("slice")
+    asking = forests.where(F.col("slice") > 0).select("shard", F.col("slice").alias("asker"), earlier, *_probes())
+    asking, offered = asking.repartition("shard", "slice", "asker"), forests.join(crowded, "shard")
+    if fits_broadcast:
+        searches = asking.join(F.broadcast(offered), ["shard", "slice"])
+    else:
+        addressed = offered.withColumn("asker", F.explode(F.sequence("slice", F.col("slices") - 1)))
+        searches = asking.join(addressed, ["shard", "slice", "asker"])
+    return searches.select("probes", "homes", *Forest._fields)
+
+
 def _spanning_tree(forest: Forest, probes: np.ndarray, homes: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Search ``forest`` for every probe, and link each fingerprint to the lowest that the matches connect it with."""
     members, numbers = np.unique(np.concatenate([probes, forest.fingerprints]), return_inverse=True)
@@ -117,13 +145,13 @@ def _signed(docs: DataFrame, simhash: SimHash) -> DataFrame:
 
 
 def _leaders(signed: DataFrame, simhash: SimHash) -> DataFrame:
-    """Per different fingerprint, the ``first`` document that has it and the ``leader``: the first of its whole group."""
+    """Per different fingerprint, the ``first`` document that has it and the ``leader``: the first of its group."""
     rank = F.struct(F.isnull(F.col("key")[ID]).alias("missing"), "key")
     nodes = written(signed.groupBy("fingerprint").agg(F.min(rank).alias("first")))
-    links = spanning_links(nodes.select("fingerprint"), simhash.max_distance, simhash.forest_size)
+    links = spanning_links(nodes.select("fingerprint"), simhash)
     linked = written(nodes.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = salted_join(linked, firsts, Groups.measure(linked, ["component"]), "fingerprint").select("fingerprint", "leader")
+    led = balanced_join(linked, firsts, "component", "fingerprint").select("fingerprint", "leader")
     return nodes.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 
@@ -142,24 +170,22 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _forests(fingerprints: DataFrame, max_distance: int, forest_size: int) -> DataFrame:
-    """One row per ``shard`` and ``slice``, with its forest's arrays. Only a shard with a crowded bucket is sliced."""
+def _bucket_members(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
+    """Every fingerprint with each ``bucket`` it is in, and that bucket's ``shard``: half a forest on average."""
     size = fingerprints.count()
-    masks = block_masks(size, max_distance)
-    shards = max(1, math.ceil(2 * size * len(masks) / forest_size))
+    masks = block_masks(size, simhash.max_distance)
+    shards = max(1, math.ceil(2 * size * len(masks) / simhash.forest_size))
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks))
     members = fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
-    members = members.withColumn("shard", F.pmod("bucket", F.lit(shards)))
+    return members.withColumn("shard", F.pmod("bucket", F.lit(shards)))
+
+
+def _forests(members: DataFrame) -> DataFrame:
+    """One row per ``shard`` and ``slice``, with its forest's arrays."""
 
     def build(rows: pa.Table) -> pa.Table:
         forest = Forest.build(rows["fingerprint"].to_numpy(), rows["bucket"].to_numpy())
         arrays = {name: [values] for name, values in forest._asdict().items()}
         return pa.table({"shard": rows["shard"][:1], "slice": rows["slice"][:1], **arrays})
 
-    counted = salted_join(members, members.groupBy("shard").count(), Groups.measure(members, ["shard"]), "fingerprint")
-    sliced = counted.withColumn("slice", _slice(F.col("count"), forest_size))
-    return sliced.groupBy("shard", "slice").applyInArrow(build, _FOREST)
-
-
-def _slice(shard_size: Column, forest_size: int) -> Column:
-    return F.pmod(F.xxhash64("fingerprint"), F.ceil(shard_size / forest_size))
+    return members.groupBy("shard", "slice").applyInArrow(build, _FOREST)

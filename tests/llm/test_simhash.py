@@ -72,10 +72,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_rows(tuples(simhash.drop_near_copies(documents(spark, ODD_ROWS))), tuples(documents(spark, expected)))
 
 
-@pytest.mark.parametrize("radius, forest_size", [(4, 4096), (4, 40), (1, 100)])
-def test_sliced_shards_lose_no_link_and_emit_few(spark, radius, forest_size):
+@pytest.mark.parametrize("radius, forest_size, broadcast_bytes", [(4, 4096, 0), (4, 40, 2**20), (4, 40, 0), (1, 99, 0)])
+def test_sliced_shards_lose_no_link_and_emit_few(spark, radius, forest_size, broadcast_bytes):
     nodes = clustered(1, 400).tolist()
-    links = tuples(simhash.spanning_links(literal_rows(spark, zip(nodes), "fingerprint bigint"), radius, forest_size))
+    method = simhash.SimHash(max_distance=radius, forest_size=forest_size, broadcast_bytes=broadcast_bytes)
+    links = tuples(simhash.spanning_links(literal_rows(spark, zip(nodes), "fingerprint bigint"), method))
     assert components(nodes, links) == components(nodes, all_links(nodes, radius))
     assert forest_size < len(nodes) or len(links) < 5 * len(nodes)
 
@@ -85,9 +86,9 @@ def test_sliced_shards_lose_no_link_and_emit_few(spark, radius, forest_size):
 def test_a_tree_finds_exactly_what_is_within_the_radius(seed, radius):
     values = clustered(seed, 30)
     forest = Forest.build(values, values % 2)
-    levels = forest.search(values, values % 2, radius)
-    found = [pair for probes, nodes in levels for pair in zip(values[probes].tolist(), forest.fingerprints[nodes].tolist())]
-    assert_same_rows(found, [(left, right) for left, right in all_links(values.tolist(), radius) if left % 2 == right % 2])
+    probes, nodes = map(np.concatenate, zip(*forest.search(values, values % 2, radius)))
+    expected = [(left, right) for left, right in all_links(values.tolist(), radius) if left % 2 == right % 2]
+    assert_same_rows(zip(values[probes].tolist(), forest.fingerprints[nodes].tolist()), expected)
 
 
 @given(st.integers(0, 10**11), st.sets(st.integers(0, 63), max_size=4))
