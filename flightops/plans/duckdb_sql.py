@@ -138,25 +138,23 @@ class LoadSteps:
     def related(self, specs: Iterable[TableSpec] = RELATED) -> LoadSteps:
         for spec in specs:
             if spec.name == AUDIT_LOG.name:
-                self._audit_entries()
+                self._audit_entries(spec)
             else:
                 self._upsert(spec)
         return self
 
-    def _audit_entries(self) -> None:
+    def _audit_entries(self, spec: TableSpec) -> None:
         self._judge(
-            AUDIT_LOG,
+            spec,
             f"""SELECT *, CASE WHEN skipped THEN 'saltada' WHEN invalid THEN 'rechazada'
                        ELSE 'insertada' END AS verdict,
                           CASE WHEN verdict = 'rechazada' THEN 'valor' END AS motivo
                 FROM (SELECT *, missing OR mistyped OR too_long AS invalid,
-                             blank OR (id IS NOT NULL AND (id IN (SELECT id FROM {self.tables[AUDIT_LOG.name]})
+                             blank OR (id IS NOT NULL AND (id IN (SELECT id FROM {self.tables[spec.name]})
                              OR seq > min(seq) FILTER (NOT invalid) OVER (PARTITION BY id))) AS skipped
-                      FROM {typed_lines(AUDIT_LOG)})""",
-        )
-        self._store(
-            AUDIT_LOG, f"SELECT {_new_row(AUDIT_LOG)} FROM {self.judged[AUDIT_LOG.name]} WHERE verdict = 'insertada'"
+                      FROM {typed_lines(spec)})""",
         )
+        self._store(spec, f"SELECT {_new_row(spec)} FROM {self.judged[spec.name]} WHERE verdict = 'insertada'")
 
     def _upsert(self, spec: TableSpec) -> None:
         stored, key = self.tables[spec.name], spec.unique_key
