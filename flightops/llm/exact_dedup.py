@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightops.llm.documents import ID, TEXT, identity, rows_for, whole_text
+from flightops.llm.documents import ID, TEXT, hot_groups, identity, rows_for, whole_text
 from flightops.operators.groups import Groups, salted_join
 from flightops.storage.scratch import written
 
@@ -77,7 +77,7 @@ def _decide(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     entries = written(signed.drop(TEXT).withColumn("run", F.spark_partition_id()))
     size, last_run = entries.agg(F.count("*"), F.max("run")).first()
     merged = written(merge_runs(entries, (last_run or 0) + 1, fan_in))
-    groups = Groups.measure(entries, ["signature"], size)
+    groups = hot_groups(entries, "signature", size)
     decided = _verified(salted_join(entries.select("key", "signature"), merged, groups, "key"), signed, merged, groups)
     named = decided.select("*", F.col("key")[ID].alias(ID), ordered("rank.id").alias("keep_id"))
     return named.withColumn("kept", F.col(ID).eqNullSafe(F.col("keep_id")))
