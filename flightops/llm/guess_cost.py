@@ -70,7 +70,7 @@ class Guesser:
         self._lengths = sorted(set(map(len, plain)) - {0})
 
     def cost(self, value: str) -> float:
-        """The log10 guesses for ``value``: its pieces', and the choice among five kinds for each piece but the first."""
+        """The log10 guesses for ``value``: its pieces', and a choice among five kinds for each but the first."""
         pieces = self.segment(value)
         return sum(piece.cost for piece in pieces) + PIECE_COST * max(len(pieces) - 1, 0)
 

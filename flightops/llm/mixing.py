@@ -107,7 +107,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``target``, and ``budget`` in whole words. The words per unit of weight rise until no more sources run dry."""
+    """Add ``target``, and ``budget`` in whole words. The words per unit of weight rise while more sources run dry."""
     limit, weight = F.col("source_size") * float(recipe.max_epochs), F.col("weight")
     per_weight = 0.0
     while True:

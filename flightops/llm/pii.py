@@ -72,7 +72,8 @@ _CONTEXT_CHARACTERS = 48
 class Bootstrapping:
     """A pattern's confidence is the sum of its instances', over their number plus ``doubt``, so few prove little.
 
-    Patterns that reach ``min_confidence`` pass ``decay`` times their confidence on, for up to ``iterations`` steps.
+    Patterns that reach ``min_confidence`` pass ``decay`` times their confidence on. That is repeated until no new
+    instance is found, ``iterations`` times at most.
     """
 
     iterations: int = 3
@@ -123,7 +124,7 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def _mentions(scanned: DataFrame) -> DataFrame:
-    """The seeds, and the candidates that overlap none, with their places and ``patterns``. ``kind`` numbers the rules."""
+    """The seeds, and the candidates that overlap none, with places and ``patterns``. ``kind`` numbers the rules."""
     pieces = scanned.select("row", F.posexplode("matches").alias("kind", "pieces"))
     pieces = pieces.select("row", "kind", F.posexplode("pieces")).select("row", "kind", "pos", "col.*")
     in_text = Window.partitionBy("row", "kind").orderBy("pos")

@@ -50,6 +50,8 @@ def _new_encoder(definition: str) -> TextEncoder | WordEncoder:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
     return WordEncoder(tokenizer) if WordEncoder.suits(tokenizer) else TextEncoder(tokenizer)
 
 

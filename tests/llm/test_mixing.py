@@ -12,7 +12,8 @@ from tests.support.fixtures import SPREAD_OUT, settings
 from tests.support.tables import assert_same_rows, tuples
 
 SOURCES = ["web", None, "Z", "￿", "\U0001f9f3", "", "web"]
-ROWS = [(*row, source) for row, source in zip([*ODD_ROWS[:-2], *((n, prose(n, n)) for n in range(10, 99))], cycle(SOURCES))]
+TEXTS = [*ODD_ROWS[:-2], *((n, prose(n, n)) for n in range(10, 99))]
+ROWS = [(*row, source) for row, source in zip(TEXTS, cycle(SOURCES))]
 
 
 def targets(rows):

@@ -63,7 +63,8 @@ def test_odd_texts_get_the_tokenizers_own_ids(spark, monkeypatch, name, by_word)
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, *((n, "same length") for n in range(99))], []], ids=["odd", "none"])
 def test_sequences_give_every_piece_back(spark, rows):
     docs = documents(spark, rows)
-    placed = packing.place_pieces(tokens.token_pieces(docs, presets.tokenizer_file(), 50, 0), 50, packing.packs_for(docs, 40))
+    pieces = tokens.token_pieces(docs, presets.tokenizer_file(), 50, 0)
+    placed = packing.place_pieces(pieces, 50, packing.packs_for(docs, 40))
     found = [
         (doc_id, ids[4 * start : 4 * end])
         for _, ids, doc_ids, offsets in tuples(packing.sequences(placed))

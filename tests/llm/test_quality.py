@@ -40,13 +40,15 @@ def classifier(spark):
 
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
-    labels = dict(zip(*pq.read_table(f"{sample_dir}/labels.parquet", columns=["doc_id", "quality"]).to_pydict().values()))
+    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
     scored = tuples(queries.quality_scores(spark, sample_dir))
     assert len(scored) == 1000
     for doc_id, held_out, score, predicted in scored:
-        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and 0 <= score <= 1 and predicted == (score >= 0.3)
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
+        assert 0 <= score <= 1 and predicted == (score >= 0.3)
     for label in (0, 1):
-        assert np.mean([predicted == label for n, held, _, predicted in scored if held and labels.get(n) == label]) >= 0.9
+        hits = [predicted == label for n, held_out, _, predicted in scored if held_out and labels.get(n) == label]
+        assert np.mean(hits) >= 0.9
 
 
 def test_unseen_texts_are_scored_by_their_kind_and_to_their_end(spark, classifier):

@@ -23,7 +23,8 @@ def chained_hash(numbers):
 def by_definition(text, syncmers):
     symbols = [xxhash.xxh64_intdigest(symbol.encode(), 42) for symbol in re.findall(syncmers.symbols, text or "")]
     inner = [chained_hash(symbols[start : start + syncmers.s]) for start in range(len(symbols))]
-    windows = ((start, inner[start : start + syncmers.k - syncmers.s + 1]) for start in range(len(symbols) - syncmers.k + 1))
+    width = syncmers.k - syncmers.s + 1
+    windows = ((start, inner[start : start + width]) for start in range(len(symbols) - syncmers.k + 1))
     closed = [(chained_hash(window), start) for start, window in windows if min(window) in (window[0], window[-1])]
     return tuple(closed or [(chained_hash(symbols), 0)])
 
@@ -39,7 +40,7 @@ def compare(spark, left, right):
 def test_anchors_of_odd_rows_follow_the_definition(spark, syncmers, only_spark_sql):
     rows = [*ODD_ROWS, (10, "la " * 20), (11, "a b c d e")]
     fingerprints = only_spark_sql(fingerprint_documents(documents(spark, rows), syncmers))
-    found = [(n, tuple((anchor["hash"], anchor["position"]) for anchor in anchors)) for n, anchors in tuples(fingerprints)]
+    found = [(n, tuple(tuple(anchor.values()) for anchor in anchors)) for n, anchors in tuples(fingerprints)]
     assert_same_rows(found, [(n, by_definition(text, syncmers)) for n, text in rows])
     assert max(b[1] - a[1] for _, anchors in found for a, b in pairwise(anchors)) <= syncmers.k - syncmers.s
     assert "Exchange" not in plan_of(fingerprints)
