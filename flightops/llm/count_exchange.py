@@ -30,15 +30,15 @@ class Exchange:
     def __init__(self, shards: int, fan_out: int, known: int = 1):
         if fan_out < 2:
             raise ValueError("fan_out must be at least 2")
-        self._parts = min(fan_out, math.ceil(shards / known))
-        self._ranges = known * self._parts
-        self._relays = math.ceil(shards / self._ranges)
-        self._onward = Exchange(shards, fan_out, self._ranges) if self._relays > 1 else None
+        self.parts = min(fan_out, math.ceil(shards / known))
+        self.ranges = known * self.parts
+        self.relays = math.ceil(shards / self.ranges)
+        self.onward = Exchange(shards, fan_out, self.ranges) if self.relays > 1 else None
 
     def requests(self, sender: int, hashes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The ``REQUESTS`` for a sender's different ``hashes``, which are sorted, and its ``counts`` of them."""
         if len(hashes):
-            shards, firsts = np.unique((hashes >> 32) * self._ranges >> 32, return_index=True)
+            shards, firsts = np.unique((hashes >> 32) * self.ranges >> 32, return_index=True)
             yield pa.record_batch(
                 {
                     "sender": np.full(len(shards), sender),
@@ -48,23 +48,24 @@ class Exchange:
                 }
             )
 
-    def answers(self, requests: DataFrame) -> DataFrame:
-        """For every request, by ``sender`` and ``shard``, the total ``counts`` of its hashes.
 
-        Summed over all answers, ``seen`` is the number of different hashes with a count, and ``total`` their counts.
-        """
-        onward = self._onward
-        if not onward:
-            return requests.groupBy("shard").applyInArrow(_answer_as_owner, _ANSWERS)
+def answer(requests: DataFrame, exchange: Exchange) -> DataFrame:
+    """For every request, by ``sender`` and ``shard``, the total ``counts`` of its hashes.
 
-        def forward(received: pa.Table) -> pa.Table:
-            hashes, counts, _ = _merge(received)
-            return pa.Table.from_batches(onward.requests(received["relay"][0].as_py(), hashes, counts))
+    Summed over all answers, ``seen`` is the number of different hashes with a count, and ``total`` their counts.
+    """
+    onward = exchange.onward
+    if not onward:
+        return requests.repartition(exchange.ranges, "shard").groupBy("shard").applyInArrow(_answer_as_owner, _ANSWERS)
 
-        relayed = written(requests.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(self._relays))))
-        returned = onward.answers(relayed.groupBy("relay", "shard").applyInArrow(forward, REQUESTS))
-        by_range = returned.withColumn("within", F.expr(f"shard div {onward._parts}")).groupBy("sender", "within")
-        return relayed.groupBy("relay", "shard").cogroup(by_range).applyInArrow(_answer_as_relay, _ANSWERS)
+    def forward(received: pa.Table) -> pa.Table:
+        hashes, counts, _ = _merge(received)
+        return pa.Table.from_batches(onward.requests(received["relay"][0].as_py(), hashes, counts))
+
+    relayed = written(requests.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(exchange.relays))))
+    returned = answer(relayed.groupBy("relay", "shard").applyInArrow(forward, REQUESTS), onward)
+    by_range = returned.withColumn("within", F.expr(f"shard div {onward.parts}")).groupBy("sender", "within")
+    return relayed.groupBy("relay", "shard").cogroup(by_range).applyInArrow(_answer_as_relay, _ANSWERS)
 
 
 def answered_counts(answers: pa.Table) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from flightops.functions.measures import or_zero
 from flightops.llm.arrays import compress, decompress, hash_words, offsets_of, split_words, text_chunks
 from flightops.llm.automaton import END, Smoothing, Stream, build_automaton
-from flightops.llm.count_exchange import REQUESTS, Exchange, answered_counts
+from flightops.llm.count_exchange import REQUESTS, Exchange, answer, answered_counts
 from flightops.llm.documents import ID, TEXT, whole_text
 from flightops.operators.groups import union_all
 from flightops.storage.scratch import written
@@ -63,15 +63,15 @@ def score_documents(
     ``n_tokens``, ``n_known`` (tokens that training saw), ``train_tokens``, and the text's log10 probability without
     histories (``base_score``) and under the model of that ``order`` (``score``).
 
-    A null or empty text is its end alone, and a text longer than a block is a block of its own. A null ``held_out``
+    A null or empty text is its end alone, and a long text is never divided between blocks. A null ``held_out``
     is true. Repeated rows are each learned from and scored, and ids may be null. Without training rows every token
     is the unknown word and scores 0; no rows give no rows.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     blocks = written(_encode(docs, held_out, batching.block_bytes))
-    shards = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) / batching.shard_grams)
-    exchange, gram_lengths = Exchange(shards, batching.fan_out), range(1, order + 1)
+    tasks, size = (measure or 1 for measure in blocks.agg(F.count("*"), F.sum("size")).first())
+    exchange, gram_lengths = Exchange(math.ceil(size / batching.shard_grams), batching.fan_out), range(1, order + 1)
     with _releasing_shuffles(docs.sparkSession):
         answers = [written(_corpus_counts(blocks, length, exchange)) for length in gram_lengths]
     words, tokens = answers[0].agg(or_zero(F.sum("seen")), or_zero(F.sum("total"))).first()
@@ -98,7 +98,8 @@ def score_documents(
         counts.select("sender", "shard", "counts", F.lit(length).alias("length"))
         for length, counts in enumerate(answers, 1)
     )
-    scores = blocks.groupBy("block").cogroup(received.groupBy("sender")).applyInArrow(score, _SCORES)
+    own, sent = (rows.repartition(tasks, key).groupBy(key) for rows, key in ((blocks, "block"), (received, "sender")))
+    scores = own.cogroup(sent).applyInArrow(score, _SCORES)
     train_tokens = F.lit(tokens).cast("bigint").alias("train_tokens")
     return scores.select(ID, "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
@@ -142,7 +143,7 @@ def _corpus_counts(blocks: DataFrame, length: int, exchange: Exchange) -> DataFr
             for row, block in enumerate(batch["block"].to_pylist()):
                 yield from exchange.requests(block, *_block_counts(batch, row, length))
 
-    return exchange.answers(blocks.drop("ids").mapInArrow(ask, REQUESTS))
+    return answer(blocks.drop("ids").mapInArrow(ask, REQUESTS), exchange)
 
 
 def _block_counts(blocks: pa.RecordBatch, row: int, length: int) -> tuple[np.ndarray, np.ndarray]:

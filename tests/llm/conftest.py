@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrameWriter
 
 from tests.support.plans import assert_scalable, plan_of
@@ -18,3 +21,15 @@ def only_spark_sql(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
     return check
+
+
+@pytest.fixture(autouse=True)
+def self_contained_tasks(monkeypatch):
+    """Executors need not have the library, so a task must not refer to a module whose code is not sent with it."""
+
+    def checked_dumps(serializer, task, dumps=CloudPickleSerializer.dumps):
+        sent = dumps(serializer, task)
+        assert not re.findall(rb"flightops\.(?!llm)[\w.]+", sent)
+        return sent
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)
