@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.llm.arrays import extend_hashes, hash_words
+from flightops.llm.arrays import compress, decompress, extend_hashes, hash_words
 from flightops.llm.documents import ID, TEXT, whole_text
 from flightops.sources.literals import literal_rows
 from flightops.storage.scratch import written
@@ -112,11 +112,11 @@ def _descend(examples: Sequence[tuple[str, int]], settings: Settings) -> Classif
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
     output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)).astype(np.float32)
-    bags = [_bag(settings.features(text)) for text, _ in examples]
+    bags = [_packed(settings.features(text)) for text, _ in examples]
     epochs = max(settings.epochs, settings.min_steps // len(bags)) if bags else 0
     order = [index for _ in range(epochs) for index in random.permutation(len(bags))]
     for step, index in enumerate(order):
-        (buckets, shares), rate = bags[index], settings.learning_rate * (1 - step / len(order))
+        (buckets, shares), rate = _unpacked(*bags[index]), settings.learning_rate * (1 - step / len(order))
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         logits = mean @ output
@@ -128,7 +128,13 @@ def _descend(examples: Sequence[tuple[str, int]], settings: Settings) -> Classif
     return Classifier(settings, embeddings, output)
 
 
-def _bag(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different buckets, and each one's share of the features."""
+def _packed(features: np.ndarray) -> tuple[bytes, bytes]:
+    """The different buckets and their counts, in about as little room as the text takes."""
     buckets, counts = np.unique(features.astype(np.int32), return_counts=True)
-    return buckets, (counts / len(features)).astype(np.float32)
+    return compress(np.diff(buckets, prepend=0)), compress(counts)
+
+
+def _unpacked(gaps: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets, and each one's share of the features."""
+    shares = decompress(counts).astype(np.float32)
+    return np.cumsum(decompress(gaps), dtype=np.int64), shares / shares.sum()
