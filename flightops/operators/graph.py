@@ -42,7 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every
     node moves to the neighbour with the lowest hash. The graph shrinks by a constant factor each time, so even
-    a long chain takes a logarithmic number of steps, and no step gathers a component in one place.
+    a long chain takes a logarithmic number of steps, and no step gathers a component in one place. The first step
+    goes by the nodes' own values, which settles at once the stars that callers build around a lowest member.
     """
 
     def simplified(pairs: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, steps = simplified(edges), []
     while not remaining.isEmpty():
         # The hash of a bigint is a permutation, so two different nodes never tie.
-        src_rank, dst_rank = (F.xxhash64(F.lit(len(steps)), end) for end in ("src", "dst"))
+        src_rank, dst_rank = (F.xxhash64(F.lit(len(steps)), end) if steps else F.col(end) for end in ("src", "dst"))
         offers = remaining.select(
             F.explode(F.array("src", "dst")).alias("node"),
             F.when(src_rank < dst_rank, F.col("src")).otherwise(F.col("dst")).alias("offer"),
