@@ -33,7 +33,7 @@ from flightops.storage.scratch import written
 _BUCKET_SIZE = 64
 _PROBES_AT_ONCE = 256
 _NODE_BYTES = 8 * len(Forest._fields)
-_FOREST = ", ".join(["shard bigint, slice bigint", *(f"{name} array<bigint>" for name in Forest._fields)])
+_LINKS = "src bigint, dst bigint"
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -86,40 +86,36 @@ def spanning_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     members = _bucket_members(fingerprints, simhash)
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / simhash.forest_size).alias("slices"))
     crowded = written(sizes.where(F.col("slices") > 1))
-    if slices := crowded.agg(F.sum("slices")).first()[0]:
-        counted = balanced_join(members, crowded, "shard", "fingerprint", "left").fillna(1, "slices")
-        forests = written(_forests(counted.withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices"))))
-        fits_broadcast = slices * simhash.forest_size * _NODE_BYTES <= simhash.broadcast_bytes
-        searches = _with_own_probes(forests).union(_with_later_probes(forests, crowded, fits_broadcast))
-    else:
-        searches = _with_own_probes(_forests(members.withColumn("slice", F.lit(0).cast("bigint"))))
+    counted = balanced_join(members, crowded, "shard", "fingerprint", "left").fillna(1, "slices")
+    sliced = counted.withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices"))
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_own(rows: pa.Table) -> pa.Table:
+        forest = _forest(rows)
+        return pa.table(_spanning_tree(forest, forest.fingerprints, forest.buckets, simhash.max_distance))
+
+    def search_earlier(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lists in zip(*batch.columns):
                 probes, homes, *forest = (values.values.to_numpy() for values in lists)
                 yield _spanning_tree(Forest(*forest), probes, homes, simhash.max_distance)
 
-    return searches.mapInArrow(search, "src bigint, dst bigint")
-
-
-def _probes() -> list[Column]:
-    return [F.col("fingerprints").alias("probes"), F.col("buckets").alias("homes")]
-
-
-def _with_own_probes(forests: DataFrame) -> DataFrame:
-    return forests.select(*_probes(), *Forest._fields)
+    links = sliced.groupBy("shard", "slice").applyInArrow(search_own, _LINKS)
+    if slices := crowded.agg(F.sum("slices")).first()[0]:
+        forests = written(_forest_rows(sliced.where(F.col("slices") > 1)))
+        fits_broadcast = slices * simhash.forest_size * _NODE_BYTES <= simhash.broadcast_bytes
+        links = links.union(_with_later_probes(forests, fits_broadcast).mapInArrow(search_earlier, _LINKS))
+    return links
 
 
-def _with_later_probes(forests: DataFrame, crowded: DataFrame, fits_broadcast: bool) -> DataFrame:
-    """Each forest of a crowded shard, once with every later slice of that shard."""
+def _with_later_probes(forests: DataFrame, fits_broadcast: bool) -> DataFrame:
+    """Each forest, once with the fingerprints and buckets of every later slice of its shard."""
     earlier = F.explode(F.sequence(F.lit(0), F.col("slice") - 1)).alias("slice")
-    asking = forests.where(F.col("slice") > 0).select("shard", F.col("slice").alias("asker"), earlier, *_probes())
-    asking, offered = asking.repartition("shard", "slice", "asker"), forests.join(crowded, "shard")
+    probes = F.col("slice").alias("asker"), F.col("fingerprints").alias("probes"), F.col("buckets").alias("homes")
+    asking = forests.where(F.col("slice") > 0).select("shard", earlier, *probes).repartition("shard", "slice", "asker")
     if fits_broadcast:
-        searches = asking.join(F.broadcast(offered), ["shard", "slice"])
+        searches = asking.join(F.broadcast(forests), ["shard", "slice"])
     else:
-        addressed = offered.withColumn("asker", F.explode(F.sequence("slice", F.col("slices") - 1)))
+        addressed = forests.withColumn("asker", F.explode(F.sequence("slice", F.col("slices") - 1)))
         searches = asking.join(addressed, ["shard", "slice", "asker"])
     return searches.select("probes", "homes", *Forest._fields)
 
@@ -180,12 +176,17 @@ def _bucket_members(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     return members.withColumn("shard", F.pmod("bucket", F.lit(shards)))
 
 
-def _forests(members: DataFrame) -> DataFrame:
-    """One row per ``shard`` and ``slice``, with its forest's arrays."""
+def _forest(members: pa.Table) -> Forest:
+    return Forest.build(members["fingerprint"].to_numpy(), members["bucket"].to_numpy())
+
+
+def _forest_rows(members: DataFrame) -> DataFrame:
+    """One row per ``slice`` of the ``slices`` of each ``shard``, with its forest's arrays."""
+    keys = ["shard", "slice", "slices"]
 
     def build(rows: pa.Table) -> pa.Table:
-        forest = Forest.build(rows["fingerprint"].to_numpy(), rows["bucket"].to_numpy())
-        arrays = {name: [values] for name, values in forest._asdict().items()}
-        return pa.table({"shard": rows["shard"][:1], "slice": rows["slice"][:1], **arrays})
+        arrays = {name: [values] for name, values in _forest(rows)._asdict().items()}
+        return pa.table({name: rows[name][:1] for name in keys} | arrays)
 
-    return members.groupBy("shard", "slice").applyInArrow(build, _FOREST)
+    columns = [*(f"{name} bigint" for name in keys), *(f"{name} array<bigint>" for name in Forest._fields)]
+    return members.groupBy(*keys).applyInArrow(build, ", ".join(columns))
