@@ -1,10 +1,11 @@
 """Finding personal data by bootstrapped contextual extraction, in Spark SQL alone.
 
-Strict rules find the seeds: e-mail and IP addresses, card and phone numbers. The words around every seed, and around
-every other string that could be an identifier, form lexical patterns, and patterns and instances form a graph. A
-pattern is as trustworthy for a kind as its different instances are, and an instance as its best pattern is (Agichtein
-and Gravano, "Snowball", 2000; Pantel and Pennacchiotti, "Espresso", 2006). Scoring the two in turn lets trusted
-patterns find identifiers in formats that no rule knows, and those find further patterns.
+Strict rules find the seeds: e-mail and IP addresses, card and phone numbers. The shape of every seed and the words
+around it form lexical patterns, as do those of every other string that could be an identifier, and patterns and
+instances form a graph. A pattern is as trustworthy for a kind as its different instances are, and an instance as its
+best pattern is (Agichtein and Gravano, "Snowball", 2000; Pantel and Pennacchiotti, "Espresso", 2006). Scoring the two
+in turn lets trusted patterns find identifiers that the rules miss, and those find further patterns. Contexts lead to
+formats that no rule knows; shapes lead to numbers that stand side by side, which a rule reads as one and rejects.
 
 Texts are read once and never shuffled; all later steps work on the mentions.
 """
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightops.functions.measures import any_of
 from flightops.llm.documents import ID, TEXT, whole_text
 from flightops.operators.groups import Groups, salted_join
 from flightops.storage.scratch import written
@@ -48,6 +50,10 @@ class Rule:
     pattern: str
     accepts: Callable[[Column], Column] = F.isnotnull
 
+    def refutes(self, value: Column) -> Column:
+        """Whether the value on its own has the rule's form but fails its check."""
+        return value.rlike(rf"\A(?:{self.pattern})\z") & ~self.accepts(value)
+
 
 # Possessive repeats keep a long run off the matcher's stack, and the look-behinds keep it from being tried from each
 # of its characters. Neither changes what is matched.
@@ -58,10 +64,12 @@ SEED_RULES = {
     "card": Rule(r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     "phone": Rule(r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
 }
-# What could be an identifier: a number in groups, or a run of name characters that has a digit or an @.
+# What could be an identifier: a number in groups, or a run of name characters that has a digit or an @. A space beside
+# a long unbroken number, or before a dotted address, lies between two numbers and not between the groups of one.
 _NAME = "[A-Za-z0-9._%+@:/-]"
+_BETWEEN_NUMBERS = r"\x20(?:(?<=[0-9]{12}\x20)|[0-9]{12}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})"
 _CANDIDATE = Rule(
-    rf"(?<!{_NAME})(?:[+(]?[0-9](?:[\x20().-]{{0,2}}[0-9]){{5,}}+(?![.:]?[A-Za-z0-9_@/-])"
+    rf"(?<!{_NAME})(?:[+(]?[0-9](?:(?!{_BETWEEN_NUMBERS})[\x20().-]{{0,2}}[0-9]){{5,}}+(?![.:]?[A-Za-z0-9_@/-])"
     rf"|(?=[A-Za-z._%+:/-]*+[0-9@]){_NAME}{{5,}}[A-Za-z0-9])"
 )
 _IN_EVERY_MENTION = "[0-9@]"
@@ -146,14 +154,17 @@ def _mentions(scanned: DataFrame) -> DataFrame:
 
 
 def _patterns(before: Column, value: Column, after: Column) -> Column:
-    """A mention's patterns: the two words before it, the words on either side, and the word before with its shape."""
+    """A mention's patterns: the two words before it, the words on either side, and the word before with its shape.
+
+    The shape alone is one too, unless a rule refutes the value: any sixteen digits have the shape of a card number.
+    """
     earlier, later = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in (before, after))
     last, second_last, following = F.get(F.reverse(earlier), 0), F.get(F.reverse(earlier), 1), F.get(later, 0)
     shape = F.regexp_replace(F.regexp_replace(value, "[A-Za-z]+", "a"), "[0-9]", "9")
     space, slot = F.lit(" "), F.lit(" _ ")
-    return F.array_compact(
-        F.array(F.concat(second_last, space, last, slot), F.concat(last, slot, following), F.concat(last, space, shape))
-    )
+    contexts = F.concat(second_last, space, last, slot), F.concat(last, slot, following), F.concat(last, space, shape)
+    is_refuted = any_of(rule.refutes(value) for rule in SEED_RULES.values())
+    return F.array_compact(F.array(*contexts, F.when(~is_refuted, shape)))
 
 
 def _bootstrap(mentions: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> DataFrame:

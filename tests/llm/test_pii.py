@@ -71,6 +71,17 @@ def test_patterns_find_unseen_formats_and_those_find_more_patterns(spark, iterat
     assert iterations > 1 or found["555-0100"][1] == round(0.95 * 189 / (209 + 1), 3)
 
 
+def test_shapes_find_numbers_that_stand_side_by_side_but_none_that_fails_its_check(spark):
+    numbers = [str(4_000_000_000_000_000 + n) for n in range(400)]
+    cards = [number for number in numbers if is_card([number])]
+    phones = [f"+1 (200) 555-01{n:02}" for n in range(40)]
+    mistyped = next(number for number in numbers if number not in cards)
+    texts = [*cards[4:], *phones[2:], f"{cards[0]} {cards[1]}", f"{phones[0]} 10.20.30.40", f"{phones[1]} {cards[2]}"]
+    texts += [mistyped, f"{mistyped} {cards[3]}", *(f"100.20.30.{n}" for n in range(10, 30)), "300.20.30.40"]
+    found = {value: kind for value, (kind, _) in discovered(spark, texts).items()}
+    assert found == dict.fromkeys(cards[:4], "card") | dict.fromkeys(phones[:2], "phone")
+
+
 def test_repeated_seeds_and_mixed_contexts_prove_nothing(spark):
     texts = ["write to ana@example.org"] * 50 + ["write to ana_1984"]
     texts += [f"see also {value}" for n in range(9) for value in (f"10.0.0.{n}", f"b{n}@example.org", f"table-{n}")]
