@@ -35,6 +35,7 @@ class Batch:
     def __init__(self, rows: DataFrame, size: int | None = None):
         self.rows = checkpoint(rows)
         self._size = size
+        self._groups: dict[tuple[str, ...], Groups] = {}
 
     @cached_property
     def size(self) -> int:
@@ -42,7 +43,9 @@ class Batch:
 
     def groups(self, *keys: str) -> Groups:
         """The batch's groups by ``keys``. They also describe any rows derived from it one for one."""
-        return Groups.measure(self.rows, keys, self.size)
+        if keys not in self._groups:
+            self._groups[keys] = Groups.measure(self.rows, keys, self.size)
+        return self._groups[keys]
 
     def narrow(self, table: DataFrame, *keys: str) -> DataFrame:
         """``table`` without rows that cannot match the batch on ``keys``, which have the same types in both.
@@ -57,8 +60,14 @@ class Batch:
         return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
     def look_up(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        """Left-join ``table``, in which ``key`` is unique, to ``rows``, which were derived from this batch."""
-        return rows.join(self.narrow(table, key), key, "left")
+        """Left-join ``table``, in which ``key`` is unique, to ``rows``, which were derived from this batch.
+
+        If neither side fits a broadcast, both are shuffled. The rows of a hot key, such as a placeholder passenger or
+        the null id of new lines, are then spread over many tasks by their other columns.
+        """
+        if is_small(table) or fits_broadcast(table.sparkSession, self.size):
+            return rows.join(self.narrow(table, key), key, "left")
+        return salted_join(rows, table, self.groups(key), "*", "left")
 
 
 def _broadcast_bytes(spark: SparkSession) -> int:

@@ -1,6 +1,6 @@
 """Foreign key checks as joins against the parents' ids.
 
-No parent is forced into a broadcast: Spark broadcasts those it measures as small, and splits hot keys otherwise.
+No parent is forced into a broadcast: Spark broadcasts those it measures as small, and hot keys are salted otherwise.
 """
 
 from __future__ import annotations

@@ -25,6 +25,7 @@ from tests.support.plans import assert_scalable, plan_of
 from tests.support.tables import assert_same_rows, row, tuples, write_tables
 
 ROWS = 60_000
+UNAIDED = {**SPREAD_OUT, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"}
 
 
 @pytest.fixture
@@ -67,6 +68,17 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, one_hot_key):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot_key", [1, None], ids=["placeholder", "null"])
+def test_a_batch_spreads_its_hot_key_when_it_looks_up_a_large_table(spark, hot_key):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id"))
+    table = spark.range(ROWS // 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    with settings(spark, UNAIDED):
+        batch = Batch(spark.range(ROWS, numPartitions=8).select(F.col("id").alias("value"), key.alias("key")))
+        found = batch.look_up(batch.rows, table, "key")
+        assert largest_share(found) < 1 / 8
+        assert_same_rows(tuples(found), tuples(batch.rows.join(table, "key", "left")))
+
+
 @pytest.fixture(scope="module")
 def hot_passenger_dir(tmp_path_factory):
     """A third of the tickets are one passenger's, and each ticket has a scan and a lost bag."""
@@ -94,8 +106,7 @@ def hot_passenger_dir(tmp_path_factory):
 def test_reports_spread_a_hot_passenger_without_adaptive_execution(spark, hot_passenger_dir, monkeypatch, report):
     joins = []
     monkeypatch.setattr(common, "salted_join", lambda *arguments: joins.append(salted_join(*arguments)) or joins[-1])
-    unaided = {**SPREAD_OUT, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"}
-    with settings(spark, unaided):
+    with settings(spark, UNAIDED):
         report(spark, hot_passenger_dir)
         [joined] = joins
         per_task = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())]
