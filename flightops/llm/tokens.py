@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -22,6 +22,9 @@ ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 6 << 20
 _REMEMBERED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 64
+_STOP = "[.,;:!?]"
+_SIMPLE_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_STOP}?$"
 _PROBE = " One two,\tthree's\n\n4 (five)  six\r\n"
 
 
@@ -91,6 +94,9 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._plain = TextEncoder(tokenizer)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab() if suffix else {}
+        self._closing_ids = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
         self._forget()
 
     @classmethod
@@ -118,12 +124,31 @@ class WordEncoder:
         entries = np.full(len(words), -1)
         entries[among_words[among_words >= 0]] = np.flatnonzero(among_words >= 0)
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
+        is_simple = _matches(words.take(new), _SIMPLE_WORD) & (len(self._closing_ids) > 0)
+        for some, encode in ((new[is_simple], self._encode_together), (new[~is_simple], self._plain.encode)):
+            entries[some] = len(self._words) + np.arange(len(some))
+            self._learn(words.take(some), encode)
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = self._plain.encode(words)
+    def _encode_together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode simple words many to a text, since the tokenizer's cost per text is about that of a word.
+
+        A word's letters end in a token that the vocabulary marks as closing, and so does the stop after them, which
+        shows where to cut the ids. If the closing tokens do not add up, each word is encoded on its own.
+        """
+        runs = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_TEXT), len(words)], words)
+        ids, _ = self._plain.encode(pc.binary_join(runs, " "))
+        ends, parts = 1 + np.flatnonzero(np.isin(ids, self._closing_ids)), 1 + _matches(words, _STOP)
+        if len(ends) != parts.sum():
+            return self._plain.encode(words)
+        return ids, np.diff(ends[np.cumsum(parts) - 1], prepend=0)
+
+    def _learn(self, words: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> None:
+        ids, lengths = encode(words)
         self._words = pa.concat_arrays([self._words, words])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
         self._ids = np.concatenate([self._ids, ids])
+
+
+def _matches(words: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)

@@ -3,10 +3,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from flightops.llm import packing, presets, queries, tokens
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
@@ -60,6 +62,17 @@ def test_odd_texts_get_the_tokenizers_own_ids(spark, monkeypatch, name, by_word)
     assert_same_rows(tuples(tokens.token_pieces(documents(spark, rows), file, 64, 0)), by_definition(rows, file, 64))
 
 
+@pytest.mark.parametrize("splits_off_stops", [True, False])
+def test_words_that_are_encoded_together_each_get_their_own_ids(splits_off_stops):
+    tokenizer = Tokenizer.from_file(presets.tokenizer_file())
+    if not splits_off_stops:
+        tokenizer.pre_tokenizer = WhitespaceSplit()
+    forms = ("{0}", "{0}.", "ab{0}", "A{0}{0}b?", "{0}..")
+    words = pa.array(form.format(chr(point)) for point in range(0x21, 0x180) for form in forms)
+    found, expected = (encoder(tokenizer).encode(words) for encoder in (tokens.WordEncoder, tokens.TextEncoder))
+    assert [values.tolist() for values in found] == [values.tolist() for values in expected]
+
+
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, *((n, "same length") for n in range(99))], []], ids=["odd", "none"])
 def test_sequences_give_every_piece_back(spark, rows):
     docs = documents(spark, rows)
