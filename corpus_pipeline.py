@@ -37,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row of the mix, with its token ids and its place in the training sequences."""
+    """One row per piece of each row of the mix, with its token ids and its place. No sequence holds a piece twice."""
     pieces = token_pieces(docs, presets.tokenizer_file(), presets.SEQUENCE_TOKENS, presets.END_OF_DOCUMENT)
-    return packing.place_pieces(pieces, presets.SEQUENCE_TOKENS, packing.packs_for(docs))
+    return packing.place_pieces(pieces, presets.SEQUENCE_TOKENS, packing.packs_for(docs), repeats_apart=True)
 
 
 STAGES = [

@@ -33,12 +33,20 @@ class BestFit:
         self._leaves = 1 << capacity.bit_length()
         self._most_room = [0] * (2 * self._leaves)
         self._with_room: dict[int, list[int]] = defaultdict(list)
+        self._withheld: list[tuple[int, int]] = []
         self._opened = 0
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into the tightest sequence that holds it, or a new one. Return the sequence and the offset."""
+    def place(self, length: int, apart: bool = False) -> tuple[int, int]:
+        """Put a piece into the tightest sequence that holds it, or a new one. Return the sequence and the offset.
+
+        A piece and those that are placed ``apart`` right after it all get different sequences.
+        """
         if not 0 < length <= self._capacity:
             raise ValueError(f"a piece of {length} tokens does not fit a sequence of {self._capacity}")
+        while self._withheld and not apart:
+            sequence, room = self._withheld.pop()
+            self._with_room[room].append(sequence)
+            self._refresh(room)
         if self._most_room[1] >= length:
             room = self._tightest(length)
             sequence = self._with_room[room].pop()
@@ -47,8 +55,7 @@ class BestFit:
             room, sequence = self._capacity, self._opened
             self._opened += 1
         if room > length:
-            self._with_room[room - length].append(sequence)
-            self._refresh(room - length)
+            self._withheld.append((sequence, room - length))
         return sequence, self._capacity - room
 
     def _tightest(self, length: int) -> int:
@@ -69,11 +76,14 @@ def packs_for(docs: DataFrame, documents_per_pack: int = DOCUMENTS_PER_PACK) ->
     return max(1, math.ceil(docs.count() / documents_per_pack))
 
 
-def place_pieces(pieces: DataFrame, capacity: int, packs: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, packs: int, repeats_apart: bool = False) -> DataFrame:
     """Add ``sequence_id`` and the gapless ``offset`` in it to the rows of ``token_pieces``, replacing such columns.
 
     Only ``doc_id``, ``piece`` and ``length`` are read, and other columns are carried along. Equal lengths are placed
     in order of id, null first, and repeated rows are each placed. No rows give no rows.
+
+    With ``repeats_apart``, pieces that agree in all three, under an id that is not null, never share a sequence. Use it
+    after a mix of several epochs, where a model could otherwise copy a document from earlier in its own context.
     """
     pieces = pieces.drop(*_PLACE)
     pack = F.pmod(F.xxhash64(ID, "piece", "length"), F.lit(packs)).cast("int")
@@ -82,10 +92,12 @@ def place_pieces(pieces: DataFrame, capacity: int, packs: int) -> DataFrame:
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_packs: dict[int, BestFit] = defaultdict(lambda: BestFit(capacity))
+        previous = None
         for batch in batches:
             rows, sequences, offsets = pa.RecordBatch.from_struct_array(batch["row"]), [], []
-            for number, length in zip(batch["pack"].to_pylist(), rows["length"].to_pylist()):
-                sequence, offset = open_packs[number].place(length)
+            for number, piece in zip(batch["pack"].to_pylist(), rows.select([ID, "piece", "length"]).to_pylist()):
+                is_repeat, previous = piece == previous and piece[ID] is not None, piece
+                sequence, offset = open_packs[number].place(piece["length"], apart=repeats_apart and is_repeat)
                 sequences.append(number << _SEQUENCE_BITS | sequence)
                 offsets.append(offset)
             places = [pa.array(values, pa.int64()) for values in (sequences, offsets)]

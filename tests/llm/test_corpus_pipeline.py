@@ -43,6 +43,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert max(Counter(n for n, _ in readings).values()) == 2
     assert_same_rows((row[:5] for row in tuples(packed)), by_definition(readings, presets.tokenizer_file(), 2048))
     assert len(filled(packed, 2048)) < len(readings)
+    assert max(Counter(tuples(packed, "doc_id", "piece", "length", "sequence_id")).values()) == 1
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])

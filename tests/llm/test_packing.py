@@ -11,8 +11,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from flightops.llm import packing, presets, queries, tokens
+from flightops.sources.literals import literal_rows
+from flightops.storage.scratch import written
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.llm.spans import jumbled
+from tests.support.fixtures import settings
 from tests.support.tables import assert_same_rows, tuples
 
 
@@ -85,3 +88,27 @@ def test_sequences_give_every_piece_back(spark, rows):
     ]
     assert_same_rows(found, ((row[0], row[4]) for row in by_definition(rows, presets.tokenizer_file(), 50)))
     assert sum(length < 45 for length in filled(placed, 50)) <= 3
+
+
+@given(st.lists(st.tuples(st.integers(1, 20), st.integers(1, 3))))
+def test_a_repeat_gets_the_tightest_sequence_without_its_piece(pieces):
+    packer, rooms = packing.BestFit(20), defaultdict(lambda: 20)
+    for length, readings in pieces:
+        used = set()
+        for reading in range(readings):
+            tightest = min((room for n, room in rooms.items() if room >= length and n not in used), default=20)
+            sequence, offset = packer.place(length, apart=reading > 0)
+            assert sequence not in used and rooms[sequence] == tightest == 20 - offset
+            rooms[sequence] -= length
+            used.add(sequence)
+
+
+def test_repeats_are_kept_apart_at_hardly_any_cost(spark):
+    rows = 3 * [(n, 0, 1 + n * 7 % 23) for n in range(200)] + 100 * [(None, 0, 1)]
+    pieces = literal_rows(spark, rows, "doc_id bigint, piece int, length bigint")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        together, apart = (written(packing.place_pieces(pieces, 50, 2, repeats_apart=on)) for on in (False, True))
+    assert together.dropna().select("doc_id", "sequence_id").distinct().count() < 600
+    assert apart.dropna().select("doc_id", "sequence_id").distinct().count() == 600
+    assert_same_rows(tuples(apart, *pieces.columns), rows)
+    assert len(filled(apart, 50)) <= len(filled(together, 50)) + 4
