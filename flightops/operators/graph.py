@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightops.operators.groups import join_summary, union_all
+from flightops.operators.groups import Groups, join_summary, salted_join, union_all
 from flightops.sources.literals import literal_rows
 from flightops.storage.scratch import checkpoint, written
 
@@ -44,18 +45,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node moves to the neighbour with the lowest hash. The graph shrinks by a constant factor each time, so even
     a long chain takes a logarithmic number of steps, and no step gathers a component in one place. The first step
     goes by the nodes' own values, which settles at once the stars that callers build around a lowest member.
+    A hub's edges, and the nodes that moved to it, are salted when they look up where the hub moves.
     """
 
     def simplified(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         return written(ordered.where(F.col("src") != F.col("dst")).distinct())
 
-    def moved(pairs: DataFrame, end: str, moves: DataFrame) -> DataFrame:
-        targets = moves.select(F.col("node").alias(end), F.col("component").alias("_target"))
-        return pairs.join(targets, end, "left").withColumn(end, F.coalesce("_target", end)).drop("_target")
-
     remaining, steps = simplified(edges), []
-    while not remaining.isEmpty():
+    while size := remaining.count():
         # The hash of a bigint is a permutation, so two different nodes never tie.
         src_rank, dst_rank = (F.xxhash64(F.lit(len(steps)), end) if steps else F.col(end) for end in ("src", "dst"))
         offers = remaining.select(
@@ -63,13 +61,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.when(src_rank < dst_rank, F.col("src")).otherwise(F.col("dst")).alias("offer"),
             F.least(src_rank, dst_rank).alias("rank"),
         )
-        steps.append(checkpoint(offers.groupBy("node").agg(F.min_by("offer", "rank").alias("component"))))
-        remaining = simplified(moved(moved(remaining, "src", steps[-1]), "dst", steps[-1]))
-
-    labels = remaining.toDF("node", "component")
-    for step in reversed(steps):
-        labels = moved(step, "component", labels)
-    return labels.select("node", "component")
+        best, degree = F.min_by("offer", "rank").alias("component"), F.count("*").alias("count")
+        nodes = checkpoint(offers.groupBy("node").agg(best, degree))
+        moves, hubs = nodes.drop("count"), Groups.from_counts(nodes, ["node"], 2 * size)
+        steps.append((moves, hubs))
+        remaining = simplified(_moved(remaining, ["src", "dst"], moves, hubs))
+
+    labels = steps.pop()[0] if steps else remaining.toDF("node", "component")
+    for moves, hubs in reversed(steps):
+        labels = _moved(moves, ["component"], labels, hubs)
+    return labels
+
+
+def _moved(pairs: DataFrame, ends: Sequence[str], moves: DataFrame, hubs: Groups) -> DataFrame:
+    """Different ``pairs`` of nodes, with each of their ``ends`` replaced by its component in ``moves``, if any."""
+    moved = pairs.withColumn("_pair", F.xxhash64(*pairs.columns))
+    for end in ends:
+        targets = moves.select(F.col("node").alias(end), F.col("component").alias("_target"))
+        found = salted_join(moved, targets, replace(hubs, keys=[end]), "_pair", "left")
+        moved = found.withColumn(end, F.coalesce("_target", end)).drop("_target")
+    return moved.select(*pairs.columns)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -66,6 +66,15 @@ class Groups:
         hot = dict(rows.where(bucket.isin(crowded)).groupBy(key).count().where(F.col("count") > limit).collect())
         return cls(keys, hot=list(hot), shares=[math.ceil(count / limit) for count in hot.values()])
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], size: int) -> Groups:
+        """Like ``measure``, where a saved table already has each key's ``count`` among ``size`` rows."""
+        if fits_one_task(counts.sparkSession, size):
+            return cls(keys, hot=[])
+        limit = fair_share(counts.sparkSession, size)
+        hot = dict(counts.where(F.col("count") > limit).select(F.xxhash64(*keys), "count").collect())
+        return cls(keys, hot=list(hot), shares=[math.ceil(count / limit) for count in hot.values()])
+
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot group."""
         return F.xxhash64(*self.keys).isin(*self.hot)

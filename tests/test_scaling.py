@@ -10,6 +10,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from flightops import Database, open_tables
 from flightops.airport import SCHEMA, TICKET
+from flightops.operators import graph
 from flightops.operators.batch import Batch
 from flightops.operators.conform import cast_to_schema
 from flightops.operators.groups import Groups, join_summary, salted_join, with_group_minimum
@@ -79,6 +80,16 @@ def test_a_batch_spreads_its_hot_key_when_it_looks_up_a_large_table(spark, hot_k
         assert_same_rows(tuples(found), tuples(batch.rows.join(table, "key", "left")))
 
 
+def test_components_spread_a_hub_and_a_giant_component_without_adaptive_execution(spark, monkeypatch):
+    joins = []
+    monkeypatch.setattr(graph, "salted_join", lambda *arguments: joins.append(salted_join(*arguments)) or joins[-1])
+    two_linked_stars = spark.range(1, ROWS).select("id", F.when(F.col("id") > 1, F.col("id") % 2).otherwise(0))
+    with settings(spark, UNAIDED):
+        components = graph.connected_components(two_linked_stars.toDF("src", "dst"))
+        assert [nodes for _, nodes in tuples(components.groupBy("component").count())] == [ROWS]
+        assert max(largest_share(joined.withColumn("value", F.lit(1)).checkpoint()) for joined in joins) < 1 / 4
+
+
 @pytest.fixture(scope="module")
 def hot_passenger_dir(tmp_path_factory):
     """A third of the tickets are one passenger's, and each ticket has a scan and a lost bag."""
