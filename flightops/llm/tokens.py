@@ -19,7 +19,7 @@ from flightops.llm.documents import ID, TEXT, whole_text
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 2 << 20
 _REMEMBERED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 64
 _WORDS_PER_TEXT = 64
@@ -42,6 +42,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
         encoder = shared.value.pop("encoder", None) or _new_encoder(shared.value["definition"])
         for chunk in text_chunks(batches, TEXT, _CHUNK_BYTES):
             ids, lengths = encoder.encode(chunk[TEXT])
+            # Arrow's allocator would hold on to every buffer that the growing word list has left behind.
+            pa.default_memory_pool().release_unused()
             yield _pieces(chunk[ID], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, max_length)
         shared.value["encoder"] = encoder
 
