@@ -14,6 +14,8 @@ from flightops.llm.documents import is_held_out, read_table
 from flightops.llm.tokens import token_pieces
 from flightops.storage.scratch import written
 
+_ARROW_BATCH_BYTES = 4 << 20
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the folder's ``labels``, rejects. Without labels all stay."""
@@ -37,7 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row of the mix, with its token ids and its place. No sequence holds a piece twice."""
+    """One row per piece of each row of the mix, with its token ids and its place. No sequence holds a piece twice.
+
+    The token ids pass through Python, and a task holds each batch of them several times over. So this stage sets a
+    small Arrow batch size, which stays set in the session because the result is computed later.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
     pieces = token_pieces(docs, presets.tokenizer_file(), presets.SEQUENCE_TOKENS, presets.END_OF_DOCUMENT)
     return packing.place_pieces(pieces, presets.SEQUENCE_TOKENS, packing.packs_for(docs), repeats_apart=True)
 

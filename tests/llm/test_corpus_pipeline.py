@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,10 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 def test_the_whole_run_without_labels(spark, tmp_path, rows):
     packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows, []))
     assert {n for (n,) in tuples(packed, "doc_id")} == ({5, 6, None, 4, 8} if rows else set())
+
+
+def test_token_ids_reach_python_in_small_batches(spark):
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, [(n, "a b " * 1000) for n in range(1500)]), "")
+    batches = packed.mapInArrow(lambda given: (pa.record_batch({"size": [one.nbytes]}) for one in given), "size bigint")
+    sizes = [size for (size,) in tuples(batches)]
+    assert max(sizes) < 5 << 20 and sum(sizes) > 1500 * 2001 * 4
