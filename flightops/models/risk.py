@@ -30,7 +30,7 @@ _MAX_ITERATIONS = 40
 def predict_no_shows(tables: Tables, learn_before: date, today: date) -> DataFrame:
     """For each ticket on a flown flight from ``learn_before`` on: the chance of a no-show, and whether it was one."""
     flown = flights(tables).where((F.col("fecha") < today) & ~F.col("resultado").eqNullSafe(FLIGHT_CANCELLED))
-    holders = with_check_in(tickets_per(tables, "pasajero_id"), tables)
+    holders = with_check_in(tickets_per(tables, "pasajero_id"), tables, "pasajero_id")
     tickets = (
         join_summary(tables["ticket_aereo"].withColumnRenamed("id", "ticket_aereo_id"), holders, ["pasajero_id"])
         .join(flown, "vuelo_id")

@@ -193,3 +193,30 @@ def test_models_answer_for_odd_scant_and_no_data(spark, odd_dir, empty_dir, tmp_
         answers = model(spark, folder).drop("motivo").toArrow().to_pandas()
         assert len(answers) and answers.notna().all(axis=None)
     assert model(spark, empty_dir).isEmpty()
+
+
+@pytest.fixture
+def check_ins_dir(tmp_path):
+    """Two flights on which only passenger 1, who checked in, boards. Passenger 3 is not stored."""
+    tickets = [row("ticket_aereo", n, vuelo_id=1 + n % 2, pasajero_id=1 + n % 3) for n in range(1, 181)]
+    boarded = (ticket for ticket in tickets if ticket["pasajero_id"] == 1)
+    tables = {
+        "vuelo": [row("vuelo", 1), row("vuelo", 2, fecha=date(2024, 12, 1))],
+        "pasajero": [row("pasajero", 1, check_in=1), row("pasajero", 2, check_in=0)],
+        "ticket_aereo": tickets,
+        "embarque": [
+            row("embarque", ticket["id"], ticket_aereo_id=ticket["id"], vuelo_id=ticket["vuelo_id"], estado="OK")
+            for ticket in boarded
+        ],
+    }
+    return write_tables(tmp_path, tables)
+
+
+def assert_check_in_decides(predictions):
+    found = ((ticket, absent, chance > 0.5) for ticket, _, absent, chance in tuples(predictions))
+    assert_same_rows(found, ((n, n % 3 > 0, n % 3 > 0) for n in range(2, 181, 2)))
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_no_shows_are_learnt_from_check_ins_when_passengers_are_salted(spark, check_ins_dir):
+    assert_check_in_decides(queries.predict_no_show(spark, check_ins_dir))
