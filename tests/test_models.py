@@ -220,3 +220,7 @@ def assert_check_in_decides(predictions):
 @pytest.mark.usefixtures("spread_out")
 def test_no_shows_are_learnt_from_check_ins_when_passengers_are_salted(spark, check_ins_dir):
     assert_check_in_decides(queries.predict_no_show(spark, check_ins_dir))
+
+
+def test_no_shows_are_learnt_from_check_ins_when_passengers_are_broadcast(spark, check_ins_dir):
+    assert_check_in_decides(queries.predict_no_show(spark, check_ins_dir))
