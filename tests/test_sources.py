@@ -4,6 +4,7 @@ import csv
 import gzip
 import json
 import os
+import tracemalloc
 import zipfile
 from datetime import datetime
 from random import Random
@@ -23,7 +24,7 @@ from flightops.sources.delivery import check_files, find_sources, inventory, rea
 from flightops.sources.literals import literal_rows, no_rows
 from flightops.sources.text_files import LINE, UnreadableSourceError
 from flightops.sources.xlsx import read_sheet_text, write_workbooks
-from flightops.sources.xlsx_format import encode_workbook
+from flightops.sources.xlsx_format import decode_sheet, encode_workbook, in_sheets
 from flightops.storage.files import unique_name
 from tests.support.fixtures import settings
 from tests.support.tables import (
@@ -196,6 +197,23 @@ def test_workbook_round_trip_keeps_text_and_order(spark, tmp_path, texts):
     assert_same_rows(tuples(read_sheet_text(spark, str(tmp_path / "mis libros"), "datos")), AS_READ)
 
 
+def test_a_sheet_is_packed_without_holding_its_xml():
+    rows = [[str(n), *["año 🛫"] * 8] for n in range(5000)]
+    tracemalloc.start()
+    try:
+        workbook = encode_workbook({"datos": rows})
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2_000_000
+    assert list(decode_sheet(workbook, "datos")) == rows
+
+
+def test_long_cells_end_a_sheet_early_and_no_row_is_lost():
+    rows = [[n, "x" * (60 if n in (4, 5) else 1)] for n in range(11)]
+    assert [list(sheet) for sheet in in_sheets(rows, 4, characters=100)] == [rows[:4], rows[4:6], rows[6:10], rows[10:]]
+
+
 def test_no_rows_give_a_header_only_sheet(spark, tmp_path):
     write_workbooks(no_rows(spark, "id string"), str(tmp_path), "datos")
     text = read_sheet_text(spark, str(tmp_path), "datos")
