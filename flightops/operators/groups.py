@@ -29,6 +29,14 @@ def fits_one_task(spark: SparkSession, size: int, never_hot: int = _NEVER_HOT_RO
     return size <= fair_share(spark, size, never_hot)
 
 
+def tasks_for(spark: SparkSession, size: int, rows_per_task: int) -> int:
+    """Enough tasks for ``size`` rows, and one per core at least.
+
+    Adaptive execution sizes tasks by compressed bytes, which say little about the memory needed to sort or group.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / rows_per_task))
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

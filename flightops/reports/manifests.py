@@ -9,10 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightops.operators.groups import join_summary
+from flightops.reports.common import lookup
 from flightops.reports.views import ticket_manifest
 from flightops.sources.csv import read_csv_per_key, write_csv_per_key
 from flightops.storage.database import Tables
 from flightops.storage.exports import Export
+from flightops.storage.scratch import written
 
 _DATE = "fecha_vuelo"
 _ORDER = ("hora_salida_programada", "ticket_id")
@@ -30,10 +33,18 @@ def publish_manifests(tables: Tables, export: Export, dates: Collection[date] |
     """
     replacing = None
     if dates is not None:
-        tables = ChainMap({"vuelo": tables["vuelo"].where(F.col("fecha").isin(list(dates)))}, tables)
+        tables = _flying_on(tables, dates)
         replacing = {f"{_DATE}={day}" for day in dates}
+    dated = tables["ticket_aereo"].join(lookup(tables["vuelo"], "vuelo_id", **{_DATE: "fecha"}), "vuelo_id")
     with export.edition(replacing) as folder:
-        write_csv_per_key(ticket_manifest(tables), _DATE, _ORDER, folder)
+        write_csv_per_key(ticket_manifest(tables), _DATE, _ORDER, folder, like=dated)
+
+
+def _flying_on(tables: Tables, dates: Collection[date]) -> Tables:
+    """Only these dates' flights and tickets. Once they are saved, Spark sees if they are few enough to broadcast."""
+    flights = written(tables["vuelo"].where(F.col("fecha").isin(list(dates))))
+    tickets = written(tables["ticket_aereo"].join(lookup(flights, "vuelo_id"), "vuelo_id", "left_semi"))
+    return ChainMap({"vuelo": flights, "ticket_aereo": tickets}, tables)
 
 
 def published_dates(export: Export) -> list[date]:
@@ -47,10 +58,15 @@ def read_manifests(export: Export) -> DataFrame:
 
 
 def manifest_totals(export: Export) -> DataFrame:
-    """Control totals per date, measured on the published files."""
-    return read_manifests(export).groupBy(_DATE).agg(
+    """Control totals per date, measured on the published files.
+
+    Documents are counted on their own, or each would carry the other totals through the shuffle.
+    """
+    rows = read_manifests(export).groupBy(_DATE)
+    documents = rows.agg(F.count_distinct(F.coalesce("documento", F.lit(""))).alias("documentos"))
+    totals = rows.agg(
         F.count("*").alias("filas"),
-        F.count_distinct(F.coalesce("documento", F.lit(""))).alias("documentos"),
         F.count_if(F.isnull("asiento")).alias("sin_asiento"),
         F.min_by("ticket_id", "_place").alias("primer_ticket"),
     )
+    return join_summary(totals, documents, [_DATE]).select(_DATE, "filas", "documentos", "sin_asiento", "primer_ticket")

@@ -59,11 +59,12 @@ def ticket_manifest(tables: Tables) -> DataFrame:
     """Each ticket with its passenger, flight, airline and airport codes, if all of them exist.
 
     Each table is joined on its own: Spark knows a table's size, but would take a join of small ones for huge and not
-    broadcast it. Names of airlines and airports come last, so they are never shuffled.
+    broadcast it. Flights follow passengers, so their columns stay out of that shuffle, and names of airlines and
+    airports come last, so they are never shuffled.
     """
     name = full_name().alias("nombre_pasajero")
     passenger = lookup(tables["pasajero"], "pasajero_id", name, "documento", "email", "telefono", "check_in")
-    booked = with_passenger(tables["ticket_aereo"].join(flights(tables), "vuelo_id"), passenger, tables, "id")
+    booked = with_passenger(tables["ticket_aereo"], passenger, tables, "id").join(flights(tables), "vuelo_id")
     return with_airports(with_airline_name(booked, tables), tables, "codigo_iata").select(
         F.col("id").alias("ticket_id"),
         "pnr",

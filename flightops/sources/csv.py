@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.operators.conform import named
-from flightops.operators.groups import Groups, union_all
+from flightops.operators.groups import Groups, fits_one_task, tasks_for, union_all
 from flightops.session import in_parallel
 from flightops.sources.literals import literal_rows, no_rows
 from flightops.sources.text_files import place_in_files
 from flightops.storage import files
-from flightops.storage.scratch import written
+from flightops.storage.scratch import checkpoint, written
 
 # Left at its default, the last option makes the reader drop NUL characters inside quotes.
 _FORMAT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -27,6 +27,7 @@ _WRITE = {
     "emptyValue": "",
 }
 _LINES_PER_RUN_BITS = 8
+_LINES_PER_TASK = 250_000
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], ddl: str) -> DataFrame:
@@ -58,23 +59,45 @@ def write_summary_csv(spark: SparkSession, rows: Sequence[Sequence], ddl: str, p
     write_csv(literal_rows(spark, rows, ddl).coalesce(1), path)
 
 
-def write_csv_per_key(rows: DataFrame, key: str, order: Sequence[str], path: str, size: int | None = None) -> None:
+def write_csv_per_key(
+    rows: DataFrame, key: str, order: Sequence[str], path: str, size: int | None = None, like: DataFrame | None = None
+) -> None:
     """Write ``path/<key>=<value>/`` for each value: one file, sorted by ``order``, without the key column.
 
-    All rows are encoded where they lie. A value with more than a task's share of them is also sorted in parallel, into
-    runs of finished lines, so the task that writes its file only puts those end to end. Pass the number of rows as
-    ``size`` if it is known.
+    Rows are shuffled once, to the task that writes their file. A value with more than a core's share of them would keep
+    the job waiting, so it is first encoded and sorted in parallel. Pass the number of rows as ``size`` if it is known.
+    If they are costly to compute, pass cheaper ones with about as many per value as ``like``; no file depends on these.
     """
+    spark, groups, tasks = rows.sparkSession, Groups([key], hot=[]), 1
+    if size is None or not fits_one_task(spark, size):
+        counts = checkpoint((rows if like is None else like).groupBy(key).count())
+        size = counts.agg(F.sum("count")).first()[0] or 0
+        largest = counts.where(F.col("count") > size / spark.sparkContext.defaultParallelism)
+        groups, tasks = Groups.from_counts(largest, [key], size), tasks_for(spark, size, _LINES_PER_TASK)
+    if groups.hot:
+        saved = written(rows)
+        _write_directly(saved.where(~groups.is_hot()), key, order, path, tasks)
+        _append_in_runs(saved.where(groups.is_hot()), key, order, path, tasks)
+    else:
+        _write_directly(rows, key, order, path, tasks)
+
+
+def _write_directly(rows: DataFrame, key: str, order: Sequence[str], path: str, tasks: int) -> None:
+    on_ties = csv_line(*(named(name).cast("string") for name in rows.columns if name != key))
+    in_order = rows.repartition(tasks, key).sortWithinPartitions(key, *order, on_ties)
+    _with_plain_times(in_order, but=key).write.options(**_WRITE).partitionBy(key).csv(path)
+
+
+def _append_in_runs(rows: DataFrame, key: str, order: Sequence[str], path: str, tasks: int) -> None:
+    """The task that writes a file only puts runs of finished lines end to end."""
     names = [name for name in rows.columns if name != key]
     placed = _with_plain_times(rows.withColumn("_place", F.struct(*order)), but=key)
-    lines = written(placed.select(key, "_place", csv_line(*map(named, names)).alias("line")))
-    groups = Groups.measure(lines, [key], size)
-    parts = [lines.select(key).distinct().withColumn("line", csv_line(*map(F.lit, names))), lines]
-    if groups.hot:
-        parts[1:] = lines.where(~groups.is_hot()), _sorted_runs(lines.where(groups.is_hot()), key)
+    lines = placed.select(key, "_place", csv_line(*map(named, names)).alias("line"))
+    headers = rows.select(key).distinct().withColumn("line", csv_line(*map(F.lit, names)))
     # A header has no place, so it sorts first.
-    in_order = union_all(parts).repartition(key).sortWithinPartitions(key, "_place", "line")
-    in_order.select(key, "line").write.partitionBy(key).text(path)
+    runs = union_all([headers, _sorted_runs(lines, key)])
+    in_order = runs.repartition(tasks, key).sortWithinPartitions(key, "_place", "line")
+    in_order.select(key, "line").write.mode("append").partitionBy(key).text(path)
 
     def name_as_csv(file: str) -> None:
         files.publish(rows.sparkSession, file, f"{file.removesuffix('.txt')}.csv")

@@ -19,11 +19,12 @@ from flightops.plans import phases
 from flightops.plans.load import Load
 from flightops.presets import CLOCK
 from flightops.reports import bookings, common, ground, listings, procedures, sql_api, views
+from flightops.sources.csv import write_csv_per_key
 from flightops.sources.delivery import landed_lines
 from flightops.sources.literals import literal_rows
 from tests.support.fixtures import SPREAD_OUT, settings
 from tests.support.plans import assert_scalable, plan_of
-from tests.support.tables import assert_same_rows, row, tuples, write_tables
+from tests.support.tables import assert_same_rows, read_csv_files, row, tuples, write_tables
 
 ROWS = 60_000
 UNAIDED = {**SPREAD_OUT, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"}
@@ -188,3 +189,25 @@ def test_tier_history_limits_each_passenger_before_the_shuffle(spark, sample_dir
 def test_the_plan_check_notices_a_window_over_a_whole_table(spark):
     with pytest.raises(AssertionError):
         assert_scalable(plan_of(spark.range(9).select(F.row_number().over(Window.orderBy("id")))))
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan of everything that is written, in any format."""
+    plans = []
+
+    def noting(write):
+        return lambda to, path: plans.append(plan_of(to._df)) or write(to, path)
+
+    for name in ("parquet", "text", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def test_files_of_similar_size_cost_one_shuffle_and_no_copy(spark, tmp_path, write_plans):
+    keys = spark.sparkContext.defaultParallelism + 1
+    rows = spark.range(keys * 21_000).select((F.col("id") % keys).alias("k"), (-F.col("id")).alias("n"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        write_csv_per_key(rows, "k", ["n"], str(tmp_path / "out"))
+    assert [plan.count("Exchange") for plan in write_plans] == [1]
+    assert read_csv_files(tmp_path / "out/k=0") == [[["n"], *([str(n)] for n in range(-20_999 * keys, 1, keys))]]
