@@ -10,6 +10,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from flightops import Database, open_tables
 from flightops.airport import SCHEMA, TICKET
+from flightops.dictionary import profile
 from flightops.operators import graph
 from flightops.operators.batch import Batch
 from flightops.operators.conform import cast_to_schema
@@ -211,3 +212,16 @@ def test_files_of_similar_size_cost_one_shuffle_and_no_copy(spark, tmp_path, wri
         write_csv_per_key(rows, "k", ["n"], str(tmp_path / "out"))
     assert [plan.count("Exchange") for plan in write_plans] == [1]
     assert read_csv_files(tmp_path / "out/k=0") == [[["n"], *([str(n)] for n in range(-20_999 * keys, 1, keys))]]
+
+
+def test_growth_deals_ids_to_more_tasks_as_tables_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profile, "_IDS_PER_TASK", 2, raising=False)
+    versions = {"before": range(150), "after": [*range(10, 156), 10, 155, 2**62, None]}
+    before, after = (
+        open_tables(spark, write_tables(tmp_path / name, {"terminal": [row("terminal", n) for n in ids]}))
+        for name, ids in versions.items()
+    )
+    measured = profile.growth(before, after)
+    tasks = re.findall(r"hashpartitioning\(.*id#\d+L, (\d+)\)", plan_of(measured))
+    assert tasks == [str(max(150, spark.sparkContext.defaultParallelism))]
+    assert {("terminal", 150, 148, 9, 2**62), ("vuelo", 0, 0, 0, None)} <= set(tuples(measured))
