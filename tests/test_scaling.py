@@ -15,6 +15,7 @@ from flightops.operators import graph
 from flightops.operators.batch import Batch
 from flightops.operators.conform import cast_to_schema
 from flightops.operators.groups import Groups, join_summary, salted_join, with_group_minimum
+from flightops.operators.merge import Delivered, Merge
 from flightops.operators.ordered import Earlier, running
 from flightops.plans import phases
 from flightops.plans.load import Load
@@ -225,3 +226,34 @@ def test_growth_deals_ids_to_more_tasks_as_tables_grow(spark, tmp_path, monkeypa
     tasks = re.findall(r"hashpartitioning\(.*id#\d+L, (\d+)\)", plan_of(measured))
     assert tasks == [str(max(150, spark.sparkContext.defaultParallelism))]
     assert {("terminal", 150, 148, 9, 2**62), ("vuelo", 0, 0, 0, None)} <= set(tuples(measured))
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_batch_too_large_to_broadcast_shuffles_little_of_the_table(spark, monkeypatch, kind):
+    shuffled = []
+
+    def join(rows, table, *arguments):
+        shuffled.append(table.count())
+        return salted_join(rows, table, *arguments)
+
+    monkeypatch.setattr("flightops.operators.batch.salted_join", join)
+    key = F.nullif(F.col("id") * 2**40, F.lit(0)).cast(kind).alias("key")
+    batch, table = Batch(spark.range(-600, ROWS, 60).select(key)), spark.range(ROWS).select(key, "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert_same_rows(tuples(batch.look_up(batch.rows, table, "key")), tuples(batch.rows.join(table, "key", "left")))
+    assert 999 <= sum(shuffled) < ROWS / 10
+
+
+def test_patches_too_many_to_broadcast_meet_few_unchanged_rows(spark, tmp_path, monkeypatch):
+    joined, applied = [], Merge._applied
+    monkeypatch.setattr(Merge, "_applied", lambda merge, rows: joined.append(rows.count()) or applied(merge, rows))
+    tables = {name: [row(name, 1)] for name in ("pasajero", "vuelo")}
+    tables[TICKET.name] = [row(TICKET.name, n) for n in range(6000)]
+    database = Database(spark, write_tables(tmp_path / "db", tables))
+    cells = "string(id) AS pnr", "'1' AS pasajero_id", "'1' AS vuelo_id", "'7A' AS asiento", "'x' AS estado_ticket"
+    delivery = {TICKET.name: Delivered(spark.range(0, 6000, 20).selectExpr("id AS seq", *cells), TICKET)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        Load(database, str(tmp_path), CLOCK).run_phase("tickets", phases.ticket_phase, delivery)
+    seats = tuples(database.snapshot()[TICKET.name], "id", "asiento")
+    assert_same_rows(seats, ((n, None if n % 20 else "7A") for n in range(6000)))
+    assert 300 <= sum(joined) < 1000
