@@ -17,6 +17,7 @@ from flightops.airport import SCHEMA
 from flightops.schema import Schema, schema_from_json, schema_to_json
 from flightops.storage import files
 from flightops.storage.layout import VERSION, WRITE, Layout
+from flightops.storage.scratch import PARQUET_CODEC
 from flightops.storage.versions import ConcurrentWriteError, Versions
 
 Tables = Mapping[str, DataFrame]
@@ -169,7 +170,7 @@ class Transaction:
         if layout.partitioned_by:
             name, shaped = f"{WRITE}={name}", shaped.hint("rebalance", *map(F.col, layout.partitioned_by))
         folder = f"{self._root}/{table}/{name}"
-        shaped.write.partitionBy(*layout.partitioned_by).parquet(folder)
+        shaped.write.option("compression", PARQUET_CODEC).partitionBy(*layout.partitioned_by).parquet(folder)
         return folder
 
     def _bytes(self, paths: Sequence[str]) -> int:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flightops.storage import files
 
 SETTING = "spark.checkpoint.dir"
+# Snappy, which is Spark's default, hardly packs columns of ids, times and codes.
+PARQUET_CODEC = "zstd"
 
 _setup = threading.Lock()
 
@@ -51,5 +53,5 @@ def written(rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
     power each time, and soon takes longer to compute than the data.
     """
     path = f"{new_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.partitionBy(*partitioned_by).parquet(path)
+    rows.write.option("compression", PARQUET_CODEC).partitionBy(*partitioned_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,6 +19,7 @@ from flightops.operators.merge import Delivered, Merge
 from flightops.operators.ordered import Earlier, running
 from flightops.plans import phases
 from flightops.plans.load import Load
+from flightops.plans.migrate import copy_with_schema
 from flightops.presets import CLOCK
 from flightops.reports import bookings, common, ground, listings, procedures, sql_api, views
 from flightops.sources.csv import write_csv_per_key
@@ -257,3 +258,12 @@ def test_patches_too_many_to_broadcast_meet_few_unchanged_rows(spark, tmp_path,
     seats = tuples(database.snapshot()[TICKET.name], "id", "asiento")
     assert_same_rows(seats, ((n, None if n % 20 else "7A") for n in range(6000)))
     assert 300 <= sum(joined) < 1000
+
+
+def test_a_copied_table_takes_less_room_than_with_the_default_codec(spark, hot_passenger_dir, tmp_path):
+    tables = open_tables(spark, hot_passenger_dir)
+    copy = copy_with_schema(tables, str(tmp_path / "copy"), {TICKET.name: TICKET}, CLOCK)
+    tables[TICKET.name].write.parquet(str(tmp_path / "plain"))
+    packed, plain = (sum(part.stat().st_size for part in (tmp_path / n).rglob("part-*")) for n in ("copy", "plain"))
+    assert packed < 0.7 * plain
+    assert_same_rows(tuples(copy.snapshot()[TICKET.name]), tuples(tables[TICKET.name]))
