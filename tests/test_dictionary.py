@@ -7,10 +7,11 @@ from flightops.airport import SCHEMA
 from flightops.dictionary import profile
 from flightops.dictionary.duckdb_sql import ROW_COUNTS, STORED_TABLES
 from flightops.dictionary.export import PER_TABLE, WORKBOOK, export_dictionary, exported_overview
+from flightops.operators.groups import union_all
 from flightops.sources.literals import literal_rows
 from flightops.sources.xlsx_format import decode_sheet
 from flightops.storage.exports import Export
-from tests.support.tables import assert_matches_sql, read_csv_files, run_sql, tuples
+from tests.support.tables import assert_matches_sql, read_csv_files, row, run_sql, tuples, write_tables
 
 
 def test_the_declared_schema_is_complete():
@@ -75,3 +76,12 @@ def test_undeclared_tables_are_described_on_request(spark, empty_dir, tmp_path):
     assert ("equipaje", "tag", 2, "string", True, "UNI", 0, 0, None) in tuples(columns)
     assert len(read_csv_files(export.parts()["tablas"])[0]) == 1 + 14
     assert read_csv_files(f"{export.parts()[PER_TABLE]}/tabla=suelta")[0][1][:2] == ["a.b", "1"]
+
+
+def test_neighbouring_numbers_are_counted_exactly_in_few_groups(spark, tmp_path, monkeypatch):
+    unions = []
+    monkeypatch.setattr(profile, "union_all", lambda frames: unions.append(union_all(frames)) or unions[-1])
+    ids = [*range(-3200, 3200), -1, 0, 63, 64, -(2**63), 2**63 - 1, 2**40, None]
+    tables = open_tables(spark, write_tables(tmp_path, {"terminal": [row("terminal", n) for n in ids]}))
+    assert ("terminal", "id", 6408, 1, 6403) in tuples(profile.column_cardinality(tables))
+    assert unions[-1].count() < len(ids) / 50
