@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from flightops.airport import BAG, BOARDING, BOARDING_PASS, FLIGHT, TICKET
 from flightops.functions.times import month_label
-from flightops.operators.batch import balanced_join
-from flightops.operators.groups import union_all
+from flightops.operators.batch import Sieve, is_small
+from flightops.operators.groups import Groups, salted_join, union_all
 from flightops.schema import ID
 from flightops.session import in_parallel
 from flightops.storage.database import Database, Snapshot
@@ -25,6 +26,39 @@ def archive_table(table: str) -> str:
     return f"archivo_{table}"
 
 
+class _Parents:
+    """The saved flights or tickets that move. Unless they are broadcast, only rows that may name one are shuffled."""
+
+    def __init__(self, moving: DataFrame):
+        self._months = moving.select(ID, MONTH)
+        self._sieve = None if is_small(self._months) else Sieve(moving.select(ID), moving.count())
+
+    def groups(self, children: DataFrame, key: str) -> Groups:
+        """The children's groups by their ``key`` to these parents."""
+        return Groups.measure(children, [key]) if self._sieve else Groups([key], hot=[])
+
+    def split(self, children: DataFrame, groups: Groups) -> tuple[DataFrame, DataFrame]:
+        """The children that name one of the parents, with its month, and the others."""
+        [key] = groups.keys
+
+        def join(rows: DataFrame, how: str) -> DataFrame:
+            return salted_join(rows, self._months.withColumnRenamed(ID, key), groups, ID, how)
+
+        if not self._sieve:
+            return join(children, "inner"), join(children, "left_anti")
+        others = self._sieve.changing(children, key, lambda rows: join(rows, "left_anti"))
+        return join(self._sieve.passed(children, key), "inner"), others
+
+
+def _split(rows: DataFrame, links: Sequence[tuple[_Parents, Groups]]) -> tuple[DataFrame, DataFrame]:
+    """The rows that move, each with the month of its first parent that does, and those that stay."""
+    leaving, staying = [], rows
+    for parents, groups in links:
+        following, staying = parents.split(staying, groups)
+        leaving.append(following)
+    return union_all(leaving).select(*rows.columns, MONTH), staying
+
+
 def archive_flights(database: Database, cutoff: date) -> None:
     """Archive the flights before ``cutoff``, their tickets, and the bags, boardings and passes that name either.
 
@@ -34,23 +68,25 @@ def archive_flights(database: Database, cutoff: date) -> None:
     with database.transaction() as changes:
         tables = changes.before
         past = tables[FLIGHT.name].where(F.col("fecha") < cutoff).withColumn(MONTH, month_label(F.col("fecha")))
-        moving = {FLIGHT.name: written(past)}
+        moving, links = {FLIGHT.name: written(past)}, {}
+        parents = {FLIGHT.name: _Parents(moving[FLIGHT.name])}
 
         def following(table: str) -> DataFrame:
             rows, keys = tables[table], {key.parent: key.name for key in tables.schema[table].foreign_keys}
-            parents = [parent for parent in (FLIGHT.name, TICKET.name) if parent in keys]
-            for parent in parents:
-                months = moving[parent].select(F.col(ID).alias(keys[parent]), F.col(MONTH).alias(f"_{parent}"))
-                rows = balanced_join(rows, months, keys[parent], ID, "left")
-            month = F.coalesce(*(f"_{parent}" for parent in parents))
-            return written(rows.where(month.isNotNull()).select(*tables[table].columns, month.alias(MONTH)))
+            links[table] = [(moved, moved.groups(rows, keys[name])) for name, moved in parents.items() if name in keys]
+            return written(_split(rows, links[table])[0])
 
         def move(table: str) -> None:
-            if not moving[table].isEmpty():
-                changes.append(archive_table(table), moving[table], partitioned_by=[MONTH])
+            if moving[table].isEmpty():
+                return
+            changes.append(archive_table(table), moving[table], partitioned_by=[MONTH])
+            if table in links:
+                changes.update(table, moving[table].select(ID), lambda rows: _split(rows, links[table])[1])
+            else:
                 changes.delete(table, moving[table].select(ID))
 
         moving[TICKET.name] = following(TICKET.name)
+        parents[TICKET.name] = _Parents(moving[TICKET.name])
         moving |= in_parallel(following, (spec.name for spec in (BAG, BOARDING, BOARDING_PASS) if spec.name in tables))
         in_parallel(move, moving)
 

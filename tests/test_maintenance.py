@@ -3,11 +3,14 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flightops import Database
 from flightops.airport import SCHEMA
 from flightops.cli import main
 from flightops.plans import archive, repair
+from tests.support.fixtures import settings
+from tests.support.plans import plan_of
 from tests.support.tables import row, tuples, write_tables
 
 
@@ -88,3 +91,30 @@ def test_archiving_is_repeatable_and_a_later_cutoff_adds_to_it(database_with):
     everywhere = tables["ticket_aereo"].union(tables["archivo_ticket_aereo"].drop("mes"))
     assert sorted(tuples(everywhere)) == sorted(tuples(before["ticket_aereo"]))
     assert ("ticket_aereo", "2024-12", 1, 4, 4, 1) in tuples(archive.whereabouts(tables))
+
+
+def test_archiving_a_few_full_flights_shuffles_no_ticket_for_a_join(spark, database_with, monkeypatch):
+    numbers, plans, write = range(2, 30_000), {}, DataFrameWriter.parquet
+    bags = {n: {"ticket_aereo_id": n if n % 7 else None, "vuelo_id": (1, 3, None)[n % 3]} for n in range(2, 500)}
+    database = database_with(
+        vuelo={2: {"fecha": date(2024, 10, 31)}, 3: {"fecha": date(2024, 11, 30)}},
+        ticket_aereo={n: {"vuelo_id": 1 + n % 2, "pnr": str(n**5 % 999_999_937)} for n in numbers},
+        equipaje=bags,
+    )
+
+    def noting(to, path):
+        plans[path] = plan_of(to._df)
+        write(to, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        archive.archive_flights(database, date(2024, 12, 1))
+
+    [live_tickets] = (plan for path, plan in plans.items() if "/ticket_aereo/" in path)
+    assert "hashpartitioning" not in live_tickets
+    tables = database.snapshot()
+    months = {n: "2024-10" for n in bags if n % 7 and n % 2} | {n: "2024-11" for n in bags if n % 3 == 1}
+    assert sorted(tuples(tables["archivo_equipaje"], "id", "mes")) == sorted(months.items())
+    assert ids(tables["equipaje"]) == [1, *(n for n in bags if n not in months)]
+    assert ids(tables["ticket_aereo"]) == [1, *numbers[::2]]
+    assert ids(tables["archivo_ticket_aereo"]) == list(numbers[1::2])
