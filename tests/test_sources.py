@@ -18,7 +18,7 @@ from flightops.cli import main
 from flightops.plans.tickets import read_staged_tickets, stage_tickets
 from flightops.reports.remote import tickets_with_flight_dates
 from flightops.sources import jdbc
-from flightops.sources.csv import write_csv, write_csv_per_key
+from flightops.sources.csv import read_csv_per_key, write_csv, write_csv_per_key
 from flightops.sources.csv_text import read_csv_text
 from flightops.sources.delivery import check_files, find_sources, inventory, read_table_sheet
 from flightops.sources.literals import literal_rows, no_rows
@@ -26,7 +26,7 @@ from flightops.sources.text_files import LINE, UnreadableSourceError
 from flightops.sources.xlsx import read_sheet_text, write_workbooks
 from flightops.sources.xlsx_format import decode_sheet, encode_workbook, in_sheets
 from flightops.storage.files import unique_name
-from tests.support.fixtures import settings
+from tests.support.fixtures import SPREAD_OUT, settings
 from tests.support.tables import (
     assert_matches_sql,
     assert_same_rows,
@@ -189,6 +189,23 @@ def test_a_key_spread_over_many_ranges_gets_one_sorted_file_with_one_header(spar
     assert len(list(tmp_path.glob("out/*/part-*"))) == 3
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_keys_large_file_is_read_back_by_many_tasks(spark, tmp_path, line_breaks):
+    texts = [text for text in (*TEXTS, 'a\n1,"b",\n\nc', "d\re\r") if line_breaks or "\n" not in (text or "")]
+    keys = ["small", *[None] * 400, *["a b/100%"] * 1600]
+    rows = [(n, key, texts[n % len(texts)], datetime(2024, 3, 31, 2, 30, 0, n)) for n, key in enumerate(keys)]
+    rows = [(n, key, text[:40] if text else None, at) for n, key, text, at in rows]
+    ddl = "n bigint, k string, text string, at timestamp_ntz"
+    write_csv_per_key(literal_rows(spark, rows, ddl), "k", ["n"], str(tmp_path / "out"))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", **SPREAD_OUT}):
+        read = read_csv_per_key(spark, [str(folder) for folder in tmp_path.glob("out/k=*")], ddl)
+        per_task = tuples(read.groupBy(F.spark_partition_id()).count())
+        found = sorted(tuples(read, "_place.*", "n", "k", "text", "at"))
+    assert max(count for _, count in per_task) < len(rows) / 2
+    assert sorted((record[3:] for record in found), key=lambda record: keys.index(record[1])) == rows
+
+
 def test_workbook_round_trip_keeps_text_and_order(spark, tmp_path, texts):
     write_workbooks(
         texts.coalesce(1), str(tmp_path / "mis libros"), "datos", {"otra": [["a"], ["1"]]}, rows_per_workbook=8
